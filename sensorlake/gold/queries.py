@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.gold.history import ZoneHistoryExport
 from sensorlake.gold.marts import SENSOR_OPS, WILDFIRE_RISK
+from sensorlake.quality.checks import registry_expectations
 from sensorlake.quality.gate import check_days
-from sensorlake.quality.queries import registry_expectations
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.tables import read_table
 

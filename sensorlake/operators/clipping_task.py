@@ -1,0 +1,31 @@
+"""Task-side sigma clipping of value counts that have been checked to be small."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+CLIPPED_SCHEMA = "key string, value_count long, kept_count long, passes long, mean double, stddev double, greatest double"
+
+
+def clip_histograms(batches: Iterator[pa.RecordBatch], deviations: float) -> Iterator[pa.RecordBatch]:
+    """Clip each row's `bins`, a list of (value, count), to its end."""
+    for batch in batches:
+        clipped = [
+            {"key": key, **_clip(*(field.to_numpy() for field in bins.values.flatten()), deviations)}
+            for key, bins in zip(batch["key"].to_pylist(), batch["bins"])
+        ]
+        if clipped:
+            yield pa.RecordBatch.from_pylist(clipped)
+
+
+def _clip(values: np.ndarray, counts: np.ndarray, deviations: float) -> dict:
+    value_count, passes = counts.sum(), 0
+    while True:
+        mean = np.average(values, weights=counts) if len(values) > 1 else values[0]
+        stddev = np.sqrt(np.average((values - mean) ** 2, weights=counts))
+        outside = np.abs(values - mean) > deviations * stddev
+        if not outside.any():
+            figures = dict(mean=mean, stddev=stddev, greatest=values.max())
+            return dict(value_count=value_count, kept_count=counts.sum(), passes=passes, **figures)
+        values, counts, passes = values[~outside], counts[~outside], passes + 1

@@ -29,9 +29,13 @@ def on_days(days: Iterable[date], column: str = "run_date") -> Column:
     return F.expr(f"{column} IN ({literals})" if literals else "false")
 
 
+def days_array(days: Iterable[date]) -> Column:
+    return F.expr(f"CAST(array({_date_literals(days)}) AS array<date>)")
+
+
 def days_frame(spark: SparkSession, days: Iterable[date]) -> DataFrame:
     """The days as a frame with one run_date column."""
-    return spark.sql(f"SELECT explode(CAST(array({_date_literals(days)}) AS array<date>)) AS run_date")
+    return spark.range(0, 1, 1, 1).select(F.explode(days_array(days)).alias("run_date"))
 
 
 def calendar_of(rows: DataFrame) -> DataFrame:

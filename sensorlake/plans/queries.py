@@ -12,8 +12,8 @@ from sensorlake.plans import daily
 from sensorlake.plans.late_data import merge_and_refresh
 from sensorlake.plans.preview import backfill_impact
 from sensorlake.plans.requests import serve_requests
+from sensorlake.quality.checks import registry_expectations
 from sensorlake.quality.gate import GateReport
-from sensorlake.quality.queries import registry_expectations
 from sensorlake.session import in_parallel
 from sensorlake.silver.transform import import_history
 from sensorlake.sources.lake import Lake

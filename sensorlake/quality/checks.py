@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import DAY, HOUR
 from sensorlake.functions.metrics import METRIC_NAMES, METRICS
+from sensorlake.sources.tables import read_table
 
 READING_KEY = ("sensor_id", "timestamp")
 DAY_KEY = ("run_date", *READING_KEY)
@@ -38,10 +39,6 @@ class Expectations:
         if self.sensor_count < 0 or self.interval_seconds <= 0:
             raise ValueError("the sensor count must not be negative and the interval must be positive")
 
-    @classmethod
-    def from_registry(cls, sensors: DataFrame, interval_seconds: int = HOUR) -> "Expectations":
-        return cls(sensors.count(), interval_seconds)
-
     @property
     def min_rows(self) -> int:
         return self._share_of_volume(MIN_VOLUME_PCT)
@@ -54,6 +51,11 @@ class Expectations:
         return self.sensor_count * DAY * percent // (self.interval_seconds * 100)
 
 
+def registry_expectations(spark: SparkSession, data_dir: str) -> Expectations:
+    """Hourly readings from every sensor in a data folder's registry."""
+    return Expectations(read_table(spark, data_dir, "sensors").count(), interval_seconds=HOUR)
+
+
 @dataclass(frozen=True)
 class RowCheck:
     """A defect that a single row can have. `measure` names the count of rows for which `failure_sql` holds."""

@@ -2,19 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.quality import gate, monitoring
-from sensorlake.quality.checks import Expectations
+from sensorlake.quality import feeds, gate, monitoring
+from sensorlake.quality.checks import registry_expectations
 from sensorlake.quality.rules import evaluate_rules
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.scratch import materialize
 from sensorlake.sources.tables import read_table
 
 
-def registry_expectations(spark: SparkSession, data_dir: str) -> Expectations:
-    """Hourly readings from every sensor in the folder's registry."""
-    return Expectations.from_registry(read_table(spark, data_dir, "sensors"))
-
-
 def _history_results(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = gate.day_measures(read_table(spark, data_dir, "readings"))
     return materialize(gate.check_results(measures, registry_expectations(spark, data_dir)))
@@ -62,3 +57,13 @@ def missing_day_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the operators' range rules on every day."""
     return evaluate_rules(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "quality_rules"))
+
+
+def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell values that arrive missing from values lost in typing, per feed and field."""
+    return feeds.cast_failures(read_table(spark, data_dir, "feed_readings"))
+
+
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late and how far out of order each feed delivers."""
+    return feeds.arrival_lag(read_table(spark, data_dir, "feed_readings"))

@@ -1,5 +1,6 @@
 """A zstd Parquet table whose partitions are read and replaced one by one."""
 
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -60,7 +61,9 @@ class PartitionedTable:
                 self._empty(partition)
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        self._writer(rows, clustered).parquet(self.path, "append")
+        # Under an attempt number of its own, the commit cannot pick up what a killed append left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows, clustered).options(**attempt).parquet(self.path, "append")
 
     def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
         folders = self.layout.folder_columns

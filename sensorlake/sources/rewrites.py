@@ -8,7 +8,9 @@ and whoever changes the table next finishes an interrupted rewrite from that cop
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sensorlake.operators.counters import Counters
 from sensorlake.operators.joins import join_null_safe
 from sensorlake.sources import storage
 from sensorlake.sources.partitioned import CODEC, Partition, PartitionedTable
@@ -48,10 +50,12 @@ def finish_rewrites(table: PartitionedTable) -> None:
 def upsert(table: PartitionedTable, changes: DataFrame, key: Sequence[str]) -> None:
     """Put rows in place of the stored ones with the same key, rewriting only the partitions they fall into."""
     finish_rewrites(table)
-    touched = [row[0] for row in changes.select(table.layout.partition()).distinct().collect()]
-    if touched:
-        unchanged = join_null_safe(table.read(touched), changes.select(*key), key, "left_anti")
-        rewrite(table, unchanged.unionByName(changes), touched)
+    seen = Counters(partitions=F.collect_set(table.layout.partition()))
+    with ScratchFolder(table.spark, "changes") as scratch:
+        changes = scratch.store(seen.watch(changes))
+        if touched := seen.read()["partitions"]:
+            unchanged = join_null_safe(table.read(touched), changes.select(*key), key, "left_anti")
+            rewrite(table, unchanged.unionByName(changes), touched)
 
 
 def _copied_rows(table: PartitionedTable, copy: str) -> DataFrame:

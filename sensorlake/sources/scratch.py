@@ -57,6 +57,21 @@ class ScratchFolder:
         self.remove()
 
 
+class LatestTable:
+    """The state of an iteration. Storing the next state removes the one before, from which it was computed."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._parent = ScratchFolder(spark, label)
+        self._current: ScratchFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        previous, self._current = self._current, self._parent.subfolder("state")
+        stored = self._current.store(rows)
+        if previous:
+            previous.remove()
+        return stored
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path for output that a returned frame will read, and that therefore has to stay."""
     return ScratchFolder(spark, label).path
