@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.bronze import audits, landing
+from sensorlake.bronze.manifest import seal_documents
 from sensorlake.functions.clock import HOUR
 from sensorlake.operators.days import run_dates
 from sensorlake.sources.lake import Lake
@@ -16,6 +17,11 @@ def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.describe_landed(lake, run_dates(landed))
 
 
+def bronze_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enter every landed file's size and checksum in a manifest, against which later changes show."""
+    return seal_documents(Lake.scratch(spark), read_table(spark, data_dir, "bronze_files"))
+
+
 def bronze_document_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every landed file and quarantine the unusable ones."""
     return audits.quarantine_unusable(Lake.scratch(spark), read_table(spark, data_dir, "bronze_files"))

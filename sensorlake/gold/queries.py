@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.gold.audit import reconcile_marts
 from sensorlake.gold.history import ZoneHistoryExport
-from sensorlake.gold.marts import SENSOR_OPS, WILDFIRE_RISK
+from sensorlake.gold.marts import SENSOR_OPS, WILDFIRE_RISK, publish_marts
 from sensorlake.quality.checks import registry_expectations
 from sensorlake.quality.gate import check_days
 from sensorlake.sources.lake import Lake
@@ -31,3 +32,10 @@ def zone_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export = ZoneHistoryExport(lake)
     export.refresh()
     return export.table.read()
+
+
+def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both marts for the days that pass the gate, and verify every stored row against the history."""
+    lake, readings = Lake.scratch(spark), read_table(spark, data_dir, "readings")
+    publish_marts(lake, readings, check_days(readings, registry_expectations(spark, data_dir)).passing_days)
+    return reconcile_marts(lake, readings)

@@ -1,0 +1,11 @@
+"""A task-side first pass for removing repeated rows from a stream."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+
+def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one copy of each row per Arrow batch."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

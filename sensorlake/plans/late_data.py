@@ -1,29 +1,39 @@
 """Carrying late and corrected deliveries through to Gold without a full rebuild."""
 
 from collections.abc import Sequence
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from sensorlake.gold.marts import MARTS, Mart
+from sensorlake.gold.marts import MARTS, Mart, publish_marts
 from sensorlake.quality.checks import Expectations
-from sensorlake.quality.gate import check_days
-from sensorlake.session import in_parallel
-from sensorlake.silver.merge import Merge, merge_deliveries
+from sensorlake.quality.gate import GateReport, check_days
+from sensorlake.silver.merge import Merge, plan_merge
 from sensorlake.sources.lake import Lake
+from sensorlake.sources.reminders import open_reminders, reminder
+
+_REMINDER_FOLDER = "_refreshes"
 
 
 def merge_and_refresh(
     lake: Lake, deliveries: DataFrame, marts: Sequence[Mart] = MARTS, expected: Expectations | None = None
-) -> Merge:
+) -> tuple[Merge, GateReport]:
     """Merge the deliveries into Silver and rebuild the marts for just the days that changed.
 
-    With `expected`, those days go through the gate first, and a failing one keeps its earlier Gold.
+    With `expected`, those days go through the gate first, and a failing one keeps its earlier Gold; without, the
+    returned report is empty. Once Silver is merged it no longer shows which days lost a row, so the days are noted
+    beforehand, and a run also rebuilds those that a stopped one noted.
     """
-    merge = merge_deliveries(lake, deliveries)
-    days = merge.touched_days
-    changed = lake.silver.read(days)
-    if expected is not None:
-        days = check_days(changed, expected, days).passing_days
-    in_parallel(lake.spark, [partial(mart.publish, lake, changed, days) for mart in marts])
-    return merge
+    spark, folder = lake.spark, lake.path(_REMINDER_FOLDER)
+    unfinished = open_reminders(spark, folder)
+    merge = plan_merge(lake, deliveries)
+    overdue = [date.fromisoformat(day) for note in unfinished for day in note.content()["days"]]
+    days = sorted({*merge.touched_days, *overdue})
+    with reminder(spark, folder, days=[day.isoformat() for day in days]):
+        merge.apply()
+        changed = lake.silver.read(days)
+        gate = check_days(changed, expected, days) if expected else GateReport(())
+        publish_marts(lake, changed, gate.passing_days if expected else days, marts)
+    for note in unfinished:
+        note.close()
+    return merge, gate

@@ -10,10 +10,11 @@ from sensorlake.gold.marts import SENSOR_OPS, WILDFIRE_RISK
 from sensorlake.operators.days import day_range, on_days, run_dates
 from sensorlake.plans import daily
 from sensorlake.plans.late_data import merge_and_refresh
+from sensorlake.plans.notices import current_notices, post_notices
 from sensorlake.plans.preview import backfill_impact
 from sensorlake.plans.requests import serve_requests
 from sensorlake.quality.checks import registry_expectations
-from sensorlake.quality.gate import GateReport
+from sensorlake.quality.gate import GateReport, check_days, check_results, day_measures
 from sensorlake.session import in_parallel
 from sensorlake.silver.transform import import_history
 from sensorlake.sources.lake import Lake
@@ -102,6 +103,31 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sensor mart, merge the late deliveries, and return the mart with its rebuilt days marked."""
     lake, readings = Lake.scratch(spark), read_table(spark, data_dir, "readings")
     in_parallel(spark, [partial(import_history, lake, readings), partial(SENSOR_OPS.publish, lake, readings)])
-    merge = merge_and_refresh(lake, read_table(spark, data_dir, "feed_readings"), [SENSOR_OPS])
+    merge, _ = merge_and_refresh(lake, read_table(spark, data_dir, "feed_readings"), [SENSOR_OPS])
     print(merge)
     return SENSOR_OPS.table(lake).read().withColumn("refreshed", on_days(merge.touched_days))
+
+
+def failed_day_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every failing day a second try without its bad rows, publish those that then pass, and account for each."""
+    lake, readings = Lake.scratch(spark), read_table(spark, data_dir, "readings")
+    expected = registry_expectations(spark, data_dir)
+    first_try = check_days(readings, expected)
+    second_try = daily.rescue_days(lake, readings, [verdict.day for verdict in first_try.failed], expected)
+    print(second_try)
+    rescued = daily.day_account(lake, second_try).selectExpr(
+        "run_date",
+        "silver_rows AS accepted_rows",
+        "failed_checks AS still_failing",
+        "failed_checks = 0 AS rescued",
+        "zone_rows",
+        "sensor_rows",
+    )
+    return first_try.to_frame(spark).join(rescued, "run_date")
+
+
+def on_call_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post one notice per day and cause of trouble: a failed gate, missing or late feeds, or unusable documents."""
+    readings, documents, sensors = (read_table(spark, data_dir, t) for t in ("readings", "bronze_files", "sensors"))
+    results = check_results(day_measures(readings), registry_expectations(spark, data_dir))
+    return post_notices(Lake.scratch(spark), current_notices(results, documents, sensors))

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions.parsing import written_date
+from sensorlake.operators.days import run_dates
 from sensorlake.operators.joins import broadcast_if_small
+from sensorlake.operators.tasks import spread
 from sensorlake.quality.checks import READING_KEY
 from sensorlake.silver.casting import type_readings
 from sensorlake.sources.lake import Lake
+from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.rewrites import finish_rewrites, rewrite
 from sensorlake.sources.scratch import materialize
 
@@ -20,12 +23,26 @@ _KEY = list(READING_KEY)
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge did. `winners` are the rows it put into Silver, `displaced` the keys and days they replaced."""
+    """A change to Silver. `winners` go in under their `keys`; `displaced` lists the keys and days they replace."""
 
-    touched_days: list[date]
-    skipped_deliveries: int
+    silver: PartitionedTable
     winners: DataFrame
+    keys: DataFrame
     displaced: DataFrame
+    touched_days: list[date]
+    skipped_deliveries: int
+
+    def apply(self) -> None:
+        """Rewrite the days that gain or lose a row, and no others."""
+        if self.touched_days:
+            kept = self.silver.read(self.touched_days).join(self.keys, _KEY, "left_anti")
+            rewrite(self.silver, kept.unionByName(self.winners), self.touched_days)
+
+    def merged_with_actions(self) -> DataFrame:
+        """Silver after `apply`, with each row's `action`: inserted, updated or kept."""
+        replaced = self.displaced.select(*_KEY).distinct().withColumn("action", F.lit("updated"))
+        actions = self.winners.select(*_KEY).join(replaced, _KEY, "left").fillna("inserted", ["action"])
+        return self.silver.read().join(broadcast_if_small(actions), _KEY, "left").fillna("kept", ["action"])
 
     def __str__(self) -> str:
         return (
@@ -33,12 +50,6 @@ class Merge:
             f"skipped {self.skipped_deliveries} deliveries without a sensor or a readable time"
         )
 
-    def with_actions(self, silver: DataFrame) -> DataFrame:
-        """Mark each row of the merged Silver as inserted, updated or kept."""
-        replaced = self.displaced.select(*_KEY).distinct().withColumn("action", F.lit("updated"))
-        actions = self.winners.select(*_KEY).join(replaced, _KEY, "left").fillna("inserted", ["action"])
-        return silver.join(broadcast_if_small(actions), _KEY, "left").fillna("kept", ["action"])
-
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The last delivery per sensor and instant as a Silver row, with the number of `deliveries` it stands for.
@@ -46,38 +57,44 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     It belongs to the day written in its timestamp. Its arrival serves as ingested_at, so that merging the same
     deliveries again stores the very same rows.
     """
-    typed = type_readings(
-        deliveries.withColumns({"run_date": written_date("timestamp"), "ingested_at": F.col("received_at")})
-    )
+    dated = deliveries.withColumns({"run_date": written_date("timestamp"), "ingested_at": F.col("received_at")})
     content = F.struct(*(name for name in schemas.SILVER.names if name not in _KEY))
     return (
-        typed.dropna(subset=_KEY)
+        type_readings(dated)
+        .dropna(subset=_KEY)
         .groupBy(*_KEY)
         .agg(F.max_by(content, "seq_no").alias("content"), F.count("*").alias("deliveries"))
         .select(*_KEY, "content.*", "deliveries")
     )
 
 
-def merge_deliveries(lake: Lake, deliveries: DataFrame) -> Merge:
-    """Let each key's last delivery replace all stored rows with that key, on whichever day they lie.
-
-    Only days that gain or lose a row are rewritten. A merge that was stopped can simply be run again.
-    """
-    silver = lake.silver
-    finish_rewrites(silver)
-    winners = materialize(latest_deliveries(deliveries))
-    span = winners.selectExpr(
+def plan_merge(lake: Lake, deliveries: DataFrame) -> Merge:
+    """Work out how each key's last delivery replaces all stored rows with that key, on whichever day they lie."""
+    finish_rewrites(lake.silver)
+    winners = materialize(latest_deliveries(spread(deliveries)))
+    (span,) = winners.selectExpr(
         "coalesce(sum(deliveries), 0) AS used",
         "unix_micros(min(timestamp)) AS earliest",
         "unix_micros(max(timestamp)) AS latest",
         "collect_set(run_date) AS days",
-    ).collect()[0]
+    ).collect()
     keys = broadcast_if_small(winners.select(*_KEY))
     # The time range reaches the Parquet scan, which then skips most of a long history.
     in_span = F.col("timestamp").between(*(F.timestamp_micros(F.lit(end)) for end in (span.earliest, span.latest)))
-    displaced = materialize(silver.read().where(in_span).select(*_KEY, "run_date").join(keys, _KEY, "left_semi").distinct())
-    touched = sorted({*span.days, *(row.run_date for row in displaced.select("run_date").distinct().collect())})
-    if touched:
-        kept = silver.read(touched).join(keys, _KEY, "left_anti")
-        rewrite(silver, kept.unionByName(winners.drop("deliveries")), touched)
-    return Merge(touched, deliveries.count() - span.used, winners, displaced)
+    stored = lake.silver.read().where(in_span).select(*_KEY, "run_date")
+    displaced = materialize(stored.join(keys, _KEY, "left_semi").distinct())
+    return Merge(
+        lake.silver,
+        winners.drop("deliveries"),
+        keys,
+        displaced,
+        touched_days=sorted({*span.days, *run_dates(displaced)}),
+        skipped_deliveries=deliveries.count() - span.used,
+    )
+
+
+def merge_deliveries(lake: Lake, deliveries: DataFrame) -> Merge:
+    """Merge the deliveries into Silver. A merge that was stopped can simply be run again."""
+    merge = plan_merge(lake, deliveries)
+    merge.apply()
+    return merge

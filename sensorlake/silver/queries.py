@@ -27,8 +27,8 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the history into accepted and quarantined rows, and return the quarantine."""
-    lake = Lake.scratch(spark)
-    repair.quarantine_bad_rows(lake, read_table(spark, data_dir, "readings"))
+    lake, readings = Lake.scratch(spark), read_table(spark, data_dir, "readings")
+    repair.quarantine_bad_rows(lake, readings, run_dates(readings))
     return repair.reading_quarantine(lake).read()
 
 
@@ -45,4 +45,4 @@ def late_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     import_history(lake, read_table(spark, data_dir, "readings"))
     merge = merge_deliveries(lake, read_table(spark, data_dir, "feed_readings"))
     print(merge)
-    return merge.with_actions(lake.silver.read()).select("run_date", *schemas.READING_FIELDS, "action")
+    return merge.merged_with_actions().select("run_date", *schemas.READING_FIELDS, "action")

@@ -1,14 +1,15 @@
 """Repairs that let a failing day pass: setting bad rows aside, and removing duplicates."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.operators.counters import Counters
-from sensorlake.operators.days import run_dates
+from sensorlake.operators.days import on_days
 from sensorlake.operators.joins import broadcast_if_small, join_null_safe
 from sensorlake.quality.checks import DAY_KEY, DUPLICATE_CHECK_NO, READING_KEY, ROW_CHECKS
 from sensorlake.schemas import DATE, READING_FIELDS, STRING, TIMESTAMP, schema_of
@@ -29,11 +30,11 @@ def reading_quarantine(lake: Lake) -> PartitionedTable:
     return lake.table("quarantine/readings", schema)
 
 
-def quarantine_bad_rows(lake: Lake, readings: DataFrame) -> None:
-    """Store each row either as accepted or in the quarantine, there with the numbers of the checks it breaks."""
+def quarantine_bad_rows(lake: Lake, readings: DataFrame, days: Sequence[date]) -> None:
+    """Store each row of the days as accepted, or in the quarantine with the numbers of the checks it breaks."""
     reasons = [f"if({check.failure_sql}, '{check.number}', NULL)" for check in ROW_CHECKS]
     reasons.append(f"if(copies > 1, '{DUPLICATE_CHECK_NO}', NULL)")
-    days = run_dates(readings)
+    readings = readings.where(on_days(days))
     with ScratchFolder(lake.spark, "duplicates") as scratch:
         repeated = scratch.store(readings.groupBy(*DAY_KEY).agg(F.count("*").alias("copies")).where("copies > 1"))
         checked = join_null_safe(readings, broadcast_if_small(repeated), DAY_KEY, "left").withColumn(
@@ -68,14 +69,17 @@ def dedupe_silver(lake: Lake, readings: DataFrame | None = None) -> DedupeReport
         readings = lake.silver.read()
     tie_breakers = [name for name in schemas.READINGS.names if name not in (*READING_KEY, "ingested_at")]
     has_key = "sensor_id IS NOT NULL AND timestamp IS NOT NULL"
-    before = Counters(removed=F.expr(f"count_if(NOT ({has_key}))"))
-    after = Counters(removed=F.expr("sum(copies - 1)"))
-    versions = (
-        before.watch(readings)
-        .where(has_key)
+    survivors = (
+        readings.where(has_key)
         .groupBy(*READING_KEY)
-        .agg(F.max(F.struct("ingested_at", *tie_breakers)).alias("latest"), F.count("*").alias("copies"))
+        .agg(F.max(F.struct("ingested_at", *tie_breakers)).alias("latest"))
+        .select(*READING_KEY, "latest.*")
+    )
+    before = readings.groupBy("run_date").agg(F.expr("count(*) AS rows"), F.expr(f"count_if({has_key}) AS keyed"))
+    days = before.collect()
+    rewrite(lake.silver, with_alert_flag(survivors), [day.run_date for day in days])
+    surviving = lake.silver.read(day.run_date for day in days).count()
+    return DedupeReport(
+        duplicate_rows=sum(day.keyed for day in days) - surviving,
+        null_key_rows=sum(day.rows - day.keyed for day in days),
     )
-    survivors = after.watch(versions).select(*READING_KEY, "latest.*")
-    rewrite(lake.silver, with_alert_flag(survivors), run_dates(readings))
-    return DedupeReport(after.read()["removed"] or 0, before.read()["removed"] or 0)

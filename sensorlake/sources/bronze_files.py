@@ -1,6 +1,6 @@
 """The Bronze layout, FEED_ID/bronze/YYYY/MM/DD/readings_YYYYMMDD_HHMMSS.json, and reading documents from it."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -11,7 +11,12 @@ from sensorlake import schemas
 from sensorlake.operators.days import on_days
 from sensorlake.sources import storage
 
-_KEY_PATTERN = r"([^/]+)/bronze/(\d{4}/\d\d/\d\d)/[^/]+$"
+_DAY_PATTERN = r"(\d{4}/\d\d/\d\d)/[^/]+$"
+_KEY_PATTERN = r"([^/]+)/bronze/" + _DAY_PATTERN
+_ANY_YEAR = "[0-9][0-9][0-9][0-9]"
+_ANY_DAY = f"{_ANY_YEAR}/[0-9][0-9]/[0-9][0-9]"
+# What lies between the dated folders and a lake's root, a feed's folder and its bronze folder.
+_LEVELS = ("*/bronze/", "bronze/", "")
 # Characters that a feed's folder name spells as %XX, the escape character first.
 _ESCAPED = "%/\\:\n\r\0"
 _EMPTY_NAME = "%"
@@ -54,34 +59,39 @@ def feed_of(key: Column | str) -> Column:
 
 
 def day_of(key: Column | str) -> Column:
-    return F.translate(F.regexp_extract(key, _KEY_PATTERN, 2), "/", "-").try_cast("date")
+    return F.translate(F.regexp_extract(key, _DAY_PATTERN, 1), "/", "-").try_cast("date")
 
 
-def landed_days(spark: SparkSession, root: str) -> list[date]:
-    """The days for which any feed has a folder below the lake's root."""
-    folders = storage.matches(spark, root, "*/bronze/[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]")
-    return sorted({date(*map(int, folder.split("/")[-3:])) for folder in folders})
+def read_documents(spark: SparkSession, path: str, days: Sequence[date] | None = None) -> DataFrame:
+    """The documents of the given days, or of all, with the columns of bronze_files.
 
-
-def read_documents(spark: SparkSession, root: str, days: Iterable[date]) -> DataFrame:
-    """Every feed's documents of the given days below a lake's root, with the columns of bronze_files."""
-    patterns = [f"*/bronze/{day_folder(day)}/*.json" for day in days]
-    return _read_files(spark, storage.matching_globs(spark, root, patterns))
+    The path is such a table, a lake's root, a feed's folder or its bronze folder. One that holds no Bronze at all
+    is an error, since a job that took it for days without data would empty those days of Silver.
+    """
+    path = path.rstrip("/")
+    if levels := [level for level in _LEVELS if storage.first_match(spark, path, level + _ANY_YEAR)]:
+        folders = [_ANY_DAY] if days is None else [day_folder(day) for day in days]
+        patterns = [f"{level}{folder}/*.json" for level in levels for folder in folders]
+        return _read_files(spark, storage.matching_globs(spark, path, patterns))
+    if not storage.holds_parquet(spark, path) or "body" not in spark.read.parquet(storage.literal(path)).columns:
+        raise FileNotFoundError(f"no Bronze documents at {path}")
+    table = spark.read.schema(schemas.BRONZE_FILES).parquet(storage.literal(path))
+    return table if days is None else table.where(on_days(days))
 
 
 def read_day_documents(spark: SparkSession, path: str, day: date) -> DataFrame:
-    """One day's documents from a bronze_files table, from any level of the Bronze layout or from a single file."""
+    """Like `read_documents` for one day. The path may also be a single document or a folder of them."""
     path = path.rstrip("/")
-    if path.endswith(".parquet"):
-        return spark.read.schema(schemas.BRONZE_FILES).parquet(path).where(on_days([day]))
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(path)
-    if path.endswith(".json"):
-        globs = [storage.literal(path)]
+    if path.endswith(".json") and storage.exists(spark, path):
+        files = [storage.literal(path)]
     else:
-        dated = f"{day_folder(day)}/*.json"
-        globs = storage.matching_globs(spark, path, [f"*/bronze/{dated}", f"bronze/{dated}", dated, "*.json"])[:1]
-    return _read_files(spark, globs).withColumn("run_date", F.lit(day))
+        try:
+            return read_documents(spark, path, [day])
+        except FileNotFoundError:
+            files = storage.matching_globs(spark, path, ["*.json"])
+            if not files:
+                raise
+    return _read_files(spark, files).withColumn("run_date", F.lit(day))
 
 
 def _read_files(spark: SparkSession, globs: list[str]) -> DataFrame:

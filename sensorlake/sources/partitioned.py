@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.schemas import INT, schema_of
@@ -47,6 +48,13 @@ class PartitionedTable:
         rows = reader.parquet(*(storage.literal(self.folder(partition)) for partition in wanted))
         return rows.withColumns(derived).selectExpr(*self.schema.names)
 
+    def files(self) -> DataFrame:
+        """One row per data file, with its partition's `folder` and its `length` in bytes. No file is opened."""
+        folders = [storage.literal(self.folder(partition)) for partition in self.partitions()]
+        levels = "/".join(f"{column}=[^/]+" for column in self.layout.folder_columns)
+        listed = self.spark.read.format("binaryFile").load(folders)
+        return listed.select(F.regexp_extract("path", f"({levels})/[^/]+$", 1).alias("folder"), "length")
+
     def replace(self, rows: DataFrame, partitions: Iterable[Partition] = (), clustered: bool = False) -> None:
         """Overwrite the partitions that `rows` fall into and leave all others untouched.
 
@@ -61,17 +69,18 @@ class PartitionedTable:
                 self._empty(partition)
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add rows to their partitions, as new files."""
         # Under an attempt number of its own, the commit cannot pick up what a killed append left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         self._writer(rows, clustered).options(**attempt).parquet(self.path, "append")
 
     def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
         folders = self.layout.folder_columns
-        rows = rows.selectExpr(*self.schema.names).withColumns(self.layout.to_folders())
-        rows = rows.drop(*self.layout.from_folders())
+        rows = rows.selectExpr(*self.schema.names)
         if not clustered:
             # Unlike a repartition, a rebalance spreads a large partition over many tasks.
-            rows = rows.hint("rebalance", *folders)
+            rows = rows.withColumn("_partition", self.layout.partition()).hint("rebalance", "_partition")
+        rows = rows.withColumns(self.layout.to_folders()).drop("_partition", *self.layout.from_folders())
         if self.sorted_by:
             rows = rows.sortWithinPartitions(*folders, *self.sorted_by)
         return rows.write.partitionBy(*folders).option("compression", CODEC)

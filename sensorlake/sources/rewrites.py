@@ -14,11 +14,9 @@ from sensorlake.operators.counters import Counters
 from sensorlake.operators.joins import join_null_safe
 from sensorlake.sources import storage
 from sensorlake.sources.partitioned import CODEC, Partition, PartitionedTable
+from sensorlake.sources.reminders import open_reminders, reminder
 from sensorlake.sources.scratch import ScratchFolder
 
-# Readers of the table skip this folder because of its underscore.
-_STAGING = "_rewrites"
-
 
 def rewrite(table: PartitionedTable, rows: DataFrame, partitions: Iterable[Partition]) -> None:
     """Replace partitions by rows that may be computed from them. Call `finish_rewrites` before reading those."""
@@ -26,25 +24,19 @@ def rewrite(table: PartitionedTable, rows: DataFrame, partitions: Iterable[Parti
     if set(table.partitions()).isdisjoint(partitions):
         table.replace(rows, partitions)
         return
-    copy = ScratchFolder(table.spark, "rewrite", parent=f"{table.path}/{_STAGING}")
-    rows.selectExpr(*table.schema.names).write.parquet(f"{copy.path}/rows", compression=CODEC)
-    # The list of partitions is written last and removed first, so it only ever stands beside a complete copy.
-    ready = copy.subfolder("ready")
-    storage.write_text(table.spark, f"{ready.path}/partitions", "\n".join(map(table.layout.folder, partitions)))
-    table.replace(_copied_rows(table, copy.path), partitions)
-    ready.remove()
+    copy = ScratchFolder(table.spark, "rows", parent=_staging(table))
+    rows.selectExpr(*table.schema.names).write.parquet(copy.path, compression=CODEC)
+    with reminder(table.spark, _staging(table), copy=copy.name, folders=list(map(table.layout.folder, partitions))):
+        table.replace(_copied_rows(table, copy.name), partitions)
     copy.remove()
 
 
 def finish_rewrites(table: PartitionedTable) -> None:
-    """Complete the rewrite that a stopped run left unfinished. Its copy is marked as applied, not removed."""
-    spark, staging = table.spark, f"{table.path}/{_STAGING}"
-    for listing in storage.matches(spark, staging, "rewrite-*/ready-*/partitions"):
-        copy = f"{staging}/{listing.partition('/')[0]}"
-        if not storage.exists(spark, f"{copy}/applied"):
-            folders = storage.read_text(spark, f"{staging}/{listing}").splitlines()
-            table.replace(_copied_rows(table, copy), map(table.layout.parse, folders))
-            storage.write_text(spark, f"{copy}/applied", "")
+    """Complete the rewrite that a stopped run left unfinished, if there is one."""
+    for unfinished in open_reminders(table.spark, _staging(table)):
+        note = unfinished.content()
+        table.replace(_copied_rows(table, note["copy"]), map(table.layout.parse, note["folders"]))
+        unfinished.close()
 
 
 def upsert(table: PartitionedTable, changes: DataFrame, key: Sequence[str]) -> None:
@@ -58,5 +50,10 @@ def upsert(table: PartitionedTable, changes: DataFrame, key: Sequence[str]) -> N
             rewrite(table, unchanged.unionByName(changes), touched)
 
 
-def _copied_rows(table: PartitionedTable, copy: str) -> DataFrame:
-    return table.spark.read.schema(table.schema).parquet(storage.literal(f"{copy}/rows"))
+def _staging(table: PartitionedTable) -> str:
+    """A folder within the table, which its readers skip because of the underscore."""
+    return f"{table.path}/_rewrites"
+
+
+def _copied_rows(table: PartitionedTable, name: str) -> DataFrame:
+    return table.spark.read.schema(table.schema).parquet(storage.literal(f"{_staging(table)}/{name}"))

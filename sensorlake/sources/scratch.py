@@ -6,6 +6,8 @@ tells the optimizer their real size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from sensorlake.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_SETTING = "sensorlake.scratch.scope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a single-machine session may leave it unset."""
@@ -31,7 +35,12 @@ class ScratchFolder:
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
         self._spark = spark
-        self._path = f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+        parent = parent or spark.conf.get(_SCOPE_SETTING, None) or shared_folder(spark)
+        self._path = f"{parent}/{label}-{uuid.uuid4().hex}"
+
+    @property
+    def name(self) -> str:
+        return self._path.rpartition("/")[2]
 
     @property
     def path(self) -> str:
@@ -72,11 +81,23 @@ class LatestTable:
         return stored
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the working tables of a whole job in one new folder, and remove that when the job ends."""
+    outer = spark.conf.get(_SCOPE_SETTING, "")
+    with ScratchFolder(spark, "run") as folder:
+        spark.conf.set(_SCOPE_SETTING, folder.path)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE_SETTING, outer)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path for output that a returned frame will read, and that therefore has to stay."""
+    """A new path for output that a returned frame will read. It stays until the enclosing `scratch_scope` ends."""
     return ScratchFolder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows that several steps need once, into a table that stays."""
+    """Compute rows that several steps need once, into a table that stays as a `scratch_path` does."""
     return ScratchFolder(rows.sparkSession, "table").store(rows)

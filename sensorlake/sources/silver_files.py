@@ -1,4 +1,4 @@
-"""Reading one day of Silver from a path that an operator hands to a job."""
+"""Reading Silver from a path that an operator hands to a job."""
 
 from datetime import date
 
@@ -11,14 +11,23 @@ from sensorlake.sources import storage
 from sensorlake.sources.partitioned import PartitionedTable
 
 
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """All readings below Silver's root, or in a table with a run_date column."""
+    table = PartitionedTable(spark, path.rstrip("/"), schemas.READINGS)
+    return table.read() if table.partitions() else _read_flat(spark, table.path)
+
+
 def read_silver_day(spark: SparkSession, path: str, day: date) -> DataFrame:
-    """The day's readings from Silver's root, from one day's folder or from a flat table with a run_date column."""
-    path = path.rstrip("/")
-    table = PartitionedTable(spark, path, schemas.SILVER)
+    """One day's readings from Silver's root, from that day's folder or from a table with a run_date column."""
+    table = PartitionedTable(spark, path.rstrip("/"), schemas.READINGS)
     if table.partitions():
-        return table.read([day]).select(*schemas.READINGS.names)
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(path)
+        return table.read([day])
     # The files in a day's folder have no run_date, which then reads as null.
-    rows = spark.read.schema(schemas.READINGS).parquet(storage.literal(path))
-    return rows.where(on_days([day]) | F.col("run_date").isNull()).withColumn("run_date", F.lit(day))
+    of_the_day = on_days([day]) | F.col("run_date").isNull()
+    return _read_flat(spark, table.path).where(of_the_day).withColumn("run_date", F.lit(day))
+
+
+def _read_flat(spark: SparkSession, path: str) -> DataFrame:
+    if not storage.holds_parquet(spark, path):
+        raise FileNotFoundError(f"no Silver readings at {path}")
+    return spark.read.schema(schemas.READINGS).parquet(storage.literal(path))

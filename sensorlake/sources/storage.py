@@ -74,6 +74,13 @@ def first_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return found[0].getPath().getName() if found else None
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a Parquet file, or a table of them that is flat or partitioned by run_date."""
+    if path.endswith(".parquet"):
+        return exists(spark, path)
+    return first_match(spark, path, "{*.parquet,run_date=*}") is not None
+
+
 def matching_globs(spark: SparkSession, folder: str, patterns: Iterable[str]) -> list[str]:
     """Those patterns that match something below the folder, as paths for a reader, which fails on the others."""
     return [f"{literal(folder)}/{pattern}" for pattern in patterns if first_match(spark, folder, pattern)]

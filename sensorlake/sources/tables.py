@@ -1,8 +1,15 @@
-"""The input tables. A data folder holds each as `NAME.parquet`, a single file or a folder of files."""
+"""The input tables. A data folder holds each as `NAME.parquet`, a single file or a folder of files.
+
+A lake's root is a data folder too: its Silver serves as `readings` and its landed documents as `bronze_files`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
+from sensorlake.sources import storage
+from sensorlake.sources.bronze_files import read_documents
+from sensorlake.sources.lake import SILVER_FOLDER
+from sensorlake.sources.silver_files import read_silver
 
 TABLE_SCHEMAS = {
     "readings": schemas.READINGS,
@@ -19,4 +26,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A table of a data folder."""
+    path = table_path(data_dir, name)
+    if name == "readings" and not storage.exists(spark, path):
+        return read_silver(spark, f"{data_dir}/{SILVER_FOLDER}")
+    if name == "bronze_files" and not storage.exists(spark, path):
+        return read_documents(spark, data_dir)
+    return read_table_at(spark, path, name)
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files at any path, with the schema of the named table."""
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"no {name} table at {path}")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(storage.literal(path))

@@ -12,6 +12,8 @@ from sensorlake.bronze.documents import superseded_keys
 from sensorlake.functions.metrics import METRIC_NAMES
 from sensorlake.operators.days import on_days, run_dates
 from sensorlake.operators.joins import broadcast_if_small
+from sensorlake.operators.repeats_task import drop_nearby_repeats
+from sensorlake.operators.tasks import shipped
 from sensorlake.quality.checks import READING_KEY
 from sensorlake.schemas import DATE, READING_FIELDS, STRING, schema_of
 from sensorlake.silver.casting import type_readings
@@ -25,9 +27,9 @@ _DISTINCT_FOLDER = "live/readings"
 _DISTINCT_COLUMNS = ("sensor_id", "zone_id", "timestamp", *METRIC_NAMES, "wildfire_risk")
 
 
-def traced_silver(lake: Lake) -> PartitionedTable:
-    """Silver with the object_key of each row's document. Readers of plain Silver don't see that column."""
-    return lake.table(SILVER_FOLDER, schema_of(object_key=STRING, **schemas.SILVER_COLUMNS))
+def live_silver(lake: Lake) -> PartitionedTable:
+    """Silver with the object_key of each row's document. It lies apart from the daily runs', which don't trace rows."""
+    return lake.table(f"live/{SILVER_FOLDER}", schema_of(object_key=STRING, **schemas.SILVER_COLUMNS))
 
 
 def maintain_silver(lake: Lake, documents: DataFrame) -> DataStreamWriter:
@@ -36,7 +38,7 @@ def maintain_silver(lake: Lake, documents: DataFrame) -> DataStreamWriter:
     New rows are appended. A day is rewritten only if rows must leave it: those of a superseded document, or those
     that this very batch wrote before it was interrupted.
     """
-    table = traced_silver(lake)
+    table = live_silver(lake)
     journal = Journal(table, schema_of(run_date=DATE, feed_id=STRING, object_key=STRING))
 
     def maintain(batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +50,8 @@ def maintain_silver(lake: Lake, documents: DataFrame) -> DataStreamWriter:
         stored = table.read(days).select("run_date", "object_key").distinct()
         outdated_days = run_dates(stored.join(withdrawn, "object_key", "left_semi"))
         kept = table.read(outdated_days).join(withdrawn, "object_key", "left_anti")
-        _write_days(current, outdated_days, lambda rows: rewrite(table, kept.unionByName(rows), outdated_days))
+        # The new rows come first, so that the write runs in the session in which their losses are counted.
+        _write_days(current, outdated_days, lambda rows: rewrite(table, rows.unionByName(kept), outdated_days))
         _write_days(current, sorted({*days} - {*outdated_days}), lambda rows: table.append(rows, clustered=True))
 
     return for_each_batch(documents, table, maintain)
@@ -62,13 +65,19 @@ def _write_days(documents: DataFrame, days: list[date], write: Callable[[DataFra
 
 
 def pass_on_once(lake: Lake, deliveries: DataFrame) -> DataStreamWriter:
-    """Type the deliveries and append each distinct reading once. There is no watermark, so no repeat is too late."""
+    """Type the deliveries and append each distinct reading once. There is no watermark, so no repeat is too late.
+
+    A stream's `dropDuplicates` sends all copies of a row to one task, so a flood of them is thinned out beforehand.
+    """
     path = lake.path(_DISTINCT_FOLDER)
-    return (
+    readings = (
         type_readings(deliveries)
         .select(*_DISTINCT_COLUMNS)
         .observe("deliveries", F.expr("count_if(sensor_id IS NULL OR timestamp IS NULL) AS left_out"))
         .dropna(subset=list(READING_KEY))
+    )
+    return (
+        readings.mapInArrow(shipped(drop_nearby_repeats), readings.schema)
         .dropDuplicates()
         .writeStream.format("parquet")
         .options(path=path, checkpointLocation=checkpoint_path(path), compression=CODEC)

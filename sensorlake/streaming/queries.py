@@ -30,7 +30,7 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Silver current as documents land, a rerun replacing the document before it."""
     lake = Lake.scratch(spark)
     _replay(spark, data_dir, partial(ingest.maintain_silver, lake), "bronze_files")
-    return ingest.traced_silver(lake).read()
+    return ingest.live_silver(lake).read()
 
 
 def stream_feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def live_verdicts(lake: Lake) -> PartitionedTable:
 
 
 def _failures(checks: Iterable[RowCheck]) -> Column:
-    return F.expr("sum(" + " + ".join(f"if({check.failure_sql}, 1, 0)" for check in checks) + ")")
+    """How many of the checks a row breaks."""
+    return F.expr(" + ".join(f"if({check.failure_sql}, 1L, 0L)" for check in checks))
 
 
 def maintain_verdicts(lake: Lake, readings: DataFrame, expected: Expectations) -> DataStreamWriter:
@@ -33,8 +34,9 @@ def maintain_verdicts(lake: Lake, readings: DataFrame, expected: Expectations) -
         AND sensor_count >= {expected.sensor_count} AND row_count BETWEEN {expected.min_rows} AND {expected.max_rows}"""
 
     def maintain(batch: DataFrame, batch_id: int) -> None:
-        batch_keys = batch.groupBy(*DAY_KEY).agg(
-            F.count("*").alias("row_count"),
+        batch_keys = batch.select(
+            *DAY_KEY,
+            F.expr("1L AS row_count"),
             _failures(NULL_CHECKS).alias("null_values"),
             _failures(RANGE_CHECKS).alias("out_of_range_values"),
         )
