@@ -1 +1,3 @@
-SELECT * FROM readings WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL
+SELECT *
+FROM readings
+WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL

@@ -1,3 +1,7 @@
 -- The distance between the rows $1 and $2.
-2 * 6371 * asin(sqrt(least(1, pow(sin(radians($2.latitude - $1.latitude) / 2), 2)
-    + cos(radians($1.latitude)) * cos(radians($2.latitude)) * pow(sin(radians($2.longitude - $1.longitude) / 2), 2))))
+2 * 6371 * asin(sqrt(least(
+    1,
+    pow(sin(radians($2.latitude - $1.latitude) / 2), 2)
+        + cos(radians($1.latitude)) * cos(radians($2.latitude))
+        * pow(sin(radians($2.longitude - $1.longitude) / 2), 2)
+)))

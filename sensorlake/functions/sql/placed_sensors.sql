@@ -1 +1,3 @@
-SELECT * FROM sensors WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+SELECT *
+FROM sensors
+WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180

@@ -1,12 +1,21 @@
 WITH due AS (
-    SELECT run_date, 'wildfire_risk' AS mart FROM (${zone_figures(readings)})
+    SELECT run_date, 'wildfire_risk' AS mart
+    FROM (${zone_figures(readings)})
     UNION ALL
-    SELECT run_date, 'sensor_ops' FROM (${sensor_figures(readings)})),
+    SELECT run_date, 'sensor_ops'
+    FROM (${sensor_figures(readings)})
+),
 days AS (
-    SELECT run_date, mart, count(*) AS due_rows,
-           run_date IN (SELECT run_date FROM (${passing_rows(readings)})) AS published
+    SELECT
+        run_date, mart,
+        count(*) AS due_rows,
+        run_date IN (SELECT run_date FROM (${passing_rows(readings)})) AS published
     FROM due
-    GROUP BY run_date, mart)
-SELECT run_date, mart, due_rows, if(published, due_rows, 0) AS stored_rows, stored_rows AS matching_rows,
-       if(published, 'current', 'unpublished') AS status
+    GROUP BY run_date, mart
+)
+SELECT
+    run_date, mart, due_rows,
+    if(published, due_rows, 0) AS stored_rows,
+    stored_rows AS matching_rows,
+    if(published, 'current', 'unpublished') AS status
 FROM days

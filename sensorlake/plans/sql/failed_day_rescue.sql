@@ -4,15 +4,33 @@ failing_days AS (SELECT run_date FROM failing),
 accepted AS (
     SELECT *
     FROM (SELECT * FROM readings QUALIFY count(*) OVER (PARTITION BY run_date, sensor_id, timestamp) = 1)
-    WHERE sensor_id IS NOT NULL AND zone_id IS NOT NULL AND timestamp IS NOT NULL
-      AND temperature_f BETWEEN -60 AND 160 AND humidity_pct BETWEEN 0 AND 100
-      AND wind_speed_mph BETWEEN 0 AND 200 AND pm25_ugm3 >= 0 AND battery_pct BETWEEN 0 AND 100),
+    WHERE sensor_id IS NOT NULL
+        AND zone_id IS NOT NULL
+        AND timestamp IS NOT NULL
+        AND temperature_f BETWEEN -60 AND 160
+        AND humidity_pct BETWEEN 0 AND 100
+        AND wind_speed_mph BETWEEN 0 AND 200
+        AND pm25_ugm3 >= 0
+        AND battery_pct BETWEEN 0 AND 100
+),
 retried AS (${day_verdicts(accepted, failing_days)}),
-zone_sizes AS (SELECT run_date, count(*) AS zones FROM (${zone_figures(accepted)}) GROUP BY run_date),
-sensor_sizes AS (SELECT run_date, count(*) AS units FROM (${sensor_figures(accepted)}) GROUP BY run_date)
-SELECT run_date, failing.silver_rows, failing.failed_checks,
-       retried.silver_rows AS accepted_rows, retried.failed_checks AS still_failing, still_failing = 0 AS rescued,
-       coalesce(if(rescued, zones, 0), 0) AS zone_rows, coalesce(if(rescued, units, 0), 0) AS sensor_rows
+zone_sizes AS (
+    SELECT run_date, count(*) AS zones
+    FROM (${zone_figures(accepted)})
+    GROUP BY run_date
+),
+sensor_sizes AS (
+    SELECT run_date, count(*) AS units
+    FROM (${sensor_figures(accepted)})
+    GROUP BY run_date
+)
+SELECT
+    run_date, failing.silver_rows, failing.failed_checks,
+    retried.silver_rows AS accepted_rows,
+    retried.failed_checks AS still_failing,
+    still_failing = 0 AS rescued,
+    coalesce(if(rescued, zones, 0), 0) AS zone_rows,
+    coalesce(if(rescued, units, 0), 0) AS sensor_rows
 FROM failing
 JOIN retried USING (run_date)
 LEFT JOIN zone_sizes USING (run_date)

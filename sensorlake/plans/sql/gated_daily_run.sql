@@ -1,2 +1,2 @@
-WITH silver AS (${silver_transform}), passing AS (${passing_rows(silver)})
-${zone_figures(passing)}
+WITH silver AS (${silver_transform}),
+passing AS (${passing_rows(silver)}) ${zone_figures(passing)}

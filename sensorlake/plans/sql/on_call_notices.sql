@@ -7,8 +7,10 @@ WITH troubles AS (
     WHERE status != 'on_time'
     UNION ALL
     SELECT run_date, 'document_unusable', 0, object_key
-    FROM (${bronze_document_triage}) JOIN bronze_files USING (object_key)
-    WHERE status IN ('malformed', 'no_readings') AND NOT superseded)
+    FROM (${bronze_document_triage})
+    JOIN bronze_files USING (object_key)
+    WHERE status IN ('malformed', 'no_readings') AND NOT superseded
+)
 SELECT run_date, cause, count(*) AS affected, first(example ORDER BY check_no, example) AS example
 FROM troubles
 GROUP BY run_date, cause

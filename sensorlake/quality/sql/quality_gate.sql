@@ -1,2 +1,3 @@
 WITH calendar AS (${history_calendar})
-SELECT * FROM (${check_results(readings, calendar)})
+SELECT *
+FROM (${check_results(readings, calendar)})
