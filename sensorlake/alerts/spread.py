@@ -49,11 +49,10 @@ def onsets(readings: DataFrame, quiet_seconds: int = DAY) -> DataFrame:
 def trace_waves(
     readings: DataFrame, sensors: DataFrame, radius_km: float = 2.0, reach_seconds: int = 3 * HOUR
 ) -> DataFrame:
-    """Every onset with the earliest onset from which a chain of nearby, later ones leads to it, and the hops between."""
+    """Every onset with the earliest one from which a chain of nearby, later ones leads to it, and the hops between."""
     placed = placed_sensors(sensors)
-    located = materialize(
-        onsets(readings).join(placed.select("sensor_id", "site"), "sensor_id").withColumn("at", F.unix_micros("onset_at"))
-    )
+    timed = onsets(readings).withColumn("at", F.unix_micros("onset_at"))
+    located = materialize(timed.join(placed.select("sensor_id", "site"), "sensor_id"))
     events = located.groupBy("site", "at").agg(F.min("sensor_id").alias("name"))
     origins = trace_origins(events, neighbourhoods(placed, radius_km), reach_seconds)
     return located.join(origins, ["site", "at"]).selectExpr(

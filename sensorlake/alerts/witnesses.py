@@ -17,28 +17,51 @@ from sensorlake.operators.spatial import neighbourhoods, placed_sensors
 _SLICE = DAY * MICROS
 
 
-def corroborate(readings: DataFrame, sensors: DataFrame, radius_km: float = 2.0, reach_seconds: int = HOUR) -> DataFrame:
+def corroborate(
+    readings: DataFrame, sensors: DataFrame, radius_km: float = 2.0, reach_seconds: int = HOUR
+) -> DataFrame:
     """For every alert, the other sensors in the radius with an alert in reach of it, and the earliest such alert."""
     reach = reach_seconds * MICROS
     placed = placed_sensors(sensors)
+    links = placed.select("sensor_id", "site").join(neighbourhoods(placed, radius_km).links, "site")
     instants = sensor_readings(readings).where(is_alert()).select("sensor_id", "timestamp").distinct()
-    alerts = with_neighbours(instants.withColumn("at", F.unix_micros("timestamp")), ["sensor_id"], "at", 2 * reach_seconds)
-    linked = alerts.join(placed.select("sensor_id", "site").join(neighbourhoods(placed, radius_km).links, "site"), "sensor_id")
+    timed = instants.withColumn("at", F.unix_micros("timestamp"))
+    alerts = with_neighbours(timed, ["sensor_id"], "at", 2 * reach_seconds)
+    first_witness = f"min(witness_at) FILTER (WHERE witness_at <= at + {reach})"
+    return (
+        _sweep(_timelines(alerts.join(links, "sensor_id"), reach))
+        .groupBy("sensor_id", F.timestamp_micros("at").alias("timestamp"))
+        .agg(
+            # One of the sensors in range is the alerting sensor itself.
+            F.expr("sum(sensors_in_range) - 1 AS witness_count"),
+            F.expr(f"timestamp_micros({first_witness}) AS first_witness_at"),
+        )
+    )
+
 
-    # A position is the start of a time range. An alert stands for its sensor in the ranges in which it is that
-    # sensor's first: from its own time back to, but not including, `until`.
+def _timelines(linked_alerts: DataFrame, reach: int) -> DataFrame:
+    """Marks on each group's timeline, cut into daily slices. A mark's `position` is the start of a time range.
+
+    A member's alert stands for its sensor in the ranges in which it is that sensor's first: it counts with a `change`
+    of +1 from its own time back to `until`, where -1 ends that. An alert in reach of the group leaves a mark with
+    change 0, at the start of the range around itself.
+    """
     marks = f"""if(is_member,
         array(named_struct('position', at, 'change', 1), named_struct('position', until, 'change', -1)),
         array(named_struct('position', at - {reach}, 'change', 0)))"""
     slices = f"if(is_member, sequence(until div {_SLICE}, at div {_SLICE}), array((at - {reach}) div {_SLICE}))"
-    timeline = (
-        linked.selectExpr("*", f"coalesce(previous, at - {2 * reach + 1}) AS until")
+    return (
+        linked_alerts.selectExpr("*", f"coalesce(previous, at - {2 * reach + 1}) AS until")
         .selectExpr("*", f"explode({slices}) AS slice")
         .selectExpr("group", "slice", "sensor_id", "at", f"inline({marks})")
     )
+
+
+def _sweep(timelines: DataFrame) -> DataFrame:
+    """The marks with change 0, each with the group's sensors_in_range and another sensor's next alert, witness_at."""
     backwards = Window.partitionBy("group", "slice").orderBy(F.desc("position"), F.col("change") == 0, "sensor_id")
     passed = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    swept = timeline.withColumns(
+    swept = timelines.withColumns(
         {
             "sensors_in_range": F.sum("change").over(passed),
             "earliest": F.last(F.expr("if(change = 1, struct(sensor_id, at), NULL)"), ignorenulls=True).over(passed),
@@ -47,12 +70,4 @@ def corroborate(readings: DataFrame, sensors: DataFrame, radius_km: float = 2.0,
     # Where the earliest alert ahead is the sensor's own, the last change of sensor tells the earliest other one.
     by_another = F.expr("if(earliest.sensor_id != sensor_id, earliest.at, NULL)")
     runner_up = F.last(F.when(F.col("change") == 1, by_another), ignorenulls=True).over(passed)
-    return (
-        swept.withColumn("witness_at", F.coalesce(by_another, runner_up))
-        .where("change = 0")
-        .groupBy("sensor_id", F.timestamp_micros("at").alias("timestamp"))
-        .agg(
-            F.expr("sum(sensors_in_range) - 1 AS witness_count"),
-            F.expr(f"timestamp_micros(min(witness_at) FILTER (WHERE witness_at <= at + {reach})) AS first_witness_at"),
-        )
-    )
+    return swept.withColumn("witness_at", F.coalesce(by_another, runner_up)).where("change = 0")

@@ -1,6 +1,9 @@
 """Audits of landed documents: whether they came in time, can be opened, and hold what they should."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
@@ -8,7 +11,7 @@ from sensorlake.bronze.documents import FEED_DAY, elements, latest_documents, ou
 from sensorlake.functions.clock import DAY, delivery_deadline, seconds_between, utc_date
 from sensorlake.functions.metrics import METRIC_NAMES
 from sensorlake.functions.parsing import parse_instant, parse_integer, written_date
-from sensorlake.operators.days import for_each_day, run_dates
+from sensorlake.operators.days import days_frame, for_each_day, run_dates
 from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.operators.tasks import spread
 from sensorlake.quality.checks import MAX_VOLUME_PCT, MIN_VOLUME_PCT, Expectations
@@ -62,7 +65,7 @@ def quarantine_unusable(lake: Lake, documents: DataFrame) -> DataFrame:
 def volume_verdicts(documents: DataFrame, defaults: Expectations = Expectations()) -> DataFrame:
     """Hold each usable file's number of readings against the volume that its own header leads one to expect."""
 
-    def header_value(name: str):
+    def header_value(name: str) -> Column:
         value = parse_integer(name)
         return F.when(value > 0, value).otherwise(getattr(defaults, name)).alias(name)
 
@@ -176,15 +179,19 @@ def rerun_changes(documents: DataFrame) -> DataFrame:
     return reruns.join(counts, "new_key", "left").fillna(0, changes).select(*reruns.columns, *changes)
 
 
-def freshness(documents: DataFrame, sensors: DataFrame) -> DataFrame:
-    """For every feed and landed day, whether the first document arrived by the deadline, late or not at all."""
+def freshness(documents: DataFrame, sensors: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    """For every feed and day, whether the first document arrived by the deadline, late or not at all.
+
+    Without `days`, those count for which any feed has landed a document.
+    """
+    due = documents if days is None else days_frame(documents.sparkSession, days)
     feeds = documents.select("feed_id").union(sensors.select("feed_id")).distinct()
     arrivals = documents.groupBy(*FEED_DAY).agg(
         F.count("*").alias("file_count"), F.min("landed_at").alias("first_landed_at")
     )
     landed, deadline = F.col("first_landed_at"), delivery_deadline("run_date")
     return (
-        for_each_day(feeds, documents)
+        for_each_day(feeds, due)
         .join(arrivals, list(FEED_DAY), "left")
         .fillna(0, ["file_count"])
         .withColumns(

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("bronze", "silver", "quality", "gold", "plans", "zones", "fleet", "alerts", "maps", "sketches", "models", "streaming")
+_LAYERS = ("bronze", "silver", "quality", "gold", "plans")
+_PRODUCTS = ("zones", "fleet", "alerts", "maps", "sketches", "models", "streaming")
 
 
 def all_queries() -> dict[str, Query]:
-    modules = [import_module(f"sensorlake.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"sensorlake.{package}.queries") for package in _LAYERS + _PRODUCTS]
     return {
         name: member
         for module in modules

@@ -21,7 +21,7 @@ def completeness(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     # A day's hours fit into one integer, so they are counted without a distinct aggregate.
     reported = (
         sensor_readings(readings)
-        .select("sensor_id", utc_date().alias("date"), utc_hour().alias("hour"), all_finite(*METRIC_NAMES).alias("whole"))
+        .withColumns({"date": utc_date(), "hour": utc_hour(), "whole": all_finite(*METRIC_NAMES)})
         .groupBy("sensor_id", "date")
         .agg(
             F.count("*").alias("reading_count"),

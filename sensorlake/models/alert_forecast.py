@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sensorlake.functions.clock import utc_date
 from sensorlake.functions.metrics import HUMIDITY, TEMPERATURE, WIND
 from sensorlake.functions.ratings import RATINGS, is_alert, is_rated
-from sensorlake.models.store import feature_vector, fit_and_save, load_model
+from sensorlake.models.features import feature_vector
+from sensorlake.models.store import fit_and_save, load_model
 from sensorlake.operators.days import calendar_window
 from sensorlake.zones.weather import zone_readings
 
@@ -69,7 +70,7 @@ def forecast(days: DataFrame, path: str) -> DataFrame:
 
 def forecast_quality(forecasts: DataFrame) -> DataFrame:
     """One row with the accuracy and the Brier score, and the Brier score of always answering the base rate."""
-    known = forecasts.where("alerted_next_day IS NOT NULL").selectExpr("probability", "int(alerted_next_day) AS outcome")
+    known = forecasts.selectExpr("probability", "int(alerted_next_day) AS outcome").where("outcome IS NOT NULL")
     return known.selectExpr(
         "count(*) AS forecasts",
         "avg(int(int(probability >= 0.5) = outcome)) AS accuracy",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.fleet.series import sensor_readings
 from sensorlake.functions.clock import utc_date
+from sensorlake.functions.geo import has_position
 from sensorlake.functions.metrics import BATTERY, METRICS, SMOKE, WEATHER_METRICS, all_valid
 from sensorlake.models.store import fit_and_save, load_model
 from sensorlake.operators.joins import join_null_safe
@@ -44,62 +45,37 @@ _QUARTILE_SPAN = 1.349
 _LEARNING_LIMIT = 4
 _MIN_COMPONENT_VARIANCE = 0.2
 _ACCURACY = 1000
+# A date's sensors are ranked in blocks of similar score, so that no task sorts them all.
+_RANKING_BLOCKS_PER_POINT = 64
 
 
 def sensor_day_signals(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per sensor and date, its hardware `model` and its `signals` in the order of `SIGNALS`; unknown ones are 0."""
-    figures = []
-    for metric in WEATHER_METRICS:
-        value = f"log1p({metric.name})" if metric is SMOKE else metric.name
-        valid = f"FILTER (WHERE {metric.valid_sql})"
-        enough = f"count(*) {valid} >= {MIN_VALUES}"
-        figures.append(f"if({enough}, avg({value}) {valid}, NULL) AS {metric.name}_level")
-        figures.append(f"if({enough}, log1p(stddev_pop({value}) {valid}), NULL) AS {metric.name}_swing")
-    first, last = (f"{end}_by(battery_pct, timestamp) FILTER (WHERE {BATTERY.valid_sql})" for end in ("min", "max"))
-    days = materialize(
-        sensor_readings(readings)
-        .groupBy("sensor_id", utc_date().alias("date"))
-        .agg(
-            *map(F.expr, figures),
-            F.expr(f"greatest({first} - {last}, 0) AS battery_drop"),
-            (1 - F.count_if(all_valid(METRICS)) / F.count("*")).alias("invalid_share"),
-            F.expr("1 - count_if(abs(latitude) + abs(longitude) BETWEEN 1e-9 AND 270) / count(*) AS lost_position_share"),
-        )
-        .join(sensors.select("sensor_id", "zone_id", "model"), "sensor_id", "left")
-    )
+    registry = sensors.select("sensor_id", "zone_id", "model")
+    days = materialize(_day_figures(readings).join(registry, "sensor_id", "left"))
     medians = F.struct(*(F.percentile_approx(name, 0.5, _ACCURACY).alias(name) for name in _RELATIVE_SIGNALS))
-    peers = days.where("zone_id IS NOT NULL").groupBy("zone_id", "date").agg(medians.alias("peers"), F.count("*").alias("size"))
+    peers = (
+        days.where("zone_id IS NOT NULL")
+        .groupBy("zone_id", "date")
+        .agg(medians.alias("peers"), F.count("*").alias("peer_count"))
+        .where(F.col("peer_count") >= MIN_PEERS)
+    )
     habits = days.groupBy("sensor_id").agg(medians.alias("habit"))
     signals = [
         f"coalesce({name} - coalesce(peers.{name}, habit.{name}), 0)" if name in _RELATIVE_SIGNALS else name
         for name in SIGNALS
     ]
     return (
-        join_null_safe(days, peers.where(F.col("size") >= MIN_PEERS), ["zone_id", "date"], "left")
+        join_null_safe(days, peers, ["zone_id", "date"], "left")
         .join(habits, "sensor_id")
         .selectExpr("sensor_id", "date", "model", f"array({', '.join(signals)}) AS signals")
     )
 
 
-def _with_deviations(signals: DataFrame, path: str) -> DataFrame:
-    """Add each signal's robust z-score. Unknown hardware gets the whole fleet's norms, stored under the null model."""
-    norms = signals.sparkSession.read.schema(_NORMS_SCHEMA).parquet(f"{path}/norms")
-    fleet = norms.where("model IS NULL").select("quartiles").scalar()
-    deviations = ", ".join(
-        f"(signals[{i}] - quartiles[{i}][1]) / greatest((quartiles[{i}][2] - quartiles[{i}][0]) / {_QUARTILE_SPAN}, {floor})"
-        for i, floor in enumerate(SIGNALS.values())
-    )
-    return (
-        signals.join(norms, "model", "left")
-        .withColumn("quartiles", F.coalesce("quartiles", fleet))
-        .selectExpr("sensor_id", "date", "model", f"array({deviations}) AS deviations")
-    )
-
-
 def train(signals: DataFrame, path: str) -> None:
     """Learn and save the norms of each hardware model, and the principal components of the deviations from them."""
-    quartiles = F.array(*(F.percentile_approx(F.get("signals", i), [0.25, 0.5, 0.75], _ACCURACY) for i in range(len(SIGNALS))))
-    norms = signals.rollup("model").agg(quartiles.alias("quartiles"), F.grouping("model").alias("is_fleet"))
+    quartiles = [F.percentile_approx(F.get("signals", i), [0.25, 0.5, 0.75], _ACCURACY) for i in range(len(SIGNALS))]
+    norms = signals.rollup("model").agg(F.array(*quartiles).alias("quartiles"), F.grouping("model").alias("is_fleet"))
     norms.where("is_fleet = 1 OR model IS NOT NULL").drop("is_fleet").write.parquet(f"{path}/norms")
     limited = F.expr(f"transform(deviations, z -> greatest(-{_LEARNING_LIMIT}, least({_LEARNING_LIMIT}, z)))")
     examples = _with_deviations(signals, path).select(array_to_vector(limited).alias("features"))
@@ -108,11 +84,6 @@ def train(signals: DataFrame, path: str) -> None:
     fit_and_save(PCA(k=len(SIGNALS), inputCol="features", outputCol="components"), examples.where(F.lit(enough)), path)
 
 
-def _distance(values: Column, variances: list[float]) -> Column:
-    squares = F.zip_with(values, F.lit(variances), lambda value, variance: value * value / variance)
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-
 def score(signals: DataFrame, path: str) -> DataFrame:
     """Every sensor day with its fault_score, its `place` among its date's sensors, and the signal that is most off."""
     days = _with_deviations(signals, path)
@@ -123,10 +94,12 @@ def score(signals: DataFrame, path: str) -> DataFrame:
         days = pca.transform(days.withColumn("features", array_to_vector(F.col("deviations"))))
         variances = [max(_MIN_COMPONENT_VARIANCE, float(share) * len(SIGNALS)) for share in pca.explainedVariance]
         distance = _distance(vector_to_array(F.col("components")), variances)
-    strongest = "array_max(transform(deviations, (z, i) -> named_struct('size', abs(z), 'signal', i, 'deviation', z)))"
-    scored = materialize(days.select("sensor_id", "date", "model", distance.alias("fault_score"), F.expr(f"{strongest} AS top")))
-    descending = scored.withColumn("negated", -F.col("fault_score"))
-    return with_sum_before(descending, "date", ["negated", "sensor_id"], F.floor(F.col("negated") * 64), F.lit(1)).select(
+    by_size = F.expr("transform(deviations, (z, i) -> named_struct('size', abs(z), 'signal', i, 'deviation', z))")
+    scored = materialize(
+        days.select("sensor_id", "date", "model", distance.alias("fault_score"), F.array_max(by_size).alias("top"))
+    ).withColumn("negated", -F.col("fault_score"))
+    block = F.floor(F.col("negated") * _RANKING_BLOCKS_PER_POINT)
+    return with_sum_before(scored, "date", ["negated", "sensor_id"], block, F.lit(1)).select(
         "sensor_id",
         "date",
         "model",
@@ -135,3 +108,48 @@ def score(signals: DataFrame, path: str) -> DataFrame:
         F.get(F.lit(list(SIGNALS)), F.col("top.signal")).alias("main_signal"),
         F.col("top.deviation").alias("main_deviation"),
     )
+
+
+def _day_figures(readings: DataFrame) -> DataFrame:
+    """Per sensor and date, every signal as an absolute figure."""
+    figures = []
+    for metric in WEATHER_METRICS:
+        value = f"log1p({metric.name})" if metric is SMOKE else metric.name
+        valid = f"FILTER (WHERE {metric.valid_sql})"
+        enough = f"count(*) {valid} >= {MIN_VALUES}"
+        figures.append(f"if({enough}, avg({value}) {valid}, NULL) AS {metric.name}_level")
+        figures.append(f"if({enough}, log1p(stddev_pop({value}) {valid}), NULL) AS {metric.name}_swing")
+    first, last = (f"{end}_by(battery_pct, timestamp) FILTER (WHERE {BATTERY.valid_sql})" for end in ("min", "max"))
+    has_fix = has_position() & F.expr("latitude != 0 OR longitude != 0")
+    return (
+        sensor_readings(readings)
+        .groupBy("sensor_id", utc_date().alias("date"))
+        .agg(
+            *map(F.expr, figures),
+            F.expr(f"greatest({first} - {last}, 0) AS battery_drop"),
+            (1 - F.count_if(all_valid(METRICS)) / F.count("*")).alias("invalid_share"),
+            (1 - F.count_if(has_fix) / F.count("*")).alias("lost_position_share"),
+        )
+    )
+
+
+def _with_deviations(signals: DataFrame, path: str) -> DataFrame:
+    """Add each signal's robust z-score. Unknown hardware gets the whole fleet's norms, stored under the null model."""
+    norms = signals.sparkSession.read.schema(_NORMS_SCHEMA).parquet(f"{path}/norms")
+    fleet = norms.where("model IS NULL").select("quartiles").scalar()
+
+    def deviation(position: int, least_spread: float) -> str:
+        lower, middle, upper = (f"quartiles[{position}][{quartile}]" for quartile in range(3))
+        return f"(signals[{position}] - {middle}) / greatest(({upper} - {lower}) / {_QUARTILE_SPAN}, {least_spread})"
+
+    deviations = ", ".join(deviation(position, spread) for position, spread in enumerate(SIGNALS.values()))
+    return (
+        signals.join(norms, "model", "left")
+        .withColumn("quartiles", F.coalesce("quartiles", fleet))
+        .selectExpr("sensor_id", "date", "model", f"array({deviations}) AS deviations")
+    )
+
+
+def _distance(values: Column, variances: list[float]) -> Column:
+    squares = F.zip_with(values, F.lit(variances), lambda value, variance: value * value / variance)
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

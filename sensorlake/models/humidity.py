@@ -6,51 +6,48 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import DAY
 from sensorlake.functions.metrics import HUMIDITY, SMOKE, TEMPERATURE, WIND, all_valid
-from sensorlake.models.store import feature_vector, fit_and_save, load_model
+from sensorlake.models.features import Feature, binned_examples, feature_vector
+from sensorlake.models.store import fit_and_save, load_model
 from sensorlake.schemas import DOUBLE, STRING, schema_of
+from sensorlake.sources.scratch import ScratchFolder
 
 _CLIMATE = schema_of(zone_id=STRING, climate=schema_of(temperature=DOUBLE, humidity=DOUBLE))
 _TIME_OF_DAY = f"2 * pi() * pmod(unix_seconds(timestamp), {DAY}) / {DAY}"
+
 # A value that may be invalid comes with a flag, which lets the model learn its own stand-in.
-_FEATURES = (
-    "temperature_f",
-    "climate.temperature",
-    "climate.humidity",
-    f"if({WIND.valid_sql}, wind_speed_mph, 0)",
-    f"if({WIND.valid_sql}, 0, 1)",
-    f"if({SMOKE.valid_sql}, log1p(pm25_ugm3), 0)",
-    f"if({SMOKE.valid_sql}, 0, 1)",
-    f"coalesce(sin({_TIME_OF_DAY}), 0)",
-    f"coalesce(cos({_TIME_OF_DAY}), 0)",
+_OWN_FEATURES = (
+    Feature("temperature", "temperature_f", bin_width=8),
+    Feature("wind", f"if({WIND.valid_sql}, wind_speed_mph, 0)", bin_width=12),
+    Feature("no_wind", f"if({WIND.valid_sql}, 0, 1)", bin_width=1),
+    Feature("smoke", f"if({SMOKE.valid_sql}, log1p(pm25_ugm3), 0)", bin_width=2),
+    Feature("no_smoke", f"if({SMOKE.valid_sql}, 0, 1)", bin_width=1),
+    Feature("time_sine", f"coalesce(sin({_TIME_OF_DAY}), 0)", bin_width=2),
+    Feature("time_cosine", f"coalesce(cos({_TIME_OF_DAY}), 0)", bin_width=2),
 )
-
-
-def _with_features(readings: DataFrame, path: str) -> DataFrame:
-    """A zone that training never saw gets the whole network's climate, which is stored under the null zone."""
-    climates = readings.sparkSession.read.schema(_CLIMATE).parquet(f"{path}/climate")
-    network = climates.where("zone_id IS NULL").select("climate").scalar()
-    located = readings.join(climates, "zone_id", "left").withColumn("climate", F.coalesce("climate", network))
-    return located.select(*readings.columns, feature_vector(*_FEATURES))
+_ZONE_FEATURES = ("climate.temperature", "climate.humidity")
 
 
 def train(readings: DataFrame, path: str) -> None:
-    """Save each zone's climate, and a linear regression that is solved from a single further pass."""
+    """Save each zone's climate and a linear regression. The readings are read once, for both."""
     known = readings.where(all_valid([TEMPERATURE, HUMIDITY]))
-    means = F.struct(F.avg("temperature_f").alias("temperature"), F.avg("humidity_pct").alias("humidity"))
-    climates = known.rollup("zone_id").agg(means.alias("climate"), F.grouping("zone_id").alias("is_network"))
-    climates.where("is_network = 1 OR zone_id IS NOT NULL").select(*_CLIMATE.names).write.parquet(f"{path}/climate")
-    estimator = LinearRegression(labelCol="humidity_pct", solver="normal", regParam=1e-4)
-    fit_and_save(estimator, _with_features(known, path).select("features", "humidity_pct"), path)
+    label = F.avg(HUMIDITY.name).alias("label")
+    with ScratchFolder(readings.sparkSession, "examples") as scratch:
+        examples = scratch.store(binned_examples(known, _OWN_FEATURES, ["zone_id"], label))
+        _climates(examples).write.parquet(f"{path}/climate")
+        features = feature_vector(*(feature.name for feature in _OWN_FEATURES), *_ZONE_FEATURES)
+        estimator = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4)
+        fit_and_save(estimator, _with_climate(examples, path).select(features, "label", "weight"), path)
 
 
 def estimate(readings: DataFrame, path: str) -> DataFrame:
-    """The readings with a valid temperature, with their valid humidity as observed_pct and the model's estimated_pct."""
+    """The readings with a valid temperature, with their valid humidity as observed_pct, and estimated_pct."""
     usable = readings.where(TEMPERATURE.is_valid())
     model = load_model(LinearRegressionModel, readings.sparkSession, path)
     if model is None:
         scored = usable.withColumn("prediction", F.lit((HUMIDITY.low + HUMIDITY.high) / 2))
     else:
-        scored = model.transform(_with_features(usable, path))
+        features = feature_vector(*(feature.sql for feature in _OWN_FEATURES), *_ZONE_FEATURES)
+        scored = model.transform(_with_climate(usable, path).select(*readings.columns, features))
     return scored.select(
         *readings.columns,
         HUMIDITY.if_valid().alias("observed_pct"),
@@ -65,3 +62,24 @@ def estimation_error(estimates: DataFrame) -> DataFrame:
         "sqrt(avg(pow(estimated_pct - observed_pct, 2))) AS rmse",
         "stddev_pop(observed_pct) AS observed_stddev",
     )
+
+
+def _climates(examples: DataFrame) -> DataFrame:
+    """Mean temperature and humidity per zone, and for the whole network under the null zone."""
+    climate = F.struct(
+        F.expr("sum(weight * temperature) / sum(weight) AS temperature"),
+        F.expr("sum(weight * label) / sum(weight) AS humidity"),
+    )
+    return (
+        examples.rollup("zone_id")
+        .agg(climate.alias("climate"), F.grouping("zone_id").alias("is_network"))
+        .where("is_network = 1 OR zone_id IS NOT NULL")
+        .select(*_CLIMATE.names)
+    )
+
+
+def _with_climate(rows: DataFrame, path: str) -> DataFrame:
+    """A zone that training never saw gets the whole network's climate."""
+    climates = rows.sparkSession.read.schema(_CLIMATE).parquet(f"{path}/climate")
+    network = climates.where("zone_id IS NULL").select("climate").scalar()
+    return rows.join(climates, "zone_id", "left").withColumn("climate", F.coalesce("climate", network))

@@ -1,11 +1,11 @@
 """Grouping sensors by their climate, regardless of zone, so that like can be compared with like."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.metrics import HUMIDITY, SMOKE, TEMPERATURE, WEATHER_METRICS, WIND, all_valid
-from sensorlake.models.store import feature_vector
+from sensorlake.models.features import feature_vector
 
 MIN_READINGS = 24
 
@@ -37,7 +37,7 @@ def _standardised(means: list[float], deviations: list[float]) -> list[str]:
 def train(climates: DataFrame, path: str, groups: int = 4) -> None:
     """Run k-means on the standardised climates, and store the centres together with the standardisation."""
 
-    def each(aggregate: str):
+    def each(aggregate: str) -> Column:
         return F.array(*(F.expr(f"coalesce({aggregate}({name}), 0)") for name in _PROFILE))
 
     sensors, means, deviations = climates.agg(F.count("*"), each("avg"), each("stddev_pop")).collect()[0]
@@ -68,7 +68,9 @@ def assign(climates: DataFrame, path: str) -> DataFrame:
     """Add the group_no, from 1, of the stored centre nearest to each sensor."""
     means, deviations, centres = climates.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path).collect()[0]
     profile = _standardised(means, deviations)
-    distances = ", ".join(
-        " + ".join(f"pow({value} - {coordinate!r}d, 2)" for value, coordinate in zip(profile, centre)) for centre in centres
-    )
-    return climates.withColumn("group_no", F.expr(f"int(array_position(array({distances}), array_min(array({distances}))))"))
+
+    def squared_distance(centre: list[float]) -> Column:
+        return F.expr(" + ".join(f"pow({value} - {middle!r}d, 2)" for value, middle in zip(profile, centre)))
+
+    distances = F.array(*map(squared_distance, centres))
+    return climates.withColumn("group_no", F.array_position(distances, F.array_min(distances)).cast("int"))

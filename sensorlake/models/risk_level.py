@@ -6,28 +6,26 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.metrics import WEATHER_METRICS, all_valid
 from sensorlake.functions.ratings import RATINGS, is_rated, rating_of, severity
-from sensorlake.models.store import feature_vector, fit_and_save, load_model
+from sensorlake.models.features import Feature, binned_examples, feature_vector
+from sensorlake.models.store import fit_and_save, load_model
 from sensorlake.sources.scratch import ScratchFolder
 
-# Each feature with the width of its bins.
-_FEATURES = {"temperature_f": 4.0, "humidity_pct": 4.0, "wind_speed_mph": 2.0, "log1p(pm25_ugm3)": 0.4}
+_FEATURES = (
+    Feature("temperature", "temperature_f", bin_width=4),
+    Feature("humidity", "humidity_pct", bin_width=4),
+    Feature("wind", "wind_speed_mph", bin_width=2),
+    Feature("smoke", "log1p(pm25_ugm3)", bin_width=0.4),
+)
 
 
 def train(readings: DataFrame, path: str) -> None:
-    """Fit a multinomial logistic regression to all rated readings with valid weather, and save it.
-
-    Similar readings are first merged into one example at their mean, weighted by their number. The history is thus
-    read once, and the optimizer iterates over a table whose size the metrics' ranges bound.
-    """
-    binned = (
-        readings.where(all_valid(WEATHER_METRICS) & is_rated(*RATINGS))
-        .groupBy(severity().alias("label"), *(F.expr(f"floor({name} / {width})") for name, width in _FEATURES.items()))
-        .agg(F.count("*").alias("weight"), feature_vector(*(f"avg({name})" for name in _FEATURES)))
-        .select("label", "weight", "features")
-    )
+    """Fit a multinomial logistic regression to all rated readings with valid weather, and save it."""
+    rated = readings.where(all_valid(WEATHER_METRICS) & is_rated(*RATINGS))
+    features = feature_vector(*(feature.name for feature in _FEATURES))
     estimator = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-5, maxIter=40, tol=1e-3)
     with ScratchFolder(readings.sparkSession, "examples") as scratch:
-        fit_and_save(estimator, scratch.store(binned), path)
+        examples = scratch.store(binned_examples(rated, _FEATURES, [severity().alias("label")]))
+        fit_and_save(estimator, examples.select(features, "label", "weight"), path)
 
 
 def predict(readings: DataFrame, path: str) -> DataFrame:
@@ -36,7 +34,8 @@ def predict(readings: DataFrame, path: str) -> DataFrame:
     model = load_model(LogisticRegressionModel, readings.sparkSession, path)
     if model is None:
         return usable.withColumn("predicted_risk", F.lit(RATINGS[0]))
-    scored = model.setProbabilityCol("").setRawPredictionCol("").transform(usable.select("*", feature_vector(*_FEATURES)))
+    features = feature_vector(*(feature.sql for feature in _FEATURES))
+    scored = model.setProbabilityCol("").setRawPredictionCol("").transform(usable.select("*", features))
     return scored.select(*readings.columns, rating_of(F.col("prediction")).alias("predicted_risk"))
 
 

@@ -5,7 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CLIPPED_SCHEMA = "key string, value_count long, kept_count long, passes long, mean double, stddev double, greatest double"
+CLIPPED_SCHEMA = (
+    "key string, value_count long, kept_count long, passes long, mean double, stddev double, greatest double"
+)
 
 
 def clip_histograms(batches: Iterator[pa.RecordBatch], deviations: float) -> Iterator[pa.RecordBatch]:

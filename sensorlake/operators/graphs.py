@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     large-star and small-star steps (Kiveris et al., 2014), in a number of passes logarithmic in the chains' length.
     """
     latest = LatestTable(edges.sparkSession, "components")
-    nearby = edges.hint("rebalance", "locality").sortWithinPartitions("locality").selectExpr("node", "neighbour AS root")
+    gathered = edges.hint("rebalance", "locality").sortWithinPartitions("locality")
+    nearby = gathered.selectExpr("node", "neighbour AS root")
     stars = latest.store(nearby.mapInArrow(shipped(graph_tasks.collapse_to_stars), "node string, root string"))
     while not _is_star_forest(stars):
         stars = latest.store(_small_star(_large_star(stars)))

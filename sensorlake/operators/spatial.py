@@ -32,7 +32,7 @@ def placed_sensors(sensors: DataFrame) -> DataFrame:
 
 
 def _cell(point: str, side_km: float) -> Column:
-    return F.expr("named_struct(" + ", ".join(f"'{axis}', floor({point}.{axis} / {side_km!r}d)" for axis in _AXES) + ")")
+    return F.struct(*(F.floor(F.col(f"{point}.{axis}") / side_km).alias(axis) for axis in _AXES))
 
 
 def _with_cells_in_reach(places: DataFrame, radius_km: float) -> DataFrame:

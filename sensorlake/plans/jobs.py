@@ -1,7 +1,7 @@
-"""The four single-day jobs, for a scheduler to call one by one.
+"""The single-day jobs, for a scheduler to call one by one.
 
-Each takes an input path and an ISO date, and rejects a bad date before anything starts. It uses the caller's
-session if given, and otherwise starts and stops its own.
+Each takes an input path and an execution date, and rejects a bad date before anything starts. What one returns is
+the next one's input path. It uses the caller's session if given, and otherwise starts and stops its own.
 """
 
 import re
@@ -9,8 +9,10 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from sensorlake.bronze.landing import land_documents
 from sensorlake.functions.parsing import DATE_PATTERN
 from sensorlake.gold.marts import SENSOR_OPS, WILDFIRE_RISK, Mart
+from sensorlake.operators.days import on_days
 from sensorlake.quality.checks import Expectations
 from sensorlake.quality.gate import DayVerdict, check_days
 from sensorlake.session import session_scope
@@ -18,6 +20,7 @@ from sensorlake.silver.transform import transform_days
 from sensorlake.sources.bronze_files import read_day_documents
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.silver_files import read_silver_day
+from sensorlake.sources.tables import read_table_at
 
 # An ISO 8601 date, optionally with a time of any precision and an offset.
 _HOURS = r"(?:[01]\d|2[0-3])"
@@ -26,14 +29,30 @@ _OFFSET = rf"(?:Z|[+-]{_HOURS}(?::?[0-5]\d)?)"
 EXECUTION_DATE_PATTERN = rf"{DATE_PATTERN}(?:[T ]{_TIME}{_OFFSET}?)?"
 
 
-def parse_execution_date(text: str) -> date:
+def parse_execution_date(execution_date: str | date) -> date:
     """The day that a run stands for: the date as written, whatever time and offset follow."""
+    text = execution_date.isoformat() if isinstance(execution_date, date) else execution_date
     if not re.fullmatch(EXECUTION_DATE_PATTERN, text, re.ASCII):
         raise ValueError(f"not an ISO 8601 date or date-time: {text!r}")
     return date.fromisoformat(text[:10])
 
 
-def transform(bronze_path: str, execution_date: str, lake_root: str, spark: SparkSession | None = None) -> str:
+def land(
+    deliveries_path: str,
+    execution_date: str | date,
+    lake_root: str,
+    interval_seconds: int = Expectations.interval_seconds,
+    spark: SparkSession | None = None,
+) -> str:
+    """Land one day's deliveries as one document per feed, and return the root below which they lie."""
+    day = parse_execution_date(execution_date)
+    with session_scope(spark) as session:
+        deliveries = read_table_at(session, deliveries_path, "feed_readings")
+        land_documents(Lake(session, lake_root), deliveries.where(on_days([day])), interval_seconds)
+    return lake_root
+
+
+def transform(bronze_path: str, execution_date: str | date, lake_root: str, spark: SparkSession | None = None) -> str:
     """Replace one day of Silver from its documents, and return that day's folder."""
     day = parse_execution_date(execution_date)
     with session_scope(spark) as session:
@@ -43,7 +62,10 @@ def transform(bronze_path: str, execution_date: str, lake_root: str, spark: Spar
 
 
 def quality_check(
-    silver_path: str, execution_date: str, expected: Expectations = Expectations(), spark: SparkSession | None = None
+    silver_path: str,
+    execution_date: str | date,
+    expected: Expectations = Expectations(),
+    spark: SparkSession | None = None,
 ) -> DayVerdict:
     """Run the gate on one day. A failure raises `QualityGateError`, which keeps a scheduler from building Gold."""
     day = parse_execution_date(execution_date)
@@ -53,18 +75,17 @@ def quality_check(
     return report.verdicts[0]
 
 
-def zone_mart(silver_path: str, execution_date: str, lake_root: str, spark: SparkSession | None = None) -> str:
+def zone_mart(silver_path: str, execution_date: str | date, lake_root: str, spark: SparkSession | None = None) -> str:
     """Replace one day of the zone mart, and return that day's folder."""
-    return _build_mart(WILDFIRE_RISK, silver_path, execution_date, lake_root, spark)
+    return _build_mart(WILDFIRE_RISK, silver_path, parse_execution_date(execution_date), lake_root, spark)
 
 
-def sensor_mart(silver_path: str, execution_date: str, lake_root: str, spark: SparkSession | None = None) -> str:
+def sensor_mart(silver_path: str, execution_date: str | date, lake_root: str, spark: SparkSession | None = None) -> str:
     """Replace one day of the sensor mart, and return that day's folder."""
-    return _build_mart(SENSOR_OPS, silver_path, execution_date, lake_root, spark)
+    return _build_mart(SENSOR_OPS, silver_path, parse_execution_date(execution_date), lake_root, spark)
 
 
-def _build_mart(mart: Mart, silver_path: str, execution_date: str, lake_root: str, spark: SparkSession | None) -> str:
-    day = parse_execution_date(execution_date)
+def _build_mart(mart: Mart, silver_path: str, day: date, lake_root: str, spark: SparkSession | None) -> str:
     with session_scope(spark) as session:
         lake = Lake(session, lake_root)
         mart.publish(lake, read_silver_day(session, silver_path, day), [day])

@@ -1,7 +1,6 @@
 """Carrying late and corrected deliveries through to Gold without a full rebuild."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -10,9 +9,9 @@ from sensorlake.quality.checks import Expectations
 from sensorlake.quality.gate import GateReport, check_days
 from sensorlake.silver.merge import Merge, plan_merge
 from sensorlake.sources.lake import Lake
-from sensorlake.sources.reminders import open_reminders, reminder
+from sensorlake.sources.reminders import days_in_progress
 
-_REMINDER_FOLDER = "_refreshes"
+_REFRESH_REMINDERS = "_refreshes"
 
 
 def merge_and_refresh(
@@ -24,16 +23,10 @@ def merge_and_refresh(
     returned report is empty. Once Silver is merged it no longer shows which days lost a row, so the days are noted
     beforehand, and a run also rebuilds those that a stopped one noted.
     """
-    spark, folder = lake.spark, lake.path(_REMINDER_FOLDER)
-    unfinished = open_reminders(spark, folder)
     merge = plan_merge(lake, deliveries)
-    overdue = [date.fromisoformat(day) for note in unfinished for day in note.content()["days"]]
-    days = sorted({*merge.touched_days, *overdue})
-    with reminder(spark, folder, days=[day.isoformat() for day in days]):
+    with days_in_progress(lake.spark, lake.path(_REFRESH_REMINDERS), merge.touched_days) as days:
         merge.apply()
         changed = lake.silver.read(days)
         gate = check_days(changed, expected, days) if expected else GateReport(())
         publish_marts(lake, changed, gate.passing_days if expected else days, marts)
-    for note in unfinished:
-        note.close()
     return merge, gate

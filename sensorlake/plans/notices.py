@@ -4,6 +4,9 @@ The outbox is a table that a mailer or chat hook reads. It gets one notice per d
 files are affected, so that an outage of the whole network is one message and not a flood.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +24,17 @@ def outbox(lake: Lake) -> PartitionedTable:
     return lake.table("notices", schema_of(**_NOTICE, posted_at=TIMESTAMP))
 
 
-def current_notices(check_results: DataFrame, documents: DataFrame, sensors: DataFrame) -> DataFrame:
+def current_notices(
+    check_results: DataFrame, documents: DataFrame, sensors: DataFrame, due_days: Sequence[date] | None = None
+) -> DataFrame:
     """One row per day and cause, with the number of checks, feeds or files `affected` and the first as `example`.
 
     The causes are gate_failed, feed_missing, feed_late and document_unusable. A broken file that a rerun has
-    superseded is none.
+    superseded is none. Feeds are expected on `due_days`, or else on every day for which anything has landed.
     """
     failed_checks = check_results.where("NOT passed").selectExpr("run_date", "'gate_failed'", "check_no", "message")
     overdue_feeds = (
-        freshness(documents, sensors)
+        freshness(documents, sensors, due_days)
         .where("status != 'on_time'")
         .selectExpr("run_date", "'feed_' || status", "0", "feed_id")
     )

@@ -25,6 +25,7 @@ from sensorlake.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 RETRIES = 2
+RETRY_PAUSE_SECONDS = 30.0
 
 _LEDGER_FOLDER = "_ledger"
 _LEDGER_SCHEMA = schema_of(run_date=DATE, mart=STRING, attempt=INT)
@@ -50,7 +51,7 @@ def completed_work(lake: Lake) -> DataFrame:
 class Attempt:
     """One try at publishing. It learns its number, and what is done already, from the lake alone."""
 
-    def __init__(self, lake: Lake, retry_pause_seconds: float = 30.0):
+    def __init__(self, lake: Lake, retry_pause_seconds: float = RETRY_PAUSE_SECONDS):
         self._lake = lake
         self._retry_pause_seconds = retry_pause_seconds
         self._done = {(row.mart, row.run_date) for row in completed_work(lake).collect()}
@@ -69,16 +70,23 @@ class Attempt:
         days = self.missing(mart, days)
         if not days:
             return
-        entries = days_frame(self._lake.spark, days).withColumns({"mart": F.lit(mart.name), "attempt": F.lit(self.number)})
+        step = {"mart": F.lit(mart.name), "attempt": F.lit(self.number)}
+        entries = days_frame(self._lake.spark, days).withColumns(step)
         entry_path = f"{self._folder}/{mart.name}-{days[0]}"
         with_retries(partial(mart.publish, self._lake, readings, days), self._retry_pause_seconds)
         with_retries(partial(entries.write.parquet, entry_path, "overwrite"), self._retry_pause_seconds)
         self._done.update((mart.name, day) for day in days)
 
 
-def resume_publishing(lake: Lake, readings: DataFrame, expected: Expectations, days_per_step: int = 31) -> GateReport:
+def resume_publishing(
+    lake: Lake,
+    readings: DataFrame,
+    expected: Expectations,
+    days_per_step: int = 31,
+    retry_pause_seconds: float = RETRY_PAUSE_SECONDS,
+) -> GateReport:
     """Check the days that are not fully published yet, and publish those that pass. A stop loses one step at most."""
-    attempt, days = Attempt(lake), run_dates(readings)
+    attempt, days = Attempt(lake, retry_pause_seconds), run_dates(readings)
     report = check_days(readings, expected, sorted({day for mart in MARTS for day in attempt.missing(mart, days)}))
     passing = report.passing_days
     for start in range(0, len(passing), days_per_step):

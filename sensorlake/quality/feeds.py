@@ -17,7 +17,7 @@ _LAG_BLOCK_BITS = 22
 
 
 def cast_failures(deliveries: DataFrame) -> DataFrame:
-    """Per feed and field, how many values came as null and how many as unreadable text, with the commonest such text."""
+    """Per feed and field, the values that came as null and as unreadable text, with the commonest such text."""
     parsed = {"timestamp": parse_instant("timestamp"), **{name: parse_number(name) for name in METRIC_NAMES}}
     outcomes = [
         F.struct(

@@ -25,7 +25,10 @@ def evaluate_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
         network_wide.select(*columns)
         .union(zonal.select(*columns))
         .groupBy("rule_id", "run_date")
-        .agg(F.count("value").alias("checked"), F.expr("count_if(value < min_value OR value > max_value) AS violations"))
+        .agg(
+            F.count("value").alias("checked"),
+            F.expr("count_if(value < min_value OR value > max_value) AS violations"),
+        )
     )
     status = F.when(~is_known, "invalid_rule").when(F.col("violations") > 0, "failed").otherwise("passed")
     return (

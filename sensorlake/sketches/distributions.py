@@ -45,10 +45,10 @@ def zone_sketches(lake: Lake) -> PartitionedTable:
     return lake.table("summaries/zone_values", schema)
 
 
-def store_zone_sketches(lake: Lake, readings: DataFrame) -> None:
-    """Replace the daily zone summaries for the days of the readings."""
+def store_zone_sketches(lake: Lake, readings: DataFrame, days: Iterable[date] = ()) -> None:
+    """Replace the daily zone summaries for the days of the readings. Any other of `days` ends up empty."""
     zoned = readings.where("zone_id IS NOT NULL")
-    zone_sketches(lake).replace(_sketches(zoned, ["run_date", "zone_id"], PERCENTILE_METRICS))
+    zone_sketches(lake).replace(_sketches(zoned, ["run_date", "zone_id"], PERCENTILE_METRICS), days)
 
 
 def zone_percentiles(

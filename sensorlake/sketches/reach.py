@@ -21,8 +21,8 @@ def reach_sketches(lake: Lake) -> PartitionedTable:
     return lake.table("summaries/sensor_reach", schema_of(run_date=DATE, sensors=BINARY, alerting=BINARY))
 
 
-def store_reach_sketches(lake: Lake, readings: DataFrame) -> None:
-    """Replace the daily summaries for the days of the readings."""
+def store_reach_sketches(lake: Lake, readings: DataFrame, days: Iterable[date] = ()) -> None:
+    """Replace the daily summaries for the days of the readings. Any other of `days` ends up empty."""
     # Hashed first, because a sketch ignores the empty string, which is an id like any other.
     sensor = F.xxhash64("sensor_id")
     sketches = (
@@ -33,7 +33,7 @@ def store_reach_sketches(lake: Lake, readings: DataFrame) -> None:
             F.hll_sketch_agg(F.when(is_alert(), sensor), REGISTER_BITS).alias("alerting"),
         )
     )
-    reach_sketches(lake).replace(sketches)
+    reach_sketches(lake).replace(sketches, days)
 
 
 def _distinct(sketch: Column | str) -> Column:

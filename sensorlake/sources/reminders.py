@@ -1,9 +1,10 @@
 """Notes in storage that some work is under way, so that the next run can finish it if this one stops."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +38,14 @@ class OpenReminder:
 def open_reminders(spark: SparkSession, folder: str) -> list[OpenReminder]:
     notes = (f"{folder}/{found.partition('/')[0]}" for found in storage.matches(spark, folder, "note-*/content.json"))
     return [OpenReminder(spark, note) for note in notes if not storage.exists(spark, f"{note}/done")]
+
+
+@contextmanager
+def days_in_progress(spark: SparkSession, folder: str, days: Iterable[date]) -> Iterator[list[date]]:
+    """Yield the given days and those that stopped runs noted in the folder. The block must deal with them all."""
+    unfinished = open_reminders(spark, folder)
+    noted = sorted({day.isoformat() for day in days}.union(*(note.content()["days"] for note in unfinished)))
+    with reminder(spark, folder, days=noted):
+        yield [date.fromisoformat(day) for day in noted]
+    for note in unfinished:
+        note.close()

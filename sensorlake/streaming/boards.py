@@ -40,7 +40,9 @@ class StatusBoard:
 
     @property
     def table(self) -> PartitionedTable:
-        schema = schema_of(sensor_id=STRING, reading_count=LONG, last_seen=TIMESTAMP, battery_pct=DOUBLE, wildfire_risk=STRING)
+        schema = schema_of(
+            sensor_id=STRING, reading_count=LONG, last_seen=TIMESTAMP, battery_pct=DOUBLE, wildfire_risk=STRING
+        )
         return self.lake.table("live/sensor_status", schema, layout=ByHash("sensor_id", self.buckets))
 
     def maintain(self, readings: DataFrame) -> DataStreamWriter:

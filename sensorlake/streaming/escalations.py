@@ -37,10 +37,11 @@ def maintain_escalations(lake: Lake, readings: DataFrame) -> DataStreamWriter:
         # A warning late in the evening also counts for the next morning.
         affected = {*touched, *(day + _ONE_DAY for day in touched)}
         alerts = journal.read({*affected, *(day - _ONE_DAY for day in touched)}).distinct()
-        table.replace(_match(alerts.where(is_rated("CRITICAL") & on_days(affected, "date")), alerts.where(is_rated("HIGH"))))
+        criticals = alerts.where(is_rated("CRITICAL") & on_days(affected, "date"))
+        table.replace(_match(criticals, alerts.where(is_rated("HIGH"))))
 
-    alerts = sensor_readings(readings).where(is_alert())
-    return for_each_batch(alerts.select(utc_date().alias("date"), "sensor_id", "timestamp", "wildfire_risk"), table, maintain)
+    live_alerts = sensor_readings(readings).where(is_alert()).withColumn("date", utc_date())
+    return for_each_batch(live_alerts.select(*journal.schema.names), table, maintain)
 
 
 def _match(criticals: DataFrame, warnings: DataFrame) -> DataFrame:

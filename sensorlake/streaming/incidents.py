@@ -21,13 +21,17 @@ from sensorlake.zones.weather import zone_readings
 GAP_SECONDS = 2 * HOUR
 
 _COUNTS = {"alert_count": LONG, "critical_count": LONG}
-_SPANS = schema_of(date=DATE, zone_id=STRING, sensor_id=STRING, slot=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, **_COUNTS)
+_SPANS = schema_of(
+    date=DATE, zone_id=STRING, sensor_id=STRING, slot=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, **_COUNTS
+)
+_INCIDENTS = schema_of(
+    date=DATE, zone_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, **_COUNTS, sensor_count=LONG
+)
 
 
 def zone_incidents(lake: Lake) -> PartitionedTable:
     """The incidents, by the date on which they started."""
-    schema = schema_of(date=DATE, zone_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, **_COUNTS, sensor_count=LONG)
-    return lake.table("live/incidents", schema, layout=ByDay("date"))
+    return lake.table("live/incidents", _INCIDENTS, layout=ByDay("date"))
 
 
 def maintain_incidents(lake: Lake, readings: DataFrame) -> DataStreamWriter:

@@ -19,7 +19,9 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType, files_per_
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def replay_table(spark: SparkSession, path: str, schema: StructType, scratch: ScratchFolder, batches: int = 3) -> DataFrame:
+def replay_table(
+    spark: SparkSession, path: str, schema: StructType, scratch: ScratchFolder, batches: int = 3
+) -> DataFrame:
     """A whole stored table as a stream of about `batches` batches.
 
     A table of many files is streamed where it lies. Only one of too few files is first cut up, in `scratch`.
