@@ -7,7 +7,7 @@ Mahalanobis distance under both: it rises with a single extreme signal as well a
 
 from pyspark.ml.feature import PCA, PCAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.fleet.series import sensor_readings
@@ -19,7 +19,7 @@ from sensorlake.operators.joins import join_null_safe
 from sensorlake.operators.sequences import with_sum_before
 from sensorlake.sources.scratch import materialize
 
-# A zone needs this many sensors on a day to serve as peers. Otherwise a sensor is held against its own other days.
+# A zone needs this many sensors on a day to serve as peers.
 MIN_PEERS = 3
 # A day with fewer valid values of a metric says nothing about that metric's level or swing.
 MIN_VALUES = 12
@@ -50,26 +50,29 @@ _RANKING_BLOCKS_PER_POINT = 64
 
 
 def sensor_day_signals(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Per sensor and date, its hardware `model` and its `signals` in the order of `SIGNALS`; unknown ones are 0."""
-    registry = sensors.select("sensor_id", "zone_id", "model")
-    days = materialize(_day_figures(readings).join(registry, "sensor_id", "left"))
+    """Per sensor and date, its hardware `model` and its `signals` in the order of `SIGNALS`; unknown ones are 0.
+
+    A sensor without enough peers in its zone is held against the whole network, less its usual distance from that.
+    """
+    days = materialize(_day_figures(readings).join(sensors.select("sensor_id", "model"), "sensor_id", "left"))
     medians = F.struct(*(F.percentile_approx(name, 0.5, _ACCURACY).alias(name) for name in _RELATIVE_SIGNALS))
+    network = days.groupBy("date").agg(medians.alias("network"))
     peers = (
         days.where("zone_id IS NOT NULL")
         .groupBy("zone_id", "date")
         .agg(medians.alias("peers"), F.count("*").alias("peer_count"))
         .where(F.col("peer_count") >= MIN_PEERS)
     )
-    habits = days.groupBy("sensor_id").agg(medians.alias("habit"))
-    signals = [
-        f"coalesce({name} - coalesce(peers.{name}, habit.{name}), 0)" if name in _RELATIVE_SIGNALS else name
-        for name in SIGNALS
-    ]
-    return (
-        join_null_safe(days, peers, ["zone_id", "date"], "left")
-        .join(habits, "sensor_id")
-        .selectExpr("sensor_id", "date", "model", f"array({', '.join(signals)}) AS signals")
-    )
+
+    def signal(name: str) -> Column:
+        if name not in _RELATIVE_SIGNALS:
+            return F.col(name)
+        from_peers, from_network = (F.col(name) - F.col(f"{others}.{name}") for others in ("peers", "network"))
+        usual = F.percentile_approx(from_network, 0.5, _ACCURACY).over(Window.partitionBy("sensor_id"))
+        return F.coalesce(from_peers, from_network - usual, F.lit(0))
+
+    compared = join_null_safe(join_null_safe(days, network, ["date"]), peers, ["zone_id", "date"], "left")
+    return compared.select("sensor_id", "date", "model", F.array(*map(signal, SIGNALS)).alias("signals"))
 
 
 def train(signals: DataFrame, path: str) -> None:
@@ -111,7 +114,7 @@ def score(signals: DataFrame, path: str) -> DataFrame:
 
 
 def _day_figures(readings: DataFrame) -> DataFrame:
-    """Per sensor and date, every signal as an absolute figure."""
+    """Per sensor and date, the zone it reported from and every signal as an absolute figure."""
     figures = []
     for metric in WEATHER_METRICS:
         value = f"log1p({metric.name})" if metric is SMOKE else metric.name
@@ -125,6 +128,7 @@ def _day_figures(readings: DataFrame) -> DataFrame:
         sensor_readings(readings)
         .groupBy("sensor_id", utc_date().alias("date"))
         .agg(
+            F.min("zone_id").alias("zone_id"),
             *map(F.expr, figures),
             F.expr(f"greatest({first} - {last}, 0) AS battery_drop"),
             (1 - F.count_if(all_valid(METRICS)) / F.count("*")).alias("invalid_share"),

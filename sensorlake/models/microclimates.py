@@ -27,43 +27,28 @@ def sensor_climates(readings: DataFrame) -> DataFrame:
     )
 
 
-def _standardised(means: list[float], deviations: list[float]) -> list[str]:
-    return [
-        f"({name} - {mean!r}d) / {deviation!r}d" if deviation > _MIN_DEVIATION else "0d"
-        for name, mean, deviation in zip(_PROFILE, means, deviations)
-    ]
-
-
 def train(climates: DataFrame, path: str, groups: int = 4) -> None:
-    """Run k-means on the standardised climates, and store the centres together with the standardisation."""
+    """Run k-means on the standardised climates, and store the centres together with the standardisation.
+
+    With fewer distinct profiles than `groups`, each profile is a group.
+    """
 
     def each(aggregate: str) -> Column:
         return F.array(*(F.expr(f"coalesce({aggregate}({name}), 0)") for name in _PROFILE))
 
     sensors, means, deviations = climates.agg(F.count("*"), each("avg"), each("stddev_pop")).collect()[0]
-    profiles = climates.select(feature_vector(*_standardised(means, deviations)))
-    varying = sum(deviation > _MIN_DEVIATION for deviation in deviations)
+    profile = _standardised(means, deviations)
+    groups = climates.selectExpr(*profile).toDF(*_PROFILE).distinct().limit(groups).count()
     centres = [[0.0] * len(_PROFILE)]
-    if varying:
-        centres = [centre.tolist() for centre in _fit(profiles, groups, scatter=sensors * varying).clusterCenters()]
+    if groups > 1:
+        scatter = sensors * sum(deviation > _MIN_DEVIATION for deviation in deviations)
+        model = _fit(climates.select(feature_vector(*profile)), groups, scatter)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
     columns = {"means": means, "deviations": deviations, "centres": centres}
     one_row = climates.sparkSession.range(0, 1, 1, 1)
     one_row.select(*(F.lit(values).alias(name) for name, values in columns.items())).write.parquet(path)
 
 
-def _fit(profiles: DataFrame, groups: int, scatter: float) -> KMeansModel:
-    """Start afresh while k-means ends with an empty group or explains less than half the scatter; keep the best."""
-    tried = []
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=groups, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-3).fit(profiles)
-        empty_groups = groups - sum(size > 0 for size in model.summary.clusterSizes)
-        cost = model.summary.trainingCost
-        tried.append((empty_groups, cost, seed, model))
-        if cost < _MIN_DEVIATION or (not empty_groups and cost <= scatter / 2):
-            break
-    return min(tried)[-1]
-
-
 def assign(climates: DataFrame, path: str) -> DataFrame:
     """Add the group_no, from 1, of the stored centre nearest to each sensor."""
     means, deviations, centres = climates.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path).collect()[0]
@@ -74,3 +59,25 @@ def assign(climates: DataFrame, path: str) -> DataFrame:
 
     distances = F.array(*map(squared_distance, centres))
     return climates.withColumn("group_no", F.array_position(distances, F.array_min(distances)).cast("int"))
+
+
+def _standardised(means: list[float], deviations: list[float]) -> list[str]:
+    """The profile's coordinates. Rounding keeps the order of summation from telling equal climates apart."""
+    return [
+        f"round(({name} - {mean!r}d) / {deviation!r}d, 9)" if deviation > _MIN_DEVIATION else "0d"
+        for name, mean, deviation in zip(_PROFILE, means, deviations)
+    ]
+
+
+def _fit(profiles: DataFrame, groups: int, scatter: float) -> KMeansModel:
+    """Start afresh while k-means ends with an empty group or explains less than half the scatter; keep the best."""
+    tried = []
+    for seed in range(_MAX_STARTS):
+        # Amid far outliers, a seeding step may find only one new centre, and MLlib fails with fewer than `k`.
+        model = KMeans(k=groups, seed=seed, initSteps=groups, maxIter=200, tol=1e-3).fit(profiles)
+        empty_groups = groups - sum(size > 0 for size in model.summary.clusterSizes)
+        cost = model.summary.trainingCost
+        tried.append((empty_groups, cost, seed, model))
+        if not empty_groups and cost <= scatter / 2:
+            break
+    return min(tried)[-1]

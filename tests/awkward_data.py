@@ -13,6 +13,7 @@ from tests.builders import KM, at, delivery, document, element, reading, sensor
 _ZONES = ["Z1", "Z1", "Z1", "Z2", "z2", "", "Zoné \U0001f332", "Zoné \uffee", None]
 _RATINGS = ["LOW", "MODERATE", "HIGH", "HIGH", "CRITICAL", "high", "CRITICAL ", "", None]
 _SPECIAL = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, -60.0, 100.0, 160.0, 200.0, 160.01, -0.01, 20.125, 1e6]
+_ODD_POSITIONS = [(0.0, 0.0), (None, 1.0), (-0.01, 0.0), (90.0, -180.0), (math.nan, 2.0)]
 _METRICS = {"temperature_f": 70, "humidity_pct": 40, "wind_speed_mph": 20, "pm25_ugm3": 25, "battery_pct": 60}
 _NUMBER_TEXTS = [
     *["1.005", "-1.005", " 2.675 ", "+7", "1.", ".5", "12e-1", "1E2", "-0.001", "0.05", "1e20"],
@@ -20,7 +21,8 @@ _NUMBER_TEXTS = [
 ]
 _TIME_TEXTS = [
     *["{day}", "{day}T{hour}:00", "{day} {hour}:00:00", "{day}T{hour}:30+05:30", "{day}T{hour}:00:00.000Z"],
-    *["{day}T23:30:00-07:00", "{day}T00:10:00+05:30", "{day}T{hour}:00:00.250731+00:00", "{day}Tnosync", "{day}T25:00:00Z"],
+    *["{day}T23:30:00-07:00", "{day}T00:10:00+05:30", "{day}T{hour}:00:00.250731+00:00"],
+    *["{day}Tnosync", "{day}T25:00:00Z"],
     *["{day}T{hour}:00:00 PST", "{day}1", "2025-02-30T10:00:00Z", "2025-9-1T01:00:00Z", "2025", "now", "", None],
 ]
 _BROKEN_BODIES = [
@@ -37,11 +39,12 @@ def _sensors(rng: random.Random) -> list[dict]:
     crowd = [
         sensor(f"C{number}", rng.uniform(-1.5, 1.5), longitude=-110 + rng.uniform(0, 0.02)) for number in range(20)
     ]
-    places = [(89.995, 0), (89.995, 180), (90, 5), (-90, 0), (85, 179.99), (10, 179.995), (10, -179.995), (10, 180), (0, 0)]
-    places += [(KM, -KM), (None, 3), (91, 0), (5, 181), (math.nan, 0)]
+    places = [(89.995, 0), (89.995, 180), (90, 5), (-90, 0), (85, 179.99), (10, 179.995), (10, -179.995), (10, 180)]
+    places += [(0, 0), (KM, -KM), (None, 3), (91, 0), (5, 181), (math.nan, 0)]
     remote = [sensor(f"R{number}", latitude=lat, longitude=lon) for number, (lat, lon) in enumerate(places)]
     traits = {"zone_id": _ZONES, "feed_id": ["north", "north", "south", "quiet"], "model": ["mast", "pole", None]}
-    return [{**row, **{name: rng.choice(pool) for name, pool in traits.items()}} for row in chain + stacked + crowd + remote]
+    rows = chain + stacked + crowd + remote
+    return [row | {name: rng.choice(pool) for name, pool in traits.items()} for row in rows]
 
 
 def _clean_day(rng: random.Random, ids: list[str], first_hour: int) -> list[dict]:
@@ -73,9 +76,10 @@ def _dirty_reading(rng: random.Random, ids: list[str]) -> dict:
         ingested_at=at(hours + rng.randrange(2)),
     )
     for metric, usual in _METRICS.items():
-        row[metric] = rng.choice(_SPECIAL) if rng.random() < 0.08 else round(rng.gauss(usual, 9), rng.choice([0, 1, 2, 3]))
+        is_special = rng.random() < 0.08
+        row[metric] = rng.choice(_SPECIAL) if is_special else round(rng.gauss(usual, 9), rng.choice([0, 1, 2, 3]))
     if rng.random() < 0.2:
-        row["latitude"], row["longitude"] = rng.choice([(0.0, 0.0), (None, 1.0), (-0.01, 0.0), (90.0, -180.0), (math.nan, 2.0)])
+        row["latitude"], row["longitude"] = rng.choice(_ODD_POSITIONS)
     return row
 
 
@@ -99,9 +103,11 @@ def _documents(rng: random.Random, ids: list[str]) -> list[dict]:
         return rows + rows[:5] + [odd, {}, {"timestamp": today, "Zone_ID": "Z9", "extra": {"deep": [1]}, "tags": []}]
 
     days = [date(2025, 9, number) for number in (1, 3, 20)]
-    files = [document(dirty_elements(day), day, clock=clock) for day in days for clock in ("000000", "060000", "070000")]
+    clocks = ("000000", "060000", "070000")
+    files = [document(dirty_elements(day), day, clock=clock) for day in days for clock in clocks]
     files.append(document(dirty_elements(days[0]) + [None, 7, "text", [1]], days[0], "south", landed_at=at(25)))
-    files.append(document(json.dumps({"readings": dirty_elements(days[1])}, indent=2), days[1], "south", landed_at=at(99.9)))
+    many_lines = json.dumps({"readings": dirty_elements(days[1])}, indent=2)
+    files.append(document(many_lines, days[1], "south", landed_at=at(99.9)))
     for number, body in enumerate(_BROKEN_BODIES):
         files.append(document([element(hours=1)], feed_id=f"broken-{number}"))
         files.append(document(body, feed_id=f"broken-{number}", clock="120000"))
@@ -118,7 +124,8 @@ def _deliveries(rng: random.Random, ids: list[str]) -> list[dict]:
     ]
     rows = dirty + dirty[:60] + _clean_day(rng, ids, 11 * 24)
     numbers = rng.sample(range(-1000, 1_000_000), len(rows))
-    return [delivery(number, **row, feed_id=rng.choice(["north", "north", "South 2+"])) for number, row in zip(numbers, rows)]
+    feeds = ["north", "north", "South 2+"]
+    return [delivery(number, **row, feed_id=rng.choice(feeds)) for number, row in zip(numbers, rows)]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -130,9 +137,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     readings = dirty + dirty[:200] + [dirty[0]] * 300 + clean
     rng.shuffle(readings)
     bounds = [(20.0, 80.0), (None, 75.0), (30.0, None), (None, None), (80.0, 20.0), (math.nan, None)]
-    rules = [(metric, zone, *rng.choice(bounds)) for metric in [*_METRICS, "Ozone"] for zone in (None, None, "Z1", "", "Z9")]
-    texts = ["2025-09-01", "2025-09-03T23:00:00-07:00", "2025-09-04 01:00", "2025-09-31", "2025-09-01T25:00", "soon", None]
-    requests = [(job, text) for job in ("transform", "quality_check", "zone_mart", "sensor_mart", "mart") for text in texts]
+    zones = (None, None, "Z1", "", "Z9")
+    rules = [(metric, zone, *rng.choice(bounds)) for metric in [*_METRICS, "Ozone"] for zone in zones]
+    texts = ["2025-09-01", "2025-09-03T23:00:00-07:00", "2025-09-04 01:00"]
+    texts += ["2025-09-31", "2025-09-01T25:00", "soon", None]
+    jobs = ("transform", "quality_check", "zone_mart", "sensor_mart", "mart")
+    requests = [(job, text) for job in jobs for text in texts]
     return {
         "sensors": sensors,
         "readings": readings,

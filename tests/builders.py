@@ -1,7 +1,8 @@
 """Building small input tables. Every row is valid unless a test says otherwise."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+import os
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta, timezone
 from pathlib import Path
@@ -12,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sensorlake.functions.metrics import METRIC_NAMES
+from sensorlake.quality.checks import Expectations
 from sensorlake.schemas import READING_FIELDS
 from sensorlake.sources.tables import TABLE_SCHEMAS, table_path
 
 DAY_1, DAY_2, DAY_3 = date(2025, 9, 1), date(2025, 9, 2), date(2025, 9, 3)
 
+HOURLY_PAIR = Expectations(sensor_count=2, interval_seconds=3600)
+
 # One kilometre along a meridian, in degrees.
 KM = 1 / 111.19492664455873
 
@@ -56,11 +60,19 @@ def element(sensor_id: str | None = "S1", hours: float = 0, **changes) -> dict:
 def delivery(seq_no: int, sensor_id: str | None = "S1", hours: float = 0, **changes) -> dict:
     """A row of feed_readings."""
     row = element(sensor_id, hours, **changes)
-    envelope = {"seq_no": seq_no, "feed_id": "north", "run_date": at(hours).date(), "received_at": at(hours, seconds=30)}
+    envelope = dict(seq_no=seq_no, feed_id="north", run_date=at(hours).date(), received_at=at(hours, seconds=30))
     return {**envelope, **row, **{name: str(row[name]) for name in METRIC_NAMES if row[name] is not None}}
 
 
-def document(content: list | dict | str, day: date = DAY_1, feed_id: str = "north", clock: str = "000000", **changes) -> dict:
+def clean_day(day: date = DAY_1, sensors: Iterable[str] = "AB", build: Callable = reading, **changes) -> list[dict]:
+    """A reading, or an element, for every sensor and hour of a day. Unchanged, it meets `HOURLY_PAIR`."""
+    midnight = 24 * (day - DAY_1).days
+    return [build(name, midnight + hour, **changes) for name in sensors for hour in range(24)]
+
+
+def document(
+    content: list | dict | str, day: date = DAY_1, feed_id: str = "north", clock: str = "000000", **changes
+) -> dict:
     """A row of bronze_files, from its elements, its whole object or its text."""
     if isinstance(content, list):
         content = {"sensor_count": 1, "reading_count": len(content), "interval_seconds": 3600, "readings": content}
@@ -95,6 +107,15 @@ def write_data_folder(folder: Path, tables: Mapping[str, Iterable[dict]]) -> Pat
     return folder
 
 
+def write_documents(root: Path, documents: Iterable[dict]) -> None:
+    """Store rows of bronze_files as files at their keys."""
+    for row in documents:
+        path = root / row["object_key"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(row["body"], "utf-8")
+        os.utime(path, (row["landed_at"].timestamp(),) * 2)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The given columns' values, sorted: plain for one column, else as tuples. Timestamps come in UTC."""
     table = rows.select(*columns).orderBy(*columns).toArrow()
@@ -117,4 +138,7 @@ def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[Non
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -23,7 +23,8 @@ def run_sql(sql: str, tables: Path | Mapping[str, pa.Table]) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _comparable(table: pa.Table) -> pa.Table:
+def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fields = [(f.name, pa.timestamp("us", "UTC") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     return table.cast(pa.schema(fields))
 
@@ -42,7 +43,7 @@ def _same(left, right) -> bool:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows."""
-    actual, expected = (_comparable(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    actual, expected = _comparable(actual), _comparable(expected)
     assert actual.schema == expected.schema, f"columns differ:\n{actual.schema}\n--- expected:\n{expected.schema}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, found.values(), wanted.values())), f"found {found},\nexpected {wanted}"

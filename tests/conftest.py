@@ -9,12 +9,14 @@ from sensorlake.sources.lake import Lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone is far from UTC on purpose: no result may depend on it."""
+    """A local session that retries a failed task once. Its time zone is far from UTC: no result may depend on it."""
     session = start_session(
         "sensorlake-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
+            # Jobs on tiny tables end before the JVM's optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -1,5 +1,6 @@
 """Every query that has a plain SQL statement returns the same rows as it, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -20,15 +21,29 @@ STAMPED_WITH_RUN_TIME = {"silver_transform", "stream_bronze_to_silver"}
 def data_dir(request, sample_data, tmp_path_factory) -> Path:
     if request.param == "sample":
         return sample_data / "sf0.01"
-    return write_data_folder(tmp_path_factory.mktemp(request.param), awkward_tables() if request.param == "awkward" else {})
+    tables = awkward_tables() if request.param == "awkward" else {}
+    return write_data_folder(tmp_path_factory.mktemp(request.param), tables)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' future results. They run side by side, since one alone leaves most cores idle."""
+
+    def run(name: str):
+        return QUERIES[name](spark, str(data_dir)).toArrow()
+
+    tests = [item for item in request.session.items if item.function is test_query_equals_its_sql]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in sorted({item.callspec.params["name"] for item in tests})}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, str(data_dir))
+def test_query_equals_its_sql(results, data_dir, name):
+    result = results[name].result()
     if name in STAMPED_WITH_RUN_TIME:
-        assert result.where("ingested_at IS NULL").isEmpty()
-        result = result.drop("ingested_at")
+        assert result["ingested_at"].null_count == 0
+        result = result.drop_columns("ingested_at")
     assert_same_rows(result, run_sql(statement(name), data_dir))
 
 
