@@ -5,9 +5,16 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
 
-from sensorlake.bronze.documents import FEED_DAY, elements, latest_documents, outline, raw_fields, superseded_keys
+from sensorlake.bronze.documents import (
+    FEED_DAY,
+    element_fields,
+    elements,
+    latest_documents,
+    outline,
+    raw_fields,
+    superseded_keys,
+)
 from sensorlake.functions.clock import DAY, delivery_deadline, seconds_between, utc_date
 from sensorlake.functions.metrics import METRIC_NAMES
 from sensorlake.functions.parsing import parse_instant, parse_integer, written_date
@@ -117,7 +124,7 @@ def field_kinds(documents: DataFrame) -> DataFrame:
     known_fields = F.lit(list(READING_FIELDS))
     objects = (
         spread(documents)
-        .select("run_date", "object_key", F.explode(elements(MapType(STRING, VariantType()))).alias("fields"))
+        .select("run_date", "object_key", F.explode(element_fields()).alias("fields"))
         .where("fields IS NOT NULL")
     )
     kind = """CASE left(schema_of_variant(coalesce(value, parse_json('null'))), 3)

@@ -6,15 +6,16 @@ what cannot be opened is null.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from sensorlake.functions.metrics import METRIC_NAMES
-from sensorlake.operators.joins import broadcast_if_small, join_null_safe
+from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.operators.tasks import spread
 from sensorlake.schemas import BOOLEAN, POSITION_FIELDS, RAW_READING, READING_FIELDS, STRING, schema_of
 
 FEED_DAY = ("feed_id", "run_date")
 
+_SUPERSEDED = "feed_id = rerun_feed AND run_date = rerun_date AND object_key < latest_key"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _OUTLINE = schema_of(sensor_count=STRING, reading_count=STRING, interval_seconds=STRING, readings=ArrayType(STRING))
 
@@ -45,6 +46,15 @@ def elements(element_type: DataType = RAW_READING) -> Column:
     return F.coalesce(at_once, one_by_one)
 
 
+def element_fields() -> Column:
+    """Like `elements`, with each object as a map from all its field names to values that keep their JSON kind."""
+    fields = MapType(STRING, VariantType())
+    # Variants take stray elements without the detour through text, which would put a bare NaN in quotation marks.
+    # They refuse an object that repeats a name, so such documents do take it.
+    variants = _open(schema_of(readings=ArrayType(VariantType())))["readings"]
+    return F.coalesce(F.transform(variants, lambda element: element.try_cast(fields)), elements(fields))
+
+
 def raw_fields(element: str) -> list[Column]:
     """The twelve text fields of a column that holds one of `elements()`."""
 
@@ -60,11 +70,19 @@ def raw_fields(element: str) -> list[Column]:
 
 def superseded_keys(documents: DataFrame) -> DataFrame:
     """The object_key of every document for which the same feed and day have a greater one. No body is read."""
-    keys = documents.select(*FEED_DAY, "object_key")
-    latest = keys.groupBy(*FEED_DAY).agg(F.max("object_key").alias("latest_key"))
-    return join_null_safe(keys, latest, FEED_DAY).where("object_key < latest_key").select("object_key")
+    return documents.join(_reruns(documents), F.expr(_SUPERSEDED), "left_semi").select("object_key")
 
 
 def latest_documents(documents: DataFrame) -> DataFrame:
     """Each feed's last document per day. Reruns are few, so the bodies usually stay where they were read."""
-    return spread(documents.join(broadcast_if_small(superseded_keys(documents)), "object_key", "left_anti"))
+    return spread(documents.join(broadcast_if_small(_reruns(documents)), F.expr(_SUPERSEDED), "left_anti"))
+
+
+def _reruns(documents: DataFrame) -> DataFrame:
+    """The feeds and days that have several documents, each with its latest_key."""
+    return (
+        documents.groupBy(F.col("feed_id").alias("rerun_feed"), F.col("run_date").alias("rerun_date"))
+        .agg(F.min("object_key").alias("first_key"), F.max("object_key").alias("latest_key"))
+        .where("first_key < latest_key")
+        .drop("first_key")
+    )

@@ -58,8 +58,8 @@ def sensor_day_signals(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     medians = F.struct(*(F.percentile_approx(name, 0.5, _ACCURACY).alias(name) for name in _RELATIVE_SIGNALS))
     network = days.groupBy("date").agg(medians.alias("network"))
     peers = (
-        days.where("zone_id IS NOT NULL")
-        .groupBy("zone_id", "date")
+        days.where("zone IS NOT NULL")
+        .groupBy("zone", "date")
         .agg(medians.alias("peers"), F.count("*").alias("peer_count"))
         .where(F.col("peer_count") >= MIN_PEERS)
     )
@@ -71,7 +71,7 @@ def sensor_day_signals(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         usual = F.percentile_approx(from_network, 0.5, _ACCURACY).over(Window.partitionBy("sensor_id"))
         return F.coalesce(from_peers, from_network - usual, F.lit(0))
 
-    compared = join_null_safe(join_null_safe(days, network, ["date"]), peers, ["zone_id", "date"], "left")
+    compared = join_null_safe(join_null_safe(days, network, ["date"]), peers, ["zone", "date"], "left")
     return compared.select("sensor_id", "date", "model", F.array(*map(signal, SIGNALS)).alias("signals"))
 
 
@@ -128,7 +128,8 @@ def _day_figures(readings: DataFrame) -> DataFrame:
         sensor_readings(readings)
         .groupBy("sensor_id", utc_date().alias("date"))
         .agg(
-            F.min("zone_id").alias("zone_id"),
+            # Unlike text, a hash keeps this a hash aggregate, which needs no sort.
+            F.expr("min(xxhash64(zone_id)) FILTER (WHERE zone_id IS NOT NULL) AS zone"),
             *map(F.expr, figures),
             F.expr(f"greatest({first} - {last}, 0) AS battery_drop"),
             (1 - F.count_if(all_valid(METRICS)) / F.count("*")).alias("invalid_share"),

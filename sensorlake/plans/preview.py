@@ -6,11 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.bronze.documents import latest_documents
 from sensorlake.functions.metrics import if_finite
 from sensorlake.functions.ratings import is_alert
 from sensorlake.operators.days import on_days
-from sensorlake.silver.transform import document_readings
+from sensorlake.silver.transform import silver_rows
 
 
 def backfill_impact(readings: DataFrame, documents: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -21,7 +20,7 @@ def backfill_impact(readings: DataFrame, documents: DataFrame, days: Sequence[da
         return rows.select("run_date", "zone_id", F.lit(is_new).alias("is_new"), *figures)
 
     old = side(readings.where(on_days(days)), is_new=False)
-    new = side(document_readings(latest_documents(documents.where(on_days(days)))), is_new=True)
+    new = side(silver_rows(documents, days), is_new=True)
     figures = {
         "old_readings": "count_if(NOT is_new)",
         "new_readings": "count_if(is_new)",

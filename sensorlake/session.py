@@ -35,7 +35,9 @@ def start_session(app_name: str = "sensorlake", settings: Mapping[str, str] | No
     """Start a session. `SQL_DEFAULTS` apply only where neither `settings` nor the cluster say otherwise."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     configured = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
+    # Bronze has a file per feed and day, and Spark would otherwise start a task to list each.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    for key, value in (SQL_DEFAULTS | listing).items():
         if not configured.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -69,10 +69,8 @@ def read_documents(spark: SparkSession, path: str, days: Sequence[date] | None =
     is an error, since a job that took it for days without data would empty those days of Silver.
     """
     path = path.rstrip("/")
-    if levels := [level for level in _LEVELS if storage.first_match(spark, path, level + _ANY_YEAR)]:
-        folders = [_ANY_DAY] if days is None else [day_folder(day) for day in days]
-        patterns = [f"{level}{folder}/*.json" for level in levels for folder in folders]
-        return _read_files(spark, storage.matching_globs(spark, path, patterns))
+    if any(storage.first_match(spark, path, level + _ANY_YEAR) for level in _LEVELS):
+        return read_layout(spark, path, days)
     if not storage.holds_parquet(spark, path) or "body" not in spark.read.parquet(storage.literal(path)).columns:
         raise FileNotFoundError(f"no Bronze documents at {path}")
     table = spark.read.schema(schemas.BRONZE_FILES).parquet(storage.literal(path))
@@ -91,20 +89,30 @@ def read_day_documents(spark: SparkSession, path: str, day: date) -> DataFrame:
             files = storage.matching_globs(spark, path, ["*.json"])
             if not files:
                 raise
-    return _read_files(spark, files).withColumn("run_date", F.lit(day))
+    return read_files(spark, files).withColumn("run_date", F.lit(day))
 
 
-def _read_files(spark: SparkSession, globs: list[str]) -> DataFrame:
+def read_layout(spark: SparkSession, folder: str, days: Sequence[date] | None = None) -> DataFrame:
+    """The files of the given days, or of all, below a lake's root, a feed's folder or its bronze folder."""
+    dated = [_ANY_DAY] if days is None else [day_folder(day) for day in days]
+    patterns = [f"{level}{day}/*.json" for level in _LEVELS for day in dated]
+    return read_files(spark, storage.matching_globs(spark, folder, patterns))
+
+
+def read_files(spark: SparkSession, globs: list[str]) -> DataFrame:
+    """One row per file, with the columns of bronze_files and also its `path` and its `length` in bytes."""
     files = spark.read.format("binaryFile").load(globs)
-    scanned = files.selectExpr("_metadata.file_path AS uri", "modificationTime AS landed_at", "string(content) AS body")
-    # A scan passes over files of length 0, yet an empty rerun still supersedes the document before it.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    scanned, listed = (frame.withColumn("object_key", key_of(F.col("uri"))).drop("uri") for frame in (scanned, listed))
-    empty = listed.join(scanned.select("object_key"), "object_key", "left_anti").withColumn("body", F.lit(""))
-    return scanned.unionByName(empty, allowMissingColumns=True).select(
-        "object_key",
-        feed_of("object_key").alias("feed_id"),
-        day_of("object_key").alias("run_date"),
-        "landed_at",
-        "body",
+    scanned = files.select(
+        key_of(F.col("_metadata.file_path")).alias("object_key"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
+        "path",
+        "length",
     )
+    # A scan passes over files of length 0, yet an empty rerun still supersedes the document before it.
+    uris = files.inputFiles()
+    if len(uris) > files.count():
+        listed = spark.createDataFrame(pa.table({"uri": uris})).select(key_of(F.col("uri")).alias("object_key"))
+        empty = listed.join(scanned, "object_key", "left_anti").withColumns({"body": F.lit(""), "length": F.lit(0)})
+        scanned = scanned.unionByName(empty, allowMissingColumns=True)
+    return scanned.withColumns({"feed_id": feed_of("object_key"), "run_date": day_of("object_key")})

@@ -9,10 +9,13 @@ import pytest
 
 from sensorlake.bronze.audits import document_quarantine, quarantine_unusable
 from sensorlake.bronze.landing import describe_landed, land_documents
+from sensorlake.bronze.large_documents import LINES_PER_PART, split_large_documents
 from sensorlake.bronze.manifest import manifest, seal_documents
 from sensorlake.schemas import READING_FIELDS
+from sensorlake.silver.transform import silver_rows
 from sensorlake.sources.bronze_files import read_day_documents, read_documents
-from tests.builders import DAY_1, DAY_2, delivery, document, element, frame, values, write_documents
+from tests.builders import DAY_1, DAY_2, delivery, document, element, frame, settings, values, write_documents
+from tests.compare import assert_same_rows
 from tests.failures import failing_once
 
 KEY = "north/bronze/2025/09/01/readings_20250901_000000.json"
@@ -56,6 +59,29 @@ def test_no_feed_id_leaves_the_lake_or_hides_its_document(spark, lake, tmp_path)
     assert values(read_documents(spark, lake.root), "feed_id") == feeds
 
 
+def test_a_large_landed_file_gives_the_same_silver_without_being_loaded_whole(spark, lake):
+    rows = [delivery(number, f"S{number}") for number in range(3 * LINES_PER_PART)]
+    land_documents(lake, frame(spark, [*rows, delivery(-1, feed_id="small")], "feed_readings"), 3600)
+    documents = read_documents(spark, lake.root)
+    unsplit = silver_rows(documents, [DAY_1]).drop("ingested_at").toArrow()
+    assert unsplit.num_rows == len(rows) + 1
+
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 10_000}):
+        parts = split_large_documents(documents, max_bytes=10_000)
+        assert parts.count() > 3
+        assert_same_rows(silver_rows(parts, [DAY_1]).drop("ingested_at"), unsplit)
+
+
+def test_a_large_file_that_is_damaged_or_of_another_form_stays_whole(spark, lake):
+    land_documents(lake, frame(spark, map(delivery, range(9)), "feed_readings"), 3600)
+    landed = Path(lake.root, KEY).read_text()
+    # The damage is made up for the test.
+    bodies = {"north": landed[:-4], "garbled": landed.replace('"zone_id":', "?", 1), "flat": landed.replace("\n", "")}
+    write_documents(Path(lake.root), [document(body, feed_id=feed) for feed, body in bodies.items()])
+    kept = split_large_documents(read_documents(spark, lake.root), max_bytes=10)
+    assert dict(values(kept, "feed_id", "body")) == bodies
+
+
 @pytest.mark.parametrize("below_root", ["", "north", "north/bronze/", "north/bronze/2025/09/01", KEY])
 def test_a_day_is_found_from_any_level_of_the_layout(spark, tmp_path, below_root):
     write_documents(tmp_path, [document("first"), document("second", DAY_2)])
