@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sensorlake.fleet.series import sensor_readings
 from sensorlake.functions.clock import utc_date
 from sensorlake.functions.geo import has_position
-from sensorlake.functions.metrics import BATTERY, METRICS, SMOKE, WEATHER_METRICS, all_valid
+from sensorlake.functions.metrics import BATTERY, METRICS, SMOKE, TEMPERATURE, WEATHER_METRICS, all_valid
 from sensorlake.models.store import fit_and_save, load_model
 from sensorlake.operators.joins import join_null_safe
 from sensorlake.operators.sequences import with_sum_before
@@ -25,7 +25,7 @@ MIN_PEERS = 3
 MIN_VALUES = 12
 
 # The signals, each with the least spread that counts as normal, which keeps a signal that hardly ever varies from
-# drowning out the others. Levels and swings are relative to the peers; the last three stand alone.
+# drowning out the others. Levels, swings and the peak are relative to the peers; the last three stand alone.
 _RELATIVE_SIGNALS = {
     "temperature_f_level": 0.5,
     "humidity_pct_level": 1.0,
@@ -35,8 +35,9 @@ _RELATIVE_SIGNALS = {
     "humidity_pct_swing": 0.05,
     "wind_speed_mph_swing": 0.05,
     "pm25_ugm3_swing": 0.1,
+    "temperature_f_peak": 1.0,
 }
-SIGNALS = {**_RELATIVE_SIGNALS, "battery_drop": 1.0, "invalid_share": 0.04, "lost_position_share": 0.04}
+SIGNALS = {**_RELATIVE_SIGNALS, "battery_drop": 1.0, "invalid_share": 0.1, "lost_position_share": 0.1}
 
 _NORMS_SCHEMA = "model string, quartiles array<array<double>>"
 # The distance between the quartiles of a normal distribution, in standard deviations.
@@ -122,6 +123,8 @@ def _day_figures(readings: DataFrame) -> DataFrame:
         enough = f"count(*) {valid} >= {MIN_VALUES}"
         figures.append(f"if({enough}, avg({value}) {valid}, NULL) AS {metric.name}_level")
         figures.append(f"if({enough}, log1p(stddev_pop({value}) {valid}), NULL) AS {metric.name}_swing")
+    temperature = TEMPERATURE.if_valid()
+    peak = F.greatest(F.max(temperature) - F.avg(temperature), F.avg(temperature) - F.min(temperature))
     first, last = (f"{end}_by(battery_pct, timestamp) FILTER (WHERE {BATTERY.valid_sql})" for end in ("min", "max"))
     has_fix = has_position() & F.expr("latitude != 0 OR longitude != 0")
     return (
@@ -131,6 +134,7 @@ def _day_figures(readings: DataFrame) -> DataFrame:
             # Unlike text, a hash keeps this a hash aggregate, which needs no sort.
             F.expr("min(xxhash64(zone_id)) FILTER (WHERE zone_id IS NOT NULL) AS zone"),
             *map(F.expr, figures),
+            F.when(F.count(temperature) >= MIN_VALUES, peak).alias("temperature_f_peak"),
             F.expr(f"greatest({first} - {last}, 0) AS battery_drop"),
             (1 - F.count_if(all_valid(METRICS)) / F.count("*")).alias("invalid_share"),
             (1 - F.count_if(has_fix) / F.count("*")).alias("lost_position_share"),

@@ -19,6 +19,13 @@ def run_dates(rows: DataFrame) -> list[date]:
     return sorted(row.run_date for row in rows.select("run_date").distinct().collect())
 
 
+def lies_in_day_order(rows: DataFrame) -> bool:
+    """Whether the rows come in enough tasks to occupy all cores, each with hardly more run dates than it must have."""
+    shares = rows.select(F.spark_partition_id().alias("task"), "run_date").distinct()
+    pairs, tasks, days = shares.selectExpr("count(*)", "count(DISTINCT task)", "size(collect_set(run_date))").first()
+    return tasks >= rows.sparkSession.sparkContext.defaultParallelism and pairs <= 2 * (tasks + days)
+
+
 def _date_literals(days: Iterable[date]) -> str:
     return ", ".join(f"DATE'{day.isoformat()}'" for day in days)
 

@@ -5,18 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_LIMIT_SETTING = "spark.sensorlake.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a flat frame and mark it for broadcast if it fits; a larger one is left to a shuffle join.
-
-    Measuring computes the frame, so pass one that is cheap or already stored.
-    """
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a flat frame against the limit. Measuring computes it, so pass one that is cheap or already stored."""
     text_bytes = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{16 * len(rows.columns)}L", *text_bytes])
     size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a frame for broadcast if it `fits_broadcast`; a larger one is left to a shuffle join."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,7 +10,8 @@ from sensorlake.functions.metrics import METRIC_NAMES, METRICS
 from sensorlake.sources.tables import read_table
 
 READING_KEY = ("sensor_id", "timestamp")
-DAY_KEY = ("run_date", *READING_KEY)
+SENSOR_DAY = ("run_date", "sensor_id")
+DAY_KEY = (*SENSOR_DAY, "timestamp")
 
 # Columns that must never be null, in the order of their checks.
 REQUIRED_COLUMNS = ("sensor_id", "zone_id", "timestamp", *METRIC_NAMES)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.metrics import METRIC_NAMES, METRICS
 from sensorlake.operators.days import calendar_window
-from sensorlake.quality.checks import DAY_KEY, ROW_CHECKS, defect_counts
+from sensorlake.operators.repeats import split_off_repeats
+from sensorlake.quality.checks import DAY_KEY, ROW_CHECKS, SENSOR_DAY, defect_counts
 from sensorlake.schemas import DATE, LONG, STRING, schema_of
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.partitioned import PartitionedTable
@@ -58,8 +59,9 @@ def bad_value_trend(readings: DataFrame, baseline_days: int = 7, factor: float =
 
 def duplicate_keys(readings: DataFrame) -> DataFrame:
     """Every key that a day holds more than once. One variant means plain repeats, more mean a conflict."""
+    _, candidates = split_off_repeats(readings, SENSOR_DAY)
     return (
-        readings.groupBy(*DAY_KEY, *METRIC_NAMES, "wildfire_risk")
+        candidates.groupBy(*DAY_KEY, *METRIC_NAMES, "wildfire_risk")
         .agg(F.count("*").alias("copies"), F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
         .groupBy(*DAY_KEY)
         .agg(

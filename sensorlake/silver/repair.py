@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,46 +11,53 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.operators.days import on_days
 from sensorlake.operators.joins import broadcast_if_small, join_null_safe
-from sensorlake.quality.checks import DAY_KEY, DUPLICATE_CHECK_NO, READING_KEY, ROW_CHECKS
+from sensorlake.operators.repeats import repeated_instants, split_off_repeats
+from sensorlake.quality.checks import DAY_KEY, DUPLICATE_CHECK_NO, READING_KEY, ROW_CHECKS, SENSOR_DAY
 from sensorlake.schemas import DATE, READING_FIELDS, STRING, TIMESTAMP, schema_of
-from sensorlake.session import in_parallel
 from sensorlake.silver.casting import with_alert_flag
 from sensorlake.sources.lake import Lake
+from sensorlake.sources.layouts import ByLabelAndDay
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.rewrites import finish_rewrites, rewrite
 from sensorlake.sources.scratch import ScratchFolder
 
+# Accepted and quarantined rows lie side by side in one table, so that a single pass writes both.
+_SCREENED_FOLDER = "screened"
+_SCREENED = schema_of(**schemas.SILVER_COLUMNS, reasons=STRING, outcome=STRING)
+_ACCEPTED, _QUARANTINED = "accepted", "quarantined"
+
 
 def accepted_readings(lake: Lake) -> PartitionedTable:
-    return lake.table("silver_accepted", schemas.SILVER)
+    """The rows that break no row-level check. Its folder can be given to any job that takes Silver."""
+    return lake.table(f"{_SCREENED_FOLDER}/outcome={_ACCEPTED}", schemas.SILVER)
 
 
 def reading_quarantine(lake: Lake) -> PartitionedTable:
+    """The other rows, unchanged. `reasons` lists the numbers of the checks that each breaks."""
     schema = schema_of(run_date=DATE, **READING_FIELDS, ingested_at=TIMESTAMP, reasons=STRING)
-    return lake.table("quarantine/readings", schema)
+    return lake.table(f"{_SCREENED_FOLDER}/outcome={_QUARANTINED}", schema)
 
 
 def quarantine_bad_rows(lake: Lake, readings: DataFrame, days: Sequence[date]) -> None:
-    """Store each row of the days as accepted, or in the quarantine with the numbers of the checks it breaks."""
+    """Store each row of the given days either as accepted or in the quarantine."""
     reasons = [f"if({check.failure_sql}, '{check.number}', NULL)" for check in ROW_CHECKS]
     reasons.append(f"if(copies > 1, '{DUPLICATE_CHECK_NO}', NULL)")
     readings = readings.where(on_days(days))
     with ScratchFolder(lake.spark, "duplicates") as scratch:
-        repeated = scratch.store(readings.groupBy(*DAY_KEY).agg(F.count("*").alias("copies")).where("copies > 1"))
-        checked = join_null_safe(readings, broadcast_if_small(repeated), DAY_KEY, "left").withColumn(
-            "reasons", F.expr(f"concat_ws(',', {', '.join(reasons)})")
-        )
-        in_parallel(
-            lake.spark,
-            [
-                partial(accepted_readings(lake).replace, with_alert_flag(checked.where("reasons = ''")), days),
-                partial(reading_quarantine(lake).replace, checked.where("reasons != ''"), days),
-            ],
+        repeated = scratch.store(repeated_instants(readings, SENSOR_DAY))
+        screened = (
+            join_null_safe(with_alert_flag(readings), broadcast_if_small(repeated), DAY_KEY, "left")
+            .withColumn("reasons", F.expr(f"concat_ws(',', {', '.join(reasons)})"))
+            .withColumn("outcome", F.when(F.col("reasons") == "", _ACCEPTED).otherwise(_QUARANTINED))
         )
+        table = lake.table(_SCREENED_FOLDER, _SCREENED, layout=ByLabelAndDay("outcome"))
+        table.replace(screened, product([_ACCEPTED, _QUARANTINED], days))
 
 
 @dataclass(frozen=True)
 class DedupeReport:
+    """How many rows were removed, by reason."""
+
     duplicate_rows: int
     null_key_rows: int
 
@@ -59,27 +66,28 @@ class DedupeReport:
 
 
 def dedupe_silver(lake: Lake, readings: DataFrame | None = None) -> DedupeReport:
-    """Rewrite Silver with the latest whole row per sensor and instant, from `readings` or else from itself.
-
-    The winner is the maximum of a struct, not the first row of a window, so that a key with very many copies is
-    reduced before the shuffle. Rows stored at the same time are told apart by their other columns.
-    """
+    """Rewrite Silver with the latest whole row per sensor and instant, from `readings` or else from itself."""
     finish_rewrites(lake.silver)
     if readings is None:
         readings = lake.silver.read()
-    tie_breakers = [name for name in schemas.READINGS.names if name not in (*READING_KEY, "ingested_at")]
     has_key = "sensor_id IS NOT NULL AND timestamp IS NOT NULL"
-    survivors = (
-        readings.where(has_key)
-        .groupBy(*READING_KEY)
-        .agg(F.max(F.struct("ingested_at", *tie_breakers)).alias("latest"))
-        .select(*READING_KEY, "latest.*")
-    )
     before = readings.groupBy("run_date").agg(F.expr("count(*) AS rows"), F.expr(f"count_if({has_key}) AS keyed"))
     days = before.collect()
-    rewrite(lake.silver, with_alert_flag(survivors), [day.run_date for day in days])
+    rewrite(lake.silver, with_alert_flag(latest_versions(readings.where(has_key))), [day.run_date for day in days])
     surviving = lake.silver.read(day.run_date for day in days).count()
     return DedupeReport(
         duplicate_rows=sum(day.keyed for day in days) - surviving,
         null_key_rows=sum(day.rows - day.keyed for day in days),
     )
+
+
+def latest_versions(readings: DataFrame) -> DataFrame:
+    """Per sensor and instant, the row stored last. Rows stored at the same time are told apart by their other columns.
+
+    The winner is the maximum of a struct, not the first row of a window, so that a key with very many copies is
+    reduced before the shuffle.
+    """
+    single, contested = split_off_repeats(readings.select(*schemas.READINGS.names), ["sensor_id"])
+    tie_breakers = [name for name in schemas.READINGS.names if name not in (*READING_KEY, "ingested_at")]
+    winners = contested.groupBy(*READING_KEY).agg(F.max(F.struct("ingested_at", *tie_breakers)).alias("latest"))
+    return single.unionByName(winners.select(*READING_KEY, "latest.*"))

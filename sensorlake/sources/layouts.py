@@ -1,4 +1,8 @@
-"""The two ways in which stored tables are cut into folders: by day, or by the hash of a key."""
+"""The ways in which stored tables are cut into folders.
+
+Each layout tells a row's `partition`, the folder columns to add for writing (`to_folders`) and the columns to restore
+from them for reading (`from_folders`). `folder` names a partition's folder, and `parse` is its inverse.
+"""
 
 from dataclasses import dataclass
 from datetime import date
@@ -36,6 +40,35 @@ class ByDay:
         return date(*(int(level.partition("=")[2]) for level in folder.split("/")))
 
 
+@dataclass(frozen=True)
+class ByLabelAndDay:
+    """One folder per value of a column with a few plain words. Each such folder is a table `ByDay` of its own."""
+
+    label: str
+    days: ByDay = ByDay()
+
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        return (self.label, *self.days.folder_columns)
+
+    def partition(self) -> Column:
+        return F.struct(self.label, self.days.column)
+
+    def to_folders(self) -> dict[str, Column]:
+        return self.days.to_folders()
+
+    def from_folders(self) -> dict[str, Column]:
+        return self.days.from_folders()
+
+    def folder(self, partition: tuple[str, date]) -> str:
+        label, day = partition
+        return f"{self.label}={label}/{self.days.folder(day)}"
+
+    def parse(self, folder: str) -> tuple[str, date]:
+        labelled, _, dated = folder.partition("/")
+        return labelled.partition("=")[2], self.days.parse(dated)
+
+
 @dataclass(frozen=True)
 class ByHash:
     """One `bucket=N` folder per hash of a key, for keys too many to have a folder each."""

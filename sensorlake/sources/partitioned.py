@@ -4,16 +4,18 @@ import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.schemas import INT, schema_of
+from sensorlake.session import in_parallel
 from sensorlake.sources import storage
-from sensorlake.sources.layouts import ByDay, ByHash
+from sensorlake.sources.layouts import ByDay, ByHash, ByLabelAndDay
 
-Partition = date | int
+Partition = date | int | tuple[str, date]
 
 CODEC = "zstd"
 
@@ -25,7 +27,7 @@ class PartitionedTable:
     spark: SparkSession
     path: str
     schema: StructType
-    layout: ByDay | ByHash = ByDay()
+    layout: ByDay | ByHash | ByLabelAndDay = ByDay()
     sorted_by: tuple[str, ...] = ()
 
     def folder(self, partition: Partition) -> str:
@@ -41,8 +43,9 @@ class PartitionedTable:
         stored = set(self.partitions())
         wanted = sorted(stored if partitions is None else stored.intersection(partitions))
         derived = self.layout.from_folders()
-        in_files = {field.name: field.dataType for field in self.schema if field.name not in derived}
-        reader = self.spark.read.schema(schema_of(**in_files, **dict.fromkeys(self.layout.folder_columns, INT)))
+        columns = {field.name: field.dataType for field in self.schema if field.name not in derived}
+        numbered = {name: INT for name in self.layout.folder_columns if name not in columns}
+        reader = self.spark.read.schema(schema_of(**columns, **numbered))
         if wanted:
             reader = reader.option("basePath", self.path)
         rows = reader.parquet(*(storage.literal(self.folder(partition)) for partition in wanted))
@@ -64,9 +67,8 @@ class PartitionedTable:
         before = {partition: self._first_file(partition) for partition in partitions}
         self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
         # Every write names its files anew, so an unchanged name marks a partition that was passed over.
-        for partition, name in before.items():
-            if self._first_file(partition) == name:
-                self._empty(partition)
+        passed_over = [partition for partition, name in before.items() if self._first_file(partition) == name]
+        in_parallel(self.spark, [partial(self._empty, partition) for partition in passed_over])
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add rows to their partitions, as new files."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.quality.checks import DAY_KEY, NULL_CHECKS, RANGE_CHECKS, Expectations, RowCheck
-from sensorlake.quality.gate import add_up_by_day, key_measures
+from sensorlake.quality.gate import add_up_by_day, measure_rows
 from sensorlake.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, schema_of
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.partitioned import PartitionedTable
@@ -41,8 +41,7 @@ def maintain_verdicts(lake: Lake, readings: DataFrame, expected: Expectations) -
             _failures(RANGE_CHECKS).alias("out_of_range_values"),
         )
         keys = journal.read(journal.record(batch_id, batch_keys))
-        across_batches = keys.groupBy(*DAY_KEY).agg(F.sum("row_count").alias("row_count"))
-        measures = add_up_by_day([keys.select("run_date", *_SUMS), key_measures(across_batches)])
+        measures = add_up_by_day(measure_rows(keys, *(F.sum(name).alias(name) for name in _SUMS)))
         table.replace(measures.withColumn("passed", F.expr(passed)), clustered=True)
 
     return for_each_batch(readings, table, maintain)

@@ -6,7 +6,7 @@ Thresholds are set low, so that small inputs take the paths meant for huge ones.
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, groupby
 
 import pyarrow as pa
@@ -14,7 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators.clipping import sigma_clip
+from sensorlake.operators.days import lies_in_day_order
 from sensorlake.operators.graphs import connected_components, trace_origins
+from sensorlake.operators.repeats import repeated_instants
 from sensorlake.operators.sequences import find_runs, with_max_before, with_neighbours, with_sum_before
 from sensorlake.operators.spatial import neighbourhoods, placed_sensors
 from tests.builders import at, frame, sensor, settings, values
@@ -74,6 +76,22 @@ def test_running_figures_carry_over_from_block_to_block(spark):
     assert values(found, "position", "sum_before", "max_before") == list(expected)
 
 
+def test_repeats_are_counted_on_and_off_the_clock_marks(spark):
+    rng = random.Random(7)
+    offsets = [{}, {"minutes": 5}, {"minutes": 7}, {"microseconds": 1}, {"days": -30_000, "minutes": 55}]
+    instants = [None, *(at(hours, **offset) for hours in range(50) for offset in offsets)]
+    keys = [(rng.choice(["A", "B", None]), rng.choice(instants)) for _ in range(900)] + [(None, None)] * 2
+    repeated = repeated_instants(table(spark, "key timestamp", keys), ["key"])
+    found = {(key, instant): copies for key, instant, copies in values(repeated, *repeated.columns)}
+    assert found == {key: copies for key, copies in Counter(keys).items() if copies > 1}
+
+
+@pytest.mark.parametrize("day_number, expected", [("id div 1000", True), ("id % 100", False)])
+def test_day_order_is_recognised(spark, day_number, expected):
+    rows = spark.range(100_000, numPartitions=2 * spark.sparkContext.defaultParallelism + 2)
+    assert lies_in_day_order(rows.selectExpr(f"date_from_unix_date(int({day_number})) AS run_date")) == expected
+
+
 @pytest.mark.parametrize("max_bins", [1000, 10], ids=["within a task", "across tasks"])
 def test_clipping_goes_on_until_nothing_is_removed(spark, max_bins):
     rng = random.Random(4)

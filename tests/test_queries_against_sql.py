@@ -7,9 +7,10 @@ import pytest
 
 import sensorlake
 from sensorlake.catalog import all_queries
+from sensorlake.operators.joins import BROADCAST_LIMIT_SETTING
 from sensorlake.plain_sql import statement
 from tests.awkward_data import awkward_tables
-from tests.builders import write_data_folder
+from tests.builders import settings, write_data_folder
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -17,12 +18,19 @@ STATED = sorted(QUERIES.keys() & {path.stem for path in Path(sensorlake.__file__
 STAMPED_WITH_RUN_TIME = {"silver_transform", "stream_bronze_to_silver"}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, sample_data, tmp_path_factory) -> Path:
-    if request.param == "sample":
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty", "unbroadcast"])
+def scenario(request, spark):
+    """The last is the awkward tables again, on the paths meant for huge ones and with ANSI mode off."""
+    changed = {BROADCAST_LIMIT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.ansi.enabled": False}
+    with settings(spark, changed if request.param == "unbroadcast" else {}):
+        yield request.param
+
+
+@pytest.fixture(scope="module")
+def data_dir(scenario, sample_data, tmp_path_factory) -> Path:
+    if scenario == "sample":
         return sample_data / "sf0.01"
-    tables = awkward_tables() if request.param == "awkward" else {}
-    return write_data_folder(tmp_path_factory.mktemp(request.param), tables)
+    return write_data_folder(tmp_path_factory.mktemp(scenario), {} if scenario == "empty" else awkward_tables())
 
 
 @pytest.fixture(scope="module")

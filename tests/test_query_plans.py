@@ -7,7 +7,7 @@ import pytest
 from sensorlake.fleet import coverage, thermometers
 from sensorlake.gold.marts import sensor_daily, zone_daily
 from sensorlake.maps.grids import smoke_surface
-from sensorlake.operators.joins import broadcast_if_small
+from sensorlake.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from sensorlake.quality.gate import day_measures
 from sensorlake.quality.rules import evaluate_rules
 from sensorlake.silver.casting import type_readings
@@ -51,10 +51,11 @@ def test_typing_is_generated_code(table, plan_of):
     assert "*(1) Project" in plan_of(type_readings(table("feed_readings")))
 
 
-def test_the_gate_pushes_its_days_into_every_scan_and_shuffles_only_keys(table, plan_of):
+def test_the_gate_pushes_its_days_into_every_scan_and_reads_the_metrics_once(table, plan_of):
     scans = [step for step in plan_of(day_measures(table("readings"), [DAY_1])).splitlines() if "FileScan" in step]
-    assert len(scans) == 2 and all("EqualTo(run_date,2025-09-01)" in scan for scan in scans)
-    assert scans[1].endswith("struct<sensor_id:string,timestamp:timestamp,run_date:date>")
+    assert all("EqualTo(run_date,2025-09-01)" in scan for scan in scans)
+    only_keys = [scan.endswith("struct<sensor_id:string,timestamp:timestamp,run_date:date>") for scan in scans]
+    assert only_keys == [False, True, True]
 
 
 def test_a_ranking_is_cut_short_before_its_shuffle(table, plan_of):
@@ -76,5 +77,6 @@ def test_reports_on_all_combinations_need_no_cross_join(table, plan_of, report,
 
 
 @pytest.mark.parametrize("limit_bytes, join", [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_a_side_is_broadcast_only_within_its_limit(table, plan_of, limit_bytes, join):
-    assert join in plan_of(table("readings").join(broadcast_if_small(table("sensors"), limit_bytes), "sensor_id"))
+def test_a_side_is_broadcast_only_within_its_limit(spark, table, plan_of, limit_bytes, join):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit_bytes}):
+        assert join in plan_of(table("readings").join(broadcast_if_small(table("sensors")), "sensor_id"))
