@@ -58,6 +58,7 @@ def triage(documents: DataFrame) -> DataFrame:
 
 
 def document_quarantine(lake: Lake) -> PartitionedTable:
+    """Copies of the files that can give no readings, by day."""
     return lake.table("quarantine/documents", schema_of(run_date=DATE, object_key=STRING, status=STRING, body=STRING))
 
 

@@ -13,6 +13,7 @@ _PRODUCTS = ("zones", "fleet", "alerts", "maps", "sketches", "models", "streamin
 
 
 def all_queries() -> dict[str, Query]:
+    """The queries in the order of their packages, from Bronze onward."""
     modules = [import_module(f"sensorlake.{package}.queries") for package in _LAYERS + _PRODUCTS]
     return {
         name: member

@@ -1,6 +1,7 @@
 """How a command declares its arguments, and the arguments that several commands share."""
 
 import argparse
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -13,6 +14,8 @@ from sensorlake.quality.checks import Expectations
 from sensorlake.sources.partitioned import CODEC
 from sensorlake.sources.tables import read_table_at
 
+LAKE_VARIABLE = "SENSORLAKE_ROOT"
+
 Options = argparse.Namespace
 Argument = Callable[[argparse.ArgumentParser], object]
 Handler = Callable[[SparkSession, Options], None]
@@ -35,24 +38,34 @@ class Command:
 
 
 def command(*arguments: Argument) -> Callable[[Handler], Command]:
+    """Turn a function of the session and the parsed options into a `Command`."""
     return lambda handler: Command(handler, arguments)
 
 
 def argument(name: str, **details) -> Argument:
+    """An argument as argparse takes it, ready to be added to any number of commands."""
     return lambda parser: parser.add_argument(name, **details)
 
 
 def iso_date(text: str) -> date:
+    """An argument type. Its name is what argparse shows when it refuses a value."""
     return parse_execution_date(text)
 
 
 def positive_integer(text: str) -> int:
+    """An argument type for counts and durations."""
     if int(text) <= 0:
         raise ValueError(text)
     return int(text)
 
 
-LAKE = argument("--lake", required=True, metavar="ROOT", help="the lake's root folder")
+LAKE = argument(
+    "--lake",
+    default=os.environ.get(LAKE_VARIABLE),
+    required=not os.environ.get(LAKE_VARIABLE),
+    metavar="ROOT",
+    help=f"the lake's root folder (default: ${LAKE_VARIABLE})",
+)
 DAY = argument("day", type=iso_date, help="an ISO 8601 date or date-time; the date as written counts")
 DAY_RANGE = (
     argument("first", type=iso_date, help="the first day"),
@@ -61,6 +74,7 @@ DAY_RANGE = (
 SILVER_PATH = argument("silver", help="Silver's root, one day's folder or a readings table")
 DELIVERIES_PATH = argument("deliveries", help="a feed_readings table")
 BRONZE_OPTION = argument("--bronze", metavar="PATH", help="Bronze folders or a bronze_files table (default: the lake)")
+SILVER_OPTION = argument("--silver", metavar="PATH", help="Silver's root or a readings table (default: the lake's)")
 REGISTRY = argument("--registry", required=True, metavar="PATH", help="the sensors table")
 INTERVAL = argument(
     "--interval-seconds",

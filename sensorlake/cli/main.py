@@ -24,6 +24,7 @@ BAD_DATA = 3
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all `COMMANDS`."""
     parser = argparse.ArgumentParser(prog="sensorlake", description=sensorlake.__doc__)
     parser.add_argument("--version", action="version", version=sensorlake.__version__)
     parser.add_argument("--list-queries", action="store_true", help="name every query and say what it does")

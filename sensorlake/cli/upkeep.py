@@ -17,6 +17,7 @@ from sensorlake.sources import compaction
 from sensorlake.sources.bronze_files import read_documents
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.scratch import materialize
+from sensorlake.sources.silver_files import read_silver
 from sensorlake.sources.tables import read_table_at
 from sensorlake.streaming.ingest import live_silver
 
@@ -73,11 +74,11 @@ def seal(spark: SparkSession, options: Options) -> None:
         raise FindingsError(f"{damaged} document(s) were altered or lost")
 
 
-@command(arg.LAKE, arg.OUTPUT)
+@command(arg.LAKE, arg.SILVER_OPTION, arg.OUTPUT)
 def reconcile(spark: SparkSession, options: Options) -> None:
     """Hold both marts against Silver, and end in an error if a published day differs from it."""
     lake = Lake(spark, options.lake)
-    balance = materialize(reconcile_marts(lake, lake.silver.read()))
+    balance = materialize(reconcile_marts(lake, read_silver(spark, options.silver or lake.silver.path)))
     arg.deliver(balance, options)
     if differing := balance.where("status = 'differs'").select("run_date").distinct().count():
         raise FindingsError(f"Gold differs from Silver on {differing} day(s)")

@@ -19,6 +19,7 @@ def slot_start(slot: Column, seconds: int) -> Column:
 
 
 def utc_date(instant: Column | str = "timestamp") -> Column:
+    """The date on which the instant falls in UTC."""
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
@@ -28,6 +29,7 @@ def utc_hour(instant: Column | str = "timestamp") -> Column:
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """Microseconds between two instants."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 

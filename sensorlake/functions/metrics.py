@@ -49,10 +49,12 @@ METRIC_NAMES = tuple(metric.name for metric in METRICS)
 
 
 def all_valid(metrics: Iterable[Metric]) -> Column:
+    """Whether a row has a valid value for each of the metrics."""
     return F.expr(" AND ".join(metric.valid_sql for metric in metrics))
 
 
 def all_finite(*columns: str) -> Column:
+    """Whether none of the columns is NaN or infinite; never true if one is null."""
     return F.expr(" AND ".join(f"abs({column}) < double('Infinity')" for column in columns))
 
 

@@ -14,6 +14,7 @@ def is_rated(*ratings: str) -> Column:
 
 
 def is_alert() -> Column:
+    """Whether a reading is an alert; null if it has no rating."""
     return is_rated(*ALERT_RATINGS)
 
 

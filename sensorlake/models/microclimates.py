@@ -38,7 +38,7 @@ def train(climates: DataFrame, path: str, groups: int = 4) -> None:
 
     sensors, means, deviations = climates.agg(F.count("*"), each("avg"), each("stddev_pop")).collect()[0]
     profile = _standardised(means, deviations)
-    groups = climates.selectExpr(*profile).toDF(*_PROFILE).distinct().limit(groups).count()
+    groups = min(groups, climates.selectExpr(*profile).toDF(*_PROFILE).distinct().count())
     centres = [[0.0] * len(_PROFILE)]
     if groups > 1:
         scatter = sensors * sum(deviation > _MIN_DEVIATION for deviation in deviations)

@@ -37,6 +37,7 @@ def on_days(days: Iterable[date], column: str = "run_date") -> Column:
 
 
 def days_array(days: Iterable[date]) -> Column:
+    """The days as an array literal."""
     return F.expr(f"CAST(array({_date_literals(days)}) AS array<date>)")
 
 

@@ -1,7 +1,7 @@
 """Exact quantiles from value counts.
 
-Spark's own `percentile` holds all of a group's values in one task's memory. Here the values are counted first,
-so a group shrinks to its distinct values: at most 22,001 for Silver's two-place temperatures, whatever its size.
+Spark's own `percentile` keeps a group in a buffer that cannot spill. Here the values are counted across the cluster
+first, so a group shrinks to its distinct values: at most 22,001 for Silver's two-place temperatures, whatever its size.
 """
 
 from collections.abc import Sequence

@@ -21,6 +21,7 @@ _NOTICE = {"run_date": DATE, "cause": STRING, "affected": LONG, "example": STRIN
 
 
 def outbox(lake: Lake) -> PartitionedTable:
+    """Every notice posted so far. A sender goes on from the last posted_at that it has seen."""
     return lake.table("notices", schema_of(**_NOTICE, posted_at=TIMESTAMP))
 
 

@@ -14,7 +14,7 @@ from sensorlake.plans.notices import current_notices, post_notices
 from sensorlake.plans.preview import backfill_impact
 from sensorlake.plans.requests import serve_requests
 from sensorlake.quality.checks import registry_expectations
-from sensorlake.quality.gate import GateReport, check_days, check_results, day_measures
+from sensorlake.quality.gate import check_days, check_results, day_measures
 from sensorlake.session import in_parallel
 from sensorlake.silver.transform import import_history
 from sensorlake.sources.lake import Lake
@@ -70,13 +70,10 @@ def backfill_date_range(
     """Load the history into a lake, reprocess a range of days over it from Bronze, and account for every day."""
     lake, readings = Lake.scratch(spark), read_table(spark, data_dir, "readings")
     expected, days = registry_expectations(spark, data_dir), day_range(first, last)
-    _, before = in_parallel(
-        spark, [partial(import_history, lake, readings), partial(daily.publish_passing, lake, readings, expected)]
-    )
-    backfill = daily.run_from_bronze(lake, read_table(spark, data_dir, "bronze_files"), days, expected).gate
-    print(backfill)
-    untouched = tuple(verdict for verdict in before.verdicts if verdict.row_count and verdict.day not in days)
-    return daily.day_account(lake, GateReport(untouched + backfill.verdicts)).select(
+    starting_state = [partial(import_history, lake, readings), partial(daily.publish_passing, lake, readings, expected)]
+    in_parallel(spark, starting_state)
+    print(daily.run_from_bronze(lake, read_table(spark, data_dir, "bronze_files"), days, expected).gate)
+    return daily.day_account(lake, check_days(lake.silver.read(), expected, lake.silver.partitions())).select(
         "run_date",
         on_days(days).alias("backfilled"),
         "silver_rows",

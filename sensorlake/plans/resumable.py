@@ -21,6 +21,7 @@ from sensorlake.schemas import DATE, INT, STRING, schema_of
 from sensorlake.session import in_parallel
 from sensorlake.sources import storage
 from sensorlake.sources.lake import Lake
+from sensorlake.sources.parquet import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +45,9 @@ def with_retries(step: Callable[[], None], pause_seconds: float) -> None:
 
 def completed_work(lake: Lake) -> DataFrame:
     """The ledger: one row per published run_date and mart, with the attempt that completed it."""
-    entries = storage.matching_globs(lake.spark, lake.path(_LEDGER_FOLDER), ["attempt-*/*/part-*"])
-    return lake.spark.read.schema(_LEDGER_SCHEMA).parquet(*entries)
+    ledger = lake.path(_LEDGER_FOLDER)
+    entries = storage.matches(lake.spark, ledger, "attempt-*/*/part-*")
+    return read_parquet(lake.spark, _LEDGER_SCHEMA, (f"{ledger}/{entry}" for entry in entries))
 
 
 class Attempt:

@@ -15,6 +15,7 @@ _DEFECTS = [check.measure for check in ROW_CHECKS]
 
 
 def feed_metrics_table(lake: Lake) -> PartitionedTable:
+    """The stored `feed_metrics`, by day."""
     counts = dict.fromkeys(["row_count", "sensor_count", *_DEFECTS], LONG)
     return lake.table("quality/feed_metrics", schema_of(run_date=DATE, feed_id=STRING, **counts))
 

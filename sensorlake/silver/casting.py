@@ -9,10 +9,12 @@ from sensorlake.schemas import POSITION_FIELDS
 
 
 def typed_metrics() -> dict[str, Column]:
+    """Each metric's text column as a number with Silver's precision."""
     return {metric.name: parse_rounded(metric.name, metric.places) for metric in METRICS}
 
 
 def with_alert_flag(readings: DataFrame) -> DataFrame:
+    """Add Silver's is_alert column."""
     return readings.withColumn("is_alert", is_alert())
 
 

@@ -41,6 +41,7 @@ def _sketches(readings: DataFrame, group: list[str], metrics: Sequence[str]) ->
 
 
 def zone_sketches(lake: Lake) -> PartitionedTable:
+    """One sketch per day, zone and metric."""
     schema = schema_of(run_date=DATE, zone_id=STRING, metric=STRING, value_count=LONG, sketch=BINARY)
     return lake.table("summaries/zone_values", schema)
 

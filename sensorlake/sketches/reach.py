@@ -18,6 +18,7 @@ _COUNTED = ("sensors", "alerting")
 
 
 def reach_sketches(lake: Lake) -> PartitionedTable:
+    """Per day, a sketch of the sensors that reported and one of those that alerted."""
     return lake.table("summaries/sensor_reach", schema_of(run_date=DATE, sensors=BINARY, alerting=BINARY))
 
 

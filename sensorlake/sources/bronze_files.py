@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.operators.days import on_days
 from sensorlake.sources import storage
+from sensorlake.sources.parquet import read_parquet
 
 _DAY_PATTERN = r"(\d{4}/\d\d/\d\d)/[^/]+$"
 _KEY_PATTERN = r"([^/]+)/bronze/" + _DAY_PATTERN
@@ -23,6 +24,7 @@ _EMPTY_NAME = "%"
 
 
 def day_folder(day: date) -> str:
+    """The day as YYYY/MM/DD."""
     return day.isoformat().replace("-", "/")
 
 
@@ -54,11 +56,13 @@ def key_of(file_uri: Column) -> Column:
 
 
 def feed_of(key: Column | str) -> Column:
+    """The feed_id that an object key names."""
     folder = F.regexp_extract(key, _KEY_PATTERN, 1)
     return F.when(folder == _EMPTY_NAME, "").otherwise(_unescaped(folder))
 
 
 def day_of(key: Column | str) -> Column:
+    """The run_date that an object key names."""
     return F.translate(F.regexp_extract(key, _DAY_PATTERN, 1), "/", "-").try_cast("date")
 
 
@@ -73,7 +77,7 @@ def read_documents(spark: SparkSession, path: str, days: Sequence[date] | None =
         return read_layout(spark, path, days)
     if not storage.holds_parquet(spark, path) or "body" not in spark.read.parquet(storage.literal(path)).columns:
         raise FileNotFoundError(f"no Bronze documents at {path}")
-    table = spark.read.schema(schemas.BRONZE_FILES).parquet(storage.literal(path))
+    table = read_parquet(spark, schemas.BRONZE_FILES, [path])
     return table if days is None else table.where(on_days(days))
 
 

@@ -14,6 +14,8 @@ SILVER_FOLDER = "silver"
 
 @dataclass(frozen=True)
 class Lake:
+    """A root on any Hadoop file system. Each module names its own tables below it."""
+
     spark: SparkSession
     root: str
 

@@ -14,11 +14,10 @@ from sensorlake.schemas import INT, schema_of
 from sensorlake.session import in_parallel
 from sensorlake.sources import storage
 from sensorlake.sources.layouts import ByDay, ByHash, ByLabelAndDay
+from sensorlake.sources.parquet import CODEC, read_parquet
 
 Partition = date | int | tuple[str, date]
 
-CODEC = "zstd"
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -31,6 +30,7 @@ class PartitionedTable:
     sorted_by: tuple[str, ...] = ()
 
     def folder(self, partition: Partition) -> str:
+        """The full path of a partition's folder."""
         return f"{self.path}/{self.layout.folder(partition)}"
 
     def partitions(self) -> list[Partition]:
@@ -45,10 +45,7 @@ class PartitionedTable:
         derived = self.layout.from_folders()
         columns = {field.name: field.dataType for field in self.schema if field.name not in derived}
         numbered = {name: INT for name in self.layout.folder_columns if name not in columns}
-        reader = self.spark.read.schema(schema_of(**columns, **numbered))
-        if wanted:
-            reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*(storage.literal(self.folder(partition)) for partition in wanted))
+        rows = read_parquet(self.spark, schema_of(**columns, **numbered), map(self.folder, wanted), basePath=self.path)
         return rows.withColumns(derived).selectExpr(*self.schema.names)
 
     def files(self) -> DataFrame:
@@ -91,5 +88,6 @@ class PartitionedTable:
         return storage.first_match(self.spark, self.folder(partition), "[^_.]*")
 
     def _empty(self, partition: Partition) -> None:
-        no_rows = self.read([]).drop(*self.layout.from_folders())
+        in_folders = (*self.layout.from_folders(), *self.layout.folder_columns)
+        no_rows = read_parquet(self.spark, self.schema, []).drop(*in_folders)
         no_rows.write.parquet(self.folder(partition), "overwrite", compression=CODEC)

@@ -36,6 +36,7 @@ class OpenReminder:
 
 
 def open_reminders(spark: SparkSession, folder: str) -> list[OpenReminder]:
+    """The notes in a folder whose work nobody has finished."""
     notes = (f"{folder}/{found.partition('/')[0]}" for found in storage.matches(spark, folder, "note-*/content.json"))
     return [OpenReminder(spark, note) for note in notes if not storage.exists(spark, f"{note}/done")]
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.counters import Counters
 from sensorlake.operators.joins import join_null_safe
-from sensorlake.sources import storage
-from sensorlake.sources.partitioned import CODEC, Partition, PartitionedTable
+from sensorlake.sources.parquet import CODEC, read_parquet
+from sensorlake.sources.partitioned import Partition, PartitionedTable
 from sensorlake.sources.reminders import open_reminders, reminder
 from sensorlake.sources.scratch import ScratchFolder
 
@@ -56,4 +56,4 @@ def _staging(table: PartitionedTable) -> str:
 
 
 def _copied_rows(table: PartitionedTable, name: str) -> DataFrame:
-    return table.spark.read.schema(table.schema).parquet(storage.literal(f"{_staging(table)}/{name}"))
+    return read_parquet(table.spark, table.schema, [f"{_staging(table)}/{name}"])

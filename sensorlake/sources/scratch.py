@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.sources import storage
+from sensorlake.sources.parquet import CODEC, read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -49,8 +50,8 @@ class ScratchFolder:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, as a new table in this folder, and return a frame that reads them from there."""
         table = f"{self._path}/{uuid.uuid4().hex}"
-        rows.write.parquet(table, compression="zstd")
-        return self._spark.read.schema(rows.schema).parquet(storage.literal(table))
+        rows.write.parquet(table, compression=CODEC)
+        return read_parquet(self._spark, rows.schema, [table])
 
     def subfolder(self, label: str) -> "ScratchFolder":
         return ScratchFolder(self._spark, label, parent=self._path)

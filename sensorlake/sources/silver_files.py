@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.operators.days import on_days
 from sensorlake.sources import storage
+from sensorlake.sources.parquet import read_parquet
 from sensorlake.sources.partitioned import PartitionedTable
 
 
@@ -30,4 +31,4 @@ def read_silver_day(spark: SparkSession, path: str, day: date) -> DataFrame:
 def _read_flat(spark: SparkSession, path: str) -> DataFrame:
     if not storage.holds_parquet(spark, path):
         raise FileNotFoundError(f"no Silver readings at {path}")
-    return spark.read.schema(schemas.READINGS).parquet(storage.literal(path))
+    return read_parquet(spark, schemas.READINGS, [path])

@@ -9,6 +9,7 @@ from sensorlake import schemas
 from sensorlake.sources import storage
 from sensorlake.sources.bronze_files import read_documents
 from sensorlake.sources.lake import SILVER_FOLDER
+from sensorlake.sources.parquet import read_parquet
 from sensorlake.sources.silver_files import read_silver
 
 TABLE_SCHEMAS = {
@@ -22,6 +23,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -39,4 +41,4 @@ def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet files at any path, with the schema of the named table."""
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"no {name} table at {path}")
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(storage.literal(path))
+    return read_parquet(spark, TABLE_SCHEMAS[name], [path])

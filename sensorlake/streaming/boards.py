@@ -28,6 +28,7 @@ def live_zone_mart(lake: Lake) -> PartitionedTable:
 
 
 def maintain_zone_mart(lake: Lake, readings: DataFrame) -> DataStreamWriter:
+    """Keep the live zone mart equal to what the nightly job would make of the readings so far."""
     return upsert_changes(zone_daily(readings), live_zone_mart(lake), ["run_date", "zone_id", "zone_name", "date"])
 
 
@@ -69,6 +70,7 @@ class StatusBoard:
 
 
 def alert_windows(lake: Lake) -> PartitionedTable:
+    """The windows that hold alerts, by the date on which they start."""
     schema = schema_of(
         date=DATE,
         zone_id=STRING,

@@ -19,7 +19,8 @@ from sensorlake.schemas import DATE, READING_FIELDS, STRING, schema_of
 from sensorlake.silver.casting import type_readings
 from sensorlake.silver.transform import LossCounter, document_readings
 from sensorlake.sources.lake import SILVER_FOLDER, Lake
-from sensorlake.sources.partitioned import CODEC, PartitionedTable
+from sensorlake.sources.parquet import CODEC
+from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.rewrites import finish_rewrites, rewrite
 from sensorlake.streaming.sinks import Journal, checkpoint_path, for_each_batch
 

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from sensorlake.sources import storage
-from sensorlake.sources.partitioned import CODEC, PartitionedTable
+from sensorlake.sources.parquet import CODEC, read_parquet
+from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.rewrites import upsert
 
 
@@ -26,6 +27,7 @@ def checkpoint_path(table_path: str) -> str:
 def for_each_batch(
     stream: DataFrame, table: PartitionedTable, maintain: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
+    """Hand each batch and its number to a function that keeps the table current."""
     return stream.writeStream.option("checkpointLocation", checkpoint_path(table.path)).foreachBatch(maintain)
 
 
@@ -73,6 +75,5 @@ class Journal:
         spark = self.table.spark
         stored = set(storage.matches(spark, self._path, f"{self._day}=*"))
         folders = sorted(stored.intersection(f"{self._day}={day}" for day in days))
-        reader = spark.read.schema(self.schema).options(**({"basePath": self._path} if folders else {}))
-        rows = reader.parquet(*(storage.literal(f"{self._path}/{folder}") for folder in folders))
+        rows = read_parquet(spark, self.schema, (f"{self._path}/{folder}" for folder in folders), basePath=self._path)
         return rows.selectExpr(*self.schema.names)

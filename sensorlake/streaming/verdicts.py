@@ -17,6 +17,7 @@ _SUMS = {"row_count": LONG, "null_values": LONG, "out_of_range_values": LONG}
 
 
 def live_verdicts(lake: Lake) -> PartitionedTable:
+    """One row per day, with its defects so far and whether it would pass now."""
     schema = schema_of(run_date=DATE, **_SUMS, duplicate_keys=LONG, sensor_count=LONG, passed=BOOLEAN)
     return lake.table("live/verdicts", schema)
 
