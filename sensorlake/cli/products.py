@@ -12,12 +12,13 @@ from sensorlake.models import alert_forecast, faults, humidity, microclimates, r
 from sensorlake.quality.monitoring import feed_metrics, feed_metrics_table
 from sensorlake.sketches.distributions import store_zone_sketches
 from sensorlake.sketches.reach import store_reach_sketches
+from sensorlake.sources.bronze_files import layout_glob
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.scratch import materialize
 from sensorlake.sources.tables import TABLE_SCHEMAS, read_table, read_table_at
 from sensorlake.streaming import boards, escalations, incidents, ingest, verdicts
 from sensorlake.streaming.sinks import drain
-from sensorlake.streaming.sources import stream_folder
+from sensorlake.streaming.sources import stream_folder, stream_landed
 
 # Per model, how it is trained and how it is applied.
 MODELS = {
@@ -92,7 +93,7 @@ def score(spark: SparkSession, options: Options) -> None:
 
 @command(
     argument("job", choices=STREAMS),
-    argument("source", help="a folder in which Parquet files keep arriving"),
+    argument("source", help="a folder in which Parquet files keep arriving; for silver, Bronze folders also do"),
     arg.LAKE,
     argument("--every", type=arg.positive_integer, metavar="SECONDS", help="keep running, with a batch so often"),
     argument("--files-per-batch", type=arg.positive_integer, help="take at most so many files at once"),
@@ -103,14 +104,21 @@ def stream(spark: SparkSession, options: Options) -> None:
     table, job = STREAMS[options.job]
     if job is verdicts.maintain_verdicts:
         job = partial(job, expected=arg.expectations(spark, options))
-    rows = stream_folder(spark, options.source, TABLE_SCHEMAS[table], options.files_per_batch)
-    writer = job(Lake(spark, options.lake), rows)
+    writer = job(Lake(spark, options.lake), _arriving_rows(spark, table, options))
     if options.every:
         writer.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()
+    elif job is ingest.pass_on_once:
+        print(f"left out {ingest.rows_left_out(drain(writer))} deliveries without a sensor or a readable time")
     else:
         drain(writer)
 
 
+def _arriving_rows(spark: SparkSession, table: str, options: Options) -> DataFrame:
+    if table == "bronze_files" and (glob := layout_glob(spark, options.source)):
+        return stream_landed(spark, glob, options.files_per_batch)
+    return stream_folder(spark, options.source, TABLE_SCHEMAS[table], options.files_per_batch)
+
+
 def _model_input(spark: SparkSession, options: Options) -> DataFrame:
     """The rows that the chosen model works on: readings, or the zone days, sensors or sensor days they sum up to."""
     readings = read_table(spark, options.data_dir, "readings")

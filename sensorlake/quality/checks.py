@@ -31,7 +31,7 @@ _TOO_FEW_SENSORS = "only %1$d/%2$d sensors reported data"
 
 @dataclass(frozen=True)
 class Expectations:
-    """How many sensors should report, and how often."""
+    """How many sensors should report, and how often. The default network has 12, reporting every five minutes."""
 
     sensor_count: int = 12
     interval_seconds: int = 300

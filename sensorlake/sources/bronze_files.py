@@ -66,6 +66,14 @@ def day_of(key: Column | str) -> Column:
     return F.translate(F.regexp_extract(key, _DAY_PATTERN, 1), "/", "-").try_cast("date")
 
 
+def layout_glob(spark: SparkSession, folder: str) -> str | None:
+    """A glob for all documents below a lake's root, a feed's folder or its bronze folder; None if it is neither."""
+    for level in _LEVELS:
+        if storage.first_match(spark, folder, level + _ANY_YEAR):
+            return f"{storage.literal(folder)}/{level}{_ANY_DAY}/*.json"
+    return None
+
+
 def read_documents(spark: SparkSession, path: str, days: Sequence[date] | None = None) -> DataFrame:
     """The documents of the given days, or of all, with the columns of bronze_files.
 
@@ -73,7 +81,7 @@ def read_documents(spark: SparkSession, path: str, days: Sequence[date] | None =
     is an error, since a job that took it for days without data would empty those days of Silver.
     """
     path = path.rstrip("/")
-    if any(storage.first_match(spark, path, level + _ANY_YEAR) for level in _LEVELS):
+    if layout_glob(spark, path):
         return read_layout(spark, path, days)
     if not storage.holds_parquet(spark, path) or "body" not in spark.read.parquet(storage.literal(path)).columns:
         raise FileNotFoundError(f"no Bronze documents at {path}")
@@ -104,19 +112,29 @@ def read_layout(spark: SparkSession, folder: str, days: Sequence[date] | None =
 
 
 def read_files(spark: SparkSession, globs: list[str]) -> DataFrame:
-    """One row per file, with the columns of bronze_files and also its `path` and its `length` in bytes."""
+    """The files that the globs match, `as_documents`."""
     files = spark.read.format("binaryFile").load(globs)
-    scanned = files.select(
-        key_of(F.col("_metadata.file_path")).alias("object_key"),
+    documents = as_documents(files)
+    # A scan passes over files of length 0, yet an empty rerun still supersedes the document before it.
+    uris = files.inputFiles()
+    if len(uris) == files.count():
+        return documents
+    listed = spark.createDataFrame(pa.table({"uri": uris})).select(*_identity(F.col("uri")))
+    empty = listed.join(documents, "object_key", "left_anti").withColumns({"body": F.lit(""), "length": F.lit(0)})
+    return documents.unionByName(empty, allowMissingColumns=True)
+
+
+def as_documents(files: DataFrame) -> DataFrame:
+    """A binaryFile scan with the columns of bronze_files, and with each file's `path` and `length` in bytes."""
+    return files.select(
+        *_identity(F.col("_metadata.file_path")),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("body"),
         "path",
         "length",
     )
-    # A scan passes over files of length 0, yet an empty rerun still supersedes the document before it.
-    uris = files.inputFiles()
-    if len(uris) > files.count():
-        listed = spark.createDataFrame(pa.table({"uri": uris})).select(key_of(F.col("uri")).alias("object_key"))
-        empty = listed.join(scanned, "object_key", "left_anti").withColumns({"body": F.lit(""), "length": F.lit(0)})
-        scanned = scanned.unionByName(empty, allowMissingColumns=True)
-    return scanned.withColumns({"feed_id": feed_of("object_key"), "run_date": day_of("object_key")})
+
+
+def _identity(file_uri: Column) -> list[Column]:
+    key = key_of(file_uri)
+    return [key.alias("object_key"), feed_of(key).alias("feed_id"), day_of(key).alias("run_date")]

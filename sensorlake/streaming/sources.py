@@ -1,22 +1,27 @@
-"""Streams of Parquet files: a folder that keeps filling, or a stored table replayed in batches."""
+"""Streams of files: a folder of Parquet that keeps filling, Bronze as it lands, or a stored table replayed."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from sensorlake.schemas import BINARY, LONG, STRING, TIMESTAMP, schema_of
+from sensorlake.sources.bronze_files import as_documents
 from sensorlake.sources.scratch import ScratchFolder
 
+_BINARY_FILE = schema_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 _FILES_PER_REPLAYED_BATCH = 4
 
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the files in a folder, and of those that land there later."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is ignored if its time stamp is a week older than the newest one's.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return _file_reader(spark, schema, files_per_batch).parquet(path)
+
+
+def stream_landed(spark: SparkSession, glob: str, files_per_batch: int | None = None) -> DataFrame:
+    """The documents that match a `layout_glob`, as they land. Spark skips empty files, and reads each key once."""
+    return as_documents(_file_reader(spark, _BINARY_FILE, files_per_batch).format("binaryFile").load(glob))
 
 
 def replay_table(
@@ -33,3 +38,9 @@ def replay_table(
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     return stream_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+
+
+def _file_reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
+    # By default a file is ignored if its time stamp is a week older than the newest one's.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -6,7 +6,7 @@ shuffle, and only then uses windows.
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import utc_date, utc_hour
@@ -104,16 +104,25 @@ def daily_cycle(readings: DataFrame) -> DataFrame:
 def metric_correlations(readings: DataFrame) -> DataFrame:
     """Per zone, the Pearson coefficient of each pair of weather metrics; null if either never varies."""
     names = sorted(metric.name for metric in WEATHER_METRICS)
-    # Spelt out, because `corr` fails on a constant column in ANSI mode.
-    pairs = ", ".join(
-        f"""named_struct('metric_a', '{a}', 'metric_b', '{b}', 'row_count', count(*), 'correlation',
-            CASE WHEN min({a}) < max({a}) AND min({b}) < max({b})
-                 THEN greatest(-1, least(1, try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})))) END)"""
+    pairs = [
+        F.struct(
+            F.lit(a).alias("metric_a"),
+            F.lit(b).alias("metric_b"),
+            F.count("*").alias("row_count"),
+            _pearson(a, b).alias("correlation"),
+        )
         for a, b in combinations(names, 2)
-    )
+    ]
     return (
         readings.where(F.col("zone_id").isNotNull() & all_valid(WEATHER_METRICS))
         .groupBy("zone_id")
-        .agg(F.expr(f"array({pairs}) AS pairs"))
+        .agg(F.array(*pairs).alias("pairs"))
         .select("zone_id", F.inline("pairs"))
     )
+
+
+def _pearson(a: str, b: str) -> Column:
+    """Like `corr`, but null where that fails in ANSI mode, on a constant column, or overflows."""
+    coefficient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    defined = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b)) & ~F.isnan(coefficient)
+    return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient)))

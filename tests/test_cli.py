@@ -12,6 +12,7 @@ from sensorlake.catalog import all_queries
 from sensorlake.cli.main import BAD_ARGUMENTS, BAD_DATA, main
 from sensorlake.gold.marts import SENSOR_OPS, WILDFIRE_RISK
 from sensorlake.sketches.reach import reach_over
+from sensorlake.streaming.ingest import live_silver
 from sensorlake.streaming.verdicts import live_verdicts
 from tests.builders import (
     DAY_1,
@@ -146,6 +147,13 @@ def test_a_stream_takes_what_has_arrived_and_ends(cli, lake, tmp_path):
     assert values(live_verdicts(lake).read(), "run_date", "passed") == [(DAY_1, True)]
 
 
+def test_live_silver_follows_the_lakes_own_files(cli, lake):
+    for name, clock in [("first", "000000"), ("rerun", "060000")]:
+        write_documents(Path(lake.root), [document([element(name)], clock=clock)])
+        cli("stream silver {lake} --lake {lake}")
+        assert values(live_silver(lake).read(), "run_date", "sensor_id") == [(DAY_1, name)]
+
+
 def test_a_wrong_path_changes_nothing(cli, lake):
     assert "no Bronze documents" in cli("backfill 2025-09-01 --lake {lake}", BAD_ARGUMENTS)
     assert "no Silver readings" in cli("zone-mart {lake} 2025-09-01 --lake {lake}", BAD_ARGUMENTS)

@@ -1,4 +1,7 @@
-"""Parsing, rounding, time and distance, against values worked out by hand or in exact arithmetic."""
+"""Parsing, rounding, time and distance, against values worked out by hand or in exact arithmetic.
+
+The unreadable texts are made up for the tests.
+"""
 
 import math
 import random
