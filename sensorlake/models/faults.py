@@ -146,16 +146,12 @@ def _with_deviations(signals: DataFrame, path: str) -> DataFrame:
     """Add each signal's robust z-score. Unknown hardware gets the whole fleet's norms, stored under the null model."""
     norms = signals.sparkSession.read.schema(_NORMS_SCHEMA).parquet(f"{path}/norms")
     fleet = norms.where("model IS NULL").select("quartiles").scalar()
-
-    def deviation(position: int, least_spread: float) -> str:
-        lower, middle, upper = (f"quartiles[{position}][{quartile}]" for quartile in range(3))
-        return f"(signals[{position}] - {middle}) / greatest(({upper} - {lower}) / {_QUARTILE_SPAN}, {least_spread})"
-
-    deviations = ", ".join(deviation(position, spread) for position, spread in enumerate(SIGNALS.values()))
+    spread = f"greatest((quartiles[i][2] - quartiles[i][0]) / {_QUARTILE_SPAN}, least_spreads[i])"
+    deviations = f"transform(signals, (signal, i) -> (signal - quartiles[i][1]) / {spread})"
     return (
         signals.join(norms, "model", "left")
-        .withColumn("quartiles", F.coalesce("quartiles", fleet))
-        .selectExpr("sensor_id", "date", "model", f"array({deviations}) AS deviations")
+        .withColumns({"quartiles": F.coalesce("quartiles", fleet), "least_spreads": F.lit(list(SIGNALS.values()))})
+        .selectExpr("sensor_id", "date", "model", f"{deviations} AS deviations")
     )
 
 

@@ -20,10 +20,13 @@ def run_dates(rows: DataFrame) -> list[date]:
 
 
 def lies_in_day_order(rows: DataFrame) -> bool:
-    """Whether the rows come in enough tasks to occupy all cores, each with hardly more run dates than it must have."""
+    """Whether the rows can be written by day without a shuffle.
+
+    They must come in enough tasks to occupy most cores, and each task must hold only a few run dates.
+    """
     shares = rows.select(F.spark_partition_id().alias("task"), "run_date").distinct()
     pairs, tasks, days = shares.selectExpr("count(*)", "count(DISTINCT task)", "size(collect_set(run_date))").first()
-    return tasks >= rows.sparkSession.sparkContext.defaultParallelism and pairs <= 2 * (tasks + days)
+    return 2 * tasks > rows.sparkSession.sparkContext.defaultParallelism and pairs <= 2 * (tasks + days)
 
 
 def _date_literals(days: Iterable[date]) -> str:

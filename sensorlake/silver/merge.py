@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions.parsing import written_date
-from sensorlake.operators.days import run_dates
-from sensorlake.operators.joins import broadcast_if_small
+from sensorlake.operators.days import lies_in_day_order, run_dates
+from sensorlake.operators.joins import broadcast_if_small, fits_broadcast
 from sensorlake.quality.checks import READING_KEY
 from sensorlake.silver.casting import type_readings
 from sensorlake.sources.lake import Lake
@@ -22,11 +22,14 @@ _KEY = list(READING_KEY)
 
 @dataclass(frozen=True)
 class Merge:
-    """A change to Silver. `winners` go in under their `keys`; `displaced` lists the keys and days they replace."""
+    """A change to Silver: the `winners` go in, and `displaced` lists the stored keys and days that they replace.
+
+    If it `is_small`, the winners' keys are broadcast and the rows that stay need no shuffle.
+    """
 
     silver: PartitionedTable
     winners: DataFrame
-    keys: DataFrame
+    is_small: bool
     displaced: DataFrame
     touched_days: list[date]
     skipped_deliveries: int
@@ -34,8 +37,11 @@ class Merge:
     def apply(self) -> None:
         """Rewrite the days that gain or lose a row, and no others."""
         if self.touched_days:
-            kept = self.silver.read(self.touched_days).join(self.keys, _KEY, "left_anti")
-            rewrite(self.silver, kept.unionByName(self.winners), self.touched_days)
+            stored = self.silver.read(self.touched_days)
+            kept = stored.join(_keys(self.winners, self.is_small), _KEY, "left_anti")
+            clustered = self.is_small and lies_in_day_order(stored)
+            added = self.winners.hint("rebalance", "run_date") if clustered else self.winners
+            rewrite(self.silver, kept.unionByName(added), self.touched_days, clustered)
 
     def merged_with_actions(self) -> DataFrame:
         """Silver after `apply`, with each row's `action`: inserted, updated or kept."""
@@ -77,15 +83,15 @@ def plan_merge(lake: Lake, deliveries: DataFrame) -> Merge:
         "unix_micros(max(timestamp)) AS latest",
         "collect_set(run_date) AS days",
     ).collect()
-    keys = broadcast_if_small(winners.select(*_KEY))
+    is_small = fits_broadcast(winners.select(*_KEY))
     # The time range reaches the Parquet scan, which then skips most of a long history.
     in_span = F.col("timestamp").between(*(F.timestamp_micros(F.lit(end)) for end in (span.earliest, span.latest)))
     stored = lake.silver.read().where(in_span).select(*_KEY, "run_date")
-    displaced = materialize(stored.join(keys, _KEY, "left_semi").distinct())
+    displaced = materialize(stored.join(_keys(winners, is_small), _KEY, "left_semi").distinct())
     return Merge(
         lake.silver,
         winners.drop("deliveries"),
-        keys,
+        is_small,
         displaced,
         touched_days=sorted({*span.days, *run_dates(displaced)}),
         skipped_deliveries=deliveries.count() - span.used,
@@ -97,3 +103,8 @@ def merge_deliveries(lake: Lake, deliveries: DataFrame) -> Merge:
     merge = plan_merge(lake, deliveries)
     merge.apply()
     return merge
+
+
+def _keys(winners: DataFrame, is_small: bool) -> DataFrame:
+    keys = winners.select(*_KEY)
+    return F.broadcast(keys) if is_small else keys

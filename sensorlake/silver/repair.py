@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.operators.days import on_days
-from sensorlake.operators.joins import broadcast_if_small, join_null_safe
+from sensorlake.operators.days import lies_in_day_order, on_days
+from sensorlake.operators.joins import fits_broadcast, join_null_safe
 from sensorlake.operators.repeats import repeated_instants, split_off_repeats
 from sensorlake.quality.checks import DAY_KEY, DUPLICATE_CHECK_NO, READING_KEY, ROW_CHECKS, SENSOR_DAY
 from sensorlake.schemas import DATE, READING_FIELDS, STRING, TIMESTAMP, schema_of
@@ -45,13 +45,14 @@ def quarantine_bad_rows(lake: Lake, readings: DataFrame, days: Sequence[date]) -
     readings = readings.where(on_days(days))
     with ScratchFolder(lake.spark, "duplicates") as scratch:
         repeated = scratch.store(repeated_instants(readings, SENSOR_DAY))
+        in_place = fits_broadcast(repeated)
         screened = (
-            join_null_safe(with_alert_flag(readings), broadcast_if_small(repeated), DAY_KEY, "left")
+            join_null_safe(with_alert_flag(readings), F.broadcast(repeated) if in_place else repeated, DAY_KEY, "left")
             .withColumn("reasons", F.expr(f"concat_ws(',', {', '.join(reasons)})"))
             .withColumn("outcome", F.when(F.col("reasons") == "", _ACCEPTED).otherwise(_QUARANTINED))
         )
         table = lake.table(_SCREENED_FOLDER, _SCREENED, layout=ByLabelAndDay("outcome"))
-        table.replace(screened, product([_ACCEPTED, _QUARANTINED], days))
+        table.replace(screened, product([_ACCEPTED, _QUARANTINED], days), in_place and lies_in_day_order(readings))
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,8 @@ def dedupe_silver(lake: Lake, readings: DataFrame | None = None) -> DedupeReport
     has_key = "sensor_id IS NOT NULL AND timestamp IS NOT NULL"
     before = readings.groupBy("run_date").agg(F.expr("count(*) AS rows"), F.expr(f"count_if({has_key}) AS keyed"))
     days = before.collect()
-    rewrite(lake.silver, with_alert_flag(latest_versions(readings.where(has_key))), [day.run_date for day in days])
+    survivors = with_alert_flag(latest_versions(readings.where(has_key)))
+    rewrite(lake.silver, survivors, [day.run_date for day in days], clustered=lies_in_day_order(readings))
     surviving = lake.silver.read(day.run_date for day in days).count()
     return DedupeReport(
         duplicate_rows=sum(day.keyed for day in days) - surviving,
@@ -85,9 +87,9 @@ def latest_versions(readings: DataFrame) -> DataFrame:
     """Per sensor and instant, the row stored last. Rows stored at the same time are told apart by their other columns.
 
     The winner is the maximum of a struct, not the first row of a window, so that a key with very many copies is
-    reduced before the shuffle.
+    reduced before the shuffle. Readings that lie in day order stay so.
     """
     single, contested = split_off_repeats(readings.select(*schemas.READINGS.names), ["sensor_id"])
     tie_breakers = [name for name in schemas.READINGS.names if name not in (*READING_KEY, "ingested_at")]
     winners = contested.groupBy(*READING_KEY).agg(F.max(F.struct("ingested_at", *tie_breakers)).alias("latest"))
-    return single.unionByName(winners.select(*READING_KEY, "latest.*"))
+    return single.unionByName(winners.select(*READING_KEY, "latest.*").hint("rebalance", "run_date"))

@@ -18,16 +18,16 @@ from sensorlake.sources.reminders import open_reminders, reminder
 from sensorlake.sources.scratch import ScratchFolder
 
 
-def rewrite(table: PartitionedTable, rows: DataFrame, partitions: Iterable[Partition]) -> None:
-    """Replace partitions by rows that may be computed from them. Call `finish_rewrites` before reading those."""
+def rewrite(table: PartitionedTable, rows: DataFrame, partitions: Iterable[Partition], clustered: bool = False) -> None:
+    """Like `table.replace`, for rows that may be computed from the old. Call `finish_rewrites` before reading those."""
     partitions = sorted(partitions)
     if set(table.partitions()).isdisjoint(partitions):
-        table.replace(rows, partitions)
+        table.replace(rows, partitions, clustered)
         return
     copy = ScratchFolder(table.spark, "rows", parent=_staging(table))
     rows.selectExpr(*table.schema.names).write.parquet(copy.path, compression=CODEC)
     with reminder(table.spark, _staging(table), copy=copy.name, folders=list(map(table.layout.folder, partitions))):
-        table.replace(_copied_rows(table, copy.name), partitions)
+        table.replace(_copied_rows(table, copy.name), partitions, clustered)
     copy.remove()
 
 

@@ -1,9 +1,12 @@
 """From documents to Silver, and the repairs that follow: quarantine, removing duplicates and merging late data."""
 
 import json
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
+from sensorlake.operators.days import lies_in_day_order
 from sensorlake.silver.merge import merge_deliveries
 from sensorlake.silver.repair import (
     DedupeReport,
@@ -13,7 +16,22 @@ from sensorlake.silver.repair import (
     reading_quarantine,
 )
 from sensorlake.silver.transform import DayLosses, import_history, transform_days
-from tests.builders import DAY_1, DAY_2, DAY_3, at, data_files, delivery, document, element, frame, reading, values
+from sensorlake.sources.tables import read_table_at
+from tests.builders import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    arrow_table,
+    at,
+    clean_day,
+    data_files,
+    delivery,
+    document,
+    element,
+    frame,
+    reading,
+    values,
+)
 from tests.compare import assert_same_rows
 from tests.failures import Stopped, stop_while_replacing
 
@@ -83,6 +101,25 @@ def test_null_keys_are_counted_when_nothing_survives(spark, lake):
     assert dedupe_silver(lake, frame(spark, [reading(None)] * 2)) == DedupeReport(duplicate_rows=0, null_key_rows=2)
 
 
+def test_a_history_in_day_order_is_repaired_without_losing_a_row(spark, lake, tmp_path):
+    days = [DAY_1 + timedelta(days=offset) for offset in range(spark.sparkContext.defaultParallelism)]
+    (tmp_path / "history").mkdir()
+    for day in days:
+        rows = clean_day(day)
+        pq.write_table(arrow_table("readings", [*rows, rows[0]]), tmp_path / "history" / f"{day}.parquet")
+    history = read_table_at(spark, str(tmp_path / "history"), "readings")
+    assert lies_in_day_order(history)
+
+    quarantine_bad_rows(lake, history, days)
+    assert accepted_readings(lake).read().count() == 47 * len(days)
+    assert reading_quarantine(lake).read().count() == 2 * len(days)
+    import_history(lake, history)
+    assert dedupe_silver(lake) == DedupeReport(duplicate_rows=len(days), null_key_rows=0)
+    additions = [delivery(offset, "C", 24 * offset) for offset in range(len(days))]
+    merge_deliveries(lake, frame(spark, additions, "feed_readings"))
+    assert values(lake.silver.read().groupBy("run_date").count(), "run_date", "count") == [(day, 49) for day in days]
+
+
 @pytest.fixture
 def late_deliveries(spark, lake):
     """Silver with A misfiled twice under the second day, and deliveries that correct A and add D."""
