@@ -164,7 +164,7 @@ def rerun_changes(documents: DataFrame) -> DataFrame:
     )
     wanted = reruns.select("new_key", F.explode(F.array("old_key", "new_key")).alias("object_key"))
     readings = (
-        spread(documents.join(broadcast_if_small(wanted), "object_key"))
+        spread(documents.join(broadcast_if_small(wanted), "object_key"), scan=documents)
         .select("new_key", F.expr("object_key = new_key AS is_new"), F.explode(elements()).alias("element"))
         .select("new_key", "is_new", *raw_fields("element"))
         .dropna(subset=["sensor_id", "timestamp"])

@@ -75,7 +75,8 @@ def superseded_keys(documents: DataFrame) -> DataFrame:
 
 def latest_documents(documents: DataFrame) -> DataFrame:
     """Each feed's last document per day. Reruns are few, so the bodies usually stay where they were read."""
-    return spread(documents.join(broadcast_if_small(_reruns(documents)), F.expr(_SUPERSEDED), "left_anti"))
+    latest = documents.join(broadcast_if_small(_reruns(documents)), F.expr(_SUPERSEDED), "left_anti")
+    return spread(latest, scan=documents)
 
 
 def _reruns(documents: DataFrame) -> DataFrame:

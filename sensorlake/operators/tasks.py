@@ -8,13 +8,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if they come from too few files to occupy them; otherwise don't shuffle.
+def is_small_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from files too few and too small to be sure of occupying all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+
+
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores if they, or the `scan` they come from, are a small scan; otherwise don't shuffle.
 
     Worth it only ahead of work that costs much more per row than a shuffle, such as parsing JSON.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    if is_small_scan(rows if scan is None else scan):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows
 
 
 def shipped(function: Callable, **arguments) -> Callable:

@@ -90,7 +90,7 @@ def read_documents(spark: SparkSession, path: str, days: Sequence[date] | None =
 
 
 def read_day_documents(spark: SparkSession, path: str, day: date) -> DataFrame:
-    """Like `read_documents` for one day. The path may also be a single document or a folder of them."""
+    """Like `read_documents` for one day. The path may also be a document, or a folder with one feed's reruns."""
     path = path.rstrip("/")
     if path.endswith(".json") and storage.exists(spark, path):
         files = [storage.literal(path)]

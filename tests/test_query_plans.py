@@ -8,6 +8,7 @@ from sensorlake.fleet import coverage, thermometers
 from sensorlake.gold.marts import sensor_daily, zone_daily
 from sensorlake.maps.grids import smoke_surface
 from sensorlake.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
+from sensorlake.operators.tasks import spread
 from sensorlake.quality.gate import day_measures
 from sensorlake.quality.rules import evaluate_rules
 from sensorlake.silver.casting import type_readings
@@ -47,6 +48,12 @@ def test_documents_become_silver_without_a_shuffle_and_in_one_parsing_step(table
     assert sum("from_json" in step for step in plan.splitlines()) == 1
 
 
+def test_only_a_scan_of_few_splits_is_spread(spark, table, plan_of):
+    assert "Exchange" in plan_of(spread(table("bronze_files"))) or spark.sparkContext.defaultParallelism == 1
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        assert "Exchange" not in plan_of(spread(table("bronze_files")))
+
+
 def test_typing_is_generated_code(table, plan_of):
     assert "*(1) Project" in plan_of(type_readings(table("feed_readings")))
 

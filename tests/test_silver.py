@@ -35,6 +35,8 @@ from tests.builders import (
 from tests.compare import assert_same_rows
 from tests.failures import Stopped, stop_while_replacing
 
+TWELVE_DAYS = [DAY_1 + timedelta(days=offset) for offset in range(12)]
+
 
 def transform(lake, *documents: dict, days=(DAY_1,)) -> list[DayLosses]:
     return transform_days(lake, frame(lake.spark, documents, "bronze_files"), days)
@@ -80,6 +82,28 @@ def test_a_rerun_without_rows_empties_its_day_and_no_other(lake, caplog):
     assert not caplog.messages
 
 
+def one_file_per_feed(spark, folder, days, readings_of):
+    """A bronze_files table in which every task meets every day."""
+    folder.mkdir()
+    for feed in map(str, range(2 * spark.sparkContext.defaultParallelism)):
+        rows = [document(readings_of(day), day, feed) for day in days]
+        pq.write_table(arrow_table("bronze_files", rows), folder / f"{feed}.parquet")
+    return read_table_at(spark, str(folder), "bronze_files")
+
+
+def test_many_days_out_of_order_do_not_give_a_file_per_task_and_day(spark, lake, tmp_path):
+    documents = one_file_per_feed(spark, tmp_path / "documents", TWELVE_DAYS, lambda day: clean_day(day, "A", element))
+    transform_days(lake, documents, TWELVE_DAYS)
+    assert lake.silver.read().count() == 24 * documents.count()
+    assert len(data_files(lake.silver.path)) == 12
+
+
+def test_losses_are_reported_even_if_no_row_at_all_is_left(spark, lake, tmp_path):
+    documents = one_file_per_feed(spark, tmp_path / "documents", TWELVE_DAYS, lambda day: [element(hours=-1)])
+    losses = transform_days(lake, documents, TWELVE_DAYS)
+    assert [day.dropped_rows for day in losses] == [documents.count() // 12] * 12
+
+
 def test_every_row_is_either_accepted_or_quarantined(spark, lake):
     rows = [reading("good"), reading("twin"), reading("twin", humidity_pct=101.0), reading("bare", zone_id=None)]
     quarantine_bad_rows(lake, frame(spark, rows), [DAY_1])
