@@ -1,9 +1,16 @@
-"""The alert reports on examples worked out by hand, at the limits of their rules."""
+"""The alert reports on examples worked out by hand, at the limits of their rules, and amid a crowd."""
+
+import random
+
+import pytest
 
 from sensorlake.alerts.episodes import episodes, transitions
 from sensorlake.alerts.spread import danger_areas, trace_waves
 from sensorlake.alerts.witnesses import corroborate
-from tests.builders import at, frame, reading, sensor, values
+from sensorlake.operators.spatial import CROWD
+from sensorlake.plain_sql import statement
+from tests.builders import arrow_table, at, frame, reading, sensor, values
+from tests.compare import assert_same_rows, run_sql
 
 
 def rated(spark, by_hour: dict):
@@ -56,3 +63,17 @@ def test_a_wave_runs_forward_in_time_and_only_through_onsets(spark):
         (at(3), "B", "C", 1),
         (at(5), "A", "C", 2),
     ]
+
+
+@pytest.mark.parametrize(
+    "report, sql_name",
+    [(corroborate, "corroborated_alerts"), (danger_areas, "alert_clusters"), (trace_waves, "alert_spread_tracing")],
+)
+def test_a_crowd_handled_by_cells_gives_the_same_as_one_handled_by_pairs(spark, report, sql_name):
+    rng = random.Random(12)
+    places = [rng.gauss(0, 0.2) for _ in range(3 * CROWD)] + [rng.uniform(-12, 12) for _ in range(30)]
+    sensors = [sensor(f"S{number}", km, longitude=rng.gauss(-110, 0.002)) for number, km in enumerate(places)]
+    alerts = [reading(row["sensor_id"], rng.randrange(600) / 2, wildfire_risk="HIGH") for row in sensors * 2]
+    tables = {"sensors": arrow_table("sensors", sensors), "readings": arrow_table("readings", alerts)}
+    found = report(frame(spark, alerts), frame(spark, sensors, "sensors"))
+    assert_same_rows(found, run_sql(statement(sql_name), tables))
