@@ -70,8 +70,8 @@ class ScratchFolder:
 class LatestTable:
     """The state of an iteration. Storing the next state removes the one before, from which it was computed."""
 
-    def __init__(self, spark: SparkSession, label: str):
-        self._parent = ScratchFolder(spark, label)
+    def __init__(self, spark: SparkSession, label: str, within: ScratchFolder | None = None):
+        self._parent = within.subfolder(label) if within else ScratchFolder(spark, label)
         self._current: ScratchFolder | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
