@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import bytes_of
-from sensorlake.llm.byte_pairs import TOKEN, Encoder, Spellings, check_supported
+from sensorlake.llm.byte_pairs import TOKEN, Vocabulary
 from sensorlake.llm.corpus import texts_of
 from sensorlake.llm.tasks import map_batches, slices
 
-# The more text is encoded at once, the more of its words are repeats.
-_BYTES_AT_ONCE = 4 * 1024 * 1024
 _LEAF = "doc_id long, digest string, leaf int"
 
 
@@ -35,16 +33,15 @@ def encode_documents(documents: DataFrame, tokenizer: str, leaf_bytes: int = 16
 
     Null and empty texts have no tokens. Every row gets its result, whether its id is null or repeated.
     """
-    check_supported(tokenizer)
-    texts = texts_of(documents)
+    texts, vocabulary = texts_of(documents), Vocabulary(documents.sparkSession.sparkContext, tokenizer)
     is_long = F.octet_length("text") > leaf_bytes
-    whole = map_batches(texts.where(~is_long), _encode, "doc_id long, tokens binary", tokenizer=tokenizer)
+    whole = map_batches(texts.where(~is_long), _encode, "doc_id long, tokens binary", vocabulary=vocabulary)
 
     trunks = texts.where(is_long).withColumn("digest", F.sha2("text", 256))
     leaves = map_batches(trunks, _halve, f"{_LEAF}, text string", leaf_bytes=leaf_bytes)
-    encoded = map_batches(leaves.repartition("doc_id", "digest", "leaf"), _encode, f"{_LEAF}, tokens binary", tokenizer=tokenizer)
+    encoded = map_batches(leaves.repartition("doc_id", "digest", "leaf"), _encode, f"{_LEAF}, tokens binary", vocabulary=vocabulary)
     in_order = encoded.repartition("doc_id", "digest").sortWithinPartitions("doc_id", "digest", "leaf")
-    joined = map_batches(in_order, _concatenate, "doc_id long, tokens binary", tokenizer=tokenizer)
+    joined = map_batches(in_order, _concatenate, "doc_id long, tokens binary", vocabulary=vocabulary)
     return whole.union(joined).selectExpr("doc_id", f"length(tokens) div {TOKEN.itemsize} AS n_tokens", "tokens")
 
 
@@ -53,20 +50,18 @@ def decode_documents(encoded: DataFrame, tokenizer: str, *carried: str) -> DataF
 
     Null or no tokens give an empty text. Unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
-    check_supported(tokenizer)
+    vocabulary = Vocabulary(encoded.sparkSession.sparkContext, tokenizer)
     rows = encoded.select("doc_id", *carried, F.coalesce("tokens", F.lit(b"")).alias("tokens"))
-    return map_batches(rows, _decode, f"{rows.drop('tokens').schema.toDDL()}, text string", tokenizer=tokenizer)
+    return map_batches(rows, _decode, f"{rows.drop('tokens').schema.toDDL()}, text string", vocabulary=vocabulary)
 
 
 def _others(batch, replaced: str) -> dict:
     return {name: batch[name] for name in batch.schema.names if name != replaced}
 
 
-def _encode(batches, tokenizer: str) -> Iterator[dict]:
-    encoder = None
-    for batch in slices(batches, _BYTES_AT_ONCE):
-        encoder = encoder or Encoder(tokenizer)
-        yield _others(batch, "text") | {"tokens": encoder.encode(batch["text"])}
+def _encode(batches, vocabulary: Vocabulary) -> Iterator[dict]:
+    for batch in slices(batches):
+        yield _others(batch, "text") | {"tokens": [vocabulary.encode_leaf(text) for text in batch["text"].to_pylist()]}
 
 
 def _halve(batches, leaf_bytes: int) -> Iterator[dict]:
@@ -81,15 +76,13 @@ def _halve(batches, leaf_bytes: int) -> Iterator[dict]:
         yield _others(batch.drop_columns(["text"]).take(list(rows)), "text") | {"leaf": numbers, "text": parts}
 
 
-def _concatenate(batches, tokenizer: str) -> Iterator[dict]:
+def _concatenate(batches, vocabulary: Vocabulary) -> Iterator[dict]:
     def tree(leaves: list[np.ndarray]) -> np.ndarray:
         half = len(leaves) // 2
-        return encoder.concatenate(tree(leaves[:half]), tree(leaves[half:])) if half else leaves[0]
+        return vocabulary.concatenate(tree(leaves[:half]), tree(leaves[half:])) if half else leaves[0]
 
-    encoder = None
     rows = (row for batch in slices(batches, by="tokens") for row in batch.to_pylist())
     for (doc_id, _), of_text in groupby(rows, itemgetter("doc_id", "digest")):
-        encoder = encoder or Encoder(tokenizer)
         # A row that the input repeats arrives with every leaf as many times.
         copies = [[row["tokens"] for row in same] for _, same in groupby(of_text, itemgetter("leaf"))]
         tokens = tree([np.frombuffer(same[0], TOKEN) for same in copies]).tobytes()
@@ -97,11 +90,9 @@ def _concatenate(batches, tokenizer: str) -> Iterator[dict]:
             yield {"doc_id": [doc_id], "tokens": [tokens]}
 
 
-def _decode(batches, tokenizer: str) -> Iterator[dict]:
-    spellings = None
+def _decode(batches, vocabulary: Vocabulary) -> Iterator[dict]:
     for batch in slices(batches, by="tokens"):
-        spellings = spellings or Spellings(tokenizer)
         packed, bounds = bytes_of(batch["tokens"])
-        data, token_bounds = spellings.spell(packed.view(TOKEN))
+        data, token_bounds = vocabulary.spell(packed.view(TOKEN))
         edges = pairwise(token_bounds[bounds // TOKEN.itemsize])
         yield _others(batch, "tokens") | {"text": [data[a:b].tobytes().decode(errors="replace") for a, b in edges]}

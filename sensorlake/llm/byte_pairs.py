@@ -1,100 +1,87 @@
-"""A byte-level BPE vocabulary inside a task: encoding and decoding columns, and mending the seam of two encodings."""
+"""A byte-level BPE vocabulary as tasks use it: to encode, to spell out ids, and to mend the seam of two encodings."""
 
 import json
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
+from pyspark import SparkContext
 from tokenizers import Tokenizer
 
-from sensorlake.llm.arrays import as_binary, bounds_of, bytes_of, ranges
+from sensorlake.llm.arrays import bytes_of
 
 TOKEN = np.dtype("<u4")
 
+# How a byte-level tokenizer splits a text into words, which are merged each by itself.
+_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes that a vocabulary file writes as themselves. The others are written, in order, as the characters from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_WORDS_PER_CALL = 4096
-# Splitting into words looks at most four characters around a place, so this many equal tokens rule out its effects.
+# The split looks at most four characters around a place, so this many equal tokens rule out its effects.
 _AGREEING_TOKENS = 16
 
 
-def check_supported(definition: str) -> None:
-    """Raise ValueError unless the tokenizer is a lossless byte-level BPE whose words end before every space."""
-    parts = json.loads(definition)
+def _check_supported(parts: dict) -> None:
     splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
-    plain_specials = all(
-        not (token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"])
-        for token in parts["added_tokens"]
-    )
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    altering = parts["normalizer"] or splitter.get("add_prefix_space") or model.get("dropout")
-    if model.get("type") != "BPE" or not byte_level or altering or not plain_specials:
-        raise ValueError("only byte-level BPE without a normaliser, prefix space or dropout is supported")
+    byte_level = model.get("type") == "BPE" and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    stripping = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in parts["added_tokens"])
+    if not byte_level or stripping or parts["normalizer"] or splitter["add_prefix_space"] or model.get("dropout"):
+        raise ValueError("only byte-level BPE that leaves the text as it is can be used")
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the token ids must rise in the order of the merges")
 
 
-class Spellings:
-    """The bytes of every token id."""
+class Vocabulary:
+    """The definition of a `tokenizers` file, broadcast in parts that each worker loads once and only if needed."""
 
-    def __init__(self, definition: str):
+    def __init__(self, context: SparkContext, definition: str):
         parts = json.loads(definition)
+        _check_supported(parts)
         unprintable = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
-        spelled = {at: token.translate(unprintable).encode("latin-1", "replace") for token, at in parts["model"]["vocab"].items()}
-        spelled |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
-        self._bytes = pa.array([spelled.get(at, b"") for at in range(max(spelled) + 2)], pa.large_binary())
-        self.sizes = np.diff(bytes_of(self._bytes)[1])
-        self.longest_special = max((len(token["content"].encode()) for token in parts["added_tokens"]), default=0)
+        special = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        ordinary = ((token, at) for token, at in parts["model"]["vocab"].items() if token not in special)
+        ranks = {token.translate(unprintable).encode("latin-1"): at for token, at in ordinary}
+        spelled = {at: token for token, at in ranks.items()} | {at: token.encode() for token, at in special.items()}
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+
+        self._agreeing = max([_AGREEING_TOKENS, *(len(token.encode()) for token in special)])
+        self._spellings = context.broadcast(pa.array([spelled.get(at, b"") for at in range(max(spelled) + 2)], pa.large_binary()))
+        # Both give the same ids. The first is three times as fast, but only the second copes with words of any length.
+        self._fast = context.broadcast(tiktoken.Encoding("leaves", pat_str=_WORD, mergeable_ranks=ranks, special_tokens=special))
+        self._sturdy = context.broadcast(tokenizer)
+
+    def encode_leaf(self, text: str) -> bytes:
+        """The packed ids of a text of bounded length."""
+        return self._fast.value.encode_to_numpy(text, allowed_special="all").astype(TOKEN).tobytes()
 
     def spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of the tokens, and each token's bounds among them. An unknown id has no bytes."""
-        return bytes_of(self._bytes.take(np.minimum(ids, len(self._bytes) - 1)))
-
-    def starts_character(self, token: int) -> bool:
-        return self._bytes[token].as_py()[0] & 0xC0 != 0x80
-
-
-class Encoder:
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._spellings = Spellings(definition)
-
-    def _ids(self, parts: list[str]) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text. A word that the column repeats is encoded only once."""
-        data, text_bounds = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)
-        is_cut[text_bounds] = True
-        word_bounds = np.flatnonzero(is_cut)
-        words = as_binary(data, word_bounds).cast(pa.string()).dictionary_encode()
-        known, numbers = words.dictionary, words.indices.to_numpy()
-        chunks = (known.slice(at, _WORDS_PER_CALL).to_pylist() for at in range(0, len(known), _WORDS_PER_CALL))
-        ids = np.concatenate([np.zeros(0, TOKEN), *map(self._ids, chunks)])
-        id_bounds = np.searchsorted(bounds_of(self._spellings.sizes[ids]), bytes_of(known)[1])
-        counts = np.diff(id_bounds)[numbers]
-        first_words = np.searchsorted(word_bounds, text_bounds)
-        return as_binary(ids[ranges(id_bounds[numbers], counts)], bounds_of(counts)[first_words])
+        spellings = self._spellings.value
+        return bytes_of(spellings.take(np.minimum(ids, len(spellings) - 1)))
+
+    def _is_within_character(self, token: int) -> bool:
+        return self._spellings.value[token].as_py()[0] & 0xC0 == 0x80
 
     def concatenate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The encoding of two texts in a row, from the encoding of each.
 
         A window around the seam is encoded anew, and doubled until the result begins as the left side did and ends
-        as the right side did. That suffices, because a sequence is a text's encoding exactly if every two
+        as the right side did. That suffices, because a sequence is a word's encoding exactly if every two
         neighbouring tokens are the encoding of their own text.
         """
-        ids, agreeing = np.concatenate([left, right]), max(_AGREEING_TOKENS, self._spellings.longest_special)
+        ids, agreeing = np.concatenate([left, right]), self._agreeing
         reach = 2 * agreeing
         while True:
             start, end = max(0, len(left) - reach), min(len(ids), len(left) + reach)
-            while start > 0 and not self._spellings.starts_character(ids[start]):
+            while start > 0 and self._is_within_character(ids[start]):
                 start -= 1
-            while end < len(ids) and not self._spellings.starts_character(ids[end]):
+            while end < len(ids) and self._is_within_character(ids[end]):
                 end += 1
             old = ids[start:end]
-            new = self._ids([self._spellings.spell(old)[0].tobytes().decode()])
+            window = self.spell(old)[0].tobytes().decode()
+            new = np.array(self._sturdy.value.encode(window, add_special_tokens=False).ids, TOKEN)
             left_agrees = start == 0 or np.array_equal(new[:agreeing], old[:agreeing])
             right_agrees = end == len(ids) or np.array_equal(new[-agreeing:], old[-agreeing:])
             if left_agrees and right_agrees:

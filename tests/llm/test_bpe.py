@@ -3,7 +3,6 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -11,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sensorlake.llm.bpe import decode_documents, encode_documents, load_tokenizer
-from sensorlake.llm.byte_pairs import TOKEN, Encoder
+from sensorlake.llm.byte_pairs import TOKEN, Vocabulary
 from sensorlake.llm.queries import token_round_trip
 from tests.llm.texts import documents, prose
 
@@ -25,8 +24,8 @@ def tokenizer() -> str:
 
 
 @pytest.fixture(scope="module")
-def encoder(tokenizer) -> Encoder:
-    return Encoder(tokenizer)
+def vocabulary(spark, tokenizer) -> Vocabulary:
+    return Vocabulary(spark.sparkContext, tokenizer)
 
 
 @pytest.fixture(scope="module")
@@ -37,10 +36,10 @@ def packed(tokenizer):
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.sampled_from(AWKWARD_PARTS), min_size=1, max_size=80).map("".join), st.floats(0, 1))
-def test_a_cut_anywhere_is_mended_exactly(encoder, packed, text, share):
+def test_a_cut_anywhere_is_mended_exactly(vocabulary, packed, text, share):
     cut = int(share * len(text))
-    left, right = (np.frombuffer(ids, TOKEN) for ids in encoder.encode(pa.array([text[:cut], text[cut:]])).to_pylist())
-    assert encoder.concatenate(left, right).tobytes() == packed(text)
+    left, right = (np.frombuffer(vocabulary.encode_leaf(half), TOKEN) for half in (text[:cut], text[cut:]))
+    assert vocabulary.concatenate(left, right).tobytes() == packed(text)
 
 
 @pytest.mark.parametrize("leaf_bytes", [37, 16 * 1024])
