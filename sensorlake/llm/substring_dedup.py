@@ -6,7 +6,7 @@ mostly share their anchor, and travel together as one *piece* of text. An anchor
 proves its windows unique; the pieces of the others are sharded by anchor, and each shard sorts their suffixes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,13 +69,14 @@ def _padded_text(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate([data, np.zeros(_piece_size(length) + 8, np.uint8)]), bounds
 
 
-def _hashes(text: np.ndarray, at: np.ndarray | slice, size: int) -> np.ndarray:
+def _hashes(text: np.ndarray, at: np.ndarray | slice, size: int, mix: Callable = arrays.scramble) -> np.ndarray:
     """A 64-bit hash of the `size` bytes at each place."""
     eight_bytes_at = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
     result = 0
     for shift, factor in zip(range(0, size, 8), arrays.odd_constants(size)):
-        result = ((result >> 29) + result + (eight_bytes_at[shift:][at] << 8 * max(0, shift + 8 - size))) * factor
-    return arrays.scramble(result)
+        # Shifting the factor pushes the bytes beyond the end out of the product.
+        result = mix(result + eight_bytes_at[shift:][at] * (factor << 8 * max(0, shift + 8 - size)))
+    return result
 
 
 def _anchors(rows: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
@@ -89,7 +90,7 @@ def _anchors(rows: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
     found = []
     for first in range(0, len(is_window) + 1, _WINDOWS_AT_ONCE):
         valid = is_window[first : first + _WINDOWS_AT_ONCE]
-        hashes = _hashes(text, slice(first, first + len(valid) + choices - 1), _anchor_size(length))
+        hashes = _hashes(text, slice(first, first + len(valid) + choices - 1), _anchor_size(length), np.asarray)
         # With the place in the low bits, a sliding minimum gives the leftmost least hash and says where it is.
         least, covered = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64), 1
         while step := min(covered, choices - covered):
@@ -97,7 +98,7 @@ def _anchors(rows: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
         runs = arrays.run_bounds(least, valid)
         starts, sizes = runs[:-1][valid[runs[:-1]]], np.diff(runs)[valid[runs[:-1]]]
         anchors = (least[starts] & place_bits).astype(np.int64)
-        found.append((arrays.scramble(hashes[anchors]), first + starts, sizes, anchors - starts))
+        found.append((_hashes(text, first + anchors, _anchor_size(length)), first + starts, sizes, anchors - starts))
     pieces = dict(zip(("key", "address", "windows", "offset"), map(np.concatenate, zip(*found))))
     in_document = np.diff(np.searchsorted(pieces["address"], bounds))
     return pieces | {"doc_id": np.repeat(rows["doc_id"].fill_null(0).to_numpy(), in_document)}
@@ -140,7 +141,18 @@ def _first_occurrences(pieces: dict[str, np.ndarray], length: int) -> Iterator[t
         yield piece, pieces["address"][piece] + shift, pieces["doc_id"][piece], first
 
 
+def _shared_pieces(rows: pa.RecordBatch, parcels: pa.Table, length: int) -> dict[str, np.ndarray]:
+    """The block's pieces whose anchor another document has too, each with the anchor's `total` in the corpus."""
+    pieces, totals = _anchors(rows, length), totals_in(parcels)
+    _, anchor = arrays.distinct(pieces["key"])
+    holder = np.zeros(len(totals), np.int64)
+    holder[anchor] = pieces["doc_id"]
+    held_elsewhere = totals > np.bincount(anchor, pieces["doc_id"] == holder[anchor], len(totals))
+    return _take(pieces | {"total": totals[anchor]}, held_elsewhere[anchor])
+
+
 def _send_pieces(block: int, rows: pa.RecordBatch, parcels: pa.Table, length: int, crowd: int, shards: int) -> pa.Table:
+    """Of a block's identical pieces, and of its equal windows under a crowded anchor, only the first is sent on."""
     text, _ = _padded_text(rows, length)
     records = _piece_records(length)
 
@@ -149,23 +161,28 @@ def _send_pieces(block: int, rows: pa.RecordBatch, parcels: pa.Table, length: in
         stretches *= np.arange(_piece_size(length)) < (pieces["windows"] + length - 1)[:, None]
         return pieces | {"text": stretches.view(records.fields["text"]).ravel()}
 
-    anchors = _anchors(rows, length)
-    totals = totals_in(parcels)[arrays.distinct(anchors["key"])[1]]
-    nothing = np.zeros(0, np.int64)
-    sent = [with_text(_take(anchors, (totals > 1) & (totals <= crowd)))]
-    repeats, echoes = [_runs(nothing)], [_runs(nothing, distance=nothing)]
-    for _, address, doc_id, first in _first_occurrences(with_text(_take(anchors, totals > crowd)), length):
-        is_first, is_later = first == np.arange(len(first)), doc_id > doc_id[first]
-        at, is_echo = address[is_first], ~is_first & ~is_later
+    pieces = with_text(_shared_pieces(rows, parcels, length))
+    kinds = arrays.as_binary(pieces["text"], np.arange(len(pieces["text"]) + 1)).dictionary_encode().indices.to_numpy()
+    twins = _take(pieces, np.unique(kinds, return_index=True)[1][kinds])
+    distance, is_later = pieces["address"] - twins["address"], pieces["doc_id"] > twins["doc_id"]
+    is_copy = (distance > 0) & (pieces["windows"] == twins["windows"])
+    copies = [_take(dict(address=pieces["address"], windows=pieces["windows"], distance=distance, is_later=is_later), is_copy)]
+
+    is_crowded = pieces.pop("total") > crowd
+    sent = [_take(pieces, ~is_copy & ~is_crowded)]
+    for _, address, doc_id, first in _first_occurrences(_take(pieces, ~is_copy & is_crowded), length):
+        distance, is_later = address - address[first], doc_id > doc_id[first]
+        is_first, at = distance == 0, address[distance == 0]
         alone = {"address": at, "windows": np.ones_like(at), "offset": np.zeros_like(at), "doc_id": doc_id[is_first]}
         sent.append(with_text(alone | {"key": _hashes(text, at, length)}))
-        repeats.append(_runs(address[is_later]))
-        echoes.append(_runs(address[is_echo], distance=(address - address[first])[is_echo]))
-    pieces, repeats, echoes = _joined(sent), _joined(repeats), _joined(echoes)
+        copies.append(_runs(address[~is_first], distance=distance[~is_first], is_later=is_later[~is_first]))
+
+    sent, copies = _joined(sent), _joined(copies)
+    repeats, echoes = _take(copies, copies["is_later"]), _take(copies, ~copies["is_later"])
     sources = echoes["address"] - echoes["distance"]
     return pa.concat_tables(
         [
-            records.pack(block, shard_of(pieces["key"], shards), **pieces),
+            records.pack(block, shard_of(sent["key"], shards), **sent),
             _REPEATS.pack(block, np.full(len(repeats["address"]), block), **repeats),
             _ECHOES.pack(block, np.full(len(sources), block), source=sources, **echoes),
         ]
@@ -190,7 +207,9 @@ def _cut_out(block: int, rows: pa.RecordBatch, parcels: pa.Table, length: int) -
     repeated = np.zeros(len(data) + 1, bool)
     repeated[arrays.ranges(repeats["address"], repeats["windows"])] = True
     echoing, sources = (arrays.ranges(echoes[name], echoes["windows"]) for name in ("address", "source"))
-    repeated[echoing] = repeated[sources]
+    # Twice, since a piece may echo one whose crowded windows are echoes themselves.
+    for _ in range(2):
+        repeated[echoing] = repeated[sources]
 
     edges = np.flatnonzero(np.diff(repeated, prepend=False))
     starts, ends = edges[0::2], edges[1::2] + length - 1
