@@ -14,17 +14,22 @@ from sensorlake.operators.spatial import Neighbourhoods
 from sensorlake.operators.tasks import shipped
 from sensorlake.sources.scratch import LatestTable, ScratchFolder
 
+_EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame, work: ScratchFolder | None = None) -> DataFrame:
+
+def connected_components(edges: DataFrame, work: ScratchFolder | None = None, size: int | None = None) -> DataFrame:
     """From edges (node, neighbour, locality) between strings or numbers, each `node` with the least node, `root`,
     that it is connected to. Roots themselves have no row. The result is stored within `work`, if that is given.
 
     Edges of one locality are first collapsed together within tasks. What spans tasks is then united by alternating
     large-star and small-star steps (Kiveris et al., 2014), in a number of passes logarithmic in the chains' length.
+    Where the number of edges is known as `size`, the tasks are filled to their capacity, which saves passes.
     """
     latest = LatestTable(edges.sparkSession, "components", work)
-    gathered = edges.hint("rebalance", "locality").sortWithinPartitions("locality")
-    nearby = gathered.selectExpr("node", "neighbour AS root")
+    gathered = edges.hint("rebalance", "locality")
+    if size is not None:
+        gathered = gathered.coalesce(size // _EDGES_PER_TASK + 1)
+    nearby = gathered.sortWithinPartitions("locality").selectExpr("node", "neighbour AS root")
     stars = latest.store(nearby.mapInArrow(shipped(graph_tasks.collapse_to_stars), nearby.schema))
     while not _is_star_forest(stars):
         stars = latest.store(_small_star(_large_star(stars)))
