@@ -1,6 +1,6 @@
 """Reading the text tables of a data folder, and the few notions that all text operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +43,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, BLANKS), "")
 
 
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, even where the body uses it for every element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[ScratchFolder]:
     """A shared folder for the tables between an operator's steps, removed when it ends.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import arrays, similarity
 from sensorlake.llm.blocks import Blocks, totals_in
-from sensorlake.llm.corpus import texts_of, words_of, workspace
+from sensorlake.llm.corpus import texts_of, with_value, words_of, workspace
 from sensorlake.llm.words import AS_WRITTEN, word_hashes
 from sensorlake.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe
 from sensorlake.sources.scratch import ScratchFolder, materialize
@@ -69,15 +69,17 @@ def remove_repeated_lines(documents: DataFrame, min_percent: int = 80, carried:
     rows = documents.select("doc_id", *carried, "text").join(
         F.broadcast(listed) if fits_broadcast(repeats) else listed, "doc_id", "left"
     )
-    removed = F.coalesce("removed", F.array())
-    split = rows.select("*", F.split("text", "\n").alias("lines"))
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), F.col("removed.line_no"))
-    shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
-    return split.select(
+    removed, lines = F.coalesce("removed", F.array()), F.split("text", "\n")
+
+    def shortened(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), F.col("removed.line_no"))
+        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+
+    return rows.select(
         "doc_id",
         *carried,
-        F.coalesce(shortened, "text").alias("text"),
-        F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+        F.when(F.isnull("removed"), F.col("text")).otherwise(with_value(lines, shortened)).alias("text"),
+        F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.size(removed).cast("long").alias("n_removed"),
         removed.alias("removed"),
     )

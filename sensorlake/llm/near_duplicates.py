@@ -23,6 +23,7 @@ from sensorlake.sources.scratch import ScratchFolder, materialize
 _BITMAP_WORDS = 4
 _SKETCH = ["size", *similarity.bitmap_columns(_BITMAP_WORDS)]
 _SIGNATURES = ", ".join(["doc_id long", "digest binary", *(f"{name} long" for name in _SKETCH), "halves array<long>"])
+_VERIFIED = "doc_id long, other_doc_id long, linked boolean"
 _WAVE_GROWTH = 64
 
 
@@ -132,19 +133,22 @@ def _connect(members: DataFrame, texts: DataFrame, work: ScratchFolder, percent:
     """
     possible = similarity.length_filter(percent) & similarity.bitmap_filter(percent, _BITMAP_WORDS)
     members = members.withColumn("root", F.col("doc_id"))
-    probes, partners, wave, tested = members, members.where("doc_id = first"), 0, None
+    probes, partners = members, members.where("doc_id = first")
+    tested, roots, n_links, wave = None, None, 0, 0
     while True:
-        meeting = F.expr("bucket = other_bucket AND root != other_root") & possible
-        met = probes.join(similarity.as_other(partners), meeting)
-        pairs = met.selectExpr("greatest(doc_id, other_doc_id) AS doc_id", "least(doc_id, other_doc_id) AS other_doc_id")
-        new = pairs.distinct() if tested is None else pairs.distinct().join(tested, pairs.columns, "left_anti")
+        met = probes.join(similarity.as_other(partners), F.expr("bucket = other_bucket AND root != other_root") & possible)
+        ends = F.greatest("doc_id", "other_doc_id"), F.least("doc_id", "other_doc_id")
+        pairs = met.select(*ends).toDF("doc_id", "other_doc_id").distinct()
+        new = pairs if tested is None else pairs.join(tested, pairs.columns, "left_anti")
         with_texts = new.join(texts, "doc_id").join(similarity.as_other(texts), "other_doc_id")
-        schema = "doc_id long, other_doc_id long, linked boolean"
-        verified = work.store(map_batches(with_texts, _verify, schema, percent=percent, shingle_words=shingle_words))
+        verified = work.store(map_batches(with_texts, _verify, _VERIFIED, percent=percent, shingle_words=shingle_words))
         tested = verified if tested is None else tested.union(verified)
-        links = tested.where("linked").selectExpr("doc_id AS node", "other_doc_id AS neighbour", "other_doc_id AS locality")
-        roots = connected_components(links, work).withColumnRenamed("node", "doc_id")
 
+        if (n_new := verified.where("linked").count()) or roots is None:
+            n_links += n_new
+            links = tested.where("linked").selectExpr("doc_id AS node", "other_doc_id AS neighbour")
+            components = connected_components(links.withColumn("locality", F.col("neighbour")), work, n_links)
+            roots = components.withColumnRenamed("node", "doc_id")
         rooted = members.where(F.col("bucket_size") > max(wave, 2)).drop("root").join(broadcast_if_small(roots), "doc_id", "left")
         members = work.store(_unconnected(rooted.withColumn("root", F.coalesce("root", "doc_id"))))
         if members.isEmpty():

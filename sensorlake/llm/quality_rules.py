@@ -1,11 +1,9 @@
 """Rejecting documents that are too short, too repetitive, or unlike the others of their language and source."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.corpus import texts_of, words_of, workspace
+from sensorlake.llm.corpus import texts_of, with_value, words_of, workspace
 from sensorlake.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.sources.scratch import materialize
@@ -29,11 +27,6 @@ FEATURES = {
 STEADY_WORDS = 60
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, even where the body uses it for every element of an array."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _indexes(array: Column, fewer: int = 0) -> Column:
     count = F.size(array) - fewer
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
@@ -56,7 +49,7 @@ def _covered_by_repeats(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     windows = F.sort_array(F.transform(_indexes(words, WINDOW_WORDS - 1), window_at))
-    return _with(_with(windows, repeated_starts), covered)
+    return with_value(with_value(windows, repeated_starts), covered)
 
 
 def _word_statistics(words: Column) -> Column:
@@ -71,7 +64,7 @@ def _word_statistics(words: Column) -> Column:
             F.size(F.filter(hashes, lambda each, at: each == F.get(hashes, at - 1))).alias("n_stutters"),
         )
 
-    return _with(F.transform(words, lambda word: F.xxhash64(word)), from_hashes)
+    return with_value(F.transform(words, lambda word: F.xxhash64(word)), from_hashes)
 
 
 def text_statistics(documents: DataFrame, *carried: str) -> DataFrame:
@@ -86,7 +79,7 @@ def text_statistics(documents: DataFrame, *carried: str) -> DataFrame:
         "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
-        "n_dup_lines": _with(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        "n_dup_lines": with_value(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
     }
     counted = texts_of(documents, *carried).select(
         "doc_id",
