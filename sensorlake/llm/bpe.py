@@ -39,7 +39,8 @@ def encode_documents(documents: DataFrame, tokenizer: str, leaf_bytes: int = 16
 
     trunks = texts.where(is_long).withColumn("digest", F.sha2("text", 256))
     leaves = map_batches(trunks, _halve, f"{_LEAF}, text string", leaf_bytes=leaf_bytes)
-    encoded = map_batches(leaves.repartition("doc_id", "digest", "leaf"), _encode, f"{_LEAF}, tokens binary", vocabulary=vocabulary)
+    dealt = leaves.repartition("doc_id", "digest", "leaf")
+    encoded = map_batches(dealt, _encode, f"{_LEAF}, tokens binary", vocabulary=vocabulary)
     in_order = encoded.repartition("doc_id", "digest").sortWithinPartitions("doc_id", "digest", "leaf")
     joined = map_batches(in_order, _concatenate, "doc_id long, tokens binary", vocabulary=vocabulary)
     return whole.union(joined).selectExpr("doc_id", f"length(tokens) div {TOKEN.itemsize} AS n_tokens", "tokens")
@@ -72,7 +73,8 @@ def _halve(batches, leaf_bytes: int) -> Iterator[dict]:
 
     for batch in slices(batches):
         texts = batch["text"].to_pylist()
-        rows, numbers, parts = zip(*((row, *leaf) for row, text in enumerate(texts) for leaf in enumerate(leaves_of(text))))
+        numbered = ((row, *leaf) for row, text in enumerate(texts) for leaf in enumerate(leaves_of(text)))
+        rows, numbers, parts = zip(*numbered)
         yield _others(batch.drop_columns(["text"]).take(list(rows)), "text") | {"leaf": numbers, "text": parts}
 
 

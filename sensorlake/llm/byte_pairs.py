@@ -47,9 +47,12 @@ class Vocabulary:
         tokenizer.no_padding()
 
         self._agreeing = max([_AGREEING_TOKENS, *(len(token.encode()) for token in special)])
-        self._spellings = context.broadcast(pa.array([spelled.get(at, b"") for at in range(max(spelled) + 2)], pa.large_binary()))
+        by_id = [spelled.get(at, b"") for at in range(max(spelled) + 2)]
+        self._spellings = context.broadcast(pa.array(by_id, pa.large_binary()))
         # Both give the same ids. The first is three times as fast, but only the second copes with words of any length.
-        self._fast = context.broadcast(tiktoken.Encoding("leaves", pat_str=_WORD, mergeable_ranks=ranks, special_tokens=special))
+        self._fast = context.broadcast(
+            tiktoken.Encoding("leaves", pat_str=_WORD, mergeable_ranks=ranks, special_tokens=special)
+        )
         self._sturdy = context.broadcast(tokenizer)
 
     def encode_leaf(self, text: str) -> bytes:

@@ -65,7 +65,8 @@ def remove_repeated_lines(documents: DataFrame, min_percent: int = 80, carried:
     stays null and has no lines; a text that loses all its lines becomes empty.
     """
     repeats = find_repeated_lines(documents, min_percent)
-    listed = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*repeats.columns[1:]))).alias("removed"))
+    in_order = F.sort_array(F.collect_list(F.struct(*repeats.columns[1:])))
+    listed = repeats.groupBy("doc_id").agg(in_order.alias("removed"))
     rows = documents.select("doc_id", *carried, "text").join(
         F.broadcast(listed) if fits_broadcast(repeats) else listed, "doc_id", "left"
     )
@@ -121,7 +122,8 @@ def _sign(block: int, rows: pa.RecordBatch, parcels: pa.Table, percent: int) ->
 def _equal_sets(lines: DataFrame) -> DataFrame:
     key = ["fingerprint", *_BITMAP]
     groups = lines.groupBy(key).agg(F.count("*").alias("copies"), F.min(F.struct(*_LINE)).alias("first"))
-    later = join_null_safe(lines.select(*key, *_LINE), groups.where("copies > 1"), key).where(F.struct(*_LINE) > F.col("first"))
+    grouped = join_null_safe(lines.select(*key, *_LINE), groups.where("copies > 1"), key)
+    later = grouped.where(F.struct(*_LINE) > F.col("first"))
     return later.selectExpr(*_LINE, *(f"first.{name} AS other_{name}" for name in _LINE), "1D AS similarity").distinct()
 
 
@@ -166,8 +168,8 @@ def _similar_sets(postings: DataFrame, texts: DataFrame, work: ScratchFolder, pe
 def _token_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     numbers = wanted.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
     rows = texts.join(F.broadcast(numbers) if fits_broadcast(wanted) else numbers, "doc_id")
-    picked = "transform(array(split(text, '\\n')), lines -> transform(numbers, n -> (n AS line_no, get(lines, n) AS line)))"
-    lines = rows.selectExpr("doc_id", f"inline({picked}[0])")
+    picked = with_value(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda at: F.get(lines, at)))
+    lines = rows.select("doc_id", F.inline(F.arrays_zip("numbers", picked)).alias("line_no", "line"))
     return lines.select(*_LINE, F.array_distinct(words_of(F.col("line"))).alias("tokens"))
 
 

@@ -118,7 +118,7 @@ def _shared_buckets(originals: DataFrame, work: ScratchFolder) -> DataFrame:
     common = halves.groupBy("half").count().where("count > 1").select("half")
     shared = join_null_safe(halves, common, ["half"], "left_semi").groupBy("doc_id")
     combinable = shared.agg(F.sort_array(F.collect_set("half")).alias("halves")).where("size(halves) > 1")
-    pairs = "flatten(transform(halves, (second, at) -> transform(slice(halves, 1, at), first -> xxhash64(first, second))))"
+    pairs = "flatten(transform(halves, (half, at) -> transform(slice(halves, 1, at), other -> xxhash64(other, half))))"
     sketched = work.store(combinable.join(originals.drop("halves", "digest"), "doc_id"))
     keyed = sketched.selectExpr(f"explode({pairs}) AS bucket", "doc_id", *_SKETCH)
     sizes = keyed.groupBy("bucket").agg(F.count("*").alias("bucket_size"), F.min("doc_id").alias("first"))
@@ -132,11 +132,12 @@ def _connect(members: DataFrame, texts: DataFrame, work: ScratchFolder, percent:
     bucket's largest component. A bucket is done once it is connected, or when a wave has held all its members.
     """
     possible = similarity.length_filter(percent) & similarity.bitmap_filter(percent, _BITMAP_WORDS)
+    apart = F.expr("bucket = other_bucket AND root != other_root")
     members = members.withColumn("root", F.col("doc_id"))
     probes, partners = members, members.where("doc_id = first")
     tested, roots, n_links, wave = None, None, 0, 0
     while True:
-        met = probes.join(similarity.as_other(partners), F.expr("bucket = other_bucket AND root != other_root") & possible)
+        met = probes.join(similarity.as_other(partners), apart & possible)
         ends = F.greatest("doc_id", "other_doc_id"), F.least("doc_id", "other_doc_id")
         pairs = met.select(*ends).toDF("doc_id", "other_doc_id").distinct()
         new = pairs if tested is None else pairs.join(tested, pairs.columns, "left_anti")
@@ -149,7 +150,8 @@ def _connect(members: DataFrame, texts: DataFrame, work: ScratchFolder, percent:
             links = tested.where("linked").selectExpr("doc_id AS node", "other_doc_id AS neighbour")
             components = connected_components(links.withColumn("locality", F.col("neighbour")), work, n_links)
             roots = components.withColumnRenamed("node", "doc_id")
-        rooted = members.where(F.col("bucket_size") > max(wave, 2)).drop("root").join(broadcast_if_small(roots), "doc_id", "left")
+        unfinished = members.where(F.col("bucket_size") > max(wave, 2)).drop("root")
+        rooted = unfinished.join(broadcast_if_small(roots), "doc_id", "left")
         members = work.store(_unconnected(rooted.withColumn("root", F.coalesce("root", "doc_id"))))
         if members.isEmpty():
             return roots

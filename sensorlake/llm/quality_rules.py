@@ -54,7 +54,8 @@ def _covered_by_repeats(words: Column) -> Column:
 
 def _word_statistics(words: Column) -> Column:
     def from_hashes(hashes: Column) -> Column:
-        windows = F.transform(_indexes(hashes, WINDOW_WORDS - 1), lambda at: F.xxhash64(F.slice(hashes, at + 1, WINDOW_WORDS)))
+        starts = _indexes(hashes, WINDOW_WORDS - 1)
+        windows = F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at + 1, WINDOW_WORDS)))
         # Windows with different hashes differ, which spares most texts the sort.
         all_differ = F.size(F.array_distinct(windows)) > F.size(hashes) - WINDOW_WORDS
         return F.struct(
@@ -117,9 +118,11 @@ def judge_quality(
     estimator = RobustCovariance(list(FEATURES), support)
     limit = chi_square_quantile(1 - false_alarm_rate, len(FEATURES))
     with workspace(documents.sparkSession, "quality") as work:
-        keys = {"own": F.xxhash64(F.isnull("lang"), "lang", F.isnull("source"), "source"), "language": F.xxhash64("lang")}
+        own = F.xxhash64(F.isnull("lang"), "lang", F.isnull("source"), "source")
+        keys = {"own": own, "language": F.xxhash64("lang")}
         statistics = work.store(text_statistics(documents, "lang", "source").withColumns(keys).drop("lang", "source"))
-        vectors = statistics.selectExpr("*", *(f"if(base_failed, NULL, {sql}) AS {name}" for name, sql in FEATURES.items()))
+        features = (f"if(base_failed, NULL, {sql}) AS {name}" for name, sql in FEATURES.items())
+        vectors = statistics.selectExpr("*", *features)
         points = vectors.where("NOT base_failed").select("own", "language", *FEATURES)
 
         cohorts = work.store(_cohorts(points, min_cohort))

@@ -14,7 +14,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and digest of the secrets that stand in plain, and the `spans` of all, decoded too."""
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"])), ",")
+        spans = F.transform(findings, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"]))
+        return F.array_join(spans, ",")
 
     scanned = secret_scan.scan_secrets(read_corpus(spark, data_dir))
     plain = F.filter("findings", lambda each: F.size(each["encodings"]) == 0)
@@ -34,13 +35,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it leaks an item of `benchmark`, and the figures of its most complete leak."""
-    return decontamination.flag_contaminated(read_corpus(spark, data_dir), read_text_table(spark, data_dir, "benchmark"))
+    benchmark = read_text_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(read_corpus(spark, data_dir), benchmark)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of its token ids, and the digest of the text that they decode to."""
     tokenizer = bpe.load_tokenizer()
-    encoded = bpe.encode_documents(read_corpus(spark, data_dir), tokenizer).withColumn("ids_sha256", F.sha2("tokens", 256))
+    encoded = bpe.encode_documents(read_corpus(spark, data_dir), tokenizer)
+    encoded = encoded.withColumn("ids_sha256", F.sha2("tokens", 256))
     decoded = bpe.decode_documents(encoded, tokenizer, "n_tokens", "ids_sha256")
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
@@ -80,4 +83,6 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much is covered by 50 bytes that an earlier document holds, and the digest of the rest."""
     cut = remove_repeated_passages(read_text_table(spark, data_dir, "documents"))
-    return cut.selectExpr("doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256")
+    return cut.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )

@@ -166,7 +166,8 @@ def _send_pieces(block: int, rows: pa.RecordBatch, parcels: pa.Table, length: in
     twins = _take(pieces, np.unique(kinds, return_index=True)[1][kinds])
     distance, is_later = pieces["address"] - twins["address"], pieces["doc_id"] > twins["doc_id"]
     is_copy = (distance > 0) & (pieces["windows"] == twins["windows"])
-    copies = [_take(dict(address=pieces["address"], windows=pieces["windows"], distance=distance, is_later=is_later), is_copy)]
+    places = {"address": pieces["address"], "windows": pieces["windows"], "distance": distance, "is_later": is_later}
+    copies = [_take(places, is_copy)]
 
     is_crowded = pieces.pop("total") > crowd
     sent = [_take(pieces, ~is_copy & ~is_crowded)]

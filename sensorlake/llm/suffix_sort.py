@@ -19,7 +19,8 @@ class PrefixHashes:
     def __init__(self, text: np.ndarray, base: int, modulus: int):
         powers = np.ones(1, np.uint64)
         while len(powers) < len(text):
-            powers = np.concatenate([powers, powers[: len(text) - len(powers)] * pow(base, len(powers), modulus) % modulus])
+            further = powers[: len(text) - len(powers)] * pow(base, len(powers), modulus) % modulus
+            powers = np.concatenate([powers, further])
         self._text, self._modulus, self._powers = text, modulus, powers
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(powers[: len(text)] * text)])
 

@@ -72,7 +72,8 @@ def train_severity_model(
         grade_sizes = dict(sorted(chosen.groupBy("grade").count().collect()))
         if len(grade_sizes) < 2:
             return SeverityModel(list(grade_sizes) or [0], [], {})
-        once = texts.join(broadcast_if_small(chosen), "doc_id").groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+        sampled = texts.join(broadcast_if_small(chosen), "doc_id")
+        once = sampled.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
         examples = work.store(once.select("grade", F.array_distinct(_terms(F.col("text"))).alias("terms")))
         evidence = _telling_terms(examples, grade_sizes, max_features)
         vocabulary = _strings(list(evidence))

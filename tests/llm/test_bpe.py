@@ -14,8 +14,8 @@ from sensorlake.llm.byte_pairs import TOKEN, Vocabulary
 from sensorlake.llm.queries import token_round_trip
 from tests.llm.texts import documents, prose
 
-AWKWARD_PARTS = [" ", "  ", "\n", "\t", "'", "'s", "'ll", "l", "a", "the", "0", "12", "!", "=", "é", "語", "😀", "\xa0", "\x85"]
-AWKWARD_PARTS += ["<|endoftext|>", "<|", "\0", "a" * 90, " " * 70, "\n" * 77, "0" * 301, "-" * 999]
+AWKWARD_PARTS = [" ", "  ", "\n", "\t", "'", "'s", "'ll", "l", "a", "the", "0", "12", "!", "=", "é", "語", "😀"]
+AWKWARD_PARTS += ["\xa0", "\x85", "<|endoftext|>", "<|", "\0", "a" * 90, " " * 70, "\n" * 77, "0" * 301, "-" * 999]
 
 
 @pytest.fixture(scope="module")

@@ -48,7 +48,7 @@ def test_retrieval_recalls_what_checking_every_passage_finds(spark, block_chars)
     draw = random.Random(1)
     items = [prose(draw.randint(12, 70), f"item {n}") for n in range(260)]
     planted = [edited(item, (item.count(" ") + 1) * (n % 4) // 10, n) for n, item in enumerate(items[:120])]
-    rows = [(n, f"{prose(draw.randrange(40), n)} {text} {prose(draw.randrange(40), -n)}") for n, text in enumerate(planted)]
+    rows = [(n, f"{prose(n % 37, n)} {text} {prose(n % 29, -n)}") for n, text in enumerate(planted)]
     corpus = documents(spark, rows + [(1_000 + n, prose(90, f"clean {n}")) for n in range(20)])
     tables = corpus, benchmark(spark, enumerate(items))
     found = {row[:2] for row in find_leaks(*tables, block_chars=block_chars).collect()}
@@ -60,20 +60,21 @@ def test_retrieval_recalls_what_checking_every_passage_finds(spark, block_chars)
 def test_a_loose_paraphrase_leaks_only_with_the_answer(spark):
     question = prose(30, "question")
     loose = edited(question, 10, 1)
-    rows = [(1, f"{loose} it is Marbleton Bridge."), (2, f"{loose} nobody knows"), (3, question), (4, "Marbleton Bridge")]
+    rows = enumerate([f"{loose} it is Marbleton Bridge.", f"{loose} nobody knows", question, "Marbleton Bridge"], 1)
     items = benchmark(spark, [(7, question, "marbleton bridge")], "item_id long, text string, answer string")
     assert sorted(row.doc_id for row in find_leaks(documents(spark, rows), items).collect()) == [1, 3]
 
 
 def test_odd_rows_have_their_stated_results(spark):
     first, second, essay = prose(20, "a"), prose(20, "b"), prose(3_000, "essay")
-    items = [(2, first + " " + second), (1, first + " " + second), (1, first + " " + second), (3, None), (4, "?"), (5, "ba"), (6, essay)]
+    items = [(n, f"{first} {second}") for n in (2, 1, 1)] + [(3, None), (4, "?"), (5, "ba"), (6, essay)]
     rows = [(1, None), (2, ""), (3, f"{prose(200_000, 1)} {first.upper()},\n{second}!"), (4, f"{second}. {first}")]
     rows += [(5, "ba " * 99), (6, f"so {essay}"), (6, f"so {essay}"), (None, f"{first} {second}"), (7, first[:60])]
     flagged = flag_contaminated(documents(spark, rows), benchmark(spark, items))
     result = by_id(flagged)
     assert flagged.count() == len(rows)
-    assert {doc_id: row[2:4] for doc_id, row in result.items() if row.contaminated} == {3: (2, 1), 4: (2, 1), 6: (1, 6), None: (2, 1)}
+    leaks = {doc_id: (row.n_items, row.item_id) for doc_id, row in result.items() if row.contaminated}
+    assert leaks == {3: (2, 1), 4: (2, 1), 6: (1, 6), None: (2, 1)}
     assert result[3].start_word <= 200_000 < 200_040 == result[3].end_word and result[3].lcs_share == 1
 
 

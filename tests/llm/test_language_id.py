@@ -4,7 +4,11 @@ from sensorlake.llm.language_id import identify_languages, learn_dictionaries
 from sensorlake.llm.queries import language_predictions
 from tests.llm.texts import SYLLABLES, by_id, documents, prose
 
-LANGUAGES = {"aa": SYLLABLES, "bb": "sch ung keit ver ein lich ge zu auf ür".split(), "cc": "ка ни то ре мо жу ль".split()}
+LANGUAGES = {
+    "aa": SYLLABLES,
+    "bb": "sch ung keit ver ein lich ge zu auf ür".split(),
+    "cc": "ка ни то ре мо жу ль".split(),
+}
 
 
 @pytest.fixture(scope="module")

@@ -19,7 +19,7 @@ def brute_force(rows, percent: int) -> set[tuple[int, int]]:
     return {
         place
         for at, (place, own) in enumerate(sets)
-        if any(100 * (common := len(own & other)) >= percent * (len(own) + len(other) - common) for _, other in sets[:at])
+        if any((100 + percent) * len(own & other) >= percent * (len(own) + len(other)) for _, other in sets[:at])
     }
 
 
@@ -52,7 +52,12 @@ def test_dense_random_sets_match_brute_force(spark, percent):
 
 def test_a_large_group_of_similar_lines_is_not_compared_pair_by_pair(spark, monkeypatch):
     verified, verify = [], line_dedup._verify
-    monkeypatch.setattr(line_dedup, "_verify", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+
+    def counting(pairs, *rest):
+        verified.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verify", counting)
     base = prose(80, "group")
     rows = [(n, edited(base, 2, n) + "\nall rights reserved") for n in range(2_000)]
     assert find_repeated_lines(documents(spark, rows)).count() == 2 * 1_999

@@ -25,7 +25,7 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
     parts = [f"w{n}" for n in range(104)]
     rows = [(9, " ".join(parts)), (5, " ".join(parts[:89])), (7, " ".join(parts[:77])), (1, " ".join(parts[16:]))]
     result = by_id(find_near_duplicates(documents(spark, rows), 85))
-    assert [tuple(result[n]) for n in (1, 5, 7, 9)] == [(1, 84, 1, True), (5, 85, 5, True), (7, 73, 5, False), (9, 100, 5, False)]
+    assert [result[n][1:] for n in (1, 5, 7, 9)] == [(84, 1, True), (85, 5, True), (73, 5, False), (100, 5, False)]
 
 
 @pytest.mark.parametrize("percent", [80, 85])

@@ -27,7 +27,8 @@ def test_the_base_statistics_match_brute_force(spark):
     texts = ["".join(draw.choices(["a ", "b ", "\n"], [9, 2, 1], k=draw.randrange(90))) for _ in range(200)]
     texts += [None, "", " \n \n", "é😀\xa0#|\x0bb\r\nb\r\nb", "x " * 8, "x " * 9, "x " * 100_000, prose(100_000, 1)]
     texts += [f"{prose(15, 1)} {prose(filling, 2)} {prose(15, 1)}" for filling in (69, 70)]
-    result = by_id(text_statistics(documents(spark, enumerate(texts))).select("doc_id", *BASE_STATISTICS, "base_failed"))
+    statistics = text_statistics(documents(spark, enumerate(texts)))
+    result = by_id(statistics.select("doc_id", *BASE_STATISTICS, "base_failed"))
     assert [result[n][1:] for n in range(len(texts))] == [brute_force(text) for text in texts]
     assert [result[len(texts) - n].base_failed for n in (2, 1)] == [True, False]
 
@@ -38,8 +39,10 @@ def test_the_estimate_ignores_a_quarter_of_outliers_in_each_cohort(spark):
     clouds = {cohort: draw.multivariate_normal(*truth, 4_000) for cohort, truth in truths.items()}
     clouds[1][:1_000] = draw.normal([8, -8], 1, (1_000, 2))
     rows = [(cohort, *point) for cohort, cloud in clouds.items() for point in cloud.tolist()]
-    points, estimator = spark.createDataFrame(rows, "cohort long, x double, y double"), RobustCovariance("xy", ridge=1e-4)
+    points = spark.createDataFrame(rows, "cohort long, x double, y double").coalesce(2)
+    estimator = RobustCovariance("xy", ridge=1e-4)
     with workspace(spark, "test") as work:
+        points = work.store(points)
         models = estimator.fit(points, work)
         fitted, far = by_id(models), estimator.with_distance(points, models).where("squared_distance > 20").count()
     assert far == pytest.approx(1_000, abs=3)
@@ -57,8 +60,10 @@ def test_a_document_is_held_against_its_own_language_and_source(spark):
         return " | ".join(words(100, seed))
 
     rows = [(n, prose(100 + n, n), "en", "prose") for n in range(70)]
-    rows += [(100 + n, table(n), "en", None) for n in range(60)] + [(200 + n, prose(90, -n), None, f"s{n}") for n in range(60)]
-    misfits = [(300, table("x"), "en", "prose"), (301, prose(100, "x"), "en", None), (302, prose(99, 1).upper(), None, "s1")]
+    rows += [(100 + n, table(n), "en", None) for n in range(60)]
+    rows += [(200 + n, prose(90, -n), None, f"s{n}") for n in range(60)]
+    misfits = [(300, table("x"), "en", "prose"), (301, prose(100, "x"), "en", None)]
+    misfits += [(302, prose(99, 1).upper(), None, "s1")]
     odd = [(400, None, None, None), (401, "", "en", "prose"), (None, prose(50, 1), "en", "prose"), rows[0]]
     result = judge_quality(documents(spark, rows + misfits + odd)).collect()
     assert len(result) == len(rows + misfits + odd)

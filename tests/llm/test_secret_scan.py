@@ -60,7 +60,10 @@ def test_a_failing_match_still_uses_up_its_text():
         (b64(zlib.compress(b64(ASSIGNMENT).encode())), ["base64", "zlib", "base64"]),
         (b64(zstandard.compress(b"mad " * 99 + b"password " * 99 + ASSIGNMENT.encode())), ["base64", "zstd"]),
         (b64(bz2.compress(lzma.compress(ASSIGNMENT.encode() + b" " * 99))), ["base64", "bzip2", "xz"]),
-        (escaped(b64(gzip.compress(escaped(ASSIGNMENT, "\\x{:02x}").encode())), "%{:02X}"), ["url", "base64", "gzip", "unicode"]),
+        (
+            escaped(b64(gzip.compress(escaped(ASSIGNMENT, "\\x{:02x}").encode(), mtime=0)), "%{:02X}"),
+            ["url", "base64", "gzip", "unicode"],
+        ),
     ],
 )
 def test_a_hidden_secret_is_mapped_to_its_encoded_form(hidden, encodings):
@@ -81,14 +84,17 @@ def test_a_plain_secret_beside_an_escape_is_reported_once():
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
-    monkeypatch.setattr(secret_scan, "unwrap", lambda layer, _: [Layer(layer.text[::-1], layer, "mirror", lambda *span: span)])
+    def mirror(layer: Layer, _: int) -> list[Layer]:
+        return [Layer(layer.text[::-1], layer, "mirror", lambda *span: span)]
+
+    monkeypatch.setattr(secret_scan, "unwrap", mirror)
     assert secret_scan._scan_layers("to and fro", 10**6) == ([], 3, False)
 
 
 def test_odd_rows_have_their_stated_results(spark):
     bomb, long = b64(gzip.compress(b" " * 20_000_000)), prose(400_000, 1)
-    rows = [(1, None), (2, ""), (3, f"{bomb} {HEX_KEY}"), (4, f"{long} {b64(HEX_KEY)}"), (5, "%ff \\ud800 H4sIAAAAAAAAAAAAAA")]
-    rows += [(None, ASSIGNMENT), (None, ASSIGNMENT)]
+    rows = [(1, None), (2, ""), (3, f"{bomb} {HEX_KEY}"), (4, f"{long} {b64(HEX_KEY)}")]
+    rows += [(5, "%ff \\ud800 H4sIAAAAAAAAAAAAAA"), (None, ASSIGNMENT), (None, ASSIGNMENT)]
     scanned = scan_secrets(documents(spark, rows), bomb_chars=1_000_000)
     result = by_id(scanned)
     assert scanned.count() == len(rows)
@@ -102,7 +108,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_query_matches_plain_regular_expressions_on_the_sample(spark, sample_data):
-    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = re.compile(names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
     result = by_id(secret_spans(spark, str(sample_data / "sf0.01")))
     for row in pq.read_table(sample_data / "sf0.01/documents.parquet").to_pylist():
         kinds = [

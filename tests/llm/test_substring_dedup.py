@@ -58,7 +58,8 @@ def test_hash_collisions_are_noticed_and_the_sort_is_repeated(monkeypatch):
     monkeypatch.setattr(suffix_sort, "PrefixHashes", lambda *given: attempts.append(1) or original(*given))
     for seed in range(10):
         text = bytes(random.Random(seed).choices(b"abc", k=40))
-        order, _ = suffix_sort.sort_suffixes(np.frombuffer(text, np.uint8), np.arange(33), np.array([33]), 8, modulus=251)
+        symbols = np.frombuffer(text, np.uint8)
+        order, _ = suffix_sort.sort_suffixes(symbols, np.arange(33), np.array([33]), depth=8, modulus=251)
         assert order.tolist() == sorted(range(33), key=lambda at: text[at : at + 8])
     assert len(attempts) > 10
 

@@ -23,7 +23,8 @@ def test_the_fit_recovers_the_model_that_made_the_grades():
     weights, thresholds = np.array([2.0, -1.0, 0.5, 0.0, 3.0]), np.array([-0.5, 1.0, 3.0])
     present = draw.random((40_000, 5)) < 0.3
     ranks = np.searchsorted(thresholds, present @ weights + draw.logistic(size=len(present)))
-    fitted = fit_cumulative_link(np.nonzero(present)[1], bounds_of(present.sum(1)), ranks, np.ones(len(ranks)), np.zeros(5))
+    features, bounds = np.nonzero(present)[1], bounds_of(present.sum(1))
+    fitted = fit_cumulative_link(features, bounds, ranks, counts=np.ones(len(ranks)), penalties=np.zeros(5))
     assert np.concatenate(fitted) == pytest.approx(np.concatenate([weights, thresholds]), abs=0.08)
 
 
@@ -59,7 +60,7 @@ def test_labels_that_teach_nothing_give_one_grade_to_all(spark, known, grade):
 
 def test_held_out_documents_of_the_sample_are_graded_rightly(spark, sample_data):
     texts = spark.read.parquet(str(sample_data / "sf0.1/documents.parquet")).repartition(8)
-    known = spark.read.parquet(str(sample_data / "sf0.1/labels.parquet")).selectExpr("doc_id", "toxic AS grade", "toxic")
+    known = spark.read.parquet(str(sample_data / "sf0.1/labels.parquet")).withColumn("grade", F.col("toxic"))
     scored = score_severity(texts, train_severity_model(texts, known.where("doc_id % 3 != 0")))
     rows = scored.join(known.where("doc_id % 3 = 0").drop("grade"), "doc_id").collect()
     caught = sum(row.grade and row.toxic for row in rows)

@@ -3,9 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
 SYLLABLES = "ba co di fu ge ha ji ko lu me na po qui ra se ti vo wa xe zu".split()
 
 # Names that the operators use for their results and in between.
@@ -39,7 +40,8 @@ def split_words(text: str | None) -> list[str]:
 def documents(spark: SparkSession, rows) -> DataFrame:
     """Documents from (doc_id, text) or (doc_id, text, lang, source), with the `CLASHING_COLUMNS` on top."""
     full = [(*row, "en", "web")[:4] + (row[1] and len(row[1]) or 0,) for row in rows]
-    return spark.createDataFrame(full, DOCUMENTS).selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING_COLUMNS))
+    table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in full], DOCUMENTS)
+    return spark.createDataFrame(table).selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING_COLUMNS))
 
 
 def by_id(result: DataFrame) -> dict:
