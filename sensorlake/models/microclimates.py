@@ -1,12 +1,18 @@
 """Grouping sensors by their climate, regardless of zone, so that like can be compared with like."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.magnitudes import without_overflow
 from sensorlake.functions.metrics import HUMIDITY, SMOKE, TEMPERATURE, WEATHER_METRICS, WIND, all_valid
 from sensorlake.models.features import feature_vector
 
+log = logging.getLogger(__name__)
+
 MIN_READINGS = 24
 
 _PROFILE = {"avg_temp_f": TEMPERATURE, "avg_humidity_pct": HUMIDITY, "avg_wind_mph": WIND, "avg_pm25": SMOKE}
@@ -18,10 +24,11 @@ _MAX_STARTS = 10
 
 def sensor_climates(readings: DataFrame) -> DataFrame:
     """The four weather means of every sensor with enough readings in which all four are valid."""
+    means = (without_overflow(F.avg, metric.name).alias(name) for name, metric in _PROFILE.items())
     return (
         readings.where(F.col("sensor_id").isNotNull() & all_valid(WEATHER_METRICS))
         .groupBy("sensor_id")
-        .agg(F.count("*").alias("readings"), *(F.avg(metric.name).alias(name) for name, metric in _PROFILE.items()))
+        .agg(F.count("*").alias("readings"), *means)
         .where(F.col("readings") >= MIN_READINGS)
         .drop("readings")
     )
@@ -33,10 +40,10 @@ def train(climates: DataFrame, path: str, groups: int = 4) -> None:
     With fewer distinct profiles than `groups`, each profile is a group.
     """
 
-    def each(aggregate: str) -> Column:
-        return F.array(*(F.expr(f"coalesce({aggregate}({name}), 0)") for name in _PROFILE))
+    def each(aggregate: Callable) -> Column:
+        return F.array(*(F.coalesce(without_overflow(aggregate, name), F.lit(0)) for name in _PROFILE))
 
-    sensors, means, deviations = climates.agg(F.count("*"), each("avg"), each("stddev_pop")).collect()[0]
+    sensors, means, deviations = climates.agg(F.count("*"), each(F.avg), each(F.stddev_pop)).collect()[0]
     profile = _standardised(means, deviations)
     groups = min(groups, climates.selectExpr(*profile).toDF(*_PROFILE).distinct().count())
     centres = [[0.0] * len(_PROFILE)]
@@ -80,4 +87,6 @@ def _fit(profiles: DataFrame, groups: int, scatter: float) -> KMeansModel:
         tried.append((empty_groups, cost, seed, model))
         if not empty_groups and cost <= scatter / 2:
             break
+    else:
+        log.warning("the climates form no %d clear groups; the best of %d starts is kept", groups, _MAX_STARTS)
     return min(tried)[-1]

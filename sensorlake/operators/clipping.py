@@ -1,58 +1,78 @@
 """Sigma clipping: removing the values far from a group's mean, again and again, until none is."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from functools import reduce
 
-from sensorlake.operators.clipping_task import CLIPPED_SCHEMA, clip_histograms
-from sensorlake.operators.tasks import shipped
-from sensorlake.sources.scratch import LatestTable, ScratchFolder, materialize
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-MAX_BINS_PER_TASK = 250_000
+from sensorlake.functions.magnitudes import at_safe_scale
+from sensorlake.operators.counters import Counters
+from sensorlake.operators.joins import fits_broadcast
+from sensorlake.sources.scratch import ScratchFolder, materialize
 
 # Keeps a value that lies exactly on the limit from being removed by a rounding error.
 _TOLERANCE = 1 + 1e-12
+# Sums are taken around a `pivot`, the least value of the pass before. From farther off they would lose digits, and
+# the pass is repeated with a new pivot.
+_IS_ACCURATE = "abs(least - pivot) <= 16 * (greatest - least)"
+_FIGURES = ["key", "value_count", "kept_count", "passes", "mean", "stddev", "greatest"]
 
 
-def sigma_clip(values: DataFrame, deviations: float, max_bins: int = MAX_BINS_PER_TASK) -> DataFrame:
+def sigma_clip(values: DataFrame, deviations: float) -> DataFrame:
     """Clip each group of a frame with a string `key` and a finite `value`.
 
     The result has the key, value_count, kept_count, the `passes` that removed something, and the mean, population
-    stddev and greatest of what remains. A group with at most `max_bins` distinct values is finished from its value
-    counts within one task. Any other stays spread over the cluster, and takes one Spark job per pass.
+    stddev and greatest of what remains. What remains is always a range of values, so each pass is one partial
+    aggregate over the stored value counts within the ranges of the groups that are not finished yet.
     """
-    limit = deviations * _TOLERANCE
-    bins = materialize(values.groupBy("key", "value").count())
-    large_keys = bins.groupBy("key").count().where(F.col("count") > max_bins).select("key")
-    if large_keys.isEmpty():
-        return _clip_in_tasks(bins, limit)
-    large_keys = materialize(large_keys)
-    small = _clip_in_tasks(bins.join(large_keys, "key", "left_anti"), limit)
-    return small.union(_clip_across_tasks(values.join(large_keys, "key", "left_semi"), limit).select(*small.columns))
-
-
-def _clip_in_tasks(bins: DataFrame, limit: float) -> DataFrame:
-    histograms = bins.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bins"))
-    return histograms.mapInArrow(shipped(clip_histograms, deviations=limit), CLIPPED_SCHEMA)
-
-
-def _clip_across_tasks(values: DataFrame, limit: float) -> DataFrame:
-    figures = [
-        F.count("*").alias("kept_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("stddev"),
-        F.min("value").alias("least"),
-        F.max("value").alias("greatest"),
+    reach = f"{deviations * _TOLERANCE!r}d * stddev"
+    has_outliers = f"mean - least > {reach} OR greatest - mean > {reach}"
+    next_range = [
+        "key",
+        "value_count",
+        f"passes + int({_IS_ACCURATE}) AS passes",
+        "least AS pivot",
+        "greatest AS ceiling",
+        "mean AS centre",
+        f"if({_IS_ACCURATE}, {reach}, double('Infinity')) AS reach",
+    ]
+    figures, finished, place = _figures(), [], None
+    with ScratchFolder(values.sparkSession, "clipping") as scratch:
+        bins = scratch.store(values.groupBy("key", "value").count())
+        remaining = bins.selectExpr("*", "0L AS value_count", "0L AS passes", "0d AS pivot")
+        while True:
+            measured = remaining.groupBy("key", "value_count", "passes", "pivot").agg(*figures)
+            progress = Counters(unfinished=F.count_if("unfinished"))
+            verdicts = {
+                "value_count": F.greatest("value_count", "kept_count"),
+                "unfinished": F.expr(f"least < greatest AND (NOT {_IS_ACCURATE} OR {has_outliers})"),
+            }
+            groups = scratch.store(progress.watch(measured.withColumns(verdicts)))
+            finished.append(groups.where("NOT unfinished").select(*_FIGURES))
+            if not progress.read()["unfinished"]:
+                return materialize(reduce(DataFrame.union, finished))
+            ranges = groups.where("unfinished").selectExpr(*next_range)
+            # The ranges only get fewer, so measuring the first suffices.
+            place = place or (F.broadcast if fits_broadcast(ranges) else lambda rows: rows)
+            within = "value BETWEEN pivot AND ceiling AND abs(value - centre) <= reach"
+            remaining = bins.join(place(ranges), "key").where(within)
+
+
+def _figures() -> list[Column]:
+    least, greatest, pivot = F.min("value"), F.max("value"), F.col("pivot")
+
+    def moment(power: int, scale: float) -> Column:
+        return F.sum(F.col("count") * F.pow(F.col("value") * scale - pivot * scale, power)) / F.sum("count")
+
+    def deviation(scale: float) -> Column:
+        return F.sqrt(F.greatest(moment(2, scale) - F.pow(moment(1, scale), 2), F.lit(0.0))) / scale
+
+    magnitude = F.greatest(F.abs(least), F.abs(greatest), F.abs(pivot))
+    mean = at_safe_scale(magnitude, lambda scale: pivot + moment(1, scale) / scale)
+    return [
+        F.sum("count").alias("kept_count"),
+        least.alias("least"),
+        greatest.alias("greatest"),
+        F.when(least < greatest, mean).otherwise(least).alias("mean"),
+        F.when(least < greatest, at_safe_scale(magnitude, deviation)).otherwise(0.0).alias("stddev"),
     ]
-    has_outliers = f"least < greatest AND greatest(mean - least, greatest - mean) > {limit!r}d * stddev"
-    latest = LatestTable(values.sparkSession, "clipping")
-    with ScratchFolder(values.sparkSession, "values") as scratch:
-        values = scratch.store(values)
-        start = values.groupBy("key").agg(F.count("*").alias("value_count"), F.expr("0L AS passes"), *figures)
-        groups = latest.store(start)
-        while not groups.where(has_outliers).isEmpty():
-            remaining = values.join(groups.where(has_outliers), "key").where(
-                f"value BETWEEN least AND greatest AND abs(value - mean) <= {limit!r}d * stddev"
-            )
-            clipped = remaining.groupBy("key", "value_count", F.expr("passes + 1 AS passes")).agg(*figures)
-            groups = latest.store(groups.where(f"NOT ({has_outliers})").union(clipped))
-    return groups

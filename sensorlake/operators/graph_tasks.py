@@ -1,19 +1,13 @@
-"""Task-side shortcuts for the graph operators. Each settles what one partition can see, to save Spark passes."""
+"""A task-side shortcut for connected components. It settles what one partition can see, to save Spark passes."""
 
-from collections import defaultdict, deque
 from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _BATCHES_AT_ONCE = 50
-_ROWS_PER_BATCH = 10_000
-
-RELAYED_SCHEMA = "site string, at long, passed_on boolean, origin_at long, origin_name string, hops long"
-_RELAYED_NAMES = [column.split()[0] for column in RELAYED_SCHEMA.split(", ")]
 
 
 def collapse_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,33 +23,3 @@ def collapse_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 root = root[root]
         stars = pa.record_batch({"node": names, "root": names.take(root)})
         yield stars.filter(root != np.arange(len(names)))
-
-
-def relay_origins(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Pass origins from event to event in time order, and return each event's best."""
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    events = _relay(rows, reach)
-    while chunk := list(islice(events, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), names=_RELAYED_NAMES)
-
-
-def _relay(rows: Iterator[tuple], reach: int) -> Iterator[tuple]:
-    # Per group, the recent origins that can still be the best: the oldest, and best, comes first.
-    recent: dict[str, deque] = defaultdict(deque)
-    for at, simultaneous in groupby(rows, key=itemgetter(0)):
-        best, passed_on = {}, set()
-        # Within an instant, all events listen before any is heard.
-        for _, is_member, site, group, *known in simultaneous:
-            origin, queue = best.setdefault(site, tuple(known)), recent[group]
-            while queue and queue[0][0] < at - reach:
-                queue.popleft()
-            if is_member:
-                while queue and queue[-1][1] >= origin:
-                    queue.pop()
-                queue.append((at, origin))
-                passed_on.add(site)
-            elif queue:
-                origin_at, origin_name, hops = queue[0][1]
-                best[site] = min(origin, (origin_at, origin_name, hops + 1))
-        for site, origin in best.items():
-            yield site, at, site in passed_on, *origin

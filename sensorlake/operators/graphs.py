@@ -4,11 +4,12 @@ Both repeat a Spark pass until nothing changes. Each pass is written to the shar
 a lost executor costs one pass at most.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import DAY, MICROS
+from sensorlake.functions.clock import MICROS
 from sensorlake.operators import graph_tasks
+from sensorlake.operators.counters import Counters
 from sensorlake.operators.joins import join_null_safe
 from sensorlake.operators.spatial import Neighbourhoods
 from sensorlake.operators.tasks import shipped
@@ -63,29 +64,55 @@ def trace_origins(events: DataFrame, nearby: Neighbourhoods, reach_seconds: int)
     An event leads to those within reach that come strictly later, by at most `reach_seconds`. The result has site,
     at, origin_at, origin_name (the least among equally early origins) and the fewest `hops` from there.
 
-    The events are cut into blocks by tile and week, and a chain is followed through a whole block at once. Another
-    pass is needed only while some event has learnt of a better origin than the one it passed on.
+    In each pass, only the events whose origin has just improved pass it on: to the events they lead to, and to all
+    that took them for their origin. The latter doubles the distance covered, so a long chain takes few passes.
     """
-    reach, week = reach_seconds * MICROS, 7 * DAY * MICROS
-    # An event listens in its own week, and is heard in every week that its reach touches.
-    weeks = F.expr(f"sequence(at div {week}, (at + if(is_member, {reach}, 0)) div {week})")
-    origin = F.struct("origin_at", "origin_name", "hops")
+    reach, origin = reach_seconds * MICROS, F.struct("origin_at", "origin_name", "hops")
     latest = LatestTable(events.sparkSession, "origins")
-    known = events.selectExpr("site", "at", "at AS origin_at", "name AS origin_name", "0L AS hops")
-    while True:
-        relayed = (
-            known.join(nearby.links, "site")
-            .withColumn("week", F.explode(weeks))
-            .repartition("tile", "week")
-            .select("at", "is_member", "site", "group", "origin_at", "origin_name", "hops")
-            .sortWithinPartitions("at", "is_member")
-            .mapInArrow(shipped(graph_tasks.relay_origins, reach=reach), graph_tasks.RELAYED_SCHEMA)
-        )
-        merged = latest.store(
-            relayed.groupBy("site", "at").agg(
-                F.min(origin).alias("best"), F.max(F.when(F.col("passed_on"), origin)).alias("passed_on")
+    with ScratchFolder(events.sparkSession, "listening") as scratch:
+        events = scratch.store(events)
+        slots = events.join(nearby.members, "site").selectExpr("group", f"explode({_slots(reach)}) AS slot")
+        in_reach = events.join(nearby.reach, "site").withColumn("slot", F.expr(f"{_slots(reach)}[0]"))
+        listening = scratch.store(in_reach.join(slots.distinct(), ["group", "slot"], "left_semi").drop("name"))
+        known = changed = events.selectExpr("*", "at AS origin_at", "name AS origin_name", "0L AS hops")
+        while True:
+            heard = _heard(changed.join(nearby.members, "site"), listening, reach)
+            onward = changed.where("hops > 0").select(
+                F.col("at").alias("origin_at"), F.col("name").alias("origin_name"), origin.alias("onward")
             )
-        )
-        known = merged.select("site", "at", "best.*")
-        if merged.where("best < passed_on").isEmpty():
-            return known
+            followed = known.join(onward, ["origin_at", "origin_name"]).selectExpr(
+                "site", "at", "onward.origin_at", "onward.origin_name", "onward.hops + hops AS hops"
+            )
+            offers = known.unionByName(heard.unionByName(followed), allowMissingColumns=True)
+            improved = F.min(origin) < F.min(F.when(F.col("name").isNotNull(), origin))
+            merged = offers.groupBy("site", "at").agg(
+                F.max("name").alias("name"), F.min(origin).alias("best"), improved.alias("improved")
+            )
+            progress = Counters(improved=F.count_if("improved"))
+            stored = latest.store(progress.watch(merged).select("site", "at", "name", "best.*", "improved"))
+            known, changed = stored.drop("improved"), stored.where("improved")
+            if not progress.read()["improved"]:
+                return known.drop("name")
+
+
+def _slots(reach: int) -> str:
+    """The time slot of an event and the next one. Slots are one reach long, so it is heard in no other."""
+    return f"transform(array(0, 1), later -> (at - pmod(at, {reach})) div {reach} + later)"
+
+
+def _heard(speakers: DataFrame, listening: DataFrame, reach: int) -> DataFrame:
+    """For each listening event and group, the best origin among the speakers that lead to it, one hop on.
+
+    Those are the earlier speakers of its own slot and the late enough ones of the slot before. Each is a running
+    minimum over the distinct instants of one group and slot, so no pairs are formed.
+    """
+    origin = F.struct("origin_at", "origin_name", F.expr("hops + 1 AS hops"))
+    instants = speakers.groupBy("group", "at").agg(F.min(origin).alias("origin"))
+    spoken = instants.selectExpr("*", f"posexplode({_slots(reach)}) AS (side, slot)").selectExpr(
+        "group", "slot", "side", f"if(side = 0, at + 1, -at - {reach}) AS turn", "origin"
+    )
+    moments = listening.join(spoken, ["group", "slot"], "left_semi").select("group", "slot", "at").distinct()
+    asking = moments.selectExpr("*", "posexplode(array(at, -at)) AS (side, turn)")
+    best = F.min("origin").over(Window.partitionBy("group", "slot", "side").orderBy("turn"))
+    answered = spoken.unionByName(asking, allowMissingColumns=True).select("group", "at", best.alias("origin")).dropna()
+    return listening.join(answered, ["group", "at"]).select("site", "at", "origin.*")

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import utc_date, utc_hour
-from sensorlake.functions.metrics import HUMIDITY, TEMPERATURE, WEATHER_METRICS, all_valid
+from sensorlake.functions.magnitudes import at_safe_scale
+from sensorlake.functions.metrics import HUMIDITY, SMOKE, TEMPERATURE, WEATHER_METRICS, all_valid
 from sensorlake.functions.ratings import is_alert
 from sensorlake.functions.rounding import percentage
 from sensorlake.operators.quantiles import median, with_ranks
@@ -122,7 +123,12 @@ def metric_correlations(readings: DataFrame) -> DataFrame:
 
 
 def _pearson(a: str, b: str) -> Column:
-    """Like `corr`, but null where that fails in ANSI mode, on a constant column, or overflows."""
-    coefficient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    defined = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b)) & ~F.isnan(coefficient)
-    return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient)))
+    """Like `corr`, but null on a constant column and right for any smoke value, which alone has no upper bound."""
+
+    def coefficient(smoke_scale: float) -> Column:
+        x, y = (F.col(name) * smoke_scale if name == SMOKE.name else F.col(name) for name in (a, b))
+        return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+    found = at_safe_scale(F.max(SMOKE.name), coefficient)
+    varying = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b)) & found.isNotNull()
+    return F.when(varying, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found)))

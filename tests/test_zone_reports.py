@@ -69,3 +69,11 @@ def test_smoke_is_weighted_by_inverse_squared_distance_across_the_antimeridian(s
     readings = frame(spark, [reading("near", pm25_ugm3=10.0), reading("far", pm25_ugm3=60.0)])
     point = smoke_surface(readings, frame(spark, sensors, "sensors")).where("grid_y = 0 AND grid_x = -11520").first()
     assert (point.sensor_count, point.pm25_estimate) == (2, pytest.approx(20))
+
+
+def test_an_absurd_smoke_value_is_clipped_at_once_and_still_correlates(spark):
+    rows = [reading(hours=hour, pm25_ugm3=10.0 + hour % 2 * 2) for hour in range(240)]
+    readings = frame(spark, [*rows, reading(pm25_ugm3=1e200, temperature_f=90.0)])
+    assert values(smoke.normal_level(readings), "rounds", "baseline_pm25", "stddev_pm25") == [(1, 11.0, 1.0)]
+    pair = weather.metric_correlations(readings).where("metric_a = 'pm25_ugm3' AND metric_b = 'temperature_f'")
+    assert values(pair, "correlation") == [pytest.approx(1.0)]
