@@ -1,7 +1,5 @@
 """Who reports and who doesn't: completeness, outages, stand-ins and short gaps bridged."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from sensorlake.functions.rounding import percentage
 from sensorlake.operators.days import calendar_of, for_each_day
 from sensorlake.operators.joins import join_null_safe
 from sensorlake.operators.sequences import slot_spans
-from sensorlake.operators.spatial import pairs_within, placed_sensors, search_radii
+from sensorlake.operators.spatial import nearest_candidates, placed_sensors
 from sensorlake.sources.scratch import materialize
 
 
@@ -76,8 +74,7 @@ def hourly_temperatures(readings: DataFrame, max_gap_hours: int = 6) -> DataFram
 def nearest_backups(readings: DataFrame, sensors: DataFrame, radius_km: float = 5.0, count: int = 3) -> DataFrame:
     """For each day's silent sensors, the nearest that did report. Place 0 marks a blind spot: none is in reach.
 
-    The search runs between sites, and a site offers only as many sensors as anyone can need. Amid a crowd it
-    starts with a small radius, and widens only for the sites that have not found enough.
+    The search runs between sites, and a site offers only as many sensors as anyone can need.
     """
     placed = placed_sensors(sensors).select("sensor_id", "site", "latitude", "longitude")
     heard = readings.select("run_date", "sensor_id").distinct().withColumn("active", F.lit(True))
@@ -90,20 +87,10 @@ def nearest_backups(readings: DataFrame, sensors: DataFrame, radius_km: float =
         .where(F.col("turn") <= count)
         .selectExpr("run_date", "sensor_id AS backup_id", "latitude AS near_latitude", "longitude AS near_longitude")
     )
-
-    def nearest(sites: DataFrame, within_km: float) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*site_day).orderBy("distance_km", "backup_id"))
-        ranked = pairs_within(sites, offers, within_km, on=["run_date"]).withColumn("place", place)
-        return ranked.where(F.col("place") <= count).select(*site_day, "place", "backup_id", "distance_km")
-
-    searching = silent.select(*site_day, "latitude", "longitude").distinct()
-    settled = []
-    for within_km in search_radii(placed, radius_km)[:-1]:
-        found = materialize(nearest(searching, within_km))
-        satisfied = found.where(F.col("place") == count).select(*site_day)
-        settled.append(found.join(satisfied, site_day, "left_semi"))
-        searching = searching.join(satisfied, site_day, "left_anti")
-    backups = reduce(DataFrame.union, settled, nearest(searching, radius_km))
+    sites = silent.select(*site_day, "latitude", "longitude").distinct()
+    place = F.row_number().over(Window.partitionBy(*site_day).orderBy("distance_km", "backup_id"))
+    ranked = nearest_candidates(sites, offers, radius_km, count, on=["run_date"]).withColumn("place", place)
+    backups = ranked.where(F.col("place") <= count).select(*site_day, "place", "backup_id", "distance_km")
     return join_null_safe(silent, backups, site_day, "left").selectExpr(
         "run_date", "sensor_id", "coalesce(place, 0) AS place", "backup_id", "distance_km"
     )

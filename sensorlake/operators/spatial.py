@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import chord_km, distance_km, earth_centred, has_position
@@ -59,21 +59,35 @@ def _close_pairs(probes: DataFrame, near: DataFrame, radius_km: float, on: Seque
     return probes.join(near, [*on, "cell"]).withColumn("distance_km", distance).where(F.col("distance_km") <= radius_km)
 
 
-def pairs_within(places: DataFrame, near: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
-    """Join places (latitude, longitude) to those (near_latitude, near_longitude) in reach, adding distance_km."""
-    pairs = _close_pairs(_with_cells_in_reach(places, radius_km), _with_own_cell(near, radius_km), radius_km, on)
-    return pairs.drop("cell", "point", "near_point")
+def nearest_candidates(
+    sites: DataFrame, near: DataFrame, radius_km: float, count: int, on: Sequence[str], crowd: int = CROWD
+) -> DataFrame:
+    """Pairs of sites and rows (near_latitude, near_longitude) in reach, among them each site's `count` nearest.
 
-
-def search_radii(placed: DataFrame, radius_km: float, crowd: int = 4 * CROWD) -> list[float]:
-    """Rising radii up to `radius_km` for a nearest-neighbour search, the first small enough to meet no crowd."""
-    points = placed.select("latitude", "longitude").distinct().select(earth_centred().alias("point"))
-    radii = [radius_km]
-    while len(radii) < _MAX_DEPTH:
-        if points.groupBy(_cell("point", 2 * radii[0])).count().where(F.col("count") > crowd).isEmpty():
+    Both sides agree in the columns `on`, and pairs carry their distance_km. A crowded cell is cut into parts, each
+    known by its size and its box. No site's nearest lie beyond the far corner of a part that holds enough rows, so
+    it looks only into the few parts that begin within that `bound`. Its pairs do not grow with the crowd.
+    """
+    cell = [*on, "cell"]
+    probes = _with_cells_in_reach(sites, radius_km).withColumn("bound", F.lit(chord_km(radius_km)))
+    near, found = _with_own_cell(near, radius_km), []
+    for depth in range(1, _MAX_DEPTH + 1):
+        crowded = near.groupBy(*cell).count().where(F.col("count") > crowd // min(depth, _SPLIT)).select(*cell)
+        if crowded.isEmpty():
             break
-        radii.insert(0, radii[0] / _SPLIT)
-    return radii
+        found.append(_close_pairs(probes, near.join(crowded, cell, "left_anti"), radius_km, on))
+        part = _cell("near_point", 2 * radius_km / _SPLIT**depth)
+        near = materialize(near.join(crowded, cell).withColumn("part", part))
+
+        far_enough = F.when(F.col("size") >= count, _farthest_corner())
+        bound = F.least("bound", F.min(far_enough).over(Window.partitionBy(*on, "site")))
+        met = probes.join(_bounding_boxes(near, *on), cell).where(_nearest_side() <= F.col("bound") + _MARGIN_KM)
+        open_parts = met.withColumn("bound", bound).where(_nearest_side() <= F.col("bound") + _MARGIN_KM)
+        probes = materialize(open_parts.withColumn("cell", F.col("part")).select(*probes.columns))
+        near = near.drop("cell").withColumnRenamed("part", "cell").join(probes.select(*cell).distinct(), cell)
+    pairs = reduce(DataFrame.unionByName, found, _close_pairs(probes, near, radius_km, on))
+    chord = F.sqrt(F.expr(" + ".join(f"pow(point.{axis} - near_point.{axis}, 2)" for axis in _AXES)))
+    return pairs.where(chord <= F.col("bound") + _MARGIN_KM).drop("cell", "point", "near_point", "bound")
 
 
 @dataclass(frozen=True)
@@ -120,7 +134,7 @@ def neighbourhoods(placed: DataFrame, radius_km: float, crowd: int = CROWD) -> N
 
             near = near.join(crowded, "cell").withColumn("part", _cell("near_point", 2 * radius_km / _SPLIT**depth))
             group = F.concat_ws(":", F.lit(depth), "part.x", "part.y", "part.z")
-            met = scratch.store(_meet_parts(probes, scratch.store(_bounding_boxes(near)), radius_km))
+            met = scratch.store(_meet_parts(probes, scratch.store(_bounding_boxes(near, "tile")), radius_km))
             members.append(near.select("near_site", group, "tile"))
             reach.append(met.where("inside").select("site", group, "tile"))
 
@@ -135,19 +149,28 @@ def _links(parts: list[DataFrame], is_member: bool) -> DataFrame:
     return reduce(DataFrame.union, parts).toDF("site", "group", "tile").withColumn("is_member", F.lit(is_member))
 
 
-def _bounding_boxes(near: DataFrame) -> DataFrame:
+def _bounding_boxes(near: DataFrame, *carried: str) -> DataFrame:
     ends = [F.expr(f"{end}(near_point.{axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
-    return near.groupBy("cell", "part", "tile").agg(*ends)
+    return near.groupBy("cell", "part", *carried).agg(*ends, F.count("*").alias("size"))
+
+
+def _nearest_side() -> Column:
+    """The straight distance from a point to its box."""
+    gaps = (f"pow(greatest(min_{axis} - point.{axis}, point.{axis} - max_{axis}, 0), 2)" for axis in _AXES)
+    return F.sqrt(F.expr(" + ".join(gaps)))
+
+
+def _farthest_corner() -> Column:
+    spans = (f"pow(greatest(point.{axis} - min_{axis}, max_{axis} - point.{axis}), 2)" for axis in _AXES)
+    return F.sqrt(F.expr(" + ".join(spans)))
 
 
 def _meet_parts(probes: DataFrame, boxes: DataFrame, radius_km: float) -> DataFrame:
     """Each probe with the parts of its cell that its radius touches, and whether they lie wholly `inside`."""
-    nearest = " + ".join(f"pow(greatest(min_{axis} - point.{axis}, point.{axis} - max_{axis}, 0), 2)" for axis in _AXES)
-    farthest = " + ".join(f"pow(greatest(point.{axis} - min_{axis}, max_{axis} - point.{axis}), 2)" for axis in _AXES)
     chord = chord_km(radius_km)
-    inside = (F.sqrt(F.expr(farthest)) <= chord - _MARGIN_KM).alias("inside")
+    inside = (_farthest_corner() <= chord - _MARGIN_KM).alias("inside")
     return (
         probes.join(boxes, "cell")
-        .where(F.sqrt(F.expr(nearest)) <= chord + _MARGIN_KM)
+        .where(_nearest_side() <= chord + _MARGIN_KM)
         .select("site", "latitude", "longitude", "point", "part", "tile", inside)
     )

@@ -18,7 +18,7 @@ from sensorlake.operators.days import lies_in_day_order
 from sensorlake.operators.graphs import connected_components, trace_origins
 from sensorlake.operators.repeats import repeated_instants
 from sensorlake.operators.sequences import find_runs, with_max_before, with_neighbours, with_sum_before
-from sensorlake.operators.spatial import neighbourhoods, placed_sensors
+from sensorlake.operators.spatial import nearest_candidates, neighbourhoods, placed_sensors
 from tests.builders import at, frame, sensor, settings, values
 
 HOUR_MICROS = 3_600_000_000
@@ -92,12 +92,12 @@ def test_day_order_is_recognised(spark, day_number, expected):
     assert lies_in_day_order(rows.selectExpr(f"date_from_unix_date(int({day_number})) AS run_date")) == expected
 
 
-@pytest.mark.parametrize("max_bins", [1000, 10], ids=["within a task", "across tasks"])
-def test_clipping_goes_on_until_nothing_is_removed(spark, max_bins):
+def test_clipping_goes_on_until_nothing_is_removed(spark):
     rng = random.Random(4)
     groups = {"flat": [0.1] * 30, "plume": [round(rng.gauss(12, 2), 1) for _ in range(300)] + [40.0, 150.0, 900.0]}
+    groups |= {"absurd": [10.0, 12.0] * 120 + [1e200], "offset": [0.0] + [1e12, 1e12 + 1] * 40}
     rows = table(spark, "key value", [(key, value) for key, group in groups.items() for value in group])
-    found = {row.key: row for row in sigma_clip(rows, 3, max_bins).collect()}
+    found = {row.key: row for row in sigma_clip(rows, 3).collect()}
 
     for key, kept in groups.items():
         for passes in range(len(kept)):
@@ -151,3 +151,20 @@ def test_a_wave_is_traced_across_tiles_and_weeks(spark):
     with settings(spark, UNMERGED_TASKS):
         origins = trace_origins(table(spark, "site at name", events), neighbourhoods(placed, 2), 3 * 3600)
     assert values(origins, "origin_name", "hops") == [("S000", hop) for hop in range(70)]
+
+
+def test_a_silent_crowd_finds_its_nearest_in_another_without_all_pairs(spark):
+    rng, size = random.Random(3), 3_000
+
+    def crowd(north_km: float):
+        places = [(north_km + rng.uniform(0, 0.15), -110 + rng.uniform(0, 0.002)) for _ in range(size)]
+        rows = [sensor("any", km, longitude=longitude) for km, longitude in places]
+        return placed_sensors(frame(spark, rows, "sensors")).select("site", "latitude", "longitude")
+
+    silent, active = crowd(0), crowd(3).toDF("near_site", "near_latitude", "near_longitude")
+    by_site = nearest_candidates(silent, active, radius_km=5, count=3, on=[]).groupBy("site")
+    nearest = F.slice(F.sort_array(F.collect_list("distance_km")), 1, 3)
+    found, offered = by_site.agg(F.count("*"), nearest).collect(), values(active, "near_site")
+    assert len(found) == size and sum(pairs for _, pairs, _ in found) < 200 * size
+    for site, _, distances in found[:40]:
+        assert distances == pytest.approx(sorted(km_between(site, other) for other in offered)[:3], abs=1e-9)
