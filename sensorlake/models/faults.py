@@ -17,15 +17,16 @@ from sensorlake.functions.metrics import BATTERY, METRICS, SMOKE, TEMPERATURE, W
 from sensorlake.models.store import fit_and_save, load_model
 from sensorlake.operators.joins import join_null_safe
 from sensorlake.operators.sequences import with_sum_before
+from sensorlake.sources import storage
 from sensorlake.sources.scratch import materialize
 
 # A zone needs this many sensors on a day to serve as peers.
 MIN_PEERS = 3
-# A day with fewer valid values of a metric says nothing about that metric's level or swing.
-MIN_VALUES = 12
+# Figures from fewer valid values than this vary more by chance, and their tolerance widens accordingly.
+FULL_DAY_VALUES = 24
 
 # The signals, each with the least spread that counts as normal, which keeps a signal that hardly ever varies from
-# drowning out the others. Levels, swings and the peak are relative to the peers; the last three stand alone.
+# drowning out the others. Levels, swings, peak and volume are relative to the peers; the last three stand alone.
 _RELATIVE_SIGNALS = {
     "temperature_f_level": 0.5,
     "humidity_pct_level": 1.0,
@@ -36,6 +37,7 @@ _RELATIVE_SIGNALS = {
     "wind_speed_mph_swing": 0.05,
     "pm25_ugm3_swing": 0.1,
     "temperature_f_peak": 1.0,
+    "readings_volume": 0.5,
 }
 SIGNALS = {**_RELATIVE_SIGNALS, "battery_drop": 1.0, "invalid_share": 0.1, "lost_position_share": 0.1}
 
@@ -70,7 +72,10 @@ def sensor_day_signals(readings: DataFrame, sensors: DataFrame) -> DataFrame:
             return F.col(name)
         from_peers, from_network = (F.col(name) - F.col(f"{others}.{name}") for others in ("peers", "network"))
         usual = F.percentile_approx(from_network, 0.5, _ACCURACY).over(Window.partitionBy("sensor_id"))
-        return F.coalesce(from_peers, from_network - usual, F.lit(0))
+        subject, _, figure = name.rpartition("_")
+        values = F.lit(FULL_DAY_VALUES) if figure == "volume" else F.col(f"{subject}_values") - int(figure != "level")
+        trust = F.sqrt(F.least(F.greatest(values, F.lit(0)) / FULL_DAY_VALUES, F.lit(1)))
+        return F.coalesce(from_peers, from_network - usual, F.lit(0)) * trust
 
     compared = join_null_safe(join_null_safe(days, network, ["date"]), peers, ["zone", "date"], "left")
     return compared.select("sensor_id", "date", "model", F.array(*map(signal, SIGNALS)).alias("signals"))
@@ -82,7 +87,11 @@ def train(signals: DataFrame, path: str) -> None:
     norms = signals.rollup("model").agg(F.array(*quartiles).alias("quartiles"), F.grouping("model").alias("is_fleet"))
     norms.where("is_fleet = 1 OR model IS NOT NULL").drop("is_fleet").write.parquet(f"{path}/norms")
     limited = F.expr(f"transform(deviations, z -> greatest(-{_LEARNING_LIMIT}, least({_LEARNING_LIMIT}, z)))")
-    examples = _with_deviations(signals, path).select(array_to_vector(limited).alias("features"))
+    learnt = materialize(_with_deviations(signals, path).select(limited.alias("limited")))
+    # The fitted model knows only each component's share of this.
+    total_variance = sum(F.var_samp(F.get("limited", i)) for i in range(len(SIGNALS)))
+    storage.write_text(signals.sparkSession, f"{path}/total_variance", repr(learnt.agg(total_variance).first()[0]))
+    examples = learnt.select(array_to_vector(F.col("limited")).alias("features"))
     # Covariances need more examples than there are signals.
     enough = signals.count() > len(SIGNALS)
     fit_and_save(PCA(k=len(SIGNALS), inputCol="features", outputCol="components"), examples.where(F.lit(enough)), path)
@@ -96,7 +105,8 @@ def score(signals: DataFrame, path: str) -> DataFrame:
         distance = _distance(F.col("deviations"), [1.0] * len(SIGNALS))
     else:
         days = pca.transform(days.withColumn("features", array_to_vector(F.col("deviations"))))
-        variances = [max(_MIN_COMPONENT_VARIANCE, float(share) * len(SIGNALS)) for share in pca.explainedVariance]
+        total = float(storage.read_text(signals.sparkSession, f"{path}/total_variance"))
+        variances = [max(_MIN_COMPONENT_VARIANCE, float(share) * total) for share in pca.explainedVariance]
         distance = _distance(vector_to_array(F.col("components")), variances)
     by_size = F.expr("transform(deviations, (z, i) -> named_struct('size', abs(z), 'signal', i, 'deviation', z))")
     scored = materialize(
@@ -120,9 +130,9 @@ def _day_figures(readings: DataFrame) -> DataFrame:
     for metric in WEATHER_METRICS:
         value = f"log1p({metric.name})" if metric is SMOKE else metric.name
         valid = f"FILTER (WHERE {metric.valid_sql})"
-        enough = f"count(*) {valid} >= {MIN_VALUES}"
-        figures.append(f"if({enough}, avg({value}) {valid}, NULL) AS {metric.name}_level")
-        figures.append(f"if({enough}, log1p(stddev_pop({value}) {valid}), NULL) AS {metric.name}_swing")
+        figures.append(f"count(*) {valid} AS {metric.name}_values")
+        figures.append(f"avg({value}) {valid} AS {metric.name}_level")
+        figures.append(f"log1p(stddev_pop({value}) {valid}) AS {metric.name}_swing")
     temperature = TEMPERATURE.if_valid()
     peak = F.greatest(F.max(temperature) - F.avg(temperature), F.avg(temperature) - F.min(temperature))
     first, last = (f"{end}_by(battery_pct, timestamp) FILTER (WHERE {BATTERY.valid_sql})" for end in ("min", "max"))
@@ -134,7 +144,8 @@ def _day_figures(readings: DataFrame) -> DataFrame:
             # Unlike text, a hash keeps this a hash aggregate, which needs no sort.
             F.expr("min(xxhash64(zone_id)) FILTER (WHERE zone_id IS NOT NULL) AS zone"),
             *map(F.expr, figures),
-            F.when(F.count(temperature) >= MIN_VALUES, peak).alias("temperature_f_peak"),
+            peak.alias("temperature_f_peak"),
+            F.log(F.count("*")).alias("readings_volume"),
             F.expr(f"greatest({first} - {last}, 0) AS battery_drop"),
             (1 - F.count_if(all_valid(METRICS)) / F.count("*")).alias("invalid_share"),
             (1 - F.count_if(has_fix) / F.count("*")).alias("lost_position_share"),

@@ -98,11 +98,14 @@ def test_planted_faults_rank_first_and_a_heat_wave_does_not(spark, tmp_path):
         return reading(name, hour, zone_id="lonely" if name == "S4" else "Z1", **weather | fault)
 
     rows = [measured(name, hour) for name in names for hour in range(4 * 24)]
-    tables = {"readings": [*rows, reading(None), reading(timestamp=None)], "sensors": map(sensor, names[1:])}
+    absurd = {"temperature_f": 155.0, "humidity_pct": 99.0, "wind_speed_mph": 190.0}
+    dying = [reading("S30", 72 + hour, **absurd) for hour in range(11)]
+    tables = {"readings": [*rows, *dying, reading(None), reading(timestamp=None)], "sensors": map(sensor, names[1:])}
     scores = queries.sensor_fault_scores(spark, str(write_data_folder(tmp_path, tables))).collect()
 
-    assert len(scores) == 30 * 4
-    worst = sorted(scores, key=lambda row: -row.fault_score)[:3]
+    assert len(scores) == 30 * 4 + 1
+    died, *worst = sorted(scores, key=lambda row: -row.fault_score)[:4]
+    assert (died.sensor_id, died.place) == ("S30", 1)
     assert [(row.date, row.place) for row in worst] == [(DAY_3, 1), (DAY_3, 2), (DAY_3, 3)]
     assert {row.sensor_id: row.main_signal for row in worst} == {
         "S1": "temperature_f_swing",
