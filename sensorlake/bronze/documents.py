@@ -4,6 +4,8 @@ The functions here work on frames with the columns of bronze_files. Whatever a b
 what cannot be opened is null.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
@@ -11,26 +13,42 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantT
 from sensorlake.functions.metrics import METRIC_NAMES
 from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.operators.tasks import spread
-from sensorlake.schemas import BOOLEAN, POSITION_FIELDS, RAW_READING, READING_FIELDS, STRING, schema_of
+from sensorlake.schemas import POSITION_FIELDS, RAW_READING, READING_FIELDS, STRING, schema_of
 
 FEED_DAY = ("feed_id", "run_date")
 
 _SUPERSEDED = "feed_id = rerun_feed AND run_date = rerun_date AND object_key < latest_key"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _OUTLINE = schema_of(sensor_count=STRING, reading_count=STRING, interval_seconds=STRING, readings=ArrayType(STRING))
+# No body can know this word, so none can end its envelope early or open another.
+_SEAL = f"seal_{secrets.token_hex(16)}"
 
 
-def _open(schema: StructType) -> Column:
+def _open(schema: StructType, body: Column | str = "body") -> Column:
     """The body as a struct; null unless it is exactly one complete JSON object.
 
-    Spark's parser stops after the first value and ignores the rest. Inside an envelope, trailing text either
-    breaks the syntax or shows as a second value.
+    Spark's parser stops after the first value and ignores the rest. In an envelope that puts a seal after the body,
+    trailing text either breaks the syntax or moves the seal from second place.
     """
-    envelope = F.concat(F.lit('{"values":['), "body", F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, schema_of(values=ArrayType(schema), complete=BOOLEAN), _STRICT_JSON)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    sealed = StructType([*schema, *schema_of(**{_SEAL: STRING})])
+    values = F.from_json(envelope, schema_of(**{_SEAL: ArrayType(sealed)}), _STRICT_JSON)[_SEAL]
     # The one-element array lets the test and the result share a single parse.
-    whole = F.filter(F.array(parsed), lambda found: found["complete"] & (F.size(found["values"]) == 1))
-    return F.get(F.get(whole, 0)["values"], 0)
+    whole = F.filter(F.array(values), lambda found: F.get(found, 1)[_SEAL].isNotNull())
+    return F.get(F.get(whole, 0), 0)
+
+
+def lists_values(text: Column, count: Column) -> Column:
+    """Whether the text is exactly `count` complete JSON values, each followed by a comma."""
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f'"{_SEAL}"]}}'))
+    values = F.from_json(envelope, schema_of(**{_SEAL: ArrayType(STRING)}), _STRICT_JSON)[_SEAL]
+    return F.get(values, count.cast("int")).eqNullSafe(_SEAL)
+
+
+def opens_readings(text: Column) -> Column:
+    """Whether the text is a sound beginning of a document, up to and including the bracket of its readings."""
+    completed = _open(_OUTLINE, F.concat(text, F.lit(f'"{_SEAL}"]}}')))
+    return completed["readings"].eqNullSafe(F.array(F.lit(_SEAL)))
 
 
 def outline() -> Column:

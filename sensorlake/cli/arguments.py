@@ -4,12 +4,12 @@ import argparse
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators.days import day_range
-from sensorlake.plans.jobs import parse_execution_date
+from sensorlake.plans.jobs import parse_logical_time
 from sensorlake.quality.checks import Expectations
 from sensorlake.sources.partitioned import CODEC
 from sensorlake.sources.tables import read_table_at
@@ -47,9 +47,9 @@ def argument(name: str, **details) -> Argument:
     return lambda parser: parser.add_argument(name, **details)
 
 
-def iso_date(text: str) -> date:
+def iso_date(text: str) -> datetime:
     """An argument type. Its name is what argparse shows when it refuses a value."""
-    return parse_execution_date(text)
+    return parse_logical_time(text)
 
 
 def positive_integer(text: str) -> int:
@@ -66,9 +66,9 @@ LAKE = argument(
     metavar="ROOT",
     help=f"the lake's root folder (default: ${LAKE_VARIABLE})",
 )
-DAY = argument("day", type=iso_date, help="an ISO 8601 date or date-time; the date as written counts")
+DAY = argument("day", type=iso_date, nargs="?", help="an ISO 8601 date or date-time, as written (default: now, in UTC)")
 DAY_RANGE = (
-    argument("first", type=iso_date, help="the first day"),
+    argument("first", type=iso_date, help="the first day; a time of day names the documents that a run lands"),
     argument("last", type=iso_date, nargs="?", help="the last day (default: the first)"),
 )
 SILVER_PATH = argument("silver", help="Silver's root, one day's folder or a readings table")
@@ -97,7 +97,7 @@ OUTPUT = argument("--output", metavar="PATH", help="write the result to this new
 
 def chosen_days(options: Options) -> list[date]:
     """The days that `DAY_RANGE` names."""
-    return day_range(options.first, options.last or options.first)
+    return day_range(options.first.date(), (options.last or options.first).date())
 
 
 def expectations(spark: SparkSession, options: Options) -> Expectations:

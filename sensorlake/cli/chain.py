@@ -24,7 +24,7 @@ def conclude(gate: GateReport) -> None:
 @command(arg.DELIVERIES_PATH, arg.DAY, arg.LAKE, arg.INTERVAL)
 def land(spark: SparkSession, options: Options) -> None:
     """Land one day's deliveries in Bronze, as one JSON document per feed."""
-    print(jobs.land(options.deliveries, options.day, options.lake, options.interval_seconds, spark))
+    print(jobs.land(options.deliveries, options.day, options.lake, options.interval_seconds, spark).root)
 
 
 @command(argument("bronze", help="a document, any folder of the Bronze layout or a table"), arg.DAY, arg.LAKE)
@@ -55,8 +55,8 @@ def sensor_mart(spark: SparkSession, options: Options) -> None:
 def run(spark: SparkSession, options: Options) -> None:
     """Take a day, or a range of days, from deliveries through Bronze, Silver and the gate to both marts."""
     lake, deliveries = Lake(spark, options.lake), read_table_at(spark, options.deliveries, "feed_readings")
-    report = daily.run_from_deliveries(lake, deliveries, arg.chosen_days(options), arg.expectations(spark, options))
-    conclude(report.gate)
+    days, expected = arg.chosen_days(options), arg.expectations(spark, options)
+    conclude(daily.run_from_deliveries(lake, deliveries, days, expected, options.first.time()).gate)
 
 
 @command(*arg.DAY_RANGE, arg.LAKE, arg.BRONZE_OPTION, *arg.EXPECTATIONS)
@@ -84,7 +84,7 @@ def catch_up(spark: SparkSession, options: Options) -> None:
 
 @command(argument("silver", help="Silver's root or a readings table"), arg.LAKE, *arg.EXPECTATIONS)
 def publish(spark: SparkSession, options: Options) -> None:
-    """Publish both marts for the passing days of a whole history. After a stop, it does only what is missing."""
+    """Publish both marts for the passing days of a whole history. A rerun does only what is missing or changed."""
     readings = read_silver(spark, options.silver)
     conclude(resume_publishing(Lake(spark, options.lake), readings, arg.expectations(spark, options)))
 

@@ -48,10 +48,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     if "handler" not in options:
         parser.error("name a command")
-    if getattr(options, "last", None) and options.last < options.first:
+    if getattr(options, "last", None) and options.last.date() < options.first.date():
         parser.error("the last day lies before the first")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(sensorlake.__name__).setLevel(logging.INFO)
     try:
         with session_scope(spark) as session, scratch_scope(session):
             options.handler(session, options)

@@ -1,5 +1,6 @@
 """Commands for what is built on the lake: reports, summaries, models and live tables."""
 
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ from sensorlake.sources.lake import Lake
 from sensorlake.sources.scratch import materialize
 from sensorlake.sources.tables import TABLE_SCHEMAS, read_table, read_table_at
 from sensorlake.streaming import boards, escalations, incidents, ingest, verdicts
-from sensorlake.streaming.sinks import drain
-from sensorlake.streaming.sources import stream_folder, stream_landed
+from sensorlake.streaming.sinks import drain, start
+from sensorlake.streaming.sources import stream_folder
 
 # Per model, how it is trained and how it is applied.
 MODELS = {
@@ -101,22 +102,20 @@ def score(spark: SparkSession, options: Options) -> None:
 )
 def stream(spark: SparkSession, options: Options) -> None:
     """Bring a live table up to date with the files that have arrived. The next start goes on from there."""
-    table, job = STREAMS[options.job]
+    lake, (table, job) = Lake(spark, options.lake), STREAMS[options.job]
+    if table == "bronze_files" and (glob := layout_glob(spark, options.source)):
+        while drain(ingest.follow_landed_files(lake, glob, options.files_per_batch)) and options.every:
+            time.sleep(options.every)
+        return
     if job is verdicts.maintain_verdicts:
         job = partial(job, expected=arg.expectations(spark, options))
-    writer = job(Lake(spark, options.lake), _arriving_rows(spark, table, options))
+    writer = job(lake, stream_folder(spark, options.source, TABLE_SCHEMAS[table], options.files_per_batch))
     if options.every:
-        writer.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()
-    elif job is ingest.pass_on_once:
-        print(f"left out {ingest.rows_left_out(drain(writer))} deliveries without a sensor or a readable time")
+        start(writer.trigger(processingTime=f"{options.every} seconds")).awaitTermination()
     else:
         drain(writer)
-
-
-def _arriving_rows(spark: SparkSession, table: str, options: Options) -> DataFrame:
-    if table == "bronze_files" and (glob := layout_glob(spark, options.source)):
-        return stream_landed(spark, glob, options.files_per_batch)
-    return stream_folder(spark, options.source, TABLE_SCHEMAS[table], options.files_per_batch)
+    if job is ingest.pass_on_once:
+        print(f"left out {ingest.rows_left_out(lake)} deliveries without a sensor or a readable time")
 
 
 def _model_input(spark: SparkSession, options: Options) -> DataFrame:

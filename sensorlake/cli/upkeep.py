@@ -12,7 +12,7 @@ from sensorlake.plans.daily import rescue_days
 from sensorlake.plans.late_data import merge_and_refresh
 from sensorlake.plans.notices import current_notices, post_notices
 from sensorlake.quality.gate import check_results, day_measures
-from sensorlake.silver import repair, transform
+from sensorlake.silver import evolution, repair, transform
 from sensorlake.sources import compaction
 from sensorlake.sources.bronze_files import read_documents
 from sensorlake.sources.lake import Lake
@@ -52,11 +52,29 @@ def rescue(spark: SparkSession, options: Options) -> None:
     conclude(rescue_days(lake, lake.silver.read(days), days, arg.expectations(spark, options)))
 
 
-@command(arg.LAKE, argument("--live", action="store_true", help="take the stream's Silver; stop the stream first"))
+@command(
+    arg.LAKE,
+    argument("--live", action="store_true", help="take the stream's Silver; stop the stream first"),
+    argument("--target-rows", type=arg.positive_integer, default=compaction.TARGET_FILE_ROWS, help="rows per file"),
+)
 def compact(spark: SparkSession, options: Options) -> None:
-    """Merge the small files within Silver's days."""
+    """Merge the small files within Silver's days, and print each day's file count before and after."""
     lake = Lake(spark, options.lake)
-    print(f"compacted {len(compaction.compact(live_silver(lake) if options.live else lake.silver))} day(s)")
+    print(compaction.compact(live_silver(lake) if options.live else lake.silver, options.target_rows))
+
+
+@command(*arg.DAY_RANGE, arg.LAKE, arg.BRONZE_OPTION, arg.OUTPUT)
+def new_fields(spark: SparkSession, options: Options) -> None:
+    """Store some days as a Silver that keeps the fields it does not know, and list the values of those."""
+    lake, days = Lake(spark, options.lake), arg.chosen_days(options)
+    evolution.transform_keeping_new_fields(lake, _documents(spark, options), days)
+    arg.deliver(evolution.new_field_values(evolution.extended_silver(lake).read(days)), options)
+
+
+@command(*arg.DAY_RANGE, arg.LAKE, arg.BRONZE_OPTION, arg.OUTPUT)
+def landings(spark: SparkSession, options: Options) -> None:
+    """List the documents of some days, with their readings, whether they are superseded and what they give Silver."""
+    arg.deliver(transform.document_account(_documents(spark, options)), options)
 
 
 @command(*arg.DAY_RANGE, arg.LAKE, arg.BRONZE_OPTION, arg.OUTPUT)
@@ -97,5 +115,5 @@ def _documents(spark: SparkSession, options: Options) -> DataFrame:
     return read_documents(spark, options.bronze or options.lake, arg.chosen_days(options))
 
 
-REPAIRS = (import_history, merge, dedupe, rescue, compact)
-AUDITS = (triage, seal, reconcile, notify)
+REPAIRS = (import_history, merge, dedupe, rescue, compact, new_fields)
+AUDITS = (landings, triage, seal, reconcile, notify)

@@ -10,36 +10,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.gold.marts import MARTS, Mart
+from sensorlake.operators.days import on_days
+from sensorlake.silver.repair import acceptable_rows, accepted_readings
 from sensorlake.sources.lake import Lake
 
 
 def reconcile_marts(lake: Lake, readings: DataFrame) -> DataFrame:
     """Per day and mart, the rows that the readings call for, that are stored, and that agree in every column.
 
-    The status is unpublished without stored rows, current if all rows agree, and otherwise differs.
+    The status is unpublished without stored rows, and current if all rows agree. A day that went through a rescue
+    is rescued if its rows are just those that the acceptable readings call for. Otherwise it differs.
     """
-    status = """CASE WHEN stored_rows = 0 THEN 'unpublished'
-                     WHEN matching_rows = due_rows AND matching_rows = stored_rows THEN 'current'
+    status = """CASE WHEN sum(stored) = 0 THEN 'unpublished'
+                     WHEN bool_and(stored = due) THEN 'current'
+                     WHEN bool_and(stored = due_if_rescued) THEN 'rescued'
                      ELSE 'differs' END"""
+    acceptable = acceptable_rows(readings.where(on_days(accepted_readings(lake).partitions())))
     return (
-        reduce(DataFrame.union, (_row_balance(mart, lake, readings) for mart in MARTS))
+        reduce(DataFrame.union, (_row_balance(mart, lake, readings, acceptable) for mart in MARTS))
         .groupBy("run_date", "mart")
         .agg(
             F.sum("due").alias("due_rows"),
             F.sum("stored").alias("stored_rows"),
             F.sum(F.least("due", "stored")).alias("matching_rows"),
+            F.expr(status).alias("status"),
         )
-        .withColumn("status", F.expr(status))
     )
 
 
-def _row_balance(mart: Mart, lake: Lake, readings: DataFrame) -> DataFrame:
-    """For every distinct mart row on either side, how often it is due and how often it is stored."""
-    due = mart.summarise(readings).withColumn("is_stored", F.lit(False))
-    stored = mart.table(lake).read().withColumn("is_stored", F.lit(True))
+def _row_balance(mart: Mart, lake: Lake, readings: DataFrame, acceptable: DataFrame) -> DataFrame:
+    """For every distinct mart row on any side, how often it is due, due after a rescue, and stored."""
+    sides = {
+        "due": mart.summarise(readings),
+        "due_if_rescued": mart.summarise(acceptable),
+        "stored": mart.table(lake).read(),
+    }
     return (
-        due.unionByName(stored)
+        reduce(DataFrame.unionByName, (rows.withColumn("side", F.lit(side)) for side, rows in sides.items()))
         .groupBy(*mart.schema.names)
-        .agg(F.expr("count_if(NOT is_stored) AS due"), F.count_if("is_stored").alias("stored"))
-        .select("run_date", F.lit(mart.name).alias("mart"), "due", "stored")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+        .select("run_date", F.lit(mart.name).alias("mart"), *sides)
     )

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.gold.audit import reconcile_marts
 from sensorlake.gold.history import ZoneHistoryExport
-from sensorlake.gold.marts import SENSOR_OPS, WILDFIRE_RISK, publish_marts
+from sensorlake.gold.marts import SENSOR_OPS, WILDFIRE_RISK
+from sensorlake.plans.daily import publish_passing, rescue_days
 from sensorlake.quality.checks import registry_expectations
 from sensorlake.quality.gate import check_days
+from sensorlake.session import in_parallel
+from sensorlake.silver.merge import merge_deliveries
+from sensorlake.silver.transform import import_history
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.tables import read_table
 
@@ -35,7 +39,17 @@ def zone_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both marts for the days that pass the gate, and verify every stored row against the history."""
+    """Publish and rescue the history, merge the late deliveries into Silver, and show which days Gold lags on."""
     lake, readings = Lake.scratch(spark), read_table(spark, data_dir, "readings")
-    publish_marts(lake, readings, check_days(readings, registry_expectations(spark, data_dir)).passing_days)
-    return reconcile_marts(lake, readings)
+    expected = registry_expectations(spark, data_dir)
+
+    def publish() -> None:
+        failed = publish_passing(lake, readings, expected).failed
+        rescue_days(lake, readings, [verdict.day for verdict in failed], expected)
+
+    def merge() -> None:
+        import_history(lake, readings)
+        merge_deliveries(lake, read_table(spark, data_dir, "feed_readings"))
+
+    in_parallel(spark, [publish, merge])
+    return reconcile_marts(lake, lake.silver.read())

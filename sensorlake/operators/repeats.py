@@ -1,8 +1,8 @@
 """Finding the instants that a group holds more than once, without shuffling a row for every reading.
 
 Sensors report on a regular clock. Readings on its five-minute marks are therefore tallied in one row per day and
-minute, with a counter for each hour, which shrinks them up to 24-fold before the shuffle. Readings at other times
-are counted one instant at a time. Equal instants always go the same way, so the result is exact for any data.
+minute, with a counter for each hour, which shrinks them up to 24-fold before the shuffle. A reading at another time
+has a row to itself, in the same scan. Equal instants always go the same way, so the result is exact for any data.
 """
 
 from collections.abc import Sequence
@@ -19,19 +19,17 @@ _MARK_SECONDS = 300
 
 def repeated_instants(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each group and timestamp with more than one row, and its number of `copies`. Null equals null."""
-    on_mark = F.expr(f"unix_micros(timestamp) % {_MARK_SECONDS * MICROS} <=> 0")
+    on_mark = F.expr(f"unix_micros(timestamp) % {_MARK_SECONDS * MICROS} = 0")
     counters = ", ".join(f"count(if(hour = {hour}, 1, NULL))" for hour in range(24))
-    regular = (
-        rows.where(on_mark)
-        .withColumn("hour", utc_hour())
-        .groupBy(*group, F.expr(f"unix_seconds(timestamp) - hour * {HOUR} AS at_hour_zero"))
+    return (
+        rows.withColumn("hour", F.when(on_mark, utc_hour()).otherwise(0))
+        .groupBy(*group, F.expr(f"unix_micros(timestamp) - hour * {HOUR * MICROS} AS at_hour_zero"))
         .agg(F.expr(f"array({counters}) AS tally"))
         .where("array_max(tally) > 1")
         .selectExpr(*group, "at_hour_zero", "posexplode(tally) AS (hour, copies)")
-        .selectExpr(*group, f"timestamp_seconds(at_hour_zero + hour * {HOUR}) AS timestamp", "copies")
+        .where("copies > 1")
+        .selectExpr(*group, f"timestamp_micros(at_hour_zero + hour * {HOUR * MICROS}) AS timestamp", "copies")
     )
-    irregular = rows.where(~on_mark).groupBy(*group, "timestamp").agg(F.count("*").alias("copies"))
-    return regular.union(irregular).where("copies > 1")
 
 
 def split_off_repeats(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:

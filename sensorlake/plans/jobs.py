@@ -1,15 +1,16 @@
 """The single-day jobs, for a scheduler to call one by one.
 
-Each takes an input path and an execution date, and rejects a bad date before anything starts. What one returns is
-the next one's input path. It uses the caller's session if given, and otherwise starts and stops its own.
+Each takes an input path and an execution date, and rejects a bad date before anything starts; None stands for the
+current UTC time. What one returns is the next one's input path. It uses the caller's session if given, and otherwise
+starts and stops its own.
 """
 
 import re
-from datetime import date
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import SparkSession
 
-from sensorlake.bronze.landing import land_documents
+from sensorlake.bronze.landing import LandingReport, land_documents, report_landed
 from sensorlake.functions.parsing import DATE_PATTERN
 from sensorlake.gold.marts import SENSOR_OPS, WILDFIRE_RISK, Mart
 from sensorlake.operators.days import on_days
@@ -17,7 +18,7 @@ from sensorlake.quality.checks import Expectations
 from sensorlake.quality.gate import DayVerdict, check_days
 from sensorlake.session import session_scope
 from sensorlake.silver.transform import transform_days
-from sensorlake.sources.bronze_files import read_day_documents
+from sensorlake.sources.bronze_files import read_whole_day
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.silver_files import read_silver_day
 from sensorlake.sources.tables import read_table_at
@@ -28,42 +29,53 @@ _TIME = _HOURS + r"(?::[0-5]\d(?::[0-5]\d(?:[.,]\d+)?)?)?"
 _OFFSET = rf"(?:Z|[+-]{_HOURS}(?::?[0-5]\d)?)"
 EXECUTION_DATE_PATTERN = rf"{DATE_PATTERN}(?:[T ]{_TIME}{_OFFSET}?)?"
 
+ExecutionDate = str | date | None
 
-def parse_execution_date(execution_date: str | date) -> date:
-    """The day that a run stands for: the date as written, whatever time and offset follow."""
+
+def parse_logical_time(execution_date: ExecutionDate) -> datetime:
+    """The date and time of day that a run stands for, both as written, whatever offset follows. A date is midnight."""
+    execution_date = datetime.now(timezone.utc) if execution_date is None else execution_date
     text = execution_date.isoformat() if isinstance(execution_date, date) else execution_date
     if not re.fullmatch(EXECUTION_DATE_PATTERN, text, re.ASCII):
         raise ValueError(f"not an ISO 8601 date or date-time: {text!r}")
-    return date.fromisoformat(text[:10])
+    clock = re.match(r"[\d:]*", text[11:])[0] or "00"
+    return datetime.combine(date.fromisoformat(text[:10]), time.fromisoformat(clock))
+
+
+def parse_execution_date(execution_date: ExecutionDate) -> date:
+    """The day that a run stands for."""
+    return parse_logical_time(execution_date).date()
 
 
 def land(
     deliveries_path: str,
-    execution_date: str | date,
+    execution_date: ExecutionDate,
     lake_root: str,
     interval_seconds: int = Expectations.interval_seconds,
     spark: SparkSession | None = None,
-) -> str:
-    """Land one day's deliveries as one document per feed, and return the root below which they lie."""
-    day = parse_execution_date(execution_date)
+) -> LandingReport:
+    """Land one day's deliveries as one document per feed, named by the logical time, below the report's `root`."""
+    logical = parse_logical_time(execution_date)
     with session_scope(spark) as session:
-        deliveries = read_table_at(session, deliveries_path, "feed_readings")
-        land_documents(Lake(session, lake_root), deliveries.where(on_days([day])), interval_seconds)
-    return lake_root
+        lake = Lake(session, lake_root)
+        deliveries = read_table_at(session, deliveries_path, "feed_readings").where(on_days([logical.date()]))
+        return report_landed(lake, land_documents(lake, deliveries, interval_seconds, logical.time()))
 
 
-def transform(bronze_path: str, execution_date: str | date, lake_root: str, spark: SparkSession | None = None) -> str:
-    """Replace one day of Silver from its documents, and return that day's folder."""
+def transform(
+    bronze_path: str, execution_date: ExecutionDate, lake_root: str, spark: SparkSession | None = None
+) -> str:
+    """Replace one day of Silver from the documents of all its feeds, and return that day's folder."""
     day = parse_execution_date(execution_date)
     with session_scope(spark) as session:
         lake = Lake(session, lake_root)
-        transform_days(lake, read_day_documents(session, bronze_path, day), [day])
+        transform_days(lake, read_whole_day(session, bronze_path, day, lake_root), [day])
         return lake.silver.folder(day)
 
 
 def quality_check(
     silver_path: str,
-    execution_date: str | date,
+    execution_date: ExecutionDate = None,
     expected: Expectations = Expectations(),
     spark: SparkSession | None = None,
 ) -> DayVerdict:
@@ -75,12 +87,16 @@ def quality_check(
     return report.verdicts[0]
 
 
-def zone_mart(silver_path: str, execution_date: str | date, lake_root: str, spark: SparkSession | None = None) -> str:
+def zone_mart(
+    silver_path: str, execution_date: ExecutionDate, lake_root: str, spark: SparkSession | None = None
+) -> str:
     """Replace one day of the zone mart, and return that day's folder."""
     return _build_mart(WILDFIRE_RISK, silver_path, parse_execution_date(execution_date), lake_root, spark)
 
 
-def sensor_mart(silver_path: str, execution_date: str | date, lake_root: str, spark: SparkSession | None = None) -> str:
+def sensor_mart(
+    silver_path: str, execution_date: ExecutionDate, lake_root: str, spark: SparkSession | None = None
+) -> str:
     """Replace one day of the sensor mart, and return that day's folder."""
     return _build_mart(SENSOR_OPS, silver_path, parse_execution_date(execution_date), lake_root, spark)
 

@@ -54,7 +54,7 @@ def current_notices(
 
 
 def post_notices(lake: Lake, notices: DataFrame) -> DataFrame:
-    """Append the notices that the outbox lacks, and return those. One whose figures have changed counts as new."""
-    unposted = materialize(notices.join(outbox(lake).read(), list(_NOTICE), "left_anti"))
+    """Append the notices for whose day and cause the outbox has none, whatever its figures, and return those."""
+    unposted = materialize(notices.join(outbox(lake).read(), ["run_date", "cause"], "left_anti"))
     outbox(lake).append(unposted.withColumn("posted_at", F.current_timestamp()))
     return unposted

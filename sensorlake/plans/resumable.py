@@ -1,7 +1,8 @@
 """Publishing a long history in steps, so that a restart does only what is missing.
 
 Files in Gold prove nothing, since a stopped write leaves some too. A step counts as done once it stands in the
-ledger, where it is entered after its write has ended. Whatever lacks an entry is written again from scratch.
+ledger, where it is entered after its write has ended. Whatever lacks an entry is written again from scratch,
+and so is a day whose readings no longer have the fingerprint that was entered with it.
 """
 
 import logging
@@ -10,14 +11,15 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.gold.marts import MARTS, Mart
-from sensorlake.operators.days import days_frame, run_dates
+from sensorlake.operators.days import day_range
 from sensorlake.quality.checks import Expectations
 from sensorlake.quality.gate import GateReport, check_days
-from sensorlake.schemas import DATE, INT, STRING, schema_of
+from sensorlake.schemas import DATE, INT, READING_FIELDS, STRING, schema_of
 from sensorlake.session import in_parallel
 from sensorlake.sources import storage
 from sensorlake.sources.lake import Lake
@@ -29,7 +31,7 @@ RETRIES = 2
 RETRY_PAUSE_SECONDS = 30.0
 
 _LEDGER_FOLDER = "_ledger"
-_LEDGER_SCHEMA = schema_of(run_date=DATE, mart=STRING, attempt=INT)
+_LEDGER_SCHEMA = schema_of(run_date=DATE, mart=STRING, attempt=INT, fingerprint=STRING)
 
 
 def with_retries(step: Callable[[], None], pause_seconds: float) -> None:
@@ -44,19 +46,31 @@ def with_retries(step: Callable[[], None], pause_seconds: float) -> None:
 
 
 def completed_work(lake: Lake) -> DataFrame:
-    """The ledger: one row per published run_date and mart, with the attempt that completed it."""
+    """The ledger: one row per published run_date and mart, with the last attempt that completed it."""
     ledger = lake.path(_LEDGER_FOLDER)
     entries = storage.matches(lake.spark, ledger, "attempt-*/*/part-*")
-    return read_parquet(lake.spark, _LEDGER_SCHEMA, (f"{ledger}/{entry}" for entry in entries))
+    entered = read_parquet(lake.spark, _LEDGER_SCHEMA, (f"{ledger}/{entry}" for entry in entries))
+    last = entered.groupBy("run_date", "mart").agg(F.max(F.struct("attempt", "fingerprint")).alias("last"))
+    return last.select("run_date", "mart", "last.*")
+
+
+def day_fingerprints(readings: DataFrame) -> dict[date, str]:
+    """For each day with rows, a text that changes with any of their values but not with their order or storage."""
+    row_hash = F.xxhash64(*READING_FIELDS, *map(F.isnull, READING_FIELDS)).cast("decimal(20, 0)")
+    return dict(readings.groupBy("run_date").agg(F.concat_ws(":", F.count("*"), F.sum(row_hash))).collect())
 
 
 class Attempt:
-    """One try at publishing. It learns its number, and what is done already, from the lake alone."""
+    """One try at publishing some readings. It learns its number, and what is done already, from the lake alone."""
 
-    def __init__(self, lake: Lake, retry_pause_seconds: float = RETRY_PAUSE_SECONDS):
+    def __init__(self, lake: Lake, readings: DataFrame, retry_pause_seconds: float = RETRY_PAUSE_SECONDS):
         self._lake = lake
         self._retry_pause_seconds = retry_pause_seconds
-        self._done = {(row.mart, row.run_date) for row in completed_work(lake).collect()}
+        self._readings = readings
+        self.fingerprints = day_fingerprints(readings)
+        entries = completed_work(lake).dropna().collect()
+        unchanged = (row for row in entries if row.fingerprint == self.fingerprints.get(row.run_date))
+        self._done = {(row.mart, row.run_date) for row in unchanged}
         self.number = len(storage.matches(lake.spark, lake.path(_LEDGER_FOLDER), "attempt-*")) + 1
         self._folder = lake.path(f"{_LEDGER_FOLDER}/attempt-{self.number}")
         storage.make_folder(lake.spark, self._folder)
@@ -64,18 +78,19 @@ class Attempt:
     def missing(self, mart: Mart, days: Sequence[date]) -> list[date]:
         return [day for day in days if (mart.name, day) not in self._done]
 
-    def publish(self, readings: DataFrame, days: Sequence[date], marts: Sequence[Mart] = MARTS) -> None:
+    def publish(self, days: Sequence[date], marts: Sequence[Mart] = MARTS) -> None:
         """One step: write what the marts still lack of these days, and enter it in the ledger."""
-        in_parallel(self._lake.spark, [partial(self._publish_mart, mart, readings, days) for mart in marts])
+        in_parallel(self._lake.spark, [partial(self._publish_mart, mart, days) for mart in marts])
 
-    def _publish_mart(self, mart: Mart, readings: DataFrame, days: Sequence[date]) -> None:
+    def _publish_mart(self, mart: Mart, days: Sequence[date]) -> None:
         days = self.missing(mart, days)
         if not days:
             return
         step = {"mart": F.lit(mart.name), "attempt": F.lit(self.number)}
-        entries = days_frame(self._lake.spark, days).withColumns(step)
+        inputs = pa.table({"run_date": days, "fingerprint": [self.fingerprints.get(day, "") for day in days]})
+        entries = self._lake.spark.createDataFrame(inputs).withColumns(step).coalesce(1)
         entry_path = f"{self._folder}/{mart.name}-{days[0]}"
-        with_retries(partial(mart.publish, self._lake, readings, days), self._retry_pause_seconds)
+        with_retries(partial(mart.publish, self._lake, self._readings, days), self._retry_pause_seconds)
         with_retries(partial(entries.write.parquet, entry_path, "overwrite"), self._retry_pause_seconds)
         self._done.update((mart.name, day) for day in days)
 
@@ -87,12 +102,13 @@ def resume_publishing(
     days_per_step: int = 31,
     retry_pause_seconds: float = RETRY_PAUSE_SECONDS,
 ) -> GateReport:
-    """Check the days that are not fully published yet, and publish those that pass. A stop loses one step at most."""
-    attempt, days = Attempt(lake, retry_pause_seconds), run_dates(readings)
+    """Check the calendar days that are unpublished or have changed, and publish those that pass, step by step."""
+    attempt = Attempt(lake, readings, retry_pause_seconds)
+    days = day_range(min(attempt.fingerprints), max(attempt.fingerprints)) if attempt.fingerprints else []
     report = check_days(readings, expected, sorted({day for mart in MARTS for day in attempt.missing(mart, days)}))
     passing = report.passing_days
     for start in range(0, len(passing), days_per_step):
-        attempt.publish(readings, passing[start : start + days_per_step])
+        attempt.publish(passing[start : start + days_per_step])
     return report
 
 

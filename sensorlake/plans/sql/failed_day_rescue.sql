@@ -1,18 +1,7 @@
 WITH calendar AS (${history_calendar}),
 failing AS (SELECT * FROM (${day_verdicts(readings, calendar)}) WHERE failed_checks > 0),
 failing_days AS (SELECT run_date FROM failing),
-accepted AS (
-    SELECT *
-    FROM (SELECT * FROM readings QUALIFY count(*) OVER (PARTITION BY run_date, sensor_id, timestamp) = 1)
-    WHERE sensor_id IS NOT NULL
-        AND zone_id IS NOT NULL
-        AND timestamp IS NOT NULL
-        AND temperature_f BETWEEN -60 AND 160
-        AND humidity_pct BETWEEN 0 AND 100
-        AND wind_speed_mph BETWEEN 0 AND 200
-        AND pm25_ugm3 >= 0
-        AND battery_pct BETWEEN 0 AND 100
-),
+accepted AS (${acceptable_rows(readings)}),
 retried AS (${day_verdicts(accepted, failing_days)}),
 zone_sizes AS (
     SELECT run_date, count(*) AS zones

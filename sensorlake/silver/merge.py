@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
+from sensorlake.functions.clock import utc_date
 from sensorlake.functions.parsing import written_date
 from sensorlake.operators.days import lies_in_day_order, run_dates
 from sensorlake.operators.joins import broadcast_if_small, fits_broadcast
@@ -44,10 +45,12 @@ class Merge:
             rewrite(self.silver, kept.unionByName(added), self.touched_days, clustered)
 
     def merged_with_actions(self) -> DataFrame:
-        """Silver after `apply`, with each row's `action`: inserted, updated or kept."""
+        """Silver after `apply`, with each row's `action`: inserted, updated or kept. Only touched days are joined."""
         replaced = self.displaced.select(*_KEY).distinct().withColumn("action", F.lit("updated"))
         actions = self.winners.select(*_KEY).join(replaced, _KEY, "left").fillna("inserted", ["action"])
-        return self.silver.read().join(broadcast_if_small(actions), _KEY, "left").fillna("kept", ["action"])
+        touched = self.silver.read(self.touched_days).join(broadcast_if_small(actions), _KEY, "left")
+        untouched = self.silver.read(set(self.silver.partitions()) - set(self.touched_days))
+        return touched.unionByName(untouched, allowMissingColumns=True).fillna("kept", ["action"])
 
     def __str__(self) -> str:
         return (
@@ -77,24 +80,27 @@ def plan_merge(lake: Lake, deliveries: DataFrame) -> Merge:
     """Work out how each key's last delivery replaces all stored rows with that key, on whichever day they lie."""
     finish_rewrites(lake.silver)
     winners = materialize(latest_deliveries(deliveries))
-    (span,) = winners.selectExpr(
-        "coalesce(sum(deliveries), 0) AS used",
-        "unix_micros(min(timestamp)) AS earliest",
-        "unix_micros(max(timestamp)) AS latest",
-        "collect_set(run_date) AS days",
-    ).collect()
+    spans = (
+        winners.groupBy(utc_date())
+        .agg(
+            F.sum("deliveries").alias("used"),
+            F.unix_micros(F.min("timestamp")).alias("earliest"),
+            F.unix_micros(F.max("timestamp")).alias("latest"),
+            F.collect_set("run_date").alias("days"),
+        )
+        .collect()
+    )
     is_small = fits_broadcast(winners.select(*_KEY))
-    # The time range reaches the Parquet scan, which then skips most of a long history.
-    in_span = F.col("timestamp").between(*(F.timestamp_micros(F.lit(end)) for end in (span.earliest, span.latest)))
-    stored = lake.silver.read().where(in_span).select(*_KEY, "run_date")
+    # A time range per delivered date reaches the Parquet scan, which then skips all other days of a long history.
+    stored = lake.silver.read().where(_within_any(spans)).select(*_KEY, "run_date")
     displaced = materialize(stored.join(_keys(winners, is_small), _KEY, "left_semi").distinct())
     return Merge(
         lake.silver,
         winners.drop("deliveries"),
         is_small,
         displaced,
-        touched_days=sorted({*span.days, *run_dates(displaced)}),
-        skipped_deliveries=deliveries.count() - span.used,
+        touched_days=sorted(set(run_dates(displaced)).union(*(span.days for span in spans))),
+        skipped_deliveries=deliveries.count() - sum(span.used for span in spans),
     )
 
 
@@ -108,3 +114,12 @@ def merge_deliveries(lake: Lake, deliveries: DataFrame) -> Merge:
 def _keys(winners: DataFrame, is_small: bool) -> DataFrame:
     keys = winners.select(*_KEY)
     return F.broadcast(keys) if is_small else keys
+
+
+def _within_any(spans: list) -> Column:
+    """Halving keeps the expression shallow, however many spans there are."""
+    if len(spans) > 1:
+        return _within_any(spans[::2]) | _within_any(spans[1::2])
+    if not spans:
+        return F.lit(False)
+    return F.expr(f"timestamp BETWEEN timestamp_micros({spans[0].earliest}) AND timestamp_micros({spans[0].latest})")

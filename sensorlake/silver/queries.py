@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
 from sensorlake.operators.days import run_dates
-from sensorlake.silver import repair
+from sensorlake.silver import evolution, repair
 from sensorlake.silver.casting import type_readings
 from sensorlake.silver.merge import merge_deliveries
 from sensorlake.silver.transform import import_history, transform_days
@@ -25,6 +25,13 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read()
 
 
+def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Silver with the fields that it does not know, and list every value in them from what was stored."""
+    lake, documents = Lake.scratch(spark), read_table(spark, data_dir, "bronze_files")
+    evolution.transform_keeping_new_fields(lake, documents, run_dates(documents))
+    return evolution.new_field_values(evolution.extended_silver(lake).read())
+
+
 def bad_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the history into accepted and quarantined rows, and return the quarantine."""
     lake, readings = Lake.scratch(spark), read_table(spark, data_dir, "readings")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.operators.days import lies_in_day_order, on_days
 from sensorlake.operators.joins import fits_broadcast, join_null_safe
-from sensorlake.operators.repeats import repeated_instants, split_off_repeats
+from sensorlake.operators.repeats import repeated_instants
 from sensorlake.quality.checks import DAY_KEY, DUPLICATE_CHECK_NO, READING_KEY, ROW_CHECKS, SENSOR_DAY
 from sensorlake.schemas import DATE, READING_FIELDS, STRING, TIMESTAMP, schema_of
 from sensorlake.silver.casting import with_alert_flag
@@ -38,6 +38,12 @@ def reading_quarantine(lake: Lake) -> PartitionedTable:
     return lake.table(f"{_SCREENED_FOLDER}/outcome={_QUARANTINED}", schema)
 
 
+def acceptable_rows(readings: DataFrame) -> DataFrame:
+    """The rows that `quarantine_bad_rows` would accept."""
+    sound = readings.where(" AND ".join(f"({check.failure_sql}) IS NOT TRUE" for check in ROW_CHECKS))
+    return sound.join(repeated_instants(readings, SENSOR_DAY), list(DAY_KEY), "left_anti")
+
+
 def quarantine_bad_rows(lake: Lake, readings: DataFrame, days: Sequence[date]) -> None:
     """Store each row of the given days either as accepted or in the quarantine."""
     reasons = [f"if({check.failure_sql}, '{check.number}', NULL)" for check in ROW_CHECKS]
@@ -67,29 +73,39 @@ class DedupeReport:
 
 
 def dedupe_silver(lake: Lake, readings: DataFrame | None = None) -> DedupeReport:
-    """Rewrite Silver with the latest whole row per sensor and instant, from `readings` or else from itself."""
+    """Leave Silver with the latest whole row per sensor and instant, from `readings` or else from itself.
+
+    Two scans of the keys find the days that hold a null or repeated key. In place, only those are read whole and
+    rewritten. The rows of other days are never shuffled by key.
+    """
     finish_rewrites(lake.silver)
-    if readings is None:
-        readings = lake.silver.read()
-    has_key = "sensor_id IS NOT NULL AND timestamp IS NOT NULL"
-    before = readings.groupBy("run_date").agg(F.expr("count(*) AS rows"), F.expr(f"count_if({has_key}) AS keyed"))
-    days = before.collect()
-    survivors = with_alert_flag(latest_versions(readings.where(has_key)))
-    rewrite(lake.silver, survivors, [day.run_date for day in days], clustered=lies_in_day_order(readings))
-    surviving = lake.silver.read(day.run_date for day in days).count()
-    return DedupeReport(
-        duplicate_rows=sum(day.keyed for day in days) - surviving,
-        null_key_rows=sum(day.rows - day.keyed for day in days),
-    )
-
-
-def latest_versions(readings: DataFrame) -> DataFrame:
+    source = (lake.silver.read() if readings is None else readings).select(*schemas.READINGS.names)
+    key, has_key = list(READING_KEY), F.expr("sensor_id IS NOT NULL AND timestamp IS NOT NULL")
+    with ScratchFolder(lake.spark, "duplicates") as scratch:
+        repeated = scratch.store(repeated_instants(source.where(has_key), ["sensor_id"]))
+        surplus, is_small = repeated.selectExpr("coalesce(sum(copies - 1), 0)").first()[0], fits_broadcast(repeated)
+        repeated = F.broadcast(repeated) if is_small else repeated
+        by_day = source.join(repeated, key, "left").groupBy("run_date")
+        counted = by_day.agg(F.count_if(~has_key).alias("keyless"), F.count("copies").alias("contested")).collect()
+        dirty_days = [day.run_date for day in counted if day.keyless or day.contested]
+        clean_days = [] if readings is None else [day.run_date for day in counted if day.run_date not in dirty_days]
+
+        dirty = source.where(on_days(dirty_days) & has_key)
+        winners = _latest_versions(dirty.join(repeated, key, "left_semi")).hint("rebalance", "run_date")
+        uncontested = dirty.join(repeated, key, "left_anti").unionByName(source.where(on_days(clean_days)))
+        survivors = uncontested.unionByName(winners)
+        if dirty_days or clean_days:
+            clustered = is_small and (readings is None or lies_in_day_order(source))
+            rewrite(lake.silver, with_alert_flag(survivors), dirty_days + clean_days, clustered)
+    return DedupeReport(duplicate_rows=surplus, null_key_rows=sum(day.keyless for day in counted))
+
+
+def _latest_versions(contested: DataFrame) -> DataFrame:
     """Per sensor and instant, the row stored last. Rows stored at the same time are told apart by their other columns.
 
     The winner is the maximum of a struct, not the first row of a window, so that a key with very many copies is
-    reduced before the shuffle. Readings that lie in day order stay so.
+    reduced before the shuffle.
     """
-    single, contested = split_off_repeats(readings.select(*schemas.READINGS.names), ["sensor_id"])
     tie_breakers = [name for name in schemas.READINGS.names if name not in (*READING_KEY, "ingested_at")]
     winners = contested.groupBy(*READING_KEY).agg(F.max(F.struct("ingested_at", *tie_breakers)).alias("latest"))
-    return single.unionByName(winners.select(*READING_KEY, "latest.*").hint("rebalance", "run_date"))
+    return winners.select(*READING_KEY, "latest.*")

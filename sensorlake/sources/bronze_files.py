@@ -1,7 +1,8 @@
 """The Bronze layout, FEED_ID/bronze/YYYY/MM/DD/readings_YYYYMMDD_HHMMSS.json, and reading documents from it."""
 
+import re
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, time
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +34,8 @@ def landing_name(day: date) -> str:
     return f"bronze/{day_folder(day)}/readings_{day.isoformat().replace('-', '')}_000000.json"
 
 
-def landing_key() -> Column:
-    """The key of the scheduled extract for a row's feed_id and run_date.
+def landing_key(logical_time: time = time()) -> Column:
+    """The key of the extract for a row's feed_id and run_date. The scheduled one has the logical time midnight.
 
     A feed's folder bears its id, except that characters which would leave or hide the folder are escaped.
     """
@@ -43,7 +44,8 @@ def landing_key() -> Column:
         folder = F.replace(folder, F.lit(character), F.lit(f"%{ord(character):02X}"))
     folder = F.regexp_replace(F.regexp_replace(folder, r"^\.", "%2E"), "^_", "%5F")
     name = "'/bronze/' || replace(string(run_date), '-', '/') || '/readings_' || replace(string(run_date), '-')"
-    return F.concat(F.when(F.col("feed_id") == "", _EMPTY_NAME).otherwise(folder), F.expr(f"{name} || '_000000.json'"))
+    folder = F.when(F.col("feed_id") == "", _EMPTY_NAME).otherwise(folder)
+    return F.concat(folder, F.expr(name), F.lit(f"_{logical_time:%H%M%S}.json"))
 
 
 def _unescaped(text: Column) -> Column:
@@ -104,6 +106,28 @@ def read_day_documents(spark: SparkSession, path: str, day: date) -> DataFrame:
     return read_files(spark, files).withColumn("run_date", F.lit(day))
 
 
+def read_whole_day(spark: SparkSession, path: str, day: date, lake_root: str) -> DataFrame:
+    """Like `read_day_documents`, for a job that replaces the whole day and so must not miss a feed.
+
+    A path within one feed of the lake is widened by the lake's other feeds. One within a feed elsewhere, beside
+    which other feeds have that day too, raises ValueError, since nothing says whether those belong to this lake.
+    """
+    documents = read_day_documents(spark, path, day)
+    full_path, root = storage.qualified(spark, path), storage.qualified(spark, lake_root)
+    if storage.exists(spark, f"{full_path}/bronze"):
+        full_path += "/bronze"
+    within = re.fullmatch(r"(.*)/([^/]+)/bronze(/\d{4}(/.*)?)?", full_path)
+    if not within or f"{within[1]}/{within[2]}" == root:
+        return documents
+    own_feed = feed_of(F.lit(f"{within[2]}/{landing_name(day)}"))
+    others = read_layout(spark, within[1], [day]).where(F.col("feed_id") != own_feed)
+    if within[1] == root:
+        return documents.unionByName(others)
+    if not others.select("feed_id").isEmpty():
+        raise ValueError(f"{path} is only one of the feeds of {day}; name their root, {within[1]}")
+    return documents
+
+
 def read_layout(spark: SparkSession, folder: str, days: Sequence[date] | None = None) -> DataFrame:
     """The files of the given days, or of all, below a lake's root, a feed's folder or its bronze folder."""
     dated = [_ANY_DAY] if days is None else [day_folder(day) for day in days]
@@ -119,7 +143,9 @@ def read_files(spark: SparkSession, globs: list[str]) -> DataFrame:
     uris = files.inputFiles()
     if len(uris) == files.count():
         return documents
-    listed = spark.createDataFrame(pa.table({"uri": uris})).select(*_identity(F.col("uri")))
+    listed = spark.createDataFrame(pa.table({"uri": uris})).select(
+        *_identity(F.col("uri")), _unescaped(F.regexp_replace("uri", "^file:///", "file:/")).alias("path")
+    )
     empty = listed.join(documents, "object_key", "left_anti").withColumns({"body": F.lit(""), "length": F.lit(0)})
     return documents.unionByName(empty, allowMissingColumns=True)
 

@@ -1,19 +1,74 @@
-"""Merging the small files that many feeds or many batches leave in a table's partitions."""
+"""Merging the small files that many feeds or many batches leave in the days of a table."""
 
+from dataclasses import dataclass, replace
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.sources.partitioned import Partition, PartitionedTable
+from sensorlake.operators.days import days_array
+from sensorlake.operators.joins import broadcast_if_small
+from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.rewrites import finish_rewrites, rewrite
+from sensorlake.sources.scratch import materialize
+
+TARGET_FILE_ROWS = 5_000_000
+
+
+@dataclass(frozen=True)
+class CompactionReport:
+    """The number of files of every day, and which days were rewritten."""
+
+    files_before: dict[date, int]
+    files_after: dict[date, int]
+    compacted: list[date]
+
+    def __str__(self) -> str:
+        before, after = self.files_before, self.files_after
+        days = (f"{day}: {before[day]} file(s) before, {after[day]} after" for day in before)
+        return "\n".join([*days, f"compacted {len(self.compacted)} day(s)"])
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
 
+def compact(table: PartitionedTable, target_rows: int = TARGET_FILE_ROWS) -> CompactionReport:
+    """Rewrite the days that are not compact, without changing a row. A stopped run can simply be repeated.
 
-def compact(table: PartitionedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> list[Partition]:
-    """Rewrite the partitions that have several files of a small mean size, and return them. No row changes."""
+    A day needs its rows divided by `target_rows` in files, rounded up. It is compact with fewer than twice as many,
+    none of them empty or above the target. Each needed file gets a task, which starts another file at the target;
+    that can never double the number. Days without rows are left alone.
+    """
     finish_rewrites(table)
-    sizes = table.files().groupBy("folder").agg(F.count("*").alias("files"), F.avg("length").alias("mean_bytes"))
-    folders = sizes.where((F.col("files") > 1) & (F.col("mean_bytes") < small_file_bytes)).select("folder")
-    fragmented = sorted(table.layout.parse(row.folder) for row in folders.collect())
-    if fragmented:
-        rewrite(table, table.read(fragmented), fragmented)
-    return fragmented
+    day, before = table.layout.column, _file_counts(table)
+    by_file = table.read(with_file=True).groupBy(day, "file_name").count()
+    by_day = by_file.groupBy(day).agg(F.ceil(F.sum("count") / target_rows), F.count("*"), F.max("count"))
+    needs = {
+        stored_day: need
+        for stored_day, need, filled, largest in sorted(by_day.collect())
+        if not filled == before[stored_day] < 2 * need or largest > target_rows
+    }
+    if not needs:
+        return CompactionReport(before, before, [])
+
+    def into_files(rows: DataFrame) -> DataFrame:
+        need = F.map_from_arrays(days_array(needs), F.lit(list(needs.values())))[F.col(day)]
+        share = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), need)
+        return rows.withColumn("share", share).repartition(sum(needs.values()), day, "share")
+
+    rewrite(replace(table, max_file_rows=target_rows), table.read(needs), needs, clustered=True, arrange=into_files)
+    return CompactionReport(before, _file_counts(table), list(needs))
+
+
+def rows_by_file(table: PartitionedTable, report: CompactionReport) -> DataFrame:
+    """The stored rows, each with its day's `files_before` and the `file_no`, from 1 within the day, that holds it."""
+    day, rows = table.layout.column, table.read(with_file=True)
+    counts = F.map_from_arrays(days_array(report.files_before), F.lit(list(report.files_before.values())))
+    figures = {
+        "files_before": counts[F.col(day)].cast("int"),
+        "file_no": F.row_number().over(Window.partitionBy(day).orderBy("file_name")),
+    }
+    files = materialize(rows.select(day, "file_name").distinct().withColumns(figures))
+    return rows.join(broadcast_if_small(files), [day, "file_name"]).select(*table.schema.names, *figures)
+
+
+def _file_counts(table: PartitionedTable) -> dict[date, int]:
+    counted = table.files().groupBy("folder").count().collect()
+    return dict(sorted((table.layout.parse(folder), files) for folder, files in counted))

@@ -21,13 +21,17 @@ Partition = date | int | tuple[str, date]
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Plain Hive-style folders that any Parquet reader can open. `sorted_by` orders the rows within each file."""
+    """Plain Hive-style folders that any Parquet reader can open.
+
+    `sorted_by` orders the rows within each file, and `max_file_rows`, unless 0, limits their number.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     layout: ByDay | ByHash | ByLabelAndDay = ByDay()
     sorted_by: tuple[str, ...] = ()
+    max_file_rows: int = 0
 
     def folder(self, partition: Partition) -> str:
         """The full path of a partition's folder."""
@@ -38,15 +42,16 @@ class PartitionedTable:
         pattern = "/".join(f"{column}=*" for column in self.layout.folder_columns)
         return sorted(self.layout.parse(folder) for folder in storage.matches(self.spark, self.path, pattern))
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. Files of other partitions are not even listed."""
+    def read(self, partitions: Iterable[Partition] | None = None, with_file: bool = False) -> DataFrame:
+        """The rows of the given partitions, or of all, if asked with their `file_name`. No other is even listed."""
         stored = set(self.partitions())
         wanted = sorted(stored if partitions is None else stored.intersection(partitions))
         derived = self.layout.from_folders()
         columns = {field.name: field.dataType for field in self.schema if field.name not in derived}
         numbered = {name: INT for name in self.layout.folder_columns if name not in columns}
         rows = read_parquet(self.spark, schema_of(**columns, **numbered), map(self.folder, wanted), basePath=self.path)
-        return rows.withColumns(derived).selectExpr(*self.schema.names)
+        file_name = ["_metadata.file_name" if wanted else "'' AS file_name"] if with_file else []
+        return rows.withColumns(derived).selectExpr(*self.schema.names, *file_name)
 
     def files(self) -> DataFrame:
         """One row per data file, with its partition's `folder` and its `length` in bytes. No file is opened."""
@@ -82,7 +87,8 @@ class PartitionedTable:
         rows = rows.withColumns(self.layout.to_folders()).drop("_partition", *self.layout.from_folders())
         if self.sorted_by:
             rows = rows.sortWithinPartitions(*folders, *self.sorted_by)
-        return rows.write.partitionBy(*folders).option("compression", CODEC)
+        limit = {"maxRecordsPerFile": self.max_file_rows} if self.max_file_rows else {}
+        return rows.write.partitionBy(*folders).options(compression=CODEC, **limit)
 
     def _first_file(self, partition: Partition) -> str | None:
         return storage.first_match(self.spark, self.folder(partition), "[^_.]*")

@@ -5,7 +5,7 @@ the old ones, a stop at that moment would lose them for good. So the new rows ar
 and whoever changes the table next finishes an interrupted rewrite from that copy. A table has one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,25 @@ from sensorlake.sources.reminders import open_reminders, reminder
 from sensorlake.sources.scratch import ScratchFolder
 
 
-def rewrite(table: PartitionedTable, rows: DataFrame, partitions: Iterable[Partition], clustered: bool = False) -> None:
-    """Like `table.replace`, for rows that may be computed from the old. Call `finish_rewrites` before reading those."""
+def rewrite(
+    table: PartitionedTable,
+    rows: DataFrame,
+    partitions: Iterable[Partition],
+    clustered: bool = False,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Like `table.replace`, for rows that may be computed from the old. Call `finish_rewrites` before reading those.
+
+    `arrange` may deal the rows out to the tasks that write the final files.
+    """
     partitions = sorted(partitions)
     if set(table.partitions()).isdisjoint(partitions):
-        table.replace(rows, partitions, clustered)
+        table.replace(arrange(rows), partitions, clustered)
         return
     copy = ScratchFolder(table.spark, "rows", parent=_staging(table))
     rows.selectExpr(*table.schema.names).write.parquet(copy.path, compression=CODEC)
     with reminder(table.spark, _staging(table), copy=copy.name, folders=list(map(table.layout.folder, partitions))):
-        table.replace(_copied_rows(table, copy.name), partitions, clustered)
+        table.replace(arrange(_copied_rows(table, copy.name)), partitions, clustered)
     copy.remove()
 
 

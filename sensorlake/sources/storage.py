@@ -2,9 +2,19 @@
 
 import re
 from collections.abc import Iterable
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+# Settings of Hadoop's S3 connector, and the PyArrow option that each stands for.
+_S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as a Hadoop object."""
@@ -18,6 +28,29 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def task_address(spark: SparkSession, folder: str) -> dict:
+    """How a Python task, which has no Hadoop client, reaches an existing folder: its `uri` and the `s3` options."""
+    system, location = locate(spark, folder)
+    uri = system.resolvePath(location).toString()
+    return {"uri": uri, "s3": s3_options(spark, uri)}
+
+
+def s3_options(spark: SparkSession, uri: str) -> dict | None:
+    """The session's endpoint and credentials for a URI's bucket, as PyArrow takes them; None for other storage."""
+    scheme, bucket = urlsplit(uri)[:2]
+    if scheme not in ("s3", "s3a"):
+        return None
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def setting(name: str) -> str | None:
+        return settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}")
+
+    options = {option: value for name, option in _S3_OPTIONS.items() if (value := setting(name))}
+    plain = setting("connection.ssl.enabled") == "false"
+    by_host = setting("path.style.access") != "true"
+    return options | {"scheme": "http" if plain else "https", "force_virtual_addressing": by_host}
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)

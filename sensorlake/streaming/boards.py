@@ -16,9 +16,9 @@ from sensorlake.functions.ratings import RATINGS, is_alert, is_rated, severity
 from sensorlake.gold.marts import WILDFIRE_RISK, zone_daily
 from sensorlake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from sensorlake.sources.lake import Lake
-from sensorlake.sources.layouts import ByDay, ByHash
+from sensorlake.sources.layouts import ByDay
 from sensorlake.sources.partitioned import PartitionedTable
-from sensorlake.streaming.sinks import upsert_changes
+from sensorlake.streaming.sinks import ChangeLog, for_each_batch, upsert_changes
 from sensorlake.zones.weather import zone_readings
 
 
@@ -34,17 +34,16 @@ def maintain_zone_mart(lake: Lake, readings: DataFrame) -> DataStreamWriter:
 
 @dataclass(frozen=True)
 class StatusBoard:
-    """Each sensor's last contact, battery and rating. Writer and readers must agree on the number of `buckets`."""
+    """Each sensor's last contact, battery and rating. A batch stores only the sensors that it heard from."""
 
     lake: Lake
-    buckets: int = 8
 
     @property
-    def table(self) -> PartitionedTable:
+    def table(self) -> ChangeLog:
         schema = schema_of(
             sensor_id=STRING, reading_count=LONG, last_seen=TIMESTAMP, battery_pct=DOUBLE, wildfire_risk=STRING
         )
-        return self.lake.table("live/sensor_status", schema, layout=ByHash("sensor_id", self.buckets))
+        return ChangeLog(self.lake.spark, self.lake.path("live/sensor_status"), schema)
 
     def maintain(self, readings: DataFrame) -> DataStreamWriter:
         """Values are chosen by their time of measurement, so a late row counts but never overrides a newer one."""
@@ -60,7 +59,7 @@ class StatusBoard:
                 F.max_by("wildfire_risk", rating_order).alias("wildfire_risk"),
             )
         )
-        return upsert_changes(status, self.table, ["sensor_id"])
+        return for_each_batch(status, self.table, self.table.upsert).outputMode("update")
 
     def read(self, silent_after_seconds: int = DAY) -> DataFrame:
         """The board as it stands. `silent` is derived here, since it changes without a row from the sensor."""

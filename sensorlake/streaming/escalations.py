@@ -1,58 +1,68 @@
 """How much warning there was: each CRITICAL reading matched with the HIGH readings shortly before it."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.fleet.series import sensor_readings
 from sensorlake.functions.clock import HOUR, follows_within, seconds_between, time_slot, utc_date
 from sensorlake.functions.ratings import is_alert, is_rated
-from sensorlake.operators.days import on_days
 from sensorlake.schemas import DATE, LONG, STRING, TIMESTAMP, schema_of
 from sensorlake.sources.lake import Lake
-from sensorlake.sources.layouts import ByDay
-from sensorlake.sources.partitioned import PartitionedTable
-from sensorlake.streaming.sinks import Journal, for_each_batch
+from sensorlake.streaming.sinks import Journal, batch_stamp, for_each_batch
 
 MAX_LEAD_SECONDS = 3 * HOUR
 
-_ONE_DAY = timedelta(days=1)
-
 
-def risk_escalations(lake: Lake) -> PartitionedTable:
-    """The matches, by the date of the critical reading."""
+def _matches(lake: Lake) -> Journal:
     schema = schema_of(date=DATE, sensor_id=STRING, critical_at=TIMESTAMP, warning_at=TIMESTAMP, lead_seconds=LONG)
-    return lake.table("live/escalations", schema, layout=ByDay("date"))
+    return Journal(lake.spark, lake.path("live/escalations"), schema)
+
+
+def risk_escalations(lake: Lake) -> DataFrame:
+    """The matches so far, with the date of the critical reading. One without a warning has a row until one comes."""
+    warnings = F.count("warning_at").over(Window.partitionBy("date", "sensor_id", "critical_at"))
+    stored = _matches(lake).read().withColumn("warnings", warnings)
+    return stored.where("warning_at IS NOT NULL OR warnings = 0").drop("warnings")
 
 
 def maintain_escalations(lake: Lake, readings: DataFrame) -> DataStreamWriter:
-    """After each batch, match anew the days it can affect. A late warning thus ends its critical's row without one."""
-    table = risk_escalations(lake)
-    journal = Journal(table, schema_of(date=DATE, sensor_id=STRING, timestamp=TIMESTAMP, wildfire_risk=STRING))
-
-    def maintain(batch: DataFrame, batch_id: int) -> None:
-        touched = journal.record(batch_id, batch.distinct())
-        # A warning late in the evening also counts for the next morning.
-        affected = {*touched, *(day + _ONE_DAY for day in touched)}
-        alerts = journal.read({*affected, *(day - _ONE_DAY for day in touched)}).distinct()
-        criticals = alerts.where(is_rated("CRITICAL") & on_days(affected, "date"))
-        table.replace(_match(criticals, alerts.where(is_rated("HIGH"))))
-
-    live_alerts = sensor_readings(readings).where(is_alert()).withColumn("date", utc_date())
-    return for_each_batch(live_alerts.select(*journal.schema.names), table, maintain)
-
-
-def _match(criticals: DataFrame, warnings: DataFrame) -> DataFrame:
-    """Join within slots of the longest lead, so that a sensor's readings meet only those near them in time."""
-    slot = time_slot("timestamp", MAX_LEAD_SECONDS)
-    criticals = criticals.select("date", "sensor_id", F.col("timestamp").alias("critical_at"), slot.alias("slot"))
-    warnings = warnings.select(
-        F.col("sensor_id").alias("warned_id"),
-        F.col("timestamp").alias("warning_at"),
-        F.explode(F.array(slot, slot + 1)).alias("warned_slot"),
+    """Append each match once, in the batch that completes it.
+
+    The state holds each sensor's alerts by slots of the longest lead, a warning also in the slot after its own. A
+    batch looks only at the slots that it adds to, and reads nothing stored.
+    """
+    slot, is_warning = time_slot("timestamp", MAX_LEAD_SECONDS), is_rated("HIGH")
+    sighting = F.struct("timestamp", "stamp")
+    slots = (
+        sensor_readings(readings)
+        .where(is_alert())
+        .withColumn("stamp", batch_stamp())
+        .withColumn("slot", F.explode(F.sequence(slot, slot + is_warning.cast("int"))))
+        .groupBy("sensor_id", "slot")
+        .agg(
+            F.collect_set(F.when(is_warning, sighting)).alias("warnings"),
+            F.collect_set(F.when(~is_warning, sighting)).alias("criticals"),
+            F.max("stamp").alias("now"),
+        )
+    )
+    return for_each_batch(_new_matches(slots), _matches(lake), _matches(lake).record).outputMode("update")
+
+
+def _new_matches(slots: DataFrame) -> DataFrame:
+    """A new critical meets all warnings of its slot, and a known one only the new warnings."""
+    criticals = slots.selectExpr(
+        "sensor_id",
+        "array_distinct(warnings.timestamp) AS all_warnings",
+        "array_except(warnings.timestamp, filter(warnings, seen -> seen.stamp < now).timestamp) AS new_warnings",
+        "filter(criticals, seen -> seen.stamp < now).timestamp AS known",
+        "explode(array_distinct(criticals.timestamp)) AS critical_at",
+    )
+    is_new = ~F.array_contains("known", F.col("critical_at"))
+    preceding = F.filter(
+        F.when(is_new, F.col("all_warnings")).otherwise(F.col("new_warnings")),
+        lambda warning: (warning < F.col("critical_at")) & follows_within(warning, "critical_at", MAX_LEAD_SECONDS),
     )
-    precedes = F.expr("sensor_id = warned_id AND slot = warned_slot AND warning_at < critical_at")
-    matched = criticals.join(warnings, precedes & follows_within("warning_at", "critical_at", MAX_LEAD_SECONDS), "left")
-    return matched.withColumn("lead_seconds", seconds_between("warning_at", "critical_at"))
+    matched = criticals.withColumn("warning_at", F.explode_outer(preceding)).where(is_new | F.isnotnull("warning_at"))
+    lead = seconds_between("warning_at", "critical_at")
+    return matched.withColumns({"date": utc_date("critical_at"), "lead_seconds": lead})

@@ -1,5 +1,7 @@
 """Live incidents per zone: alerts that follow each other closely. A late row may extend one or unite two."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,6 +16,7 @@ from sensorlake.sources.lake import Lake
 from sensorlake.sources.layouts import ByDay
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.rewrites import finish_rewrites, rewrite
+from sensorlake.sources.scratch import ScratchFolder
 from sensorlake.streaming.sinks import Journal, for_each_batch
 from sensorlake.zones.weather import zone_readings
 
@@ -30,27 +33,33 @@ _INCIDENTS = schema_of(
 
 
 def zone_incidents(lake: Lake) -> PartitionedTable:
-    """The incidents, by the date on which they started."""
+    """The incidents, by the date of their last alert, so that those which may still grow lie in the latest days."""
     return lake.table("live/incidents", _INCIDENTS, layout=ByDay("date"))
 
 
 def maintain_incidents(lake: Lake, readings: DataFrame) -> DataStreamWriter:
-    """After each batch, replace the incidents that come close to its days by ones formed anew from all their alerts."""
+    """After each batch, form anew the incidents of its zones that come close to its days. No other is read."""
     table = zone_incidents(lake)
-    journal = Journal(table, _SPANS)
+    journal = Journal(lake.spark, f"{table.path}_journal", _SPANS)
 
     def maintain(alerts: DataFrame, batch_id: int) -> None:
         finish_rewrites(table)
         counts = [F.count("*").alias("alert_count"), F.count_if(is_rated("CRITICAL")).alias("critical_count")]
         spans = slot_spans(alerts, ["zone_id", "sensor_id"], GAP_SECONDS, *counts)
-        touched = journal.record(batch_id, spans.withColumn("date", utc_date("first_at")))
-        if not touched:
-            return
-        may_change = F.arrays_overlap(_days_covered(GAP_SECONDS), days_array(touched))
-        reopened = table.read().where(may_change).select(F.explode(_days_covered(0)).alias("run_date"))
+        with ScratchFolder(lake.spark, "incidents") as scratch:
+            spans = scratch.store(spans.withColumn("date", utc_date("first_at")))
+            if touched := journal.record(spans, batch_id):
+                renew(spans.select("zone_id").distinct().withColumn("alerted", F.lit(True)), touched)
+
+    def renew(zones: DataFrame, touched: list[date]) -> None:
+        is_close = F.arrays_overlap(_days_covered(GAP_SECONDS), days_array(touched))
+        in_reach = table.read(day for day in table.partitions() if min(touched) - day <= timedelta(days=1))
+        reopened = in_reach.where(is_close).join(zones, "zone_id").select(F.explode(_days_covered(0)).alias("run_date"))
         days = {*touched, *run_dates(reopened)}
-        renewed = _form_incidents(journal.read(days)).where(may_change)
-        rewrite(table, table.read(days).where(~may_change).unionByName(renewed), days)
+        renewed = _form_incidents(journal.read(days).join(zones, "zone_id", "left_semi")).where(is_close)
+        ending = [day for day in days if min(touched) - day <= timedelta(days=1)]
+        others = table.read(ending).join(zones, "zone_id", "left").where(F.isnull("alerted") | ~is_close)
+        rewrite(table, others.drop("alerted").unionByName(renewed), ending)
 
     return for_each_batch(zone_readings(readings).where(is_alert()), table, maintain)
 
@@ -78,5 +87,5 @@ def _form_incidents(spans: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in _COUNTS),
             F.count_distinct("sensor_id").alias("sensor_count"),
         )
-        .withColumn("date", utc_date("started_at"))
+        .withColumn("date", utc_date("ended_at"))
     )

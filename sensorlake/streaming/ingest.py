@@ -1,28 +1,32 @@
 """Live intake: Silver kept current from landing documents, and deliveries passed on exactly once."""
 
+import logging
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake import schemas
 from sensorlake.bronze.documents import superseded_keys
+from sensorlake.bronze.large_documents import split_large_documents
+from sensorlake.functions.clock import utc_date
 from sensorlake.functions.metrics import METRIC_NAMES
 from sensorlake.operators.days import on_days, run_dates
 from sensorlake.operators.joins import broadcast_if_small
-from sensorlake.operators.repeats_task import drop_nearby_repeats
-from sensorlake.operators.tasks import shipped
-from sensorlake.quality.checks import READING_KEY
-from sensorlake.schemas import DATE, READING_FIELDS, STRING, schema_of
+from sensorlake.schemas import DATE, LONG, READING_FIELDS, STRING, schema_of
 from sensorlake.silver.casting import type_readings
-from sensorlake.silver.transform import LossCounter, document_readings
+from sensorlake.silver.transform import LossCounter, document_readings, unusable_documents
 from sensorlake.sources.lake import SILVER_FOLDER, Lake
-from sensorlake.sources.parquet import CODEC
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.rewrites import finish_rewrites, rewrite
-from sensorlake.streaming.sinks import Journal, checkpoint_path, for_each_batch
+from sensorlake.sources.scratch import ScratchFolder
+from sensorlake.streaming.sinks import ChangeLog, Journal, batch_stamp, for_each_batch
+from sensorlake.streaming.sources import Arrivals
+
+log = logging.getLogger(__name__)
 
 _DISTINCT_FOLDER = "live/readings"
 _DISTINCT_COLUMNS = ("sensor_id", "zone_id", "timestamp", *METRIC_NAMES, "wildfire_risk")
@@ -39,59 +43,86 @@ def maintain_silver(lake: Lake, documents: DataFrame) -> DataStreamWriter:
     New rows are appended. A day is rewritten only if rows must leave it: those of a superseded document, or those
     that this very batch wrote before it was interrupted.
     """
+    return for_each_batch(documents, live_silver(lake), partial(_update_silver, live_silver(lake)))
+
+
+def follow_landed_files(lake: Lake, glob: str, files_per_batch: int | None = None) -> DataStreamWriter:
+    """`maintain_silver` for the files that match a `layout_glob` now, empty ones and those landed again included.
+
+    Drain the result, and call this again for the files that have changed by then.
+    """
     table = live_silver(lake)
-    journal = Journal(table, schema_of(run_date=DATE, feed_id=STRING, object_key=STRING))
+    arrivals = Arrivals(lake.spark, f"{table.path}_arrivals")
+    arrivals.note_changes(glob, files_per_batch)
+
+    def maintain(notes: DataFrame, batch_id: int) -> None:
+        _update_silver(table, split_large_documents(arrivals.documents(notes)), batch_id)
+
+    return for_each_batch(arrivals.stream(), table, maintain)
 
-    def maintain(batch: DataFrame, batch_id: int) -> None:
-        finish_rewrites(table)
-        days = journal.record(batch_id, batch)
-        superseded = superseded_keys(journal.read(days))
-        current = batch.join(broadcast_if_small(superseded), "object_key", "left_anti")
-        withdrawn = superseded.union(batch.select("object_key"))
-        stored = table.read(days).select("run_date", "object_key").distinct()
-        outdated_days = run_dates(stored.join(withdrawn, "object_key", "left_semi"))
-        kept = table.read(outdated_days).join(withdrawn, "object_key", "left_anti")
-        # The new rows come first, so that the write runs in the session in which their losses are counted.
-        _write_days(current, outdated_days, lambda rows: rewrite(table, rows.unionByName(kept), outdated_days))
-        _write_days(current, sorted({*days} - {*outdated_days}), lambda rows: table.append(rows, clustered=True))
 
-    return for_each_batch(documents, table, maintain)
+def _update_silver(table: PartitionedTable, batch: DataFrame, batch_id: int) -> None:
+    finish_rewrites(table)
+    journal = Journal(table.spark, f"{table.path}_journal", schema_of(run_date=DATE, feed_id=STRING, object_key=STRING))
+    touched = journal.record(batch, batch_id)
+    superseded = superseded_keys(journal.read(touched))
+    current = batch.join(broadcast_if_small(superseded), "object_key", "left_anti")
+    withdrawn = superseded.union(batch.select("object_key"))
+    stored = table.read(touched).select("run_date", "object_key").distinct()
+    outdated_days = run_dates(stored.join(withdrawn, "object_key", "left_semi"))
+    kept = table.read(outdated_days).join(withdrawn, "object_key", "left_anti")
 
+    def write_days(days: list[date], write: Callable[[DataFrame], None]) -> None:
+        if days:
+            losses = LossCounter(days)
+            write(document_readings(current.where(on_days(days)), losses))
+            losses.report(table, unusable_documents(table).read(days).join(withdrawn, "object_key", "left_anti"))
 
-def _write_days(documents: DataFrame, days: list[date], write: Callable[[DataFrame], None]) -> None:
-    if days:
-        losses = LossCounter(days)
-        write(document_readings(documents.where(on_days(days)), losses))
-        losses.report()
+    # The new rows come first, so that the write runs in the session in which their losses are counted.
+    write_days(outdated_days, lambda rows: rewrite(table, rows.unionByName(kept), outdated_days))
+    write_days(sorted({*touched} - {*outdated_days}), lambda rows: table.append(rows, clustered=True))
+
+
+def _distinct_journal(lake: Lake) -> Journal:
+    schema = schema_of(date=DATE, **{name: READING_FIELDS[name] for name in _DISTINCT_COLUMNS})
+    return Journal(lake.spark, lake.path(_DISTINCT_FOLDER), schema)
+
+
+def _left_out(lake: Lake) -> ChangeLog:
+    return ChangeLog(lake.spark, lake.path(f"{_DISTINCT_FOLDER}_left_out"), schema_of(reason=STRING, deliveries=LONG))
 
 
 def pass_on_once(lake: Lake, deliveries: DataFrame) -> DataStreamWriter:
-    """Type the deliveries and append each distinct reading once. There is no watermark, so no repeat is too late.
+    """Type the deliveries and append each distinct reading once, by date. No repeat is too late to be recognised.
 
-    A stream's `dropDuplicates` sends all copies of a row to one task, so a flood of them is thinned out beforehand.
+    Unlike `dropDuplicates`, an aggregate reduces a flood of copies before the shuffle. All deliveries without a
+    sensor or a readable time form one more group, whose running count is stored and logged.
     """
-    path = lake.path(_DISTINCT_FOLDER)
-    readings = (
+    has_key = F.isnotnull("sensor_id") & F.isnotnull("timestamp")
+    groups = (
         type_readings(deliveries)
-        .select(*_DISTINCT_COLUMNS)
-        .observe("deliveries", F.expr("count_if(sensor_id IS NULL OR timestamp IS NULL) AS left_out"))
-        .dropna(subset=list(READING_KEY))
-    )
-    return (
-        readings.mapInArrow(shipped(drop_nearby_repeats), readings.schema)
-        .dropDuplicates()
-        .writeStream.format("parquet")
-        .options(path=path, checkpointLocation=checkpoint_path(path), compression=CODEC)
+        .withColumn("stamp", batch_stamp())
+        .groupBy(*(F.when(has_key, F.col(name)).alias(name) for name in _DISTINCT_COLUMNS))
+        .agg(F.count("*").alias("deliveries"), (F.min("stamp") == F.max("stamp")).alias("is_new"))
     )
 
+    def append(changed: DataFrame, batch_id: int) -> None:
+        with ScratchFolder(lake.spark, "readings") as scratch:
+            changed = scratch.store(changed.where(F.col("is_new") | ~has_key))
+            _distinct_journal(lake).record(changed.where(has_key).withColumn("date", utc_date()), batch_id)
+            keyless = changed.where(~has_key).selectExpr("'no key' AS reason", "deliveries")
+            for total in keyless.collect():
+                _left_out(lake).upsert(keyless, batch_id)
+                log.warning("left out %d deliveries so far, for want of a sensor or a readable time", total.deliveries)
+
+    return for_each_batch(groups, _distinct_journal(lake), append).outputMode("update")
+
 
-def rows_left_out(query: StreamingQuery) -> int:
-    """How many deliveries the recent batches of `pass_on_once` left out for want of a sensor or a readable time."""
-    observed = (progress.observedMetrics.get("deliveries") for progress in query.recentProgress)
-    return sum(figures["left_out"] for figures in observed if figures)
+def rows_left_out(lake: Lake) -> int:
+    """How many deliveries `pass_on_once` has left out, over all its batches and restarts."""
+    return sum(row.deliveries for row in _left_out(lake).read().collect())
 
 
 def distinct_readings(lake: Lake) -> DataFrame:
-    """All that `pass_on_once` has committed."""
-    schema = schema_of(**{name: READING_FIELDS[name] for name in _DISTINCT_COLUMNS})
-    return lake.spark.read.schema(schema).parquet(lake.path(_DISTINCT_FOLDER))
+    """All that `pass_on_once` has stored."""
+    return _distinct_journal(lake).read().drop("date")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sensorlake.functions.metrics import WEATHER_METRICS
@@ -19,11 +19,11 @@ from sensorlake.streaming.sources import replay_table
 
 def _replay(
     spark: SparkSession, data_dir: str, job: Callable[[DataFrame], DataStreamWriter], table: str, *columns: str
-) -> StreamingQuery:
+) -> None:
     """Run a job over a table's stream, which is declared with the given columns or else with all."""
     schema = StructType([field for field in TABLE_SCHEMAS[table] if not columns or field.name in columns])
     with ScratchFolder(spark, "stream") as scratch:
-        return drain(job(replay_table(spark, table_path(data_dir, table), schema, scratch)))
+        drain(job(replay_table(spark, table_path(data_dir, table), schema, scratch)))
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type live deliveries and pass each reading on exactly once."""
     lake = Lake.scratch(spark)
-    query = _replay(spark, data_dir, partial(ingest.pass_on_once, lake), "feed_readings")
-    print(f"left out {ingest.rows_left_out(query)} deliveries without a sensor or a readable time")
+    _replay(spark, data_dir, partial(ingest.pass_on_once, lake), "feed_readings")
+    print(f"left out {ingest.rows_left_out(lake)} deliveries without a sensor or a readable time")
     return ingest.distinct_readings(lake)
 
 
@@ -85,4 +85,4 @@ def stream_risk_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     columns = ["sensor_id", "timestamp", "wildfire_risk"]
     _replay(spark, data_dir, partial(escalations.maintain_escalations, lake), "readings", *columns)
-    return escalations.risk_escalations(lake).read().drop("date")
+    return escalations.risk_escalations(lake).drop("date")

@@ -1,18 +1,20 @@
-"""The two ways in which a stream keeps a stored table current.
+"""The ways in which a stream keeps a stored table current.
 
-After a stop, Spark hands the unfinished batch over again. Both ways give the same table when that happens:
-an upsert writes totals and not increments, and a journal entry overwrites the entry of the same batch.
+After a stop, Spark hands the unfinished batch over again. All ways give the same table when that happens: an upsert
+writes totals and not increments, and an entry of a journal or change log overwrites the entry of the same batch.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from sensorlake.schemas import LONG, schema_of
+from sensorlake.session import STATE_ON_DISK
 from sensorlake.sources import storage
 from sensorlake.sources.parquet import CODEC, read_parquet
 from sensorlake.sources.partitioned import PartitionedTable
@@ -24,8 +26,16 @@ def checkpoint_path(table_path: str) -> str:
     return f"{table_path}_checkpoint"
 
 
+def batch_stamp() -> Column:
+    """A number that rises from batch to batch and stays the same when one is repeated.
+
+    Kept in a streaming aggregate, it tells what the current batch has added to a group.
+    """
+    return F.unix_millis(F.current_timestamp())
+
+
 def for_each_batch(
-    stream: DataFrame, table: PartitionedTable, maintain: Callable[[DataFrame, int], None]
+    stream: DataFrame, table: "PartitionedTable | Journal | ChangeLog", maintain: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Hand each batch and its number to a function that keeps the table current."""
     return stream.writeStream.option("checkpointLocation", checkpoint_path(table.path)).foreachBatch(maintain)
@@ -36,44 +46,87 @@ def upsert_changes(aggregate: DataFrame, table: PartitionedTable, key: Sequence[
     return for_each_batch(aggregate, table, lambda changes, _: upsert(table, changes, key)).outputMode("update")
 
 
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with its state on disk, unless the session says otherwise. The session is left as it was."""
+    settings = SparkSession.active().conf
+    unset = [key for key in STATE_ON_DISK if settings.get(key, None) is None]
+    for key in unset:
+        settings.set(key, STATE_ON_DISK[key])
+    try:
+        return writer.start()
+    finally:
+        for key in unset:
+            settings.unset(key)
+
+
 def drain(writer: DataStreamWriter) -> StreamingQuery:
     """Process all that has arrived, in batches, and return the ended query. The next start goes on from there."""
-    query = writer.trigger(availableNow=True).start()
+    query = start(writer.trigger(availableNow=True))
     query.awaitTermination()
     return query
 
 
 @dataclass(frozen=True)
 class Journal:
-    """What each batch contributed to a table, by day, for results that must be recomputed from all their rows.
+    """What each batch added, in folders by the date in the schema's first column and then by batch.
 
     Spark's own sessions and outer joins need a watermark, and drop whatever comes after it. With a journal nothing
     is too late, and days on which nothing arrives cost only their storage.
     """
 
-    table: PartitionedTable
+    spark: SparkSession
+    path: str
     schema: StructType
 
-    @property
-    def _path(self) -> str:
-        return f"{self.table.path}_journal"
-
     @property
     def _day(self) -> str:
-        return self.table.layout.column
+        return self.schema.names[0]
 
-    def record(self, batch_id: int, rows: DataFrame) -> list[date]:
-        """Store a batch's rows under the table's day column, and return the days that they touch."""
+    def record(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Store a batch's rows, and return the days that they touch."""
         entry = rows.selectExpr(*self.schema.names).withColumn("batch", F.lit(batch_id)).hint("rebalance", self._day)
         writer = entry.write.partitionBy(self._day, "batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, "overwrite", compression=CODEC)
-        folders = storage.matches(self.table.spark, self._path, f"{self._day}=*/batch={batch_id}")
+        writer.parquet(self.path, "overwrite", compression=CODEC)
+        folders = storage.matches(self.spark, self.path, f"{self._day}=*/batch={batch_id}")
         return [date.fromisoformat(folder.partition("/")[0].partition("=")[2]) for folder in folders]
 
-    def read(self, days: Iterable[date]) -> DataFrame:
-        """The rows that all batches so far recorded for the given days."""
-        spark = self.table.spark
-        stored = set(storage.matches(spark, self._path, f"{self._day}=*"))
-        folders = sorted(stored.intersection(f"{self._day}={day}" for day in days))
-        rows = read_parquet(spark, self.schema, (f"{self._path}/{folder}" for folder in folders), basePath=self._path)
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows that all batches so far recorded for the given days, or for all."""
+        stored = set(storage.matches(self.spark, self.path, f"{self._day}=*"))
+        folders = sorted(stored if days is None else stored.intersection(f"{self._day}={day}" for day in days))
+        rows = read_parquet(self.spark, self.schema, (f"{self.path}/{name}" for name in folders), basePath=self.path)
         return rows.selectExpr(*self.schema.names)
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table keyed by its first column, for which a batch writes only the rows it changed. Readers take the latest.
+
+    Every `period`-th batch writes the whole table instead. Entries take turns in one folder more than that, so each
+    overwrites one that a later whole entry covers, and neither the storage nor a reader's work keeps growing.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    period: int = 32
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        folder = f"turn={batch_id % (self.period + 1)}"
+        entry = changes.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch"))
+        if batch_id and batch_id % self.period == 0:
+            entry = self._latest(entry.union(self._entries(without=folder)))
+        entry.write.parquet(f"{self.path}/{folder}", "overwrite", compression=CODEC)
+
+    def read(self) -> DataFrame:
+        return self._latest(self._entries()).drop("batch")
+
+    def _entries(self, without: str = "") -> DataFrame:
+        turns = storage.matches(self.spark, self.path, "turn=*")
+        folders = [f"{self.path}/{name}" for name in turns if name != without]
+        schema = StructType([*self.schema, *schema_of(batch=LONG)])
+        return read_parquet(self.spark, schema, folders).select(*schema.names)
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        key, *others = entries.columns
+        return entries.groupBy(key).agg(F.max_by(F.struct(*others), "batch").alias("latest")).select(key, "latest.*")

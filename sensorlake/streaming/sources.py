@@ -1,16 +1,23 @@
 """Streams of files: a folder of Parquet that keeps filling, Bronze as it lands, or a stored table replayed."""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from sensorlake.schemas import BINARY, LONG, STRING, TIMESTAMP, schema_of
-from sensorlake.sources.bronze_files import as_documents
+from sensorlake.operators.joins import join_null_safe
+from sensorlake.schemas import LONG, STRING, TIMESTAMP, schema_of
+from sensorlake.sources import storage
+from sensorlake.sources.bronze_files import read_files
+from sensorlake.sources.parquet import read_parquet
 from sensorlake.sources.scratch import ScratchFolder
 
-_BINARY_FILE = schema_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+_FILE_VERSION = {"path": STRING, "length": LONG, "landed_at": TIMESTAMP}
+_NOTES = schema_of(**_FILE_VERSION, noted_at=TIMESTAMP)
+_NOTES_PER_BATCH = 10_000
 _FILES_PER_REPLAYED_BATCH = 4
 
 
@@ -19,9 +26,33 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType, files_per_
     return _file_reader(spark, schema, files_per_batch).parquet(path)
 
 
-def stream_landed(spark: SparkSession, glob: str, files_per_batch: int | None = None) -> DataFrame:
-    """The documents that match a `layout_glob`, as they land. Spark skips empty files, and reads each key once."""
-    return as_documents(_file_reader(spark, _BINARY_FILE, files_per_batch).format("binaryFile").load(glob))
+@dataclass(frozen=True)
+class Arrivals:
+    """A stored stream of notes, one for each version of a landed file.
+
+    Spark's own file source skips empty files and reads each name only once, so it would miss both kinds of rerun.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def note_changes(self, glob: str, files_per_batch: int | None = None) -> None:
+        """Note the files that are new, or whose length or modification time differs from their last note."""
+        storage.make_folder(self.spark, self.path)
+        by_file = read_parquet(self.spark, _NOTES, [self.path]).groupBy("path")
+        noted = by_file.agg(F.max_by(F.struct(*_FILE_VERSION), "noted_at").alias("last")).select("last.*")
+        listed = read_files(self.spark, [glob]).select(*_FILE_VERSION)
+        changed = join_null_safe(listed, noted, list(_FILE_VERSION), "left_anti").hint("rebalance")
+        writer = changed.withColumn("noted_at", F.current_timestamp()).write
+        writer.option("maxRecordsPerFile", files_per_batch or _NOTES_PER_BATCH).parquet(self.path, "append")
+
+    def stream(self) -> DataFrame:
+        """The notes, one file of them per batch."""
+        return stream_folder(self.spark, storage.literal(self.path), _NOTES, files_per_batch=1)
+
+    def documents(self, notes: DataFrame) -> DataFrame:
+        """The files that one batch of notes names, as they are now."""
+        return read_files(self.spark, [storage.literal(note.path) for note in notes.select("path").collect()])
 
 
 def replay_table(

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sensorlake.quality.checks import DAY_KEY, NULL_CHECKS, RANGE_CHECKS, Expectations, RowCheck
-from sensorlake.quality.gate import add_up_by_day, measure_rows
+from sensorlake.quality.checks import NULL_CHECKS, RANGE_CHECKS, Expectations, RowCheck
 from sensorlake.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, schema_of
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.partitioned import PartitionedTable
-from sensorlake.streaming.sinks import Journal, for_each_batch
+from sensorlake.streaming.sinks import Journal, batch_stamp, for_each_batch
 
 _SUMS = {"row_count": LONG, "null_values": LONG, "out_of_range_values": LONG}
+_DAY, _SENSOR, _KEY = range(3)
 
 
 def live_verdicts(lake: Lake) -> PartitionedTable:
@@ -28,21 +28,54 @@ def _failures(checks: Iterable[RowCheck]) -> Column:
 
 
 def maintain_verdicts(lake: Lake, readings: DataFrame, expected: Expectations) -> DataStreamWriter:
-    """After each batch, store the verdict of the days it touched. Duplicates are found across batches too."""
+    """After each batch, store the verdict of the days it touched. Duplicates are found across batches too.
+
+    The state counts every day, every sensor of a day and every key. A batch journals one row per day: the running
+    sums, and how many sensors it saw first and keys it turned into duplicates. No reading is ever read again.
+    """
     table = live_verdicts(lake)
-    journal = Journal(table, schema_of(run_date=DATE, sensor_id=STRING, timestamp=TIMESTAMP, **_SUMS))
+    gains = schema_of(run_date=DATE, **_SUMS, duplicate_keys=LONG, sensor_count=LONG)
+    journal = Journal(lake.spark, f"{table.path}_journal", gains)
     passed = f"""null_values + out_of_range_values + duplicate_keys = 0
         AND sensor_count >= {expected.sensor_count} AND row_count BETWEEN {expected.min_rows} AND {expected.max_rows}"""
 
-    def maintain(batch: DataFrame, batch_id: int) -> None:
-        batch_keys = batch.select(
-            *DAY_KEY,
-            F.expr("1L AS row_count"),
-            _failures(NULL_CHECKS).alias("null_values"),
-            _failures(RANGE_CHECKS).alias("out_of_range_values"),
+    def maintain(changed: DataFrame, batch_id: int) -> None:
+        # The stamps add up to this just if no row but the first came before this batch.
+        was_single = "stamps = first_stamp + (row_count - 1) * last_stamp"
+        gained = changed.groupBy("run_date").agg(
+            *(F.max(name).alias(name) for name in _SUMS),
+            F.expr(f"count_if(level = {_KEY} AND row_count > 1 AND {was_single}) AS duplicate_keys"),
+            F.expr(f"count(if(level = {_SENSOR} AND first_stamp = last_stamp, sensor_id, NULL)) AS sensor_count"),
         )
-        keys = journal.read(journal.record(batch_id, batch_keys))
-        measures = add_up_by_day(measure_rows(keys, *(F.sum(name).alias(name) for name in _SUMS)))
+        totals = (F.expr(f"{'max' if name in _SUMS else 'sum'}({name}) AS {name}") for name in gains.names[1:])
+        measures = journal.read(journal.record(gained, batch_id)).groupBy("run_date").agg(*totals)
         table.replace(measures.withColumn("passed", F.expr(passed)), clustered=True)
 
-    return for_each_batch(readings, table, maintain)
+    return for_each_batch(_running_counts(readings), table, maintain).outputMode("update")
+
+
+def _running_counts(readings: DataFrame) -> DataFrame:
+    counted = readings.select(
+        "*",
+        _failures(NULL_CHECKS).alias("null_values"),
+        _failures(RANGE_CHECKS).alias("out_of_range_values"),
+        batch_stamp().cast("decimal(18, 0)").alias("stamp"),
+    )
+    level = F.col("level")
+    return (
+        counted.withColumn("level", F.explode(F.lit([_DAY, _SENSOR, _KEY])))
+        .groupBy(
+            "run_date",
+            level,
+            F.when(level >= _SENSOR, F.col("sensor_id")).alias("sensor_id"),
+            F.when(level == _KEY, F.col("timestamp")).alias("timestamp"),
+        )
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("null_values").alias("null_values"),
+            F.sum("out_of_range_values").alias("out_of_range_values"),
+            F.min("stamp").alias("first_stamp"),
+            F.max("stamp").alias("last_stamp"),
+            F.sum("stamp").alias("stamps"),
+        )
+    )

@@ -6,14 +6,19 @@ import random
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import S3FileSystem
+from pyspark.sql import functions as F
 
 from sensorlake.bronze.audits import document_quarantine, quarantine_unusable
+from sensorlake.bronze.document_writer import open_folder
+from sensorlake.bronze.documents import elements, outline
 from sensorlake.bronze.landing import describe_landed, land_documents
 from sensorlake.bronze.large_documents import LINES_PER_PART, split_large_documents
 from sensorlake.bronze.manifest import manifest, seal_documents
 from sensorlake.schemas import READING_FIELDS
 from sensorlake.silver.transform import silver_rows
 from sensorlake.sources.bronze_files import read_day_documents, read_documents
+from sensorlake.sources.storage import s3_options
 from tests.builders import DAY_1, DAY_2, delivery, document, element, frame, settings, values, write_documents
 from tests.compare import assert_same_rows
 from tests.failures import failing_once
@@ -123,3 +128,46 @@ def test_the_manifest_shows_altered_and_lost_documents_and_keeps_the_first_check
     assert seal(a="{}", b="{}", c="{}") == ["new", "new", "new"]
     assert seal(a="{}", b="[]", d="{}") == ["intact", "altered", "lost", "new"]
     assert values(manifest(lake).read(), "sha256") == [hashlib.sha256(b"{}").hexdigest()] * 4
+
+
+def test_a_files_readings_do_not_depend_on_whether_it_counts_as_large(spark, lake):
+    one, header = json.dumps(element()), '{"sensor_count":3,"readings":['
+    three = f"\n{one},\n{one},\n{one}\n]}}\n"
+    # The damaged bodies are made up for the test.
+    bodies = {
+        "sound": (header + three, 3),
+        "no readings": (header + "\n]}", 0),
+        "reading on the first line": (header + three[1:], 3),
+        "header cut off": ('{"sensor_count":3,"rea???' + three, None),
+        "no commas": (header + three.replace(",\n", "\n"), None),
+        "double comma": (header + three.replace(",\n", ",,\n"), None),
+        "last comma": (header + three.replace("\n]", ",\n]"), None),
+        "other array": ('{"sensor_count":3,"readings":null,"rejected":[' + three, None),
+        "closed early": (f"{header}\n{one},\n]}}\n{one}\n", None),
+        "byte order mark": ("\N{BYTE ORDER MARK}" + header + three, None),
+    }
+    write_documents(Path(lake.root), [document(body, feed_id=name) for name, (body, _) in bodies.items()])
+    for max_bytes in (10, 10**6):
+        parts = split_large_documents(read_documents(spark, lake.root), max_bytes)
+        counted = parts.groupBy("feed_id").agg(F.sum(F.array_size(elements())))
+        assert dict(counted.collect()) == {name: count for name, (_, count) in bodies.items()}
+        cut = values(parts.where(F.col("body").startswith('{"readings"')), "feed_id")
+        assert cut == (["no readings", "sound"] if max_bytes == 10 else [])
+
+
+def test_no_body_can_pass_for_complete_by_closing_its_envelope(spark):
+    # These bodies are made up for the test.
+    tails = ["", '],"complete":true} junk', '],"more":[1', ",{}", "]}", ',{"readings":[]}]}']
+    documents = frame(spark, [document('{"readings":[]}' + tail, feed_id=tail) for tail in tails], "bronze_files")
+    assert values(documents.where(outline().isNotNull()), "feed_id") == [""]
+
+
+def test_the_sessions_storage_settings_reach_the_writer(spark):
+    # The endpoint and the credentials are made up for the test; nothing connects to them.
+    s3a = {"endpoint": "store.invalid:9000", "endpoint.region": "nowhere-1", "path.style.access": "true"}
+    s3a |= {"access.key": "general", "bucket.lake.access.key": "special", "secret.key": "made-up"}
+    with settings(spark, {f"fs.s3a.{name}": value for name, value in s3a.items()}):
+        system, folder = open_folder({"uri": "s3a://lake/root", "s3": s3_options(spark, "s3a://lake/root")})
+    keys = {"access_key": "special", "secret_key": "made-up"}
+    assert system == S3FileSystem(endpoint_override="store.invalid:9000", region="nowhere-1", **keys)
+    assert folder == "lake/root"

@@ -11,6 +11,7 @@ import sensorlake
 from sensorlake.catalog import all_queries
 from sensorlake.cli.main import BAD_ARGUMENTS, BAD_DATA, main
 from sensorlake.gold.marts import SENSOR_OPS, WILDFIRE_RISK
+from sensorlake.silver.transform import unusable_documents
 from sensorlake.sketches.reach import reach_over
 from sensorlake.streaming.ingest import live_silver
 from sensorlake.streaming.verdicts import live_verdicts
@@ -95,10 +96,11 @@ def test_a_run_publishes_the_good_day_and_then_fails_for_the_bad_one(cli, lake,
 def test_repairs_and_what_the_reconciliation_makes_of_them(cli, lake):
     cli("import-history {data}/readings.parquet --lake {lake}")
     assert cli(f"rescue 2025-09-02 --lake {{lake}} {GATE}") == "2025-09-02 PASSED"
-    assert "Gold differs from Silver on 1 day(s)" in cli("reconcile --lake {lake}", BAD_DATA)
+    assert "rescued" in cli("reconcile --lake {lake}")
     assert cli("dedupe --lake {lake}") == "removed 1 duplicate rows and 0 rows with a null key"
+    assert "Gold differs from Silver on 1 day(s)" in cli("reconcile --lake {lake}", BAD_DATA)
     cli(f"merge {{data}}/feed_readings.parquet --lake {{lake}} {GATE}")
-    assert cli("compact --lake {lake}") == "compacted 0 day(s)"
+    assert cli("compact --lake {lake}").endswith("2025-09-02: 1 file(s) before, 1 after\ncompacted 0 day(s)")
     cli("reconcile --lake {lake}")
     assert values(WILDFIRE_RISK.table(lake).read(), "reading_count", "max_temp_f") == [(48, 70.0)] * 2
 
@@ -147,11 +149,25 @@ def test_a_stream_takes_what_has_arrived_and_ends(cli, lake, tmp_path):
     assert values(live_verdicts(lake).read(), "run_date", "passed") == [(DAY_1, True)]
 
 
-def test_live_silver_follows_the_lakes_own_files(cli, lake):
-    for name, clock in [("first", "000000"), ("rerun", "060000")]:
-        write_documents(Path(lake.root), [document([element(name)], clock=clock)])
+def test_live_silver_follows_later_empty_and_overwritten_files(cli, lake):
+    landings = [(["old"], "000000"), ([], "060000"), (["new"], "060000"), (["end"], "060000")]
+    for hour, (names, clock) in enumerate(landings):
+        write_documents(Path(lake.root), [document([*map(element, names)] or "", clock=clock, landed_at=at(hour))])
         cli("stream silver {lake} --lake {lake}")
-        assert values(live_silver(lake).read(), "run_date", "sensor_id") == [(DAY_1, name)]
+        assert values(live_silver(lake).read(), "sensor_id") == names
+        assert unusable_documents(live_silver(lake)).read().count() == (not names)
+
+
+def test_a_later_landing_supersedes_a_broken_file_and_is_reported(cli, lake, caplog):
+    write_documents(Path(lake.root), [document("", clock="060000")])
+    cli("land {data}/feed_readings.parquet 2025-09-01T07:00:00-05:00 --lake {lake}")
+    key = document([], clock="070000")["object_key"]
+    assert f"landed 48 readings at file:{lake.root}/{key}" in caplog.text
+    assert "2025-09-01 PASSED" in cli(f"backfill 2025-09-01 --lake {{lake}} {GATE}")
+    account = pq.read_table(cli("landings 2025-09-01 --lake {lake} --output {lake}/account")).sort_by("object_key")
+    assert (account["superseded"].to_pylist(), account["silver_rows"].to_pylist()) == ([True, False], [0, 48])
+    cli("land {data}/feed_readings.parquet --lake {lake}")
+    assert "nothing was landed" in caplog.text
 
 
 def test_a_wrong_path_changes_nothing(cli, lake):

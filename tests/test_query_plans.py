@@ -62,7 +62,8 @@ def test_the_gate_pushes_its_days_into_every_scan_and_reads_the_metrics_once(tab
     scans = [step for step in plan_of(day_measures(table("readings"), [DAY_1])).splitlines() if "FileScan" in step]
     assert all("EqualTo(run_date,2025-09-01)" in scan for scan in scans)
     only_keys = [scan.endswith("struct<sensor_id:string,timestamp:timestamp,run_date:date>") for scan in scans]
-    assert only_keys == [False, True, True]
+    assert only_keys == [False, True]
+    assert plan_of(day_measures(table("readings"))).count("FileScan") == 2
 
 
 def test_a_ranking_is_cut_short_before_its_shuffle(table, plan_of):

@@ -1,6 +1,7 @@
 """Whole runs: what reaches Gold, what stays untouched, and what a restart does."""
 
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +25,7 @@ from tests.builders import (
     reading,
     sensor,
     values,
+    write_documents,
 )
 from tests.compare import assert_same_rows
 from tests.failures import Stopped, stop_while_replacing
@@ -107,6 +109,30 @@ def test_a_restart_replaces_torn_output_and_keeps_completed_output(spark, lake):
     ]
 
 
+def test_publishing_again_rebuilds_a_changed_day_and_reports_a_day_without_rows(spark, lake):
+    resumable.resume_publishing(lake, frame(spark, clean_day(DAY_1) + clean_day(DAY_3)), HOURLY_PAIR)
+    changed = frame(spark, clean_day(DAY_3)[::-1] + clean_day(DAY_1, temperature_f=90.0))
+    report = resumable.resume_publishing(lake, changed, HOURLY_PAIR)
+    assert [(verdict.day, verdict.passed) for verdict in report.verdicts] == [(DAY_1, True), (DAY_2, False)]
+    assert values(WILDFIRE_RISK.table(lake).read(), "run_date", "max_temp_f") == [(DAY_1, 90.0), (DAY_3, 70.0)]
+
+
+def test_transforming_one_feeds_path_never_erases_another_feed(spark, lake, tmp_path):
+    landed = [document([element(name)], feed_id=name) for name in ("north", "south")]
+    write_documents(Path(lake.root), landed)
+    for path in ("north", landed[0]["object_key"]):
+        jobs.transform(lake.path(path), DAY_1, lake.root, spark)
+        assert values(lake.silver.read(), "sensor_id") == ["north", "south"]
+    with pytest.raises(ValueError, match="only one of the feeds"):
+        jobs.transform(lake.path("north/bronze/2025/09/01"), DAY_1, str(tmp_path / "other"), spark)
+
+
+def test_the_logical_time_counts_as_written_and_defaults_to_now():
+    assert jobs.parse_logical_time("2025-09-01T18:45:30.9-07:00") == datetime(2025, 9, 1, 18, 45, 30)
+    assert jobs.parse_logical_time(DAY_1) == datetime(2025, 9, 1)
+    assert abs(jobs.parse_logical_time(None) - datetime.now(timezone.utc).replace(tzinfo=None)) < timedelta(minutes=1)
+
+
 @pytest.mark.parametrize("failures, calls", [(0, 1), (2, 3), (9, 3)])
 def test_a_step_is_retried_twice_at_most(failures, calls):
     made = []
@@ -149,6 +175,7 @@ def test_a_notice_is_posted_once(spark, lake):
         ("gate_failed", 2, "reading_count 1 below minimum 38"),
     ]
     assert post_notices(lake, notices).isEmpty()
+    assert post_notices(lake, notices.selectExpr("run_date", "cause", "1L AS affected", "'west' AS example")).isEmpty()
     assert outbox(lake).read().count() == 2
 
 

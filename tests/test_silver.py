@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sensorlake.operators.days import lies_in_day_order
+from sensorlake.silver.evolution import extended_silver, new_field_values, transform_keeping_new_fields
 from sensorlake.silver.merge import merge_deliveries
 from sensorlake.silver.repair import (
     DedupeReport,
@@ -15,7 +16,7 @@ from sensorlake.silver.repair import (
     quarantine_bad_rows,
     reading_quarantine,
 )
-from sensorlake.silver.transform import DayLosses, import_history, transform_days
+from sensorlake.silver.transform import DayLosses, import_history, transform_days, unusable_documents
 from sensorlake.sources.tables import read_table_at
 from tests.builders import (
     DAY_1,
@@ -180,3 +181,45 @@ def test_a_stopped_merge_can_be_run_again_and_again(lake, late_deliveries):
     merged = lake.silver.read().toArrow()
     merge_deliveries(lake, late_deliveries)
     assert_same_rows(lake.silver.read(), merged)
+
+
+def test_every_unusable_document_is_stored_until_its_day_is_mended(lake):
+    broken = [document("", feed_id=name) for name in ("east", "west")]
+    transform(lake, *broken, document([element()]))
+    assert values(unusable_documents(lake.silver).read(), "object_key") == [row["object_key"] for row in broken]
+    transform(lake, document([element()]))
+    assert unusable_documents(lake.silver).read().isEmpty()
+
+
+def test_removing_duplicates_in_place_leaves_the_files_of_clean_days_untouched(spark, lake):
+    import_history(lake, frame(spark, [*clean_day(DAY_1), *clean_day(DAY_2), reading("A", 30), reading(None, 50)]))
+    untouched = data_files(lake.silver.folder(DAY_1))
+    assert dedupe_silver(lake) == DedupeReport(duplicate_rows=1, null_key_rows=1)
+    assert data_files(lake.silver.folder(DAY_1)) == untouched and lake.silver.read().count() == 96
+
+
+def test_new_fields_keep_their_paths_and_types_and_the_known_columns_stay(spark, lake):
+    further = '"fw": "7", "FW": 7.125, "ok": 1, "ok": true, "none": null, "note": " {\\"a\\": é} ", "a.b": "",'
+    further += '"diag": {"codes": [3, null, ["s"], {}], "x": 1, "x": {"deep": false}}'
+    body = f'{{"readings": [{json.dumps(element("A"))[:-1]}, {further}}}, {json.dumps(element("B"))}, 5, null]}}'
+    documents = frame(spark, [document(body), document([element("C", 24, rssi=-70)], DAY_2)], "bronze_files")
+    transform_keeping_new_fields(lake, documents, [DAY_1])
+    untouched = data_files(extended_silver(lake).path)
+    transform_keeping_new_fields(lake, documents, [DAY_2])
+
+    found = new_field_values(extended_silver(lake).read())
+    assert values(found, "field_path", "text_value", "number_value", "boolean_value") == [
+        ("FW", None, 7.125, None),
+        ("a.b", "", None, None),
+        ("diag.codes[0]", None, 3.0, None),
+        ("diag.codes[2][0]", "s", None, None),
+        ("diag.x.deep", None, None, False),
+        ("fw", "7", None, None),
+        ("note", ' {"a": é} ', None, None),
+        ("ok", None, None, True),
+        ("rssi", None, -70.0, None),
+    ]
+    assert untouched.items() < data_files(extended_silver(lake).path).items()
+    transform_days(lake, documents, [DAY_1, DAY_2])
+    known = extended_silver(lake).read().drop("source_json", "ingested_at")
+    assert_same_rows(known, lake.silver.read().drop("ingested_at"))

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sensorlake import schemas
-from sensorlake.sources.compaction import compact
+from sensorlake.sources.compaction import CompactionReport, compact, rows_by_file
 from sensorlake.sources.layouts import ByHash
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.rewrites import finish_rewrites, rewrite, upsert
@@ -90,13 +90,24 @@ def test_an_upsert_matches_null_keys_and_can_be_repeated(spark, tmp_path):
 def test_compaction_merges_only_fragmented_days(spark, table):
     table.append(frame(spark, [reading("A"), reading("D")]))
     untouched = data_files(table.folder(DAY_2))
-    assert compact(table, small_file_bytes=1) == []
-    assert compact(table) == [DAY_1]
+    assert compact(table, target_rows=2).compacted == []
+    assert compact(table) == CompactionReport({DAY_1: 2, DAY_2: 1}, {DAY_1: 1, DAY_2: 1}, [DAY_1])
     assert len(data_files(table.folder(DAY_1))) == 1
     assert data_files(table.folder(DAY_2)) == untouched
     assert values(table.read(), "sensor_id") == ["A", "A", "B", "C", "D"]
 
 
+def test_a_stopped_compaction_is_repeated_and_keeps_files_within_the_target(spark, table):
+    table.append(frame(spark, [reading("A")] * 98))
+    with stop_while_replacing(table), pytest.raises(Stopped):
+        compact(table, target_rows=30)
+    report = compact(table, target_rows=30)
+    files = rows_by_file(table, report).where(f"run_date = '{DAY_1}'").groupBy("file_no").count()
+    numbers, sizes = zip(*values(files, "file_no", "count"))
+    assert sum(sizes) == 100 and max(sizes) <= 30 and numbers == tuple(range(1, len(sizes) + 1)) and len(sizes) < 8
+    assert compact(table, target_rows=30).compacted == []
+
+
 def test_working_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     lasting = materialize(spark.range(3))

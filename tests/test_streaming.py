@@ -12,14 +12,15 @@ from pyspark.errors import StreamingQueryException
 
 from sensorlake.plain_sql import statement
 from sensorlake.quality.checks import Expectations
+from sensorlake.schemas import LONG, STRING, schema_of
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.scratch import ScratchFolder
 from sensorlake.sources.tables import TABLE_SCHEMAS
 from sensorlake.streaming import boards, escalations, incidents, ingest, verdicts
-from sensorlake.streaming.sinks import drain
+from sensorlake.streaming.sinks import ChangeLog, drain
 from sensorlake.streaming.sources import replay_table, stream_folder
 from tests.awkward_data import awkward_tables
-from tests.builders import arrow_table, at, delivery, document, element, reading, values
+from tests.builders import arrow_table, at, delivery, document, element, reading, settings, values
 from tests.compare import assert_same_rows, run_sql
 from tests.failures import stop_while_replacing
 
@@ -53,7 +54,7 @@ JOBS = {
     "stream_risk_escalations": (
         "readings",
         escalations.maintain_escalations,
-        lambda lake: escalations.risk_escalations(lake).read(),
+        escalations.risk_escalations,
     ),
 }
 
@@ -139,8 +140,36 @@ def test_a_late_warning_replaces_the_row_without_one(lake):
 
 def test_a_flood_of_copies_is_passed_on_once_and_keyless_rows_are_counted(lake):
     feed = Feed(lake, "stream_feed_dedupe")
-    query = feed.deliver([*map(delivery, range(3000)), delivery(-1, None), delivery(-2, timestamp="soon")])
-    assert (feed.result().count(), ingest.rows_left_out(query)) == (1, 2)
+    feed.deliver([*map(delivery, range(3000)), delivery(-1, None), delivery(-2, timestamp="soon")])
+    assert (feed.result().count(), ingest.rows_left_out(lake)) == (1, 2)
+    feed.deliver([delivery(-3, None), delivery(-4)])
+    feed.forget_commit(1)
+    feed.restart()
+    assert (feed.result().count(), ingest.rows_left_out(lake)) == (1, 3)
+
+
+def test_a_verdict_counts_each_duplicate_once_and_journals_one_row_per_batch(spark, lake):
+    feed = Feed(lake, "stream_quality_verdict")
+    for names in ("AABC", "ABBD", "ABEE"):
+        feed.deliver([*map(reading, names)])
+    assert values(feed.result(), "row_count", "duplicate_keys", "sensor_count") == [(12, 3, 5)]
+    assert spark.read.parquet(f"{verdicts.live_verdicts(lake).path}_journal").count() == 3
+
+
+def test_state_is_on_disk_in_a_session_that_does_not_ask_for_it(spark, lake):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    with settings(spark, {provider: spark.conf.get(provider)}):
+        spark.conf.unset(provider)
+        (state,) = Feed(lake, "stream_sensor_status").deliver([reading()]).lastProgress.stateOperators
+        assert "rocksdbPutCount" in state.customMetrics and spark.conf.get(provider, None) is None
+
+
+def test_a_change_log_writes_only_changes_and_reuses_its_folders(spark, tmp_path):
+    board = ChangeLog(spark, str(tmp_path), schema_of(name=STRING, figure=LONG), period=3)
+    for batch_id, name in enumerate("abcdbbec"):
+        board.upsert(spark.sql(f"SELECT '{name}' AS name, {batch_id}L AS figure"), batch_id)
+    assert dict(board.read().collect()) == {"a": 0, "b": 5, "c": 7, "d": 3, "e": 6}
+    assert sorted(pq.read_table(folder).num_rows for folder in tmp_path.iterdir()) == [1, 1, 1, 5]
 
 
 def test_a_single_file_is_replayed_whole_in_several_batches(spark, sample_data):
