@@ -50,7 +50,7 @@ def find_repeated_lines(documents: DataFrame, min_percent: int = 80, block_bytes
     with workspace(documents.sparkSession, "lines") as work:
         blocks = Blocks(texts, block_bytes)
         lines = work.store(blocks.answer(blocks.count_keys(_token_keys), _sign, _SIGNATURES, percent=min_percent))
-        copies = work.store(_equal_sets(lines))
+        copies = work.store(_equal_sets(lines, work))
         distinct = lines.join(broadcast_if_small(copies.select(_LINE)), _LINE, "left_anti")
         postings = distinct.selectExpr("*", "posexplode(prefix) AS (at, token)").selectExpr(
             "token", *_LINE, "size", "size - skipped - at AS remaining", *_BITMAP
@@ -119,11 +119,13 @@ def _sign(block: int, rows: pa.RecordBatch, parcels: pa.Table, percent: int) ->
     return pa.table(columns).filter(sizes > 0)
 
 
-def _equal_sets(lines: DataFrame) -> DataFrame:
+def _equal_sets(lines: DataFrame, work: ScratchFolder) -> DataFrame:
+    """Each line whose set an earlier one has, with the first such. Counting comes first, as it needs no sort."""
     key = ["fingerprint", *_BITMAP]
-    groups = lines.groupBy(key).agg(F.count("*").alias("copies"), F.min(F.struct(*_LINE)).alias("first"))
-    grouped = join_null_safe(lines.select(*key, *_LINE), groups.where("copies > 1"), key)
-    later = grouped.where(F.struct(*_LINE) > F.col("first"))
+    repeated = work.store(lines.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+    members = lines.join(broadcast_if_small(repeated), "fingerprint", "left_semi").select(*key, *_LINE)
+    firsts = members.groupBy(key).agg(F.min(F.struct(*_LINE)).alias("first"))
+    later = join_null_safe(members, firsts, key).where(F.struct(*_LINE) > F.col("first"))
     return later.selectExpr(*_LINE, *(f"first.{name} AS other_{name}" for name in _LINE), "1D AS similarity").distinct()
 
 
@@ -152,32 +154,36 @@ def _similar_sets(postings: DataFrame, texts: DataFrame, work: ScratchFolder, pe
 
     pairs = work.store(candidates(suspects, leaders))
     wanted = work.store(suspects.select(_LINE).union(pairs.select(_OTHER_LINE)).distinct())
-    sets = work.store(_token_sets(texts, wanted))
-    matches, wave, largest = [work.store(_verify(pairs, sets, percent))], 0, crowds.agg(F.max("crowd")).first()[0] or 0
-    unmatched = suspects
+    lines = work.store(_line_texts(texts, wanted))
+    matches = [work.store(_verify(pairs, lines, percent))]
+    unmatched, wave, largest = suspects, 0, crowds.agg(F.max("crowd")).first()[0] or 0
     while wave < largest:
         unmatched = work.store(unmatched.join(matches[-1], _LINE, "left_anti"))
         if unmatched.isEmpty():
             break
         wave = max(wave, 1) * _WAVE_GROWTH
         partners = suspects.join(crowds, "token").where(similarity.in_wave(F.xxhash64(*_LINE), F.col("crowd"), wave))
-        matches.append(work.store(_verify(candidates(unmatched, partners), sets, percent)))
+        matches.append(work.store(_verify(candidates(unmatched, partners), lines, percent)))
     return matches
 
 
-def _token_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     numbers = wanted.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
     rows = texts.join(F.broadcast(numbers) if fits_broadcast(wanted) else numbers, "doc_id")
     picked = with_value(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda at: F.get(lines, at)))
-    lines = rows.select("doc_id", F.inline(F.arrays_zip("numbers", picked)).alias("line_no", "line"))
-    return lines.select(*_LINE, F.array_distinct(words_of(F.col("line"))).alias("tokens"))
+    return rows.select("doc_id", F.inline(F.arrays_zip("numbers", picked)).alias("line_no", "line"))
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The earliest partner of each line whose true similarity suffices."""
-    sized = sets.withColumn("size", F.array_size("tokens"))
-    both = pairs.join(sized, _LINE).join(similarity.as_other(sized), _OTHER_LINE)
-    common = F.array_size(F.array_intersect("tokens", "other_tokens"))
-    match = F.struct(*_OTHER_LINE, (common / (F.col("size") + F.col("other_size") - common)).alias("similarity"))
-    matching = both.where(similarity.reaches(common, percent))
+
+    def sizes(sets: Column) -> Column:
+        counted = {"size": sets[0], "other_size": sets[1], "common": F.array_intersect(sets[0], sets[1])}
+        return F.struct(*(F.array_size(tokens).alias(name) for name, tokens in counted.items()))
+
+    sets = F.array(*(F.array_distinct(words_of(F.col(side))) for side in ("line", "other_line")))
+    both = pairs.join(lines, _LINE).join(similarity.as_other(lines), _OTHER_LINE)
+    measured = both.select(*_LINE, *_OTHER_LINE, F.inline(F.transform(F.array(sets), sizes)))
+    match = F.struct(*_OTHER_LINE, F.expr("common / (size + other_size - common) AS similarity"))
+    matching = measured.where(similarity.reaches(F.col("common"), percent))
     return matching.groupBy(_LINE).agg(F.min(match).alias("match")).select(*_LINE, "match.*")
