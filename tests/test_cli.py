@@ -100,6 +100,7 @@ def test_repairs_and_what_the_reconciliation_makes_of_them(cli, lake):
     assert cli("dedupe --lake {lake}") == "removed 1 duplicate rows and 0 rows with a null key"
     assert "Gold differs from Silver on 1 day(s)" in cli("reconcile --lake {lake}", BAD_DATA)
     cli(f"merge {{data}}/feed_readings.parquet --lake {{lake}} {GATE}")
+    assert cli("compact --lake {lake}").count(", 1 after") == 2
     assert cli("compact --lake {lake}").endswith("2025-09-02: 1 file(s) before, 1 after\ncompacted 0 day(s)")
     cli("reconcile --lake {lake}")
     assert values(WILDFIRE_RISK.table(lake).read(), "reading_count", "max_temp_f") == [(48, 70.0)] * 2
