@@ -16,7 +16,7 @@ from sensorlake.sources.parquet import CODEC, read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SCOPE_SETTING = "sensorlake.scratch.scope"
+_SCOPE_PROPERTY = "sensorlake.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +36,7 @@ class ScratchFolder:
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
         self._spark = spark
-        parent = parent or spark.conf.get(_SCOPE_SETTING, None) or shared_folder(spark)
+        parent = parent or spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
         self._path = f"{parent}/{label}-{uuid.uuid4().hex}"
 
     @property
@@ -84,14 +84,17 @@ class LatestTable:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Gather the working tables of a whole job in one new folder, and remove that when the job ends."""
-    outer = spark.conf.get(_SCOPE_SETTING, "")
+    """Gather the working tables of a whole job in one new folder, and remove that when the job ends.
+
+    The scope covers the calling thread and the steps that it starts, not other jobs that share the session.
+    """
+    outer = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
     with ScratchFolder(spark, "run") as folder:
-        spark.conf.set(_SCOPE_SETTING, folder.path)
+        spark.sparkContext.setLocalProperty(_SCOPE_PROPERTY, folder.path)
         try:
             yield
         finally:
-            spark.conf.set(_SCOPE_SETTING, outer)
+            spark.sparkContext.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
