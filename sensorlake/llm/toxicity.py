@@ -88,7 +88,7 @@ def train_severity_model(
         bounds_of(features.value_lengths().to_numpy()),
         np.searchsorted(list(grade_sizes), table["grade"].to_numpy()),
         table["count"].to_numpy(),
-        ridge * (MIN_EVIDENCE / np.array(list(evidence.values()))) ** 2,
+        ridge * (MIN_EVIDENCE / np.array(list(evidence.values()))) ** 4,
     )
     return SeverityModel(list(grade_sizes), thresholds.tolist(), dict(zip(evidence, weights.tolist())))
 
