@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.quality.checks import NULL_CHECKS, RANGE_CHECKS, Expectations, RowCheck
-from sensorlake.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, schema_of
+from sensorlake.schemas import BOOLEAN, DATE, LONG, schema_of
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.streaming.sinks import Journal, batch_stamp, for_each_batch
