@@ -127,4 +127,4 @@ def publishing_account(lake: Lake) -> DataFrame:
             F.sum("alert_count").alias("alert_count"),
         )
     )
-    return completed_work(lake).join(stored, ["run_date", "mart"], "left").fillna(0)
+    return completed_work(lake).drop("fingerprint").join(stored, ["run_date", "mart"], "left").fillna(0)
