@@ -52,7 +52,8 @@ class Records:
         return records | {"origin": np.repeat(own["origin"].to_numpy(), np.diff(bounds) // np.dtype(kind).itemsize)}
 
 
-_COUNTS = Records("count", {"key": np.uint64, "count": np.uint32})
+# Within its shard, a key is known by its low half. The rare keys that collide there share one, too great, total.
+_COUNTS = Records("count", {"key": np.uint32, "count": np.uint32})
 _TOTALS = Records("total", {"total": np.uint32})
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 
 from sensorlake.llm import arrays
 from sensorlake.llm.blocks import Blocks, Records, per_shard, shard_of, totals_in
-from sensorlake.llm.corpus import texts_of
+from sensorlake.llm.corpus import texts_of, workspace
 from sensorlake.llm.suffix_sort import sort_suffixes
 from sensorlake.llm.tasks import cuts
+from sensorlake.sources.scratch import materialize
 
 _SCHEMA = "doc_id long, n_bytes long, n_removed long, spans array<struct<start long, end long>>, kept binary"
 _WINDOWS_AT_ONCE = 1 << 16
@@ -46,7 +47,8 @@ def remove_repeated_passages(
     if not 2 <= length <= 500:
         raise ValueError("length must be from 2 to 500 bytes")
     blocks = Blocks(texts_of(documents), block_bytes)
-    totals = blocks.count_keys(_anchor_keys, length=length)
+    with workspace(documents.sparkSession, "anchors"):
+        totals = materialize(blocks.count_keys(_anchor_keys, length=length))
     pieces = blocks.answer(totals, _send_pieces, length=length, crowd=crowd, shards=blocks.count)
     return blocks.answer(per_shard(pieces, _find_repeats, length=length), _cut_out, _SCHEMA, length=length)
 
