@@ -51,10 +51,7 @@ def find_repeated_lines(documents: DataFrame, min_percent: int = 80, block_bytes
         blocks = Blocks(texts, block_bytes)
         lines = work.store(blocks.answer(blocks.count_keys(_token_keys), _sign, _SIGNATURES, percent=min_percent))
         copies = work.store(_equal_sets(lines, work))
-        distinct = lines.join(broadcast_if_small(copies.select(_LINE)), _LINE, "left_anti")
-        postings = distinct.selectExpr("*", "posexplode(prefix) AS (at, token)").selectExpr(
-            "token", *_LINE, "size", "size - skipped - at AS remaining", *_BITMAP
-        )
+        postings = _postings(lines, copies)
         return materialize(reduce(DataFrame.union, _similar_sets(postings, texts, work, min_percent), copies))
 
 
@@ -129,12 +126,29 @@ def _equal_sets(lines: DataFrame, work: ScratchFolder) -> DataFrame:
     return later.selectExpr(*_LINE, *(f"first.{name} AS other_{name}" for name in _LINE), "1D AS similarity").distinct()
 
 
-def _may_match(percent: int) -> Column:
+def _postings(lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """A row for each prefix token of the lines that are no copies, with the number of tokens `remaining` from it on."""
+    distinct = lines.join(broadcast_if_small(copies.select(_LINE)), _LINE, "left_anti")
+    return distinct.selectExpr("*", "posexplode(prefix) AS (at, token)").selectExpr(
+        "token", *_LINE, "size", "size - skipped - at AS remaining", *_BITMAP
+    )
+
+
+def _suspects(postings: DataFrame, percent: int) -> DataFrame:
+    """The postings that have a candidate. Neither side is renamed, so that one shuffle serves both."""
+    return postings.alias("own").join(postings.alias("other"), _may_match(percent, ("own.", "other.")), "left_semi")
+
+
+def _may_match(percent: int, sides: tuple[str, str] = similarity.RENAMED) -> Column:
     """Whether the other posting's line is earlier and could be similar, were this the first token that they share."""
-    earlier = F.expr("other_doc_id < doc_id OR other_doc_id = doc_id AND other_line_no < line_no")
-    positional_filter = similarity.reaches(F.least("remaining", "other_remaining"), percent)
-    filters = similarity.length_filter(percent) & positional_filter & similarity.bitmap_filter(percent, _BITMAP_WORDS)
-    return (F.col("token") == F.col("other_token")) & filters & earlier
+    (token, other_token), (doc_id, other_doc_id), (line_no, other_line_no), remaining = (
+        similarity.both(name, sides) for name in ("token", *_LINE, "remaining")
+    )
+    earlier = (other_doc_id < doc_id) | (other_doc_id == doc_id) & (other_line_no < line_no)
+    positional_filter = similarity.reaches(F.least(*remaining), percent, sides)
+    bitmap_filter = similarity.bitmap_filter(percent, _BITMAP_WORDS, sides)
+    filters = similarity.length_filter(percent, sides) & positional_filter & bitmap_filter
+    return (token == other_token) & filters & earlier
 
 
 def _similar_sets(postings: DataFrame, texts: DataFrame, work: ScratchFolder, percent: int) -> list[DataFrame]:
@@ -144,7 +158,7 @@ def _similar_sets(postings: DataFrame, texts: DataFrame, work: ScratchFolder, pe
     without a candidate of their own, of which a group of similar lines has few, or else suspects. The former are
     tried first; the latter in ever larger waves, and only for lines that still have no match.
     """
-    suspects = work.store(postings.join(similarity.as_other(postings), _may_match(percent), "left_semi"))
+    suspects = work.store(_suspects(postings, percent))
     crowds = work.store(suspects.groupBy("token").agg(F.count("*").alias("crowd")))
     listed = postings.join(broadcast_if_small(crowds), "token", "left_semi")
     leaders = listed.join(broadcast_if_small(suspects.select("token", *_LINE)), ["token", *_LINE], "left_anti")

@@ -1,7 +1,7 @@
 """Bounds on the Jaccard similarity of two sets that need only a few numbers of each, and never lose a match.
 
 Thresholds are whole percentages, so that every comparison is made in integers. In a pair, the columns of one side
-carry the prefix `other_`.
+carry the prefix `other_`, unless `sides` gives the two prefixes.
 """
 
 import numpy as np
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import fold
 
+RENAMED = ("", "other_")
+
 
 def as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"other_{name}" for name in rows.columns))
@@ -26,19 +28,25 @@ def parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray, words: int) -> dict[s
     return dict(zip(bitmap_columns(words), flipped))
 
 
-def reaches(overlap: Column, percent: int) -> Column:
+def both(name: str, sides: tuple[str, str]) -> list[Column]:
+    return [F.col(side + name) for side in sides]
+
+
+def reaches(overlap: Column, percent: int, sides: tuple[str, str] = RENAMED) -> Column:
     """Whether sets of `size` and `other_size` with that many members in common are similar enough."""
-    return overlap.cast("long") * (100 + percent) >= percent * (F.col("size").cast("long") + F.col("other_size"))
+    size, other_size = both("size", sides)
+    return overlap.cast("long") * (100 + percent) >= percent * (size.cast("long") + other_size)
 
 
-def length_filter(percent: int) -> Column:
-    return reaches(F.least("size", "other_size"), percent)
+def length_filter(percent: int, sides: tuple[str, str] = RENAMED) -> Column:
+    return reaches(F.least(*both("size", sides)), percent, sides)
 
 
-def bitmap_filter(percent: int, words: int) -> Column:
+def bitmap_filter(percent: int, words: int, sides: tuple[str, str] = RENAMED) -> Column:
     """Every bit in which two parity bitmaps differ stands for a member of only one set (Sandes et al., 2020)."""
-    differing = sum(F.expr(f"bit_count({name} ^ other_{name})") for name in bitmap_columns(words))
-    return reaches(F.shiftright(F.col("size") + F.col("other_size") - differing, 1), percent)
+    differing = sum(F.expr(f"bit_count({sides[0]}{name} ^ {sides[1]}{name})") for name in bitmap_columns(words))
+    size, other_size = both("size", sides)
+    return reaches(F.shiftright(size + other_size - differing, 1), percent, sides)
 
 
 def in_wave(member: Column, group_size: Column, partners: int) -> Column:
