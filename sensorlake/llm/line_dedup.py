@@ -147,7 +147,8 @@ def _may_match(percent: int, sides: tuple[str, str] = similarity.RENAMED) -> Col
     earlier = (other_doc_id < doc_id) | (other_doc_id == doc_id) & (other_line_no < line_no)
     positional_filter = similarity.reaches(F.least(*remaining), percent, sides)
     bitmap_filter = similarity.bitmap_filter(percent, _BITMAP_WORDS, sides)
-    filters = similarity.length_filter(percent, sides) & positional_filter & bitmap_filter
+    # The bitmaps rule out nearly every pair, so they come first.
+    filters = bitmap_filter & similarity.length_filter(percent, sides) & positional_filter
     return (token == other_token) & filters & earlier
 
 
