@@ -152,6 +152,12 @@ def _may_match(percent: int, sides: tuple[str, str] = similarity.RENAMED) -> Col
     return (token == other_token) & filters & earlier
 
 
+def _may_lead(percent: int) -> Column:
+    """Whether a posting could precede, and pass the positional filter with, the most favourable suspect of a crowd."""
+    overlap, sizes = F.least("remaining", "other_reach").cast("long"), F.expr("bigint(size) + other_shortest")
+    return F.expr("token = other_token AND doc_id <= other_latest") & (overlap * (100 + percent) >= percent * sizes)
+
+
 def _similar_sets(postings: DataFrame, texts: DataFrame, work: ScratchFolder, percent: int) -> list[DataFrame]:
     """Tables that together hold one verified match for every line that has any.
 
@@ -160,8 +166,9 @@ def _similar_sets(postings: DataFrame, texts: DataFrame, work: ScratchFolder, pe
     tried first; the latter in ever larger waves, and only for lines that still have no match.
     """
     suspects = work.store(_suspects(postings, percent))
-    crowds = work.store(suspects.groupBy("token").agg(F.count("*").alias("crowd")))
-    listed = postings.join(broadcast_if_small(crowds), "token", "left_semi")
+    extent = ["count(*) AS crowd", "min(size) AS shortest", "max(remaining) AS reach", "max(doc_id) AS latest"]
+    crowds = work.store(suspects.groupBy("token").agg(*map(F.expr, extent)))
+    listed = postings.join(broadcast_if_small(similarity.as_other(crowds)), _may_lead(percent), "left_semi")
     leaders = listed.join(broadcast_if_small(suspects.select("token", *_LINE)), ["token", *_LINE], "left_anti")
 
     def candidates(probes: DataFrame, partners: DataFrame) -> DataFrame:
