@@ -1,6 +1,9 @@
 """A byte-level BPE vocabulary as tasks use it: to encode, to spell out ids, and to mend the seam of two encodings."""
 
 import json
+from collections.abc import Callable
+from functools import partial
+from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,16 @@ def _check_supported(parts: dict) -> None:
         raise ValueError("the token ids must rise in the order of the merges")
 
 
+class _BuiltOnArrival:
+    """Stands for `build(*args, **kwargs)` in a broadcast, so that only the workers that read it hold the object."""
+
+    def __init__(self, build: Callable, *args, **kwargs):
+        self._build = partial(build, *args, **kwargs)
+
+    def __reduce__(self) -> tuple:
+        return self._build, ()
+
+
 class Vocabulary:
     """The definition of a `tokenizers` file, broadcast in parts that each worker loads once and only if needed."""
 
@@ -42,18 +55,16 @@ class Vocabulary:
         ordinary = ((token, at) for token, at in parts["model"]["vocab"].items() if token not in special)
         ranks = {token.translate(unprintable).encode("latin-1"): at for token, at in ordinary}
         spelled = {at: token for token, at in ranks.items()} | {at: token.encode() for token, at in special.items()}
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        unbounded = json.dumps(parts | {"truncation": None, "padding": None})
 
         self._agreeing = max([_AGREEING_TOKENS, *(len(token.encode()) for token in special)])
         by_id = [spelled.get(at, b"") for at in range(max(spelled) + 2)]
         self._spellings = context.broadcast(pa.array(by_id, pa.large_binary()))
         # Both give the same ids. The first is three times as fast, but only the second copes with words of any length.
         self._fast = context.broadcast(
-            tiktoken.Encoding("leaves", pat_str=_WORD, mergeable_ranks=ranks, special_tokens=special)
+            _BuiltOnArrival(tiktoken.Encoding, "leaves", pat_str=_WORD, mergeable_ranks=ranks, special_tokens=special)
         )
-        self._sturdy = context.broadcast(tokenizer)
+        self._sturdy = context.broadcast(_BuiltOnArrival(methodcaller("from_str", unbounded), Tokenizer))
 
     def encode_leaf(self, text: str) -> bytes:
         """The packed ids of a text of bounded length."""
