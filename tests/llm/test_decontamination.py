@@ -65,6 +65,18 @@ def test_a_loose_paraphrase_leaks_only_with_the_answer(spark):
     assert sorted(row.doc_id for row in find_leaks(documents(spark, rows), items).collect()) == [1, 3]
 
 
+@pytest.mark.parametrize("item_words", [40, 3_000])
+def test_a_verbatim_run_leaks_whatever_the_length_of_the_item(spark, item_words):
+    item = prose(item_words, "item")
+    run = item.split()[20:33]
+    rows = [(1, f"{prose(70, 1)} {', '.join(run).upper()} {prose(70, 2)}"), (2, " ".join(run))]
+    rows += [(3, f"{prose(70, 3)} {' '.join(run[:-1])}"), (4, f"{run[-1]} {prose(70, 4)}"), (5, " ".join(run[::-1]))]
+    rows += [(6, " ".join([*run, "and", *item.split()[:15]]))]
+    leaks = by_id(find_leaks(documents(spark, rows).coalesce(1), benchmark(spark, [(7, item)])))
+    assert {n: (row.start_word, row.end_word) for n, row in leaks.items()} == {1: (70, 83), 2: (0, 13), 6: (14, 29)}
+    assert leaks[1].lcs_share == 13 / item_words
+
+
 def test_odd_rows_have_their_stated_results(spark):
     first, second, essay = prose(20, "a"), prose(20, "b"), prose(3_000, "essay")
     items = [(n, f"{first} {second}") for n in (2, 1, 1)] + [(3, None), (4, "?"), (5, "ba"), (6, essay)]
