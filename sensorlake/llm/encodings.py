@@ -10,6 +10,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import zstandard
@@ -31,6 +32,7 @@ _MAGIC = re.compile(
     r"|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ\x00)"
 )
 _MAGIC_SIGNS = ("\x1f", "\x28\xb5", "1AY&SY", "7zXZ")
+_WINDOW_PIECES = 4
 
 
 @dataclass(frozen=True)
@@ -53,13 +55,19 @@ class Layer:
             start, end = layer.outer_span(start, end)
         return start, end
 
+    def is_inflated(self) -> bool:
+        return self.encoding in _MAGIC.groupindex
+
     def encodings(self) -> list[str]:
         return [layer.encoding for layer in self._outward()][::-1]
 
 
-def unwrap(layer: Layer, max_inflated: int) -> Iterator[Layer]:
-    """Every non-empty text that one step of decoding gets out of the layer."""
-    for decoded in (_unescaped_lines(layer), _base64_runs(layer), _inflated_streams(layer, max_inflated)):
+def unwrap(layer: Layer, window: int) -> Iterator[Layer]:
+    """Every non-empty text that one step of decoding gets out of the layer.
+
+    A stream that inflates beyond `window` characters comes as texts of that size, which overlap by a quarter.
+    """
+    for decoded in (_unescaped_lines(layer), _base64_runs(layer), _inflated_streams(layer, window)):
         yield from (inner for inner in decoded if inner.text)
 
 
@@ -125,23 +133,46 @@ def _from_base64(layer: Layer, lines: list[re.Match], skipped: int, padded_end:
     return Layer(decoded.decode("latin-1"), layer, "base64", outer_span)
 
 
-def _inflate(encoding: str, data: bytes, limit: int) -> tuple[bytes, int]:
-    """At most `limit` bytes of the stream at the start of the data, and the number of bytes that it takes up."""
-    if encoding == "zstd":
-        return zstandard.ZstdDecompressor().stream_reader(data).read(limit), len(data)
-    codecs = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}
-    stream = codecs[encoding]() if encoding in codecs else zlib.decompressobj(zlib.MAX_WBITS | 32)
-    return stream.decompress(data, limit), len(data) - len(stream.unused_data)
-
-
-def _inflated_streams(layer: Layer, limit: int) -> Iterator[Layer]:
-    """Whatever lies in a compressed stream maps to the whole stream."""
+def _inflate(encoding: str, data: bytes, size: int) -> Iterator[tuple[bytes, int]]:
+    """The stream at the start of the data in pieces of `size` bytes, up to its end or the piece that is damaged.
+
+    Each comes with the number of bytes that the stream takes up: all of the data, until its end is known.
+    """
+    with suppress(OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+        if encoding == "zstd":
+            reader = zstandard.ZstdDecompressor().stream_reader(data)
+            while len(piece := reader.read(size)) == size:
+                yield piece, len(data)
+            yield piece, len(data)
+            return
+        codecs = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}
+        stream = codecs[encoding]() if encoding in codecs else zlib.decompressobj(zlib.MAX_WBITS | 32)
+        unread = data
+        while (piece := stream.decompress(unread, size)) and not stream.eof:
+            yield piece, len(data)
+            unread = b"" if encoding in codecs else stream.unconsumed_tail
+        yield piece, len(data) - len(stream.unused_data)
+
+
+def _windows(pieces: Iterator[bytes]) -> Iterator[str]:
+    """The pieces joined a few at a time, the last of one window being the first of the next."""
+    held = []
+    for piece in filter(None, pieces):
+        if len(held) == _WINDOW_PIECES:
+            yield "".join(held)
+            del held[:-1]
+        held.append(piece.decode("latin-1"))
+    yield "".join(held)
+
+
+def _inflated_streams(layer: Layer, window: int) -> Iterator[Layer]:
+    """Whatever lies in a compressed stream maps to the whole stream, so a first pass looks for its end."""
     if not layer.text.startswith("\x78") and not any(sign in layer.text for sign in _MAGIC_SIGNS):
         return
+    size = -(-window // _WINDOW_PIECES)
     for magic in _MAGIC.finditer(layer.text):
-        try:
-            inflated, used = _inflate(magic.lastgroup, layer.text[magic.start() :].encode("latin-1", "replace"), limit)
-        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-            continue
-        whole = (magic.start(), magic.start() + used)
-        yield Layer(inflated.decode("latin-1"), layer, magic.lastgroup, lambda start, end, whole=whole: whole)
+        encoding, data = magic.lastgroup, layer.text[magic.start() :].encode("latin-1", "replace")
+        if used := min((used for _, used in _inflate(encoding, data, size)), default=0):
+            whole = (magic.start(), magic.start() + used)
+            for text in _windows(piece for piece, _ in _inflate(encoding, data, size)):
+                yield Layer(text, layer, encoding, lambda start, end, whole=whole: whole)

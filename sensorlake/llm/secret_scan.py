@@ -22,6 +22,7 @@ _SCHEMA = (
     "doc_id long, findings array<struct<start long, kind string, end long, encodings array<string>>>,"
     " n_layers long, is_bomb boolean"
 )
+_OPEN_WINDOWS = 4
 
 
 def scan_secrets(documents: DataFrame, bomb_chars: int = 32 * 1024 * 1024) -> DataFrame:
@@ -32,8 +33,12 @@ def scan_secrets(documents: DataFrame, bomb_chars: int = 32 * 1024 * 1024) -> Da
 
     A finding gives the code points of the original text to redact, end exclusive, and the `encodings` that were
     taken off, outermost first; it has none if it stands there in plain. Findings are ordered by start and kind.
-    `is_bomb` marks a text whose decoded layers exceed 16 times its length by `bomb_chars`. It keeps the findings
-    made until then, the plain ones always among them, and should be treated as unsafe.
+
+    `is_bomb` marks a text whose decoded layers exceed its budget: 16 times its length plus `bomb_chars`. Compressed
+    streams are still scanned to their end, in overlapping windows of that size, and take nothing from the budget of
+    the layers beside them. A marked text should be treated as unsafe all the same, as memory is bounded: the escapes
+    and base64 of a text or window are decoded only up to its own budget, nested streams only while the open ones fit
+    four windows, and a secret or stream that is longer than the overlap may be cut at a window's edge.
 
     Null and empty texts have no findings. Rows are scanned each by itself, so null or repeated ids do no harm.
     """
@@ -51,23 +56,48 @@ def _matches(text: str) -> Iterator[tuple[str, re.Match]]:
         yield from ((kind, match) for match in re.finditer(pattern, text) if len(match[match.lastindex]) >= least)
 
 
-def _scan_layers(text: str, bomb_chars: int) -> tuple[list[tuple], int, bool]:
-    worklist, seen, found = deque([Layer(text)]), set(), {}
-    room = 16 * len(text) + bomb_chars
+def _budget(text: str, bomb_chars: int) -> int:
+    return 16 * len(text) + bomb_chars
+
+
+def _layers_within(top: Layer, room: int, window: int, seen: set) -> Iterator[Layer]:
+    """The new layers within one, shallowest first. Inflated ones take none of the `room` and are not unwrapped."""
+    worklist = deque([top])
     while worklist:
-        layer = worklist.popleft()
-        for kind, match in _matches(layer.text):
-            start, end = layer.original_span(*match.span())
-            if (start, kind, end) not in found:
-                found[start, kind, end] = layer.encodings()
-        for inner in unwrap(layer, room + 1) if room >= 0 else ():
+        for inner in unwrap(worklist.popleft(), window):
             identity = (sha256(inner.text.encode()).digest(), inner.original_span(0, len(inner.text)))
             if identity not in seen:
                 seen.add(identity)
-                worklist.append(inner)
-                room -= len(inner.text)
-                if room < 0:
-                    break
+                yield inner
+                if not inner.is_inflated() and len(inner.text) <= room:
+                    worklist.append(inner)
+                    room -= len(inner.text)
+
+
+def _all_layers(text: str, bomb_chars: int) -> Iterator[Layer]:
+    """The text and its layers. An inflated window is finished before the next is made, so few are held at a time."""
+    top, seen, budget = Layer(text), set(), _budget(text, bomb_chars)
+    yield top
+    stack = [(_layers_within(top, budget, budget + 1, seen), 0)]
+    while stack:
+        layers, held = stack[-1]
+        if (layer := next(layers, None)) is None:
+            stack.pop()
+            continue
+        yield layer
+        if layer.is_inflated() and held < _OPEN_WINDOWS * budget:
+            room = max(budget, _budget(layer.text, bomb_chars))
+            stack.append((_layers_within(layer, room, budget + 1, seen), held + len(layer.text)))
+
+
+def _scan_layers(text: str, bomb_chars: int) -> tuple[list[tuple], int, bool]:
+    found, n_layers, n_chars = {}, 0, 0
+    for layer in _all_layers(text, bomb_chars):
+        n_layers, n_chars = n_layers + 1, n_chars + len(layer.text)
+        for kind, match in _matches(layer.text):
+            start, end = layer.original_span(*match.span())
+            encodings = layer.encodings()
+            found[start, kind, end] = min(found.get((start, kind, end), encodings), encodings, key=len)
     kinds = list(RULES)
     ordered = sorted(found, key=lambda span: (span[0], kinds.index(span[1]), span[2]))
-    return [(*span, found[span]) for span in ordered], 1 + len(seen), room < 0
+    return [(*span, found[span]) for span in ordered], n_layers, n_chars - len(text) > _budget(text, bomb_chars)

@@ -91,6 +91,25 @@ def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     assert secret_scan._scan_layers("to and fro", 10**6) == ([], 3, False)
 
 
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, zstandard.compress, bz2.compress, lzma.compress])
+def test_a_stream_beyond_the_budget_is_scanned_to_its_end(compress):
+    tail = f"{prose(300, 1)} {ASSIGNMENT} {b64(gzip.compress(ACCESS_KEY.encode(), mtime=0))}"
+    hidden = b64(compress(b" " * 3_000_000 + tail.encode()))
+    assert [finding[:2] for finding in scan(f"see ({hidden}) there")] == [("assign", hidden), ("access", hidden)]
+
+
+def test_a_bomb_does_not_stop_the_decoding_of_the_layers_beside_it():
+    bomb, nested = b64(gzip.compress(b" " * 3_000_000)), b64(b64(b64(ASSIGNMENT)))
+    assert scan(f"{bomb} {nested}") == [("assign", nested, ["base64"] * 3)]
+
+
+def test_a_secret_is_found_wherever_the_edges_of_the_windows_fall():
+    for before in range(0, 8_000, 7):
+        hidden = b64(gzip.compress((" " * before + ACCESS_KEY).ljust(8_000).encode()))
+        findings, _, is_bomb = secret_scan._scan_layers(hidden, 1_000)
+        assert is_bomb and findings == [(0, "access", len(hidden), ["base64", "gzip"])]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     bomb, long = b64(gzip.compress(b" " * 20_000_000)), prose(400_000, 1)
     rows = [(1, None), (2, ""), (3, f"{bomb} {HEX_KEY}"), (4, f"{long} {b64(HEX_KEY)}")]
