@@ -101,3 +101,27 @@ def test_the_query_flags_the_documents_of_the_sample_that_hold_an_item(spark, sa
     verbatim = {row["doc_id"] for row in rows if any(item in row["text"] for item in items)}
     flagged = set(by_id(benchmark_contamination(spark, str(sample_data / "sf0.01")).where("contaminated")))
     assert verbatim and verbatim <= flagged and len(flagged) <= 1.2 * len(verbatim)
+
+
+def test_the_latent_space_of_a_large_corpus_does_not_depend_on_its_ids(spark):
+    items = [prose(30, f"item {n}") for n in range(6)]
+    texts = [prose(20_000, n) for n in range(60)] + [f"{edited(item, 4, 1)} {prose(9, 1)}" for item in items]
+
+    def cosines(first_id: int) -> dict:
+        tables = documents(spark, enumerate(texts, first_id)), benchmark(spark, enumerate(items))
+        return {row.item_id: row.cosine for row in find_leaks(*tables, rank=4).collect()}
+
+    found = cosines(0)
+    assert len(found) == 6 and found == pytest.approx(cosines(1_000), abs=1e-4)
+
+
+def test_the_svd_of_a_corpus_matches_the_exact_one_of_all_its_passages(spark):
+    texts = [prose(size, size, ["a", "b"]) for size in (0, 1, 16, 17, 33, 150_000)]
+    terms, bounds = term_hashes(pa.array(texts))
+    vocabulary, idf = np.unique(latent_space.slots_of(terms))[:10], np.ones(latent_space.SLOTS + 1, np.float32)
+    slots = np.vstack([passages.slots() for passages in latent_space.passages_of(terms, bounds)])
+    matrix = (slots[:, :, None] == vocabulary).sum(1) / latent_space.lengths_of(slots, idf)[:, None]
+    corpus = latent_space.passage_matrix(documents(spark, enumerate(texts)), vocabulary, idf, 1.0)
+    no_passages = spark.createDataFrame([], "slots array<int>, weight double")
+    found = latent_space.right_singular_vectors(no_passages, vocabulary, idf, rank=3, corpus=corpus)
+    assert np.abs(np.linalg.svd(matrix, full_matrices=False)[2][:3] @ found) == pytest.approx(np.eye(3), abs=1e-3)
