@@ -1,8 +1,10 @@
 import textwrap
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from sensorlake.llm import latent_space
 from sensorlake.llm.bpe import decode_documents, load_tokenizer
 from sensorlake.sources import storage
 from sensorlake.sources.scratch import shared_folder
@@ -71,3 +73,20 @@ def test_every_stage_takes_empty_tables_and_texts_without_words(spark, data_dir,
     wordless = documents(spark, [(1, None, None, None), (2, ""), (3, ""), (None, None)])
     assert stage(spark, documents(spark, []), data_dir).collect() == []
     assert len(stage(spark, wordless, data_dir).collect()) == (0 if name == "quality_rules" else 4)
+
+
+def test_decontamination_learns_from_every_passage_that_reaches_it(spark, tmp_path, monkeypatch):
+    fit, fitted = latent_space.right_singular_vectors, []
+
+    def counting(passages, *arguments, **options):
+        bands = options["corpus"].select("scales").collect() if "corpus" in options else []
+        in_bands = sum(np.count_nonzero(np.frombuffer(band.scales, np.float32)) for band in bands)
+        fitted.append(passages.count() + in_bands)
+        return fit(passages, *arguments, **options)
+
+    monkeypatch.setattr(latent_space, "right_singular_vectors", counting)
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    thousand_passages = prose(1_001 * latent_space.STRIDE, "filler")
+    docs = documents(spark, enumerate([ITEM, *[thousand_passages] * 80]))
+    assert corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).count() == 80
+    assert fitted == [80_002]
