@@ -171,3 +171,12 @@ def test_the_sessions_storage_settings_reach_the_writer(spark):
     keys = {"access_key": "special", "secret_key": "made-up"}
     assert system == S3FileSystem(endpoint_override="store.invalid:9000", region="nowhere-1", **keys)
     assert folder == "lake/root"
+
+
+def test_many_small_documents_share_few_tasks(spark, tmp_path):
+    count = 20 * spark.sparkContext.defaultParallelism
+    write_documents(tmp_path, [document([element()], feed_id=f"feed{number}") for number in range(count)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        found = read_documents(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() <= count // 5
+        assert silver_rows(found, [DAY_1]).count() == count
