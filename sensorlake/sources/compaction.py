@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.days import days_array
+from sensorlake.operators.days import days_array, on_days
 from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.rewrites import finish_rewrites, rewrite
@@ -14,6 +15,8 @@ from sensorlake.sources.scratch import materialize
 
 TARGET_FILE_ROWS = 5_000_000
 
+_DAYS_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class CompactionReport:
@@ -34,7 +37,7 @@ def compact(table: PartitionedTable, target_rows: int = TARGET_FILE_ROWS) -> Com
 
     A day needs its rows divided by `target_rows` in files, rounded up. It is compact with fewer than twice as many,
     none of them empty or above the target. Each needed file gets a task, which starts another file at the target;
-    that can never double the number. Days without rows are left alone.
+    that can never double the number. No row is shuffled or sorted. Days without rows are left alone.
     """
     finish_rewrites(table)
     day, before = table.layout.column, _file_counts(table)
@@ -48,13 +51,17 @@ def compact(table: PartitionedTable, target_rows: int = TARGET_FILE_ROWS) -> Com
     if not needs:
         return CompactionReport(before, before, [])
 
-    def into_files(rows: DataFrame) -> DataFrame:
-        need = F.map_from_arrays(days_array(needs), F.lit(list(needs.values())))[F.col(day)]
-        share = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), need)
-        return rows.withColumn("share", share).repartition(sum(needs.values()), day, "share")
+    days, limited = list(needs), replace(table, max_file_rows=target_rows)
+    for start in range(0, len(days), _DAYS_AT_ONCE):
+        some = {stored_day: needs[stored_day] for stored_day in days[start : start + _DAYS_AT_ONCE]}
+        into_files = partial(_into_tasks, column=day, needs=some)
+        rewrite(limited, into_files(table.read(some)), some, clustered=True, arrange=into_files, copy_by=[day])
+    return CompactionReport(before, _file_counts(table), days)
+
 
-    rewrite(replace(table, max_file_rows=target_rows), table.read(needs), needs, clustered=True, arrange=into_files)
-    return CompactionReport(before, _file_counts(table), list(needs))
+def _into_tasks(rows: DataFrame, column: str, needs: dict[date, int]) -> DataFrame:
+    """Rows that are stored in a folder per day, with each day's files shared out among at most its need of tasks."""
+    return reduce(DataFrame.union, (rows.where(on_days([day], column)).coalesce(need) for day, need in needs.items()))
 
 
 def rows_by_file(table: PartitionedTable, report: CompactionReport) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -14,7 +15,7 @@ from sensorlake.schemas import INT, schema_of
 from sensorlake.session import in_parallel
 from sensorlake.sources import storage
 from sensorlake.sources.layouts import ByDay, ByHash, ByLabelAndDay
-from sensorlake.sources.parquet import CODEC, read_parquet
+from sensorlake.sources.parquet import CODEC, read_parquet, writing_as_dealt
 
 Partition = date | int | tuple[str, date]
 
@@ -64,10 +65,10 @@ class PartitionedTable:
         """Overwrite the partitions that `rows` fall into and leave all others untouched.
 
         Those of `partitions` that get no row end up empty. Pass `clustered` if each task's rows already belong
-        to few partitions; that saves the shuffle which otherwise gathers them into well-sized files.
+        to few partitions; that saves the shuffle and the sort which otherwise gather them into well-sized files.
         """
         before = {partition: self._first_file(partition) for partition in partitions}
-        self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        self._write(rows, clustered, "overwrite", partitionOverwriteMode="dynamic")
         # Every write names its files anew, so an unchanged name marks a partition that was passed over.
         passed_over = [partition for partition, name in before.items() if self._first_file(partition) == name]
         in_parallel(self.spark, [partial(self._empty, partition) for partition in passed_over])
@@ -76,7 +77,11 @@ class PartitionedTable:
         """Add rows to their partitions, as new files."""
         # Under an attempt number of its own, the commit cannot pick up what a killed append left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(rows, clustered).options(**attempt).parquet(self.path, "append")
+        self._write(rows, clustered, "append", **attempt)
+
+    def _write(self, rows: DataFrame, clustered: bool, mode: str, **options) -> None:
+        with writing_as_dealt(rows.sparkSession) if clustered and not self.sorted_by else nullcontext():
+            self._writer(rows, clustered).options(**options).parquet(self.path, mode)
 
     def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
         folders = self.layout.folder_columns

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.counters import Counters
 from sensorlake.operators.joins import join_null_safe
-from sensorlake.sources.parquet import CODEC, read_parquet
+from sensorlake.sources.parquet import CODEC, read_parquet, writing_as_dealt
 from sensorlake.sources.partitioned import Partition, PartitionedTable
 from sensorlake.sources.reminders import open_reminders, reminder
 from sensorlake.sources.scratch import ScratchFolder
@@ -24,17 +24,20 @@ def rewrite(
     partitions: Iterable[Partition],
     clustered: bool = False,
     arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    copy_by: Sequence[str] = (),
 ) -> None:
     """Like `table.replace`, for rows that may be computed from the old. Call `finish_rewrites` before reading those.
 
-    `arrange` may deal the rows out to the tasks that write the final files.
+    `arrange` may deal the rows out to the tasks that write the final files. It can cheaply pick them by the columns
+    `copy_by`, for whose values the copy has folders.
     """
     partitions = sorted(partitions)
     if set(table.partitions()).isdisjoint(partitions):
         table.replace(arrange(rows), partitions, clustered)
         return
     copy = ScratchFolder(table.spark, "rows", parent=_staging(table))
-    rows.selectExpr(*table.schema.names).write.parquet(copy.path, compression=CODEC)
+    with writing_as_dealt(rows.sparkSession):
+        rows.selectExpr(*table.schema.names).write.partitionBy(*copy_by).parquet(copy.path, compression=CODEC)
     with reminder(table.spark, _staging(table), copy=copy.name, folders=list(map(table.layout.folder, partitions))):
         table.replace(arrange(_copied_rows(table, copy.name)), partitions, clustered)
     copy.remove()

@@ -9,7 +9,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sensorlake.functions.metrics import METRIC_NAMES
@@ -142,3 +143,18 @@ def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def watched_writes() -> Iterator[list[tuple[str, bool]]]:
+    """For each Parquet write in a block, the plan of its rows and whether Spark will sort them by folder."""
+    write, writes = DataFrameWriter.parquet, []
+
+    def note(self, *arguments, **options):
+        sorts = self._df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+        writes.append((self._df._jdf.queryExecution().executedPlan().toString(), sorts))
+        write(self, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note)
+        yield writes

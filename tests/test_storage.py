@@ -11,7 +11,7 @@ from sensorlake.sources.layouts import ByHash
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.rewrites import finish_rewrites, rewrite, upsert
 from sensorlake.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.builders import DAY_1, DAY_2, DAY_3, data_files, frame, reading, settings, values
+from tests.builders import DAY_1, DAY_2, DAY_3, data_files, frame, reading, settings, values, watched_writes
 from tests.failures import Stopped, failing_once, stop_while_replacing
 
 
@@ -116,3 +116,12 @@ def test_working_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         assert files and all(file.is_relative_to(shared_folder(spark)) and file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert lasting.count() == 3
+
+
+def test_compaction_neither_shuffles_nor_sorts_and_leaves_the_session_as_it_was(spark, table):
+    table.append(frame(spark, [reading("D"), reading("E", 24)]))
+    with watched_writes() as writes:
+        assert compact(table).files_after == {DAY_1: 1, DAY_2: 1}
+    assert writes and not any("Exchange" in plan or sorts for plan, sorts in writes)
+    assert values(table.read(), "sensor_id", "run_date") == list(zip("ABCDE", [DAY_1, DAY_1, DAY_2, DAY_1, DAY_2]))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
