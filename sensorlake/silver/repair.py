@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.operators.days import lies_in_day_order, on_days
-from sensorlake.operators.joins import fits_broadcast, join_null_safe
+from sensorlake.operators.joins import fits_broadcast, join_sparse
 from sensorlake.operators.repeats import repeated_instants
 from sensorlake.quality.checks import DAY_KEY, DUPLICATE_CHECK_NO, READING_KEY, ROW_CHECKS, SENSOR_DAY
 from sensorlake.schemas import DATE, READING_FIELDS, STRING, TIMESTAMP, schema_of
@@ -19,7 +19,7 @@ from sensorlake.sources.lake import Lake
 from sensorlake.sources.layouts import ByLabelAndDay
 from sensorlake.sources.partitioned import PartitionedTable
 from sensorlake.sources.rewrites import finish_rewrites, rewrite
-from sensorlake.sources.scratch import ScratchFolder
+from sensorlake.sources.scratch import ScratchFolder, materialize
 
 # Accepted and quarantined rows lie side by side in one table, so that a single pass writes both.
 _SCREENED_FOLDER = "screened"
@@ -41,7 +41,8 @@ def reading_quarantine(lake: Lake) -> PartitionedTable:
 def acceptable_rows(readings: DataFrame) -> DataFrame:
     """The rows that `quarantine_bad_rows` would accept."""
     sound = readings.where(" AND ".join(f"({check.failure_sql}) IS NOT TRUE" for check in ROW_CHECKS))
-    return sound.join(repeated_instants(readings, SENSOR_DAY), list(DAY_KEY), "left_anti")
+    repeated = materialize(repeated_instants(readings, SENSOR_DAY).select(*DAY_KEY).dropna())
+    return join_sparse(sound, repeated, DAY_KEY, "left_anti")
 
 
 def quarantine_bad_rows(lake: Lake, readings: DataFrame, days: Sequence[date]) -> None:
@@ -51,14 +52,13 @@ def quarantine_bad_rows(lake: Lake, readings: DataFrame, days: Sequence[date]) -
     readings = readings.where(on_days(days))
     with ScratchFolder(lake.spark, "duplicates") as scratch:
         repeated = scratch.store(repeated_instants(readings, SENSOR_DAY))
-        in_place = fits_broadcast(repeated)
         screened = (
-            join_null_safe(with_alert_flag(readings), F.broadcast(repeated) if in_place else repeated, DAY_KEY, "left")
+            join_sparse(with_alert_flag(readings), repeated, DAY_KEY, "left", gather_by="run_date")
             .withColumn("reasons", F.expr(f"concat_ws(',', {', '.join(reasons)})"))
             .withColumn("outcome", F.when(F.col("reasons") == "", _ACCEPTED).otherwise(_QUARANTINED))
         )
         table = lake.table(_SCREENED_FOLDER, _SCREENED, layout=ByLabelAndDay("outcome"))
-        table.replace(screened, product([_ACCEPTED, _QUARANTINED], days), in_place and lies_in_day_order(readings))
+        table.replace(screened, product([_ACCEPTED, _QUARANTINED], days), lies_in_day_order(readings))
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,9 @@ import math
 from sensorlake.gold.audit import reconcile_marts
 from sensorlake.gold.history import ZoneHistoryExport
 from sensorlake.gold.marts import WILDFIRE_RISK, publish_marts, sensor_daily, zone_daily
-from tests.builders import DAY_1, DAY_2, DAY_3, frame, reading, values
+from sensorlake.operators.joins import BROADCAST_LIMIT_SETTING, split_by_keys
+from sensorlake.silver.repair import acceptable_rows, accepted_readings, quarantine_bad_rows
+from tests.builders import DAY_1, DAY_2, DAY_3, frame, reading, settings, values
 
 _MEASURED = ("temperature_f", "humidity_pct", "wind_speed_mph", "pm25_ugm3", "battery_pct", "wildfire_risk")
 AFTERNOON = [
@@ -90,3 +92,22 @@ def test_reconciliation_finds_the_mart_that_a_change_in_silver_has_outdated(spar
         (DAY_3, "sensor_ops", "unpublished"),
         (DAY_3, "wildfire_risk", "unpublished"),
     ]
+
+
+def test_acceptable_rows_are_found_without_shuffling_the_readings(spark, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        accepted = acceptable_rows(frame(spark, map(reading, "AAB")))
+        accepted.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert values(accepted, "sensor_id") == ["B"]
+
+
+def test_repeats_too_many_to_broadcast_send_few_other_rows_into_the_join(spark, lake):
+    repeated, single = [None, *(f"R{n}" for n in range(300))], sorted(f"S{n}" for n in range(3_000))
+    readings = frame(spark, map(reading, 2 * repeated + single))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 6_400}):
+        _, others = split_by_keys(readings, frame(spark, map(reading, repeated)).select("sensor_id", "timestamp"))
+        assert set(repeated) <= set(values(others, "sensor_id")) and others.count() < 2 * len(repeated) + 100
+        assert values(acceptable_rows(readings), "sensor_id") == single
+        quarantine_bad_rows(lake, readings, [DAY_1])
+    assert values(accepted_readings(lake).read(), "sensor_id") == single
