@@ -10,7 +10,7 @@ from sensorlake import schemas
 from sensorlake.functions.clock import utc_date
 from sensorlake.functions.parsing import written_date
 from sensorlake.operators.days import lies_in_day_order, run_dates
-from sensorlake.operators.joins import broadcast_if_small, fits_broadcast
+from sensorlake.operators.joins import broadcast_if_small, join_sparse
 from sensorlake.quality.checks import READING_KEY
 from sensorlake.silver.casting import type_readings
 from sensorlake.sources.lake import Lake
@@ -25,12 +25,11 @@ _KEY = list(READING_KEY)
 class Merge:
     """A change to Silver: the `winners` go in, and `displaced` lists the stored keys and days that they replace.
 
-    If it `is_small`, the winners' keys are broadcast and the rows that stay need no shuffle.
+    However many the winners are, the rows that stay are not shuffled by key, but for a few chance hits of a filter.
     """
 
     silver: PartitionedTable
     winners: DataFrame
-    is_small: bool
     displaced: DataFrame
     touched_days: list[date]
     skipped_deliveries: int
@@ -39,16 +38,16 @@ class Merge:
         """Rewrite the days that gain or lose a row, and no others."""
         if self.touched_days:
             stored = self.silver.read(self.touched_days)
-            kept = stored.join(_keys(self.winners, self.is_small), _KEY, "left_anti")
-            clustered = self.is_small and lies_in_day_order(stored)
+            kept = join_sparse(stored, self.displaced.select(*_KEY), _KEY, "left_anti", gather_by="run_date")
+            clustered = lies_in_day_order(stored)
             added = self.winners.hint("rebalance", "run_date") if clustered else self.winners
             rewrite(self.silver, kept.unionByName(added), self.touched_days, clustered)
 
     def merged_with_actions(self) -> DataFrame:
         """Silver after `apply`, with each row's `action`: inserted, updated or kept. Only touched days are joined."""
         replaced = self.displaced.select(*_KEY).distinct().withColumn("action", F.lit("updated"))
-        actions = self.winners.select(*_KEY).join(replaced, _KEY, "left").fillna("inserted", ["action"])
-        touched = self.silver.read(self.touched_days).join(broadcast_if_small(actions), _KEY, "left")
+        actions = join_sparse(self.winners.select(*_KEY), replaced, _KEY, "left").fillna("inserted", ["action"])
+        touched = join_sparse(self.silver.read(self.touched_days), materialize(actions), _KEY, "left")
         untouched = self.silver.read(set(self.silver.partitions()) - set(self.touched_days))
         return touched.unionByName(untouched, allowMissingColumns=True).fillna("kept", ["action"])
 
@@ -90,14 +89,12 @@ def plan_merge(lake: Lake, deliveries: DataFrame) -> Merge:
         )
         .collect()
     )
-    is_small = fits_broadcast(winners.select(*_KEY))
     # A time range per delivered date reaches the Parquet scan, which then skips all other days of a long history.
     stored = lake.silver.read().where(_within_any(spans)).select(*_KEY, "run_date")
-    displaced = materialize(stored.join(_keys(winners, is_small), _KEY, "left_semi").distinct())
+    displaced = materialize(stored.join(broadcast_if_small(winners.select(*_KEY)), _KEY, "left_semi").distinct())
     return Merge(
         lake.silver,
         winners.drop("deliveries"),
-        is_small,
         displaced,
         touched_days=sorted(set(run_dates(displaced)).union(*(span.days for span in spans))),
         skipped_deliveries=deliveries.count() - sum(span.used for span in spans),
@@ -111,11 +108,6 @@ def merge_deliveries(lake: Lake, deliveries: DataFrame) -> Merge:
     return merge
 
 
-def _keys(winners: DataFrame, is_small: bool) -> DataFrame:
-    keys = winners.select(*_KEY)
-    return F.broadcast(keys) if is_small else keys
-
-
 def _within_any(spans: list) -> Column:
     """Halving keeps the expression shallow, however many spans there are."""
     if len(spans) > 1:

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from sensorlake.operators.days import lies_in_day_order
+from sensorlake.operators.joins import BROADCAST_LIMIT_SETTING
 from sensorlake.silver.evolution import extended_silver, new_field_values, transform_keeping_new_fields
-from sensorlake.silver.merge import merge_deliveries
+from sensorlake.silver.merge import merge_deliveries, plan_merge
 from sensorlake.silver.repair import (
     DedupeReport,
     accepted_readings,
@@ -31,7 +32,9 @@ from tests.builders import (
     element,
     frame,
     reading,
+    settings,
     values,
+    watched_writes,
 )
 from tests.compare import assert_same_rows
 from tests.failures import Stopped, stop_while_replacing
@@ -223,3 +226,16 @@ def test_new_fields_keep_their_paths_and_types_and_the_known_columns_stay(spark,
     transform_days(lake, documents, [DAY_1, DAY_2])
     known = extended_silver(lake).read().drop("source_json", "ingested_at")
     assert_same_rows(known, lake.silver.read().drop("ingested_at"))
+
+
+@pytest.mark.parametrize("limit_bytes", [1, 100])
+def test_many_new_deliveries_do_not_shuffle_the_rows_that_stay(spark, lake, limit_bytes):
+    import_history(lake, frame(spark, map(reading, ["A", "A", "B", None])))
+    deliveries = frame(spark, [delivery(hour, "A", hour) for hour in range(20)], "feed_readings")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit_bytes, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        merge = plan_merge(lake, deliveries)
+        with watched_writes() as writes:
+            merge.apply()
+        actions = values(merge.merged_with_actions(), "action", "sensor_id")
+    assert "BroadcastHashJoin" in writes[0][0]
+    assert actions == [*[("inserted", "A")] * 19, ("kept", None), ("kept", "B"), ("updated", "A")]
