@@ -6,6 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sensorlake.sources.parquet import OPEN_FILES
+
+# Rows that are worth a file of their own.
+_FILE_ROWS = 100_000
+
 
 def day_range(first: date, last: date) -> list[date]:
     """Every day from `first` through `last`."""
@@ -22,11 +27,14 @@ def run_dates(rows: DataFrame) -> list[date]:
 def lies_in_day_order(rows: DataFrame) -> bool:
     """Whether the rows can be written by day without a shuffle.
 
-    They must come in enough tasks to occupy most cores, and each task must hold only a few run dates.
+    They must come in enough tasks to occupy most cores. Each task must hold only a few run dates, or else enough rows
+    of each to fill a file: Spark packs files into tasks by size, so a task of a long history may get many days.
     """
-    shares = rows.select(F.spark_partition_id().alias("task"), "run_date").distinct()
-    pairs, tasks, days = shares.selectExpr("count(*)", "count(DISTINCT task)", "size(collect_set(run_date))").first()
-    return 2 * tasks > rows.sparkSession.sparkContext.defaultParallelism and pairs <= 2 * (tasks + days)
+    shares = rows.select(F.spark_partition_id().alias("task"), "run_date").groupBy("task", "run_date").count()
+    figures = "count(*)", "count(DISTINCT task)", "size(collect_set(run_date))", "coalesce(sum(count), 0)"
+    pairs, tasks, days, size = shares.selectExpr(*figures).first()
+    most_files = max(2 * (tasks + days), min(size // _FILE_ROWS, tasks * (OPEN_FILES - 1)))
+    return 2 * tasks > rows.sparkSession.sparkContext.defaultParallelism and pairs <= most_files
 
 
 def _date_literals(days: Iterable[date]) -> str:

@@ -168,3 +168,10 @@ def test_a_silent_crowd_finds_its_nearest_in_another_without_all_pairs(spark):
     assert len(found) == size and sum(pairs for _, pairs, _ in found) < 200 * size
     for site, _, distances in found[:40]:
         assert distances == pytest.approx(sorted(km_between(site, other) for other in offered)[:3], abs=1e-9)
+
+
+@pytest.mark.parametrize("rows_per_file, expected", [(100_000, True), (1_000, False)])
+def test_a_task_may_write_many_days_if_it_fills_a_file_for_each(spark, rows_per_file, expected):
+    tasks, days = spark.sparkContext.defaultParallelism + 3, 10
+    rows = spark.range(0, tasks * days * rows_per_file, 1, tasks)
+    assert lies_in_day_order(rows.selectExpr(f"date_from_unix_date(int(id % {days})) AS run_date")) == expected
