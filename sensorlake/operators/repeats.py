@@ -7,7 +7,7 @@ has a row to itself, in the same scan. Equal instants always go the same way, so
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import HOUR, MICROS, utc_hour
@@ -17,14 +17,25 @@ from sensorlake.sources.scratch import materialize
 _MARK_SECONDS = 300
 
 
-def repeated_instants(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each group and timestamp with more than one row, and its number of `copies`. Null equals null."""
+def with_tally_place(rows: DataFrame) -> DataFrame:
+    """Add where each row's timestamp is counted: in the tally named `at_hour_zero`, under `hour`."""
     on_mark = F.expr(f"unix_micros(timestamp) % {_MARK_SECONDS * MICROS} = 0")
+    at_hour_zero = F.expr(f"unix_micros(timestamp) - hour * {HOUR * MICROS}")
+    return rows.withColumn("hour", F.when(on_mark, utc_hour()).otherwise(0)).withColumn("at_hour_zero", at_hour_zero)
+
+
+def hourly_tally() -> Column:
+    """An aggregate with the number of rows under each `hour`."""
     counters = ", ".join(f"count(if(hour = {hour}, 1, NULL))" for hour in range(24))
+    return F.expr(f"array({counters}) AS tally")
+
+
+def repeated_instants(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group and timestamp with more than one row, and its number of `copies`. Null equals null."""
     return (
-        rows.withColumn("hour", F.when(on_mark, utc_hour()).otherwise(0))
-        .groupBy(*group, F.expr(f"unix_micros(timestamp) - hour * {HOUR * MICROS} AS at_hour_zero"))
-        .agg(F.expr(f"array({counters}) AS tally"))
+        with_tally_place(rows)
+        .groupBy(*group, "at_hour_zero")
+        .agg(hourly_tally())
         .where("array_max(tally) > 1")
         .selectExpr(*group, "at_hour_zero", "posexplode(tally) AS (hour, copies)")
         .where("copies > 1")

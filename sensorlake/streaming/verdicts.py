@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sensorlake.operators.repeats import hourly_tally, with_tally_place
 from sensorlake.quality.checks import NULL_CHECKS, RANGE_CHECKS, Expectations, RowCheck
-from sensorlake.schemas import BOOLEAN, DATE, LONG, schema_of
+from sensorlake.schemas import BOOLEAN, DATE, LONG, STRING, schema_of
 from sensorlake.sources.lake import Lake
 from sensorlake.sources.partitioned import PartitionedTable
+from sensorlake.sources.scratch import ScratchFolder
 from sensorlake.streaming.sinks import Journal, batch_stamp, for_each_batch
 
 _SUMS = {"row_count": LONG, "null_values": LONG, "out_of_range_values": LONG}
-_DAY, _SENSOR, _KEY = range(3)
+_TALLY_KEY = {"run_date": DATE, "sensor_id": STRING, "at_hour_zero": LONG}
+_DAY, _SENSOR, _TALLY = range(3)
 
 
 def live_verdicts(lake: Lake) -> PartitionedTable:
@@ -30,45 +33,54 @@ def _failures(checks: Iterable[RowCheck]) -> Column:
 def maintain_verdicts(lake: Lake, readings: DataFrame, expected: Expectations) -> DataStreamWriter:
     """After each batch, store the verdict of the days it touched. Duplicates are found across batches too.
 
-    The state counts every day, every sensor of a day and every key. A batch journals one row per day: the running
-    sums, and how many sensors it saw first and keys it turned into duplicates. No reading is ever read again.
+    The state counts every day and every sensor of a day, and tallies a sensor's regular readings in one row with a
+    counter per hour. A batch journals one row per day: the running sums, and how many sensors it saw first. Tallies
+    that hold duplicates have a journal of their own, which is added up when it grows. No reading is ever read again.
     """
     table = live_verdicts(lake)
     gains = schema_of(run_date=DATE, **_SUMS, duplicate_keys=LONG, sensor_count=LONG)
     journal = Journal(lake.spark, f"{table.path}_journal", gains)
+    repeats = Journal(lake.spark, f"{table.path}_repeats", schema_of(**_TALLY_KEY, duplicate_keys=LONG))
     passed = f"""null_values + out_of_range_values + duplicate_keys = 0
         AND sensor_count >= {expected.sensor_count} AND row_count BETWEEN {expected.min_rows} AND {expected.max_rows}"""
 
     def maintain(changed: DataFrame, batch_id: int) -> None:
-        # The stamps add up to this just if no row but the first came before this batch.
-        was_single = "stamps = first_stamp + (row_count - 1) * last_stamp"
-        gained = changed.groupBy("run_date").agg(
-            *(F.max(name).alias(name) for name in _SUMS),
-            F.expr(f"count_if(level = {_KEY} AND row_count > 1 AND {was_single}) AS duplicate_keys"),
-            F.expr(f"count(if(level = {_SENSOR} AND first_stamp = last_stamp, sensor_id, NULL)) AS sensor_count"),
-        )
-        totals = (F.expr(f"{'max' if name in _SUMS else 'sum'}({name}) AS {name}") for name in gains.names[1:])
-        measures = journal.read(journal.record(gained, batch_id)).groupBy("run_date").agg(*totals)
+        totals = [*(F.max(name).alias(name) for name in _SUMS), F.sum("sensor_count").alias("sensor_count")]
+        totals.append(F.expr("coalesce(max(duplicate_keys), 0) AS duplicate_keys"))
+        with ScratchFolder(lake.spark, "changes") as scratch:
+            changed = scratch.store(changed.where(f"level = {_DAY} OR sensor_count + duplicate_keys > 0"))
+            repeated = repeats.read(repeats.record(changed.where("duplicate_keys > 0"), batch_id))
+            gained = changed.drop("duplicate_keys").unionByName(_duplicates_by_day(repeated), allowMissingColumns=True)
+            days = journal.record(gained.groupBy("run_date").agg(*totals), batch_id)
+        measures = journal.read(days).groupBy("run_date").agg(*totals)
         table.replace(measures.withColumn("passed", F.expr(passed)), clustered=True)
 
     return for_each_batch(_running_counts(readings), table, maintain).outputMode("update")
 
 
+def _duplicates_by_day(repeats: DataFrame) -> DataFrame:
+    """A tally's duplicates only ever get more, so its greatest entry is the current one."""
+    current = repeats.groupBy(*_TALLY_KEY).agg(F.max("duplicate_keys").alias("duplicate_keys"))
+    return current.groupBy("run_date").agg(F.sum("duplicate_keys").alias("duplicate_keys"))
+
+
 def _running_counts(readings: DataFrame) -> DataFrame:
-    counted = readings.select(
+    """Each level's running sums, a tally's duplicate_keys so far, and a sensor_count of 1 where a sensor is new."""
+    counted = with_tally_place(readings).select(
         "*",
         _failures(NULL_CHECKS).alias("null_values"),
         _failures(RANGE_CHECKS).alias("out_of_range_values"),
-        batch_stamp().cast("decimal(18, 0)").alias("stamp"),
+        batch_stamp().alias("stamp"),
     )
     level = F.col("level")
     return (
-        counted.withColumn("level", F.explode(F.lit([_DAY, _SENSOR, _KEY])))
+        counted.withColumn("level", F.explode(F.lit([_DAY, _SENSOR, _TALLY])))
+        .withColumn("hour", F.when(level == _TALLY, F.col("hour")))
         .groupBy(
             "run_date",
             level,
             F.when(level >= _SENSOR, F.col("sensor_id")).alias("sensor_id"),
-            F.when(level == _KEY, F.col("timestamp")).alias("timestamp"),
+            F.when(level == _TALLY, F.col("at_hour_zero")).alias("at_hour_zero"),
         )
         .agg(
             F.count("*").alias("row_count"),
@@ -76,6 +88,13 @@ def _running_counts(readings: DataFrame) -> DataFrame:
             F.sum("out_of_range_values").alias("out_of_range_values"),
             F.min("stamp").alias("first_stamp"),
             F.max("stamp").alias("last_stamp"),
-            F.sum("stamp").alias("stamps"),
+            hourly_tally(),
+        )
+        .selectExpr(
+            *_TALLY_KEY,
+            *_SUMS,
+            "level",
+            f"bigint(level = {_SENSOR} AND first_stamp = last_stamp AND sensor_id IS NOT NULL) AS sensor_count",
+            "bigint(size(array_remove(array_remove(tally, 0L), 1L))) AS duplicate_keys",
         )
     )

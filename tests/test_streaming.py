@@ -179,3 +179,14 @@ def test_a_single_file_is_replayed_whole_in_several_batches(spark, sample_data):
         writer.option("checkpointLocation", scratch.subfolder("checkpoint").path)
         drain(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())))
     assert len(sizes) >= 3 and sum(sizes) == pq.read_metadata(path).num_rows
+
+
+def test_a_verdict_keeps_one_tally_for_the_hourly_readings_of_a_sensor(lake):
+    feed = Feed(lake, "stream_quality_verdict")
+    (state,) = feed.deliver([reading(name, hour) for name in "AB" for hour in range(24)]).lastProgress.stateOperators
+    assert state.numRowsUpdated == 5
+    irregular = [reading("A", 1, timestamp=at(1, seconds=7)), reading("A", timestamp=None), reading(None)]
+    feed.deliver([reading("A", 3), reading("A", 4), *irregular])
+    feed.deliver([reading("A", 4), reading("A", 5), *irregular])
+    feed.deliver([reading("C")])
+    assert values(feed.result(), "row_count", "duplicate_keys", "sensor_count") == [(59, 6, 3)]
