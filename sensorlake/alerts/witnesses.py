@@ -13,8 +13,10 @@ from sensorlake.functions.clock import DAY, HOUR, MICROS
 from sensorlake.functions.ratings import is_alert
 from sensorlake.operators.sequences import with_neighbours
 from sensorlake.operators.spatial import neighbourhoods, placed_sensors
+from sensorlake.sources.scratch import materialize
 
 _SLICE = DAY * MICROS
+_MARKS_PER_TASK = 250_000
 
 
 def corroborate(
@@ -26,19 +28,33 @@ def corroborate(
     links = placed.select("sensor_id", "site").join(neighbourhoods(placed, radius_km).links, "site")
     instants = sensor_readings(readings).where(is_alert()).select("sensor_id", "timestamp").distinct()
     timed = instants.withColumn("at", F.unix_micros("timestamp"))
-    alerts = with_neighbours(timed, ["sensor_id"], "at", 2 * reach_seconds)
+    alerts = materialize(with_neighbours(timed, ["sensor_id"], "at", 2 * reach_seconds).drop("timestamp", "next"))
+    alert_tasks, timeline_tasks = _task_counts(alerts, links)
     first_witness = f"min(witness_at) FILTER (WHERE witness_at <= at + {reach})"
     return (
-        _sweep(_timelines(alerts.join(links, "sensor_id"), reach))
-        .groupBy("sensor_id", F.timestamp_micros("at").alias("timestamp"))
+        _sweep(_timelines(alerts.join(links, "sensor_id"), reach).repartition(timeline_tasks, "group", "slice"))
+        .repartition(alert_tasks, "sensor_id", "at")
+        .groupBy("sensor_id", "at")
         .agg(
             # One of the sensors in range is the alerting sensor itself.
             F.expr("sum(sensors_in_range) - 1 AS witness_count"),
             F.expr(f"timestamp_micros({first_witness}) AS first_witness_at"),
         )
+        .selectExpr("sensor_id", "timestamp_micros(at) AS timestamp", "witness_count", "first_witness_at")
     )
 
 
+def _task_counts(alerts: DataFrame, links: DataFrame) -> list[int]:
+    """The tasks needed for the alerts, and for their marks: about one for each alert and link of its sensor.
+
+    Adaptive execution only merges a window's partitions and never splits them, so they are sized from these counts.
+    """
+    per_sensor = alerts.groupBy("sensor_id").agg(F.count("*").alias("alerts"))
+    both = links.groupBy("sensor_id").agg(F.count("*").alias("links")).join(per_sensor, "sensor_id")
+    sizes = both.selectExpr("sum(alerts)", "sum(alerts * links)").first()
+    return [max(alerts.sparkSession.sparkContext.defaultParallelism, (size or 0) // _MARKS_PER_TASK) for size in sizes]
+
+
 def _timelines(linked_alerts: DataFrame, reach: int) -> DataFrame:
     """Marks on each group's timeline, cut into daily slices. A mark's `position` is the start of a time range.
 

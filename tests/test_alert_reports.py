@@ -1,6 +1,7 @@
 """The alert reports on examples worked out by hand, at the limits of their rules, and amid a crowd."""
 
 import random
+import re
 
 import pytest
 
@@ -77,3 +78,13 @@ def test_a_crowd_handled_by_cells_gives_the_same_as_one_handled_by_pairs(spark,
     tables = {"sensors": arrow_table("sensors", sensors), "readings": arrow_table("readings", alerts)}
     found = report(frame(spark, alerts), frame(spark, sensors, "sensors"))
     assert_same_rows(found, run_sql(statement(sql_name), tables))
+
+
+@pytest.mark.parametrize("hours", [100, 200])
+def test_the_tasks_that_sort_the_timelines_grow_with_the_alerts(spark, monkeypatch, capsys, hours):
+    monkeypatch.setattr("sensorlake.alerts.witnesses._MARKS_PER_TASK", 4, raising=False)
+    found = corroborate(*along_a_line(spark, A=range(hours), B=range(hours)))
+    found.explain()
+    (tasks,) = re.findall(r"hashpartitioning\(group#\d+, slice#\d+L, (\d+)\)", capsys.readouterr().out)
+    assert int(tasks) >= 2 * hours * 3 // 4
+    assert values(found, "witness_count") == [1] * 2 * hours
