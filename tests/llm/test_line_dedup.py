@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from sensorlake.llm import line_dedup
+from sensorlake.llm import arrays, line_dedup
 from sensorlake.llm.line_dedup import find_repeated_lines, remove_repeated_lines
 from sensorlake.llm.queries import deduplicated_lines
 from tests.llm.texts import by_id, documents, edited, prose, split_words
@@ -91,3 +92,21 @@ def test_the_query_matches_brute_force_on_the_sample(spark, sample_data):
     expected = brute_force(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()), 80)
     result = deduplicated_lines(spark, str(sample_data / "sf0.001")).collect()
     assert {(row.doc_id, line.line_no) for row in result for line in row.removed} == expected
+
+
+@pytest.mark.parametrize("kind, top", [(np.uint64, 2**64), (np.uint64, 50), (np.uint32, 2**32)])
+@pytest.mark.parametrize("size", [0, 1, 4_096])
+def test_tokens_are_numbered_exactly_even_if_only_their_lowest_bits_differ(kind, top, size):
+    draw = np.random.default_rng(size)
+    tokens = draw.choice(draw.integers(0, top, 300, kind), size)
+    keys, places = arrays.distinct(tokens)
+    assert keys.dtype == kind and np.array_equal(keys, np.unique(tokens)) and np.array_equal(keys[places], tokens)
+
+
+@pytest.mark.parametrize("top", [1, 9, 2**30, 2**32])
+@pytest.mark.parametrize("longest", [0, 12])
+def test_the_tokens_of_each_line_become_an_ordered_set(top, longest):
+    draw = np.random.default_rng(top)
+    lines = [top - 1 - draw.integers(0, min(top, 9), size) for size in draw.integers(0, longest + 1, 50)]
+    members, bounds = arrays.as_sets(np.concatenate(lines).astype(np.uint32), arrays.bounds_of([*map(len, lines)]))
+    assert [line.tolist() for line in np.split(members, bounds[1:-1])] == [sorted(set(line)) for line in lines]
