@@ -61,7 +61,9 @@ def compact(table: PartitionedTable, target_rows: int = TARGET_FILE_ROWS) -> Com
 
 def _into_tasks(rows: DataFrame, column: str, needs: dict[date, int]) -> DataFrame:
     """Rows that are stored in a folder per day, with each day's files shared out among at most its need of tasks."""
-    return reduce(DataFrame.union, (rows.where(on_days([day], column)).coalesce(need) for day, need in needs.items()))
+    days = (rows.where(on_days([day], column)).coalesce(need) for day, need in needs.items())
+    # Spark merges a union of nothing but single tasks into one. A scan that finds no folder keeps them apart.
+    return reduce(DataFrame.union, days, rows.where(F.isnull(column)))
 
 
 def rows_by_file(table: PartitionedTable, report: CompactionReport) -> DataFrame:
