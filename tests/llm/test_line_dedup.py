@@ -65,6 +65,25 @@ def test_a_large_group_of_similar_lines_is_not_compared_pair_by_pair(spark, monk
     assert sum(verified) < 10 * len(rows)
 
 
+def test_only_frequent_tokens_are_joined_row_by_row_and_the_matches_stay_the_same(spark, monkeypatch):
+    joined, suspects = [], line_dedup._suspects
+
+    def counting(postings, percent):
+        joined.append(postings.count())
+        return suspects(postings, percent)
+
+    monkeypatch.setattr(line_dedup, "_suspects", counting)
+    draw, base = random.Random(1), prose(60, "base")
+    letters = [" ".join(draw.sample("abcdefghijklmnopqrst", draw.randint(6, 9))) for _ in range(1_200)]
+    rows = [(n - 150, "\n".join([*letters[n::300], edited(base, n % 9, n)])) for n in range(300)]
+    found = sorted(find_repeated_lines(documents(spark, rows)).collect())
+    assert joined == [0] and {row[:2] for row in found} == brute_force(rows, 80)
+    for most in (350, 1):
+        monkeypatch.setattr(line_dedup, "_MAX_RARE_COUNT", most)
+        assert sorted(find_repeated_lines(documents(spark, rows)).collect()) == found
+    assert 0 < joined[1] < joined[2]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = prose(150_000, "long")
     rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "a b\na b"), (4, "b a"), (5, long), (6, f"{long} more")]
